@@ -1,0 +1,188 @@
+"""Value formats: how the raw text of a topic becomes typed values, and back."""
+
+import re
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keytide.functions import json_text
+from keytide.functions.integers import parse_int32
+from keytide.records import order_columns, to_records
+
+
+class ValueFormat(ABC):
+    """Sorts raw values into valid ones, tombstones and malformed ones."""
+
+    @abstractmethod
+    def parse(self, records: DataFrame) -> DataFrame:
+        """All ``records``, with the typed ``value`` and, if it is malformed, the ``problem``.
+
+        Both are null for a tombstone.
+        """
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        """The records with typed values and null for tombstones; malformed ones are left out."""
+        return well_formed(self.parse(records))
+
+    def rejecting(self, problem: str, condition: Callable[[Column], Column]) -> "ValueFormat":
+        """A stricter format, in which a typed value or tombstone that meets ``condition`` has ``problem``."""
+        return _StricterFormat(self, problem, condition)
+
+
+@dataclass(frozen=True)
+class _StricterFormat(ValueFormat):
+    base: ValueFormat
+    problem: str
+    condition: Callable[[Column], Column]
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        further = F.when(self.condition(F.col("value")), self.problem)
+        return self.base.parse(records).withColumn("problem", F.coalesce("problem", further))
+
+
+def well_formed(parsed: DataFrame) -> DataFrame:
+    """The outcome of ``ValueFormat.parse`` as typed records, without those that have a problem."""
+    return to_records(parsed.where(F.col("problem").isNull()), value=F.col("value"))
+
+
+def rejected(parsed: DataFrame) -> DataFrame:
+    """The raw records that ``well_formed`` leaves out, each with its ``problem``."""
+    return to_records(parsed.where(F.col("problem").isNotNull()), "problem")
+
+
+def unpack(records: DataFrame) -> DataFrame:
+    """Decoded JSON records with one column per field; tombstones have no fields and are left out."""
+    present = records.where(F.col("record_value").isNotNull())
+    return present.select(*order_columns(records), "record_ts", "record_key", "record_value.*")
+
+
+class IntegerFormat(ValueFormat):
+    """A signed 32-bit integer as decimal text. Only a null value is a tombstone."""
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        text = F.col("record_value")
+        problem = F.when(text.isNotNull() & F.col("value").isNull(), "not a 32-bit integer")
+        parsed = _computed_once(records, records.columns, {"value": parse_int32(text)})
+        return parsed.withColumn("problem", problem)
+
+
+# Per field type: the tokens that need no unescaping and cannot be out of range.
+_PLAIN_TOKENS = {
+    "string": r'"([^"\\\x00-\x1f]*+)"',
+    "bigint": r"(-?(?:0|[1-9][0-9]{0,17}))",
+    "double": r"(-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,20})?)",
+}
+
+
+@dataclass(frozen=True)
+class Field:
+    """A field of a JSON object, of type ``string``, ``bigint`` or ``double``.
+
+    An absent field takes ``default``; without a default the field is required. An explicit null
+    stays null if the field is ``nullable`` and otherwise counts as absent.
+    """
+
+    name: str
+    type: str
+    default: str | float | None = None
+    nullable: bool = True
+
+    def is_absent(self, token: Column) -> Column:
+        """Whether the variant found under this field's name leaves the field unstated."""
+        return token.isNull() if self.nullable else token.isNull() | F.is_variant_null(token)
+
+    def read(self, token: Column) -> Column:
+        """The field's value, given a variant that has no ``problem``."""
+        stated = F.try_variant_get(token, "$", self.type)
+        return F.when(self.is_absent(token), F.lit(self.default).cast(self.type)).otherwise(stated)
+
+    def problem(self, token: Column) -> Column:
+        """What is wrong with the variant, or null."""
+        found = F.schema_of_variant(token)
+        if self.type == "double":
+            fits = found.rlike("^(BIGINT|DECIMAL|DOUBLE)") & json_text.is_finite(self.read(token))
+        else:
+            fits = found == self.type.upper()
+        missing = f"{self.name} is missing" if self.default is None else None
+        wrongly_typed = ~(F.is_variant_null(token) | fits)
+        return F.when(self.is_absent(token), missing).when(wrongly_typed, f"{self.name} is not a {self.type}")
+
+    def write(self, value: Column) -> Column:
+        """The JSON token for a value of this field."""
+        return json_text.json_double(value) if self.type == "double" else json_text.json_scalar(value)
+
+
+class JsonFormat(ValueFormat):
+    """A standard JSON object with known fields. Unknown fields are ignored.
+
+    ``parse`` also adds the struct ``defaulted``, which tells for each field of a valid value
+    whether its default was used.
+
+    Producers nearly always write just the known fields, in order and without escapes. One regular
+    expression recognises these values several times faster than the JSON parser, which gets the rest.
+    """
+
+    def __init__(self, *fields: Field):
+        self.fields = fields
+        space = json_text.JSON_SPACE
+        members = [f'{space}"{re.escape(field.name)}"{space}:{space}{_PLAIN_TOKENS[field.type]}' for field in fields]
+        self._plain_pattern = rf"\A{space}\{{{','.join(members)}{space}\}}{space}\z"
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        text, is_plain = F.col("record_value"), F.col("_is_plain")
+        tokens = {f"_{field.name}": F.variant_get("_object", f"$['{field.name}']", "variant") for field in self.fields}
+        tokenized = (
+            records.withColumn("_is_plain", text.rlike(self._plain_pattern))
+            .withColumn("_sealed", F.when(~is_plain, json_text.parse_sealed(text)))
+            .withColumn("_object", F.when(~is_plain, json_text.unseal_object(F.col("_sealed"), text)))
+            .withColumns(tokens)
+        )
+        problem = (
+            F.when(is_plain | json_text.is_tombstone(text), None)
+            .when(F.col("_object").isNull(), "not a JSON object")
+            .otherwise(F.coalesce(*(field.problem(F.col(f"_{field.name}")) for field in self.fields)))
+        )
+        is_parsed = F.col("_object").isNotNull() & F.col("problem").isNull()
+        plain, parsed, stated, defaulted = [], [], [], []
+        for group, field in enumerate(self.fields, start=1):
+            token = F.col(f"_{field.name}")
+            plain.append(F.regexp_extract(text, self._plain_pattern, group).cast(field.type).alias(field.name))
+            parsed.append(field.read(token).alias(field.name))
+            stated.append(F.lit(False).alias(field.name))
+            defaulted.append(field.is_absent(token).alias(field.name))
+        outcome = {
+            "value": F.when(is_plain, F.struct(*plain)).when(is_parsed, F.struct(*parsed)),
+            "defaulted": F.when(is_plain, F.struct(*stated)).when(is_parsed, F.struct(*defaulted)),
+            "problem": F.col("problem"),
+        }
+        return _computed_once(tokenized.withColumn("problem", problem), records.columns, outcome)
+
+    def encode(self, value: Column) -> Column:
+        """A struct of the fields as compact JSON, null fields included. A null struct stays a tombstone.
+
+        Doubles must be finite.
+        """
+        members = [F.concat(F.lit(f'"{field.name}":'), field.write(value[field.name])) for field in self.fields]
+        return F.when(value.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
+
+
+def _computed_once(rows: DataFrame, kept: list[str], added: dict[str, Column]) -> DataFrame:
+    """The ``kept`` columns and the ``added`` ones, which are evaluated once per row.
+
+    Catalyst copies a column's definition into every filter on it, which would parse each value
+    many times. It does not look through a generator, while filters on ``kept`` still reach the scan.
+    """
+    return rows.withColumns(added).select(*kept, F.inline(F.array(F.struct(*added))))
+
+
+INTEGER = IntegerFormat()
+SALE = JsonFormat(Field("country", "string", default=""), Field("amount", "double", default=0.0))
+CLICK = JsonFormat(Field("place", "string", default=""))
+READING = JsonFormat(
+    Field("station", "string", nullable=False),
+    Field("temperature", "double", default=0.0, nullable=False),
+    Field("timestamp", "bigint", default=0, nullable=False),
+)
