@@ -1,0 +1,63 @@
+"""Reports on the health of stored topics."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keytide.functions.clock import HOUR, micros, utc_date
+from keytide.functions.json_text import is_tombstone
+from keytide.operators.running import Measure, running
+from keytide.records import keyed, log_position, order_columns
+
+# The share of obsolete records above which compacting a changelog is due.
+MAX_DIRTY_RATIO = 0.005
+
+
+def value_quality(parsed: DataFrame, redelivers: bool) -> DataFrame:
+    """One row that counts a parsed topic's rows, and its records by what jobs will make of them."""
+    findings = parsed.select(
+        *order_columns(parsed),
+        F.col("record_key").isNull().alias("null_key"),
+        F.col("value").isNotNull().alias("valid"),
+        F.col("problem").isNotNull().alias("bad"),
+    )
+    per_record = findings.groupBy(*findings.columns).count() if redelivers else findings.withColumn("count", F.lit(1))
+    return per_record.agg(
+        F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
+        F.count("*").alias("record_count"),
+        F.count_if("null_key").alias("null_keys"),
+        F.count_if("valid").alias("valid_values"),
+        F.count_if(~F.col("valid") & ~F.col("bad")).alias("tombstones"),
+        F.count_if("bad").alias("bad_values"),
+    )
+
+
+def compaction_backlog(records: DataFrame, max_dirty_ratio: float = MAX_DIRTY_RATIO) -> DataFrame:
+    """One row that tells how much of a raw JSON changelog compaction would remove."""
+    ends_deleted = F.max_by(is_tombstone(F.col("record_value")), log_position(records))
+    per_key = keyed(records).groupBy("record_key").agg(F.count("*").alias("size"), ends_deleted.alias("deleted"))
+    totals = per_key.agg(
+        F.coalesce(F.sum("size"), F.lit(0)).alias("keyed_records"),
+        F.count_if(~F.col("deleted")).alias("live_keys"),
+        F.count_if("deleted").alias("deleted_keys"),
+    )
+    return (
+        totals.withColumn("obsolete_records", F.col("keyed_records") - F.col("live_keys"))
+        .withColumn("dirty_ratio", F.coalesce(F.try_divide("obsolete_records", "keyed_records"), F.lit(0.0)))
+        .withColumn("compaction_due", F.col("dirty_ratio") > max_dirty_ratio)
+    )
+
+
+def lateness_by_day(records: DataFrame) -> DataFrame:
+    """Per UTC day, how far records are stamped behind the latest timestamp that the log had reached."""
+    stamped_us = F.unix_micros("record_ts")
+    clocked = running(records, [], {"stream_time_us": Measure(F.max, stamped_us)})
+    lateness_us = F.col("stream_time_us") - stamped_us
+    return clocked.groupBy(utc_date(F.col("record_ts")).alias("event_date")).agg(
+        F.count("*").alias("record_count"),
+        F.count_if(lateness_us > 0).alias("late_count"),
+        F.count_if(lateness_us > micros(timedelta(minutes=1))).alias("over_minute"),
+        F.count_if(lateness_us > micros(HOUR)).alias("over_hour"),
+        F.max(lateness_us).alias("max_lateness_us"),
+    )

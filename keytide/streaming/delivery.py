@@ -1,0 +1,48 @@
+"""Seeing each record once, for jobs that would otherwise count a repeated delivery again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from keytide.records import order_columns
+from keytide.streaming.batch import Batch
+
+REDELIVERED = "redelivered"
+
+
+class OutOfOrderError(ValueError):
+    """A topic that is declared ordered and exactly-once has brought an old offset."""
+
+
+def unseen_records(batch: Batch) -> DataFrame:
+    """The new records in a batch of an ordered topic, each once.
+
+    The only state is the highest offset so far: whatever is not above it was delivered before. Such rows
+    go to the side output ``redelivered``, where a producer that breaks the order can be noticed.
+    """
+    records, offset = batch.records, F.col("log_offset")
+    lowest, highest = records.agg(F.min(offset), F.max(offset)).first()
+    if highest is None:
+        return records
+    reached = batch.notes.get("highest_offset")
+    batch.notes["highest_offset"] = highest if reached is None else max(highest, reached)
+    if reached is not None and lowest <= reached:
+        if not batch.config.source.redelivers:
+            raise OutOfOrderError(f"offset {lowest} arrived after offset {reached}")
+        batch.set_aside(REDELIVERED, records.where(offset <= reached))
+        records = records.where(offset > reached)
+    return batch.keep(records.distinct()) if batch.config.source.redelivers else records
+
+
+def drop_redeliveries(stream: DataFrame, ordered: bool) -> DataFrame:
+    """The same on a streaming DataFrame, with the positions seen so far in Spark's state store.
+
+    If batches come in any order, every position has to be remembered. For an ordered topic the offset
+    serves as the clock of a watermark, which lets Spark forget the positions of earlier batches.
+    """
+    position = order_columns(stream)
+    if not ordered:
+        return stream.dropDuplicates(position)
+    # Maps all 64-bit offsets, in order, to moments after the epoch, where watermarks begin.
+    clock = F.timestamp_micros(F.shiftright("log_offset", 2) + 2**62)
+    watermarked = stream.withColumn("offset_clock", clock).withWatermark("offset_clock", "1 millisecond")
+    return watermarked.dropDuplicates([*position, "offset_clock"]).drop("offset_clock")
