@@ -1,0 +1,201 @@
+"""The command line: ``python -m keytide --help``."""
+
+import argparse
+import signal
+import threading
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import UTC, datetime
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from keytide.jobs import lists, loading, merchants, numbers, persons, sales, stations, topics, words
+from keytide.models import daily_cycle
+from keytide.plans.catalog import named_queries
+from keytide.session import build_session
+from keytide.sources.broker import Broker, BrokerTopic
+from keytide.sources.folder_topic import FolderTopic
+from keytide.sources.formats import READING
+from keytide.sources.lines import read_lines
+from keytide.streaming.config import JobConfig
+
+STREAMING_JOBS = {
+    "copy-topic": topics.copy_topic,
+    "peek-records": topics.peek_records,
+    "print-records": topics.for_each_record,
+    "drop-resends": topics.drop_resends,
+    "count-words": words.count_words,
+    "count-words-keeping-trailing": words.count_words_keeping_trailing,
+    "keep-word-table": words.keep_word_table,
+    "track-frequent-words": words.track_frequent_words,
+    "filter-numbers": numbers.filter_numbers,
+    "double-numbers": numbers.double_numbers,
+    "triple-numbers": numbers.triple_numbers,
+    "sum-numbers": numbers.sum_numbers,
+    "split-lists": lists.split_lists,
+    "count-keys": lists.count_keys,
+    "route-sales": sales.route_sales,
+    "total-sales": sales.total_sales,
+    "count-sales": sales.count_sales,
+    "republish-sales-table": sales.republish_sales_table,
+    "total-hourly-sales": sales.total_hourly_sales,
+    "total-by-country": persons.total_by_country,
+    "keep-country-table": persons.keep_country_table,
+    "keep-person-table": persons.keep_person_table,
+    "route-clicks": merchants.route_clicks,
+    "count-orders": merchants.count_orders,
+    "count-menu-accesses": merchants.count_menu_accesses,
+    "run-merchant-chain": merchants.run_chain,
+    "keep-click-tables": merchants.keep_click_tables,
+    "enrich-orders": merchants.enrich_orders,
+    "keep-sessions": merchants.keep_sessions,
+    "raise-alarms": stations.raise_alarms,
+    "raise-learned-alarms": stations.raise_learned_alarms,
+    "keep-window-stats": stations.keep_window_stats,
+    "smooth-temperatures": stations.smooth_temperatures,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    options = _parser().parse_args(argv)
+    options.run(SparkSession.getActiveSession() or build_session(f"keytide {options.command}"), options)
+
+
+def _moment(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="keytide", description="Keyed streams and changelog tables on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def command(name: str, run, described_by=None) -> argparse.ArgumentParser:
+        summary = (described_by or run).__doc__.splitlines()[0].replace("``", "'")
+        added = commands.add_parser(name, help=summary, description=summary)
+        added.add_argument("--input", required=True, help="what to read")
+        added.add_argument("--output", required=True, help="the folder to write to")
+        added.set_defaults(run=run)
+        return added
+
+    jobs = {name: command(name, _run_streaming_job, job) for name, job in STREAMING_JOBS.items()}
+    for job in jobs.values():
+        job.add_argument("--checkpoint", required=True, help="the folder from which a later start resumes")
+        job.add_argument("--interval", help='keep running, with a batch this often, such as "10 seconds"')
+        job.add_argument("--stop-on-bad-record", action="store_true", help="fail instead of quarantining")
+        job.add_argument("--record-progress", action="store_true", help="write each batch's counts to side/progress")
+        job.add_argument("--exactly-once-input", action="store_true", help="the input folder never repeats a row")
+        job.add_argument("--unordered-input", action="store_true", help="input files come in any order of offsets")
+        job.add_argument("--files-per-batch", type=int, help="take at most this many input files at a time")
+        where = job.add_mutually_exclusive_group()
+        where.add_argument("--since", type=_moment, help="start at the first record stamped at or after this moment")
+        where.add_argument("--broker", metavar="SERVERS", help="read the topic named --input here and publish here")
+    jobs["keep-country-table"].add_argument("--snapshot", help="the Parquet table of persons to start from")
+    jobs["raise-learned-alarms"].add_argument("--model", required=True, help="the output of train-station-models")
+    jobs["count-orders"].add_argument("--backfill-until", type=_moment, help="count older history in one batch run")
+
+    command("load-lines", _load_lines).add_argument("--topic", required=True, help="the topic to append to")
+    command("shard-topic", _shard_topic).add_argument("--shards", type=int, required=True)
+    command("compact-topic", _compact_topic)
+    command("merge-persons", _merge_persons).add_argument("--snapshot", help="the Parquet table to start from")
+    command("train-station-models", _train_station_models).add_argument("--until", type=_moment, required=True)
+    command("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
+    return parser
+
+
+def _source(spark: SparkSession, options: argparse.Namespace) -> FolderTopic | BrokerTopic:
+    if options.broker:
+        return BrokerTopic(Broker(options.broker), options.input)
+    source = FolderTopic(
+        options.input,
+        ordered=not options.unordered_input,
+        redelivers=not options.exactly_once_input,
+        files_per_batch=options.files_per_batch,
+    )
+    if options.since is None:
+        return source
+    start = source.offset_at(spark, options.since)
+    if start is None:
+        raise SystemExit(f"no record is stamped at or after {options.since}")
+    return replace(source, start_offset=start)
+
+
+def _run_streaming_job(spark: SparkSession, options: argparse.Namespace) -> None:
+    config = JobConfig(
+        _source(spark, options),
+        options.output,
+        options.checkpoint,
+        interval=options.interval,
+        stop_on_bad_record=options.stop_on_bad_record,
+        broker=Broker(options.broker) if options.broker else None,
+        record_progress=options.record_progress,
+    )
+    arguments = []
+    if getattr(options, "snapshot", None):
+        arguments.append(spark.read.parquet(options.snapshot))
+    if getattr(options, "model", None):
+        arguments.append(options.model)
+    if until := getattr(options, "backfill_until", None):
+        if options.broker:
+            raise SystemExit("--backfill-until needs an input folder")
+        config = merchants.backfill_order_counts(spark, config, until)
+        if config is None:
+            raise SystemExit(f"no record is stamped at or after {until}")
+    started = STREAMING_JOBS[options.command](spark, config, *arguments)
+    _supervise(started if isinstance(started, list) else [started])
+
+
+def _supervise(queries: list[StreamingQuery]) -> None:
+    """Wait until all queries have ended, one has failed, or SIGINT or SIGTERM asks for a stop."""
+    stop_requested = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    previous_handlers = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in signals}
+    try:
+        while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
+            if stop_requested.wait(0.2):
+                break
+        failures = [failure for query in queries if (failure := query.exception())]
+        for query in queries:
+            query.stop()
+    finally:
+        for number, handler in previous_handlers.items():
+            signal.signal(number, handler)
+    if failures:
+        raise failures[0]
+
+
+def _load_lines(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the key:value lines of text files to a topic; lines that were loaded before are skipped."""
+    lines = read_lines(spark, options.input).withColumn("topic_name", F.lit(options.topic))
+    loading.load_lines(lines, options.output, origin=f"{options.topic} from {options.input}")
+
+
+def _shard_topic(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Republish a topic as ordered shards that each hold whole keys."""
+    topics.publish_shards(FolderTopic(options.input).read(spark), options.output, options.shards)
+
+
+def _compact_topic(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write a changelog's last record per living key as a new generation."""
+    topics.compact_topic(FolderTopic(options.input).read(spark), options.output)
+
+
+def _merge_persons(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a changelog of sales into the stored person table."""
+    if options.snapshot:
+        persons.store_snapshot(spark.read.parquet(options.snapshot), options.output)
+    persons.merge_changelog(FolderTopic(options.input).read(spark), options.output)
+
+
+def _train_station_models(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn each station's daily cycle from a topic of readings."""
+    readings = stations.complete_readings(READING.parse(FolderTopic(options.input).read_distinct(spark)))
+    daily_cycle.train(readings, options.until, options.output)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named query over a data folder and write its result as Parquet."""
+    named_queries()[options.name](spark, options.input).write.parquet(options.output)

@@ -37,15 +37,11 @@ def json_scalar(value: Column) -> Column:
 def json_double(number: Column) -> Column:
     """A finite double or null as a JSON token with the fewest digits that read back the same.
 
-    Before version 19, Java prints some very large and very small doubles with needless digits
-    (2e23 as 1.9999999999999998E23), so long forms with an exponent are tried at lower precisions.
+    Before version 19, Java prints some doubles with needless digits (2e23 as 1.9999999999999998E23).
+    The JSON library that comes with Spark has an exact printer, but ``to_json`` cannot switch it on.
     """
-    printed = number.cast("string")
-    attempts = [F.format_string(f"%.{decimals}e", number) for decimals in (14, 15, 16)]
-    shortest = F.coalesce(*(F.when(attempt.cast("double") == number, attempt) for attempt in attempts))
-    tidied = F.regexp_replace(shortest, r"(\.\d+?)0*e\+?(-?)0*", "$1E$2")
-    is_long = printed.contains("E") & (F.length(printed) > 17)
-    return F.coalesce(F.when(is_long, tidied), printed, F.lit("null"))
+    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
+    return F.when(number.isNull(), "null").otherwise(F.java_method(printer, F.lit("toString"), number, F.lit(True)))
 
 
 def is_finite(number: Column) -> Column:

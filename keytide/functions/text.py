@@ -6,9 +6,14 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\r\n"
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode's own rules. A bare ``lower`` would follow the locale of each executor."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def all_words(line: Column) -> Column:
     """The lower-cased pieces between single spaces; n spaces always give n + 1 words."""
-    return F.split(F.lower(line), " ", -1)
+    return F.split(lower_case(line), " ", -1)
 
 
 def trimmed_words(line: Column) -> Column:

@@ -97,7 +97,7 @@ def _steps(
     if opening is not None:
         seeds = opening.select(key, F.struct(*state_type.names).alias("_state"))
         steps = steps.unionByName(seeds, allowMissingColumns=True)
-    return steps.withColumn("_stretch", stretches.number())
+    return stretches.number(steps, "_stretch")
 
 
 def _advance(

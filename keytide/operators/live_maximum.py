@@ -30,7 +30,7 @@ def live_maximum(lifetimes: DataFrame) -> DataFrame:
         "record_key", "record_value", "first", "last", F.explode(F.array("log_offset", "to_offset")).alias("at")
     ).where(F.col("at").isNotNull())
     stretches = plan_stretches(events, ["record_key"], ["at"])
-    events = events.withColumns({"stretch": stretches.number(), "is_event": F.lit(True)})
+    events = stretches.number(events, "stretch").withColumn("is_event", F.lit(True))
     if stretches.cuts:
         events = events.unionByName(_floors(intervals, stretches))
     schema = "log_offset bigint, record_key string, max_value double"
@@ -39,21 +39,15 @@ def live_maximum(lifetimes: DataFrame) -> DataFrame:
 
 def _floors(intervals: DataFrame, stretches: Stretches) -> DataFrame:
     """For each stretch of a hot group, one endless interval with the largest value that passes over it."""
-    first = stretches.number(F.col("log_offset")) + 1
-    beyond = F.when(F.col("to_offset").isNull(), stretches.number(F.col("last")) + 1)
-    passed = intervals.where(stretches.is_hot()).select(
-        "record_key",
-        "record_value",
-        first.alias("first"),
-        beyond.otherwise(stretches.number(F.col("to_offset"))).alias("beyond"),
-    )
+    placed = stretches.number(intervals.where(stretches.is_hot()), "starts_in", F.col("log_offset"))
+    placed = stretches.number(placed, "ends_in", F.coalesce("to_offset", "last"))
+    first, beyond = F.col("starts_in") + 1, F.col("ends_in") + F.col("to_offset").isNull().cast("int")
     # Two overlapping spans whose length is a power of two cover any range. A group of n stretches has
     # at most n log n such spans, which bounds what one task receives.
-    length = F.pow(F.lit(2), F.length(F.bin(F.col("beyond") - F.col("first"))) - 1).cast("int")
+    length = F.when(beyond > first, F.pow(F.lit(2), F.length(F.bin(beyond - first)) - 1).cast("int"))
     spans = (
-        passed.where(F.col("beyond") > F.col("first"))
-        .withColumn("length", length)
-        .withColumn("first", F.explode(F.array("first", F.col("beyond") - F.col("length"))))
+        placed.withColumn("length", length)
+        .withColumn("first", F.explode(F.when(F.col("length") > 0, F.array(first, beyond - F.col("length")))))
         .groupBy("record_key", "first", "length")
         .agg(F.max("record_value").alias("record_value"))
     )

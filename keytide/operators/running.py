@@ -93,7 +93,7 @@ def running(
     groups = list(keys)
     if stretches.cuts:
         groups.append("_stretch")
-        seeded = seeded.withColumn("_stretch", stretches.number())
+        seeded = stretches.number(seeded, "_stretch")
         per_stretch = combine(seeded.where(stretches.is_hot()), groups, measures)
         seeded = seeded.unionByName(scan(per_stretch, keys, ["_stretch"], -1), allowMissingColumns=True)
     scanned = scan(seeded, groups, order, 0 if include_self else -1)

@@ -43,21 +43,22 @@ class Stretches:
         """Whether a row's key is cut."""
         return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
 
-    def number(self, *position: Column) -> Column:
-        """The stretch of a row, or of another ``position`` under the row's key.
+    def number(self, rows: DataFrame, name: str, *position: Column) -> DataFrame:
+        """Add the column ``name``: the stretch of each row, or of another ``position`` under the row's key.
 
-        A key's stretches are numbered consecutively in its order; a null position lies in the first.
+        A key's stretches are numbered consecutively in its order; a null position lies in the first. The
+        binary search among the cuts is spelled out step by step, which keeps it in generated code.
         """
         if not self.cuts:
-            return F.lit(0)
+            return rows.withColumn(name, F.lit(0))
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        place = F.array(_key_hash(self.keys), *(position or self.order))
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def search(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= place, passed + stride).otherwise(passed)
-
-        return F.when(self.is_hot(), F.aggregate(strides, F.lit(0), search)).otherwise(0)
+        place, passed = F.col("_place"), F.col(name)
+        hot_place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
+        rows = rows.withColumns({"_place": hot_place, name: F.lit(0)})
+        for power in reversed(range(len(self.cuts).bit_length())):
+            further = passed + 2**power
+            rows = rows.withColumn(name, F.when(place >= F.get(cuts, further - 1), further).otherwise(passed))
+        return rows.drop("_place")
 
 
 def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Stretches:
@@ -99,6 +100,6 @@ def lookup_join(
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process, if their few files would leave cores idle."""
+    """Give every core a share of rows that are costly to process, if their few files would leave most cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

@@ -4,6 +4,7 @@ import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +66,15 @@ class IntegerFormat(ValueFormat):
     def parse(self, records: DataFrame) -> DataFrame:
         text = F.col("record_value")
         problem = F.when(text.isNotNull() & F.col("value").isNull(), "not a 32-bit integer")
-        parsed = _computed_once(records, records.columns, {"value": parse_int32(text)})
+        parsed = _computed_once(records, {"value": parse_int32(text)})
         return parsed.withColumn("problem", problem)
 
 
 # Per field type: the tokens that need no unescaping and cannot be out of range.
 _PLAIN_TOKENS = {
-    "string": r'"([^"\\\x00-\x1f]*+)"',
-    "bigint": r"(-?(?:0|[1-9][0-9]{0,17}))",
-    "double": r"(-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,20})?)",
+    "string": r'"[^"\\\x00-\x1f]*+"',
+    "bigint": r"-?+(?:0|[1-9][0-9]{0,17}+)",
+    "double": r"-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?+",
 }
 
 
@@ -127,38 +128,9 @@ class JsonFormat(ValueFormat):
 
     def __init__(self, *fields: Field):
         self.fields = fields
-        space = json_text.JSON_SPACE
-        members = [f'{space}"{re.escape(field.name)}"{space}:{space}{_PLAIN_TOKENS[field.type]}' for field in fields]
-        self._plain_pattern = rf"\A{space}\{{{','.join(members)}{space}\}}{space}\z"
 
     def parse(self, records: DataFrame) -> DataFrame:
-        text, is_plain = F.col("record_value"), F.col("_is_plain")
-        tokens = {f"_{field.name}": F.variant_get("_object", f"$['{field.name}']", "variant") for field in self.fields}
-        tokenized = (
-            records.withColumn("_is_plain", text.rlike(self._plain_pattern))
-            .withColumn("_sealed", F.when(~is_plain, json_text.parse_sealed(text)))
-            .withColumn("_object", F.when(~is_plain, json_text.unseal_object(F.col("_sealed"), text)))
-            .withColumns(tokens)
-        )
-        problem = (
-            F.when(is_plain | json_text.is_tombstone(text), None)
-            .when(F.col("_object").isNull(), "not a JSON object")
-            .otherwise(F.coalesce(*(field.problem(F.col(f"_{field.name}")) for field in self.fields)))
-        )
-        is_parsed = F.col("_object").isNotNull() & F.col("problem").isNull()
-        plain, parsed, stated, defaulted = [], [], [], []
-        for group, field in enumerate(self.fields, start=1):
-            token = F.col(f"_{field.name}")
-            plain.append(F.regexp_extract(text, self._plain_pattern, group).cast(field.type).alias(field.name))
-            parsed.append(field.read(token).alias(field.name))
-            stated.append(F.lit(False).alias(field.name))
-            defaulted.append(field.is_absent(token).alias(field.name))
-        outcome = {
-            "value": F.when(is_plain, F.struct(*plain)).when(is_parsed, F.struct(*parsed)),
-            "defaulted": F.when(is_plain, F.struct(*stated)).when(is_parsed, F.struct(*defaulted)),
-            "problem": F.col("problem"),
-        }
-        return _computed_once(tokenized.withColumn("problem", problem), records.columns, outcome)
+        return _computed_once(records, *self._parse_steps)
 
     def encode(self, value: Column) -> Column:
         """A struct of the fields as compact JSON, null fields included. A null struct stays a tombstone.
@@ -168,14 +140,62 @@ class JsonFormat(ValueFormat):
         members = [F.concat(F.lit(f'"{field.name}":'), field.write(value[field.name])) for field in self.fields]
         return F.when(value.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}")))
 
-
-def _computed_once(rows: DataFrame, kept: list[str], added: dict[str, Column]) -> DataFrame:
-    """The ``kept`` columns and the ``added`` ones, which are evaluated once per row.
-
-    Catalyst copies a column's definition into every filter on it, which would parse each value
-    many times. It does not look through a generator, while filters on ``kept`` still reach the scan.
+    @cached_property
+    def _parse_steps(self) -> list[dict[str, Column]]:
+        """The columns to add, step by step. Streaming jobs ask for them at every batch, so they are built once."""
+        text, is_plain, whole = F.col("record_value"), F.col("_is_plain"), F.col("_object")
+        tokens = {field: F.col(f"_token_{field.name}") for field in self.fields}
+        problem = (
+            F.when(is_plain | json_text.is_tombstone(text), None)
+            .when(whole.isNull(), "not a JSON object")
+            .otherwise(F.coalesce(*(field.problem(token) for field, token in tokens.items())))
+        )
+        is_parsed = whole.isNotNull() & F.col("problem").isNull()
+        parsed = F.struct(*(field.read(token).alias(field.name) for field, token in tokens.items()))
+        absent = F.struct(*(field.is_absent(token).alias(field.name) for field, token in tokens.items()))
+        none_absent = F.struct(*(F.lit(False).alias(field.name) for field in self.fields))
+        return [
+            {"_is_plain": text.rlike(self._plain_pattern())},
+            {"_sealed": F.when(~is_plain, json_text.parse_sealed(text))},
+            {"_object": F.when(~is_plain, json_text.unseal_object(F.col("_sealed"), text))},
+            {f"_token_{field.name}": F.variant_get(whole, f"$['{field.name}']", "variant") for field in self.fields},
+            {"problem": problem},
+            {
+                "value": F.when(is_plain, self._read_plain(text)).when(is_parsed, parsed),
+                "defaulted": F.when(is_plain, none_absent).when(is_parsed, absent),
+                "problem": F.col("problem"),
+            },
+        ]
+
+    def _plain_pattern(self) -> str:
+        space = json_text.JSON_SPACE
+        members = [f'{space}"{re.escape(field.name)}"{space}:{space}{_PLAIN_TOKENS[field.type]}' for field in self.fields]
+        return rf"\A{space}\{{{','.join(members)}{space}\}}{space}\z"
+
+    def _read_plain(self, text: Column) -> Column:
+        """The fields of a plain value. It has no escaped quotes, so counting quotes finds each of them."""
+        values, quotes = [], 0
+        for field in self.fields:
+            quotes += 3 if field.type == "string" else 2
+            token = F.substring_index(F.substring_index(text, '"', quotes + 1), '"', -1)
+            if field.type == "string":
+                quotes += 1
+            else:
+                token = F.substring_index(F.substring_index(token, ":", -1), "}" if field == self.fields[-1] else ",", 1)
+            values.append(token.cast(field.type).alias(field.name))
+        return F.struct(*values)
+
+
+def _computed_once(records: DataFrame, *steps: dict[str, Column]) -> DataFrame:
+    """``records`` with the columns of the last step, evaluated once per row. Each step can use the earlier ones.
+
+    Catalyst copies a column's definition into every filter on it, which would parse each value many
+    times. It does not look through a generator, while filters on the raw columns still reach the scan.
     """
-    return rows.withColumns(added).select(*kept, F.inline(F.array(F.struct(*added))))
+    rows = records
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows.select(*records.columns, F.inline(F.array(F.struct(*steps[-1]))))
 
 
 INTEGER = IntegerFormat()

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from keytide.operators.skew import spread
 from keytide.session import default_settings
 from keytide.sources import files
 from keytide.streaming.batch import Batch
@@ -27,27 +28,17 @@ _STATE_STORE = {
 
 def start_per_row(spark: SparkSession, config: JobConfig, step: Step) -> StreamingQuery:
     """Run ``step`` on the rows as they are delivered, repeated ones included."""
-    return _start(config, config.source.stream(spark), step)
+    return _start(config, config.source.stream(spark), step, _spread_records)
 
 
 def start_per_record(spark: SparkSession, config: JobConfig, step: Step) -> StreamingQuery:
     """Run ``step`` so that it sees every record exactly once."""
-    source = config.source
-    stream = source.stream(spark)
-
-    def step_on_unseen(batch: Batch) -> None:
-        batch.records = unseen_records(batch)
-        step(batch)
-
-    def step_on_cached(batch: Batch) -> None:
-        batch.keep(batch.records).count()
-        step(batch)
-
-    if source.ordered:
-        return _start(config, stream, step_on_unseen)
-    if source.redelivers:
-        return _start(config, drop_redeliveries(stream, ordered=False), step_on_cached)
-    return _start(config, stream, step)
+    stream = config.source.stream(spark)
+    if config.source.ordered:
+        return _start(config, stream, step, _spread_records, unseen_records)
+    if config.source.redelivers:
+        return _start(config, drop_redeliveries(stream, ordered=False), step, _computed_records)
+    return _start(config, stream, step, _spread_records)
 
 
 def start_aggregation(
@@ -74,12 +65,28 @@ def start_writer(spark: SparkSession, config: JobConfig, writer: DataStreamWrite
         return writer.option("checkpointLocation", config.checkpoint).trigger(**trigger).start()
 
 
-def _start(config: JobConfig, stream: DataFrame, step: Step) -> StreamingQuery:
+def _spread_records(batch: Batch) -> DataFrame:
+    """Steps read their records several times. A batch that has to be spread over the cores is spread once."""
+    records = spread(batch.records)
+    return records if records is batch.records else batch.keep(records)
+
+
+def _computed_records(batch: Batch) -> DataFrame:
+    """Run the stream's stateful operators exactly once, however often the step reads their outcome."""
+    batch.keep(batch.records).count()
+    return batch.records
+
+
+def _start(
+    config: JobConfig, stream: DataFrame, step: Step, *preparations: Callable[[Batch], DataFrame]
+) -> StreamingQuery:
     tables = {}
 
     def process(rows: DataFrame, number: int) -> None:
         _claim_output(rows.sparkSession, config, number)
         with Batch(config, number, rows, tables) as batch:
+            for prepare in preparations:
+                batch.records = prepare(batch)
             step(batch)
             if config.record_progress:
                 record_progress(batch, rows.count())
