@@ -3,45 +3,50 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keytide.functions.text import WHITE_SPACE
+from keytide.functions.text import WHITE_SPACE, strip_white_space
 
 JSON_SPACE = f"[{WHITE_SPACE}]*+"
 
+# No two decimals of up to 15 digits are the same double, so a printout of this length cannot be shortened.
+_SURELY_SHORTEST = 16
+
 
 def is_tombstone(value: Column) -> Column:
     """Whether a raw value means "deleted": null, empty text or the JSON literal null."""
-    return value.isNull() | value.rlike(rf"\A(?:{JSON_SPACE}null{JSON_SPACE})?\z")
+    return value.isNull() | (value == "") | (value.contains("null") & (strip_white_space(value) == "null"))
 
 
-def parse_sealed(text: Column) -> Column:
-    """``text`` and its own hash, parsed as a JSON array of two; see ``unseal_object``."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+def parse_sealed_object(text: Column) -> Column:
+    """``text`` and its own hash, parsed as a JSON array of two; null unless braces enclose ``text``.
 
+    Spark's parsers stop after the first value and overlook what follows. The hash is the array's second
+    element only if nothing followed, which ``unseal`` checks.
+    """
+    sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    return F.when(text.rlike(rf"(?s)\A{JSON_SPACE}\{{.*\}}{JSON_SPACE}\z"), F.try_parse_json(sealed))
 
-def unseal_object(sealed: Column, text: Column) -> Column:
-    """The variant for ``text`` if it is exactly one standard JSON object, else null.
 
-    Spark's parsers stop after the first value and overlook what follows. The hash that
-    ``parse_sealed`` appended is the array's second element only if nothing followed.
-    """
+def unseal(sealed: Column, text: Column) -> Column:
+    """The variant for ``text`` if it is exactly one standard JSON object, else null."""
     is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
-    return F.when(is_whole & text.rlike(rf"\A{JSON_SPACE}\{{"), F.variant_get(sealed, "$[0]", "variant"))
+    return F.when(is_whole, F.variant_get(sealed, "$[0]", "variant"))
 
 
 def json_scalar(value: Column) -> Column:
     """Text, an integer or null as a JSON token."""
     in_brackets = F.to_json(F.array(value))
-    return F.btrim(in_brackets, F.lit("[]"))
+    return F.substring(in_brackets, 2, F.length(in_brackets) - 2)
 
 
 def json_double(number: Column) -> Column:
     """A finite double or null as a JSON token with the fewest digits that read back the same.
 
     Before version 19, Java prints some doubles with needless digits (2e23 as 1.9999999999999998E23).
-    The JSON library that comes with Spark has an exact printer, but ``to_json`` cannot switch it on.
+    Long printouts are therefore redone by the exact printer of the JSON library that comes with Spark.
     """
-    printer = F.lit("com.fasterxml.jackson.core.io.NumberOutput")
-    return F.when(number.isNull(), "null").otherwise(F.java_method(printer, F.lit("toString"), number, F.lit(True)))
+    printed = F.coalesce(number.cast("string"), F.lit("null"))
+    exact = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))
+    return F.when(F.length(printed) <= _SURELY_SHORTEST, printed).otherwise(exact)
 
 
 def is_finite(number: Column) -> Column:

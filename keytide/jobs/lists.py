@@ -1,14 +1,15 @@
 """Jobs on topics whose values are comma-separated lists."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.payloads import TEXT
 from keytide.functions.text import list_elements
 from keytide.operators.aggregates import groupable
 from keytide.operators.stateless import flat_map_values, trace
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_per_record, start_per_row
+from keytide.streaming.runner import start_batches, start_per_record
 from keytide.streaming.stateful import count_updates
 
 ELEMENTS = "elements"
@@ -20,19 +21,19 @@ ELEMENT_TRACE = "element-trace"
 def split_lists(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish one record per list element to ``elements``, tracing records before and after the split."""
 
-    def step(batch: Batch) -> None:
-        elements = flat_map_values(batch.records, list_elements)
-        batch.set_aside(LIST_TRACE, trace(batch.records))
-        batch.set_aside(ELEMENT_TRACE, trace(elements))
+    def step(records: DataFrame, batch: Batch) -> None:
+        elements = flat_map_values(records, list_elements)
         batch.publish(ELEMENTS, elements)
+        batch.set_aside(LIST_TRACE, trace(records))
+        batch.set_aside(ELEMENT_TRACE, trace(elements))
 
-    return start_per_row(spark, config, step)
+    return start_batches(config, config.source.stream(spark), step)
 
 
 def count_keys(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish a key's new count to ``key-counts`` after each of its records with a value, which is not decoded."""
 
-    def step(batch: Batch) -> None:
-        batch.publish(KEY_COUNTS, count_updates(batch, groupable(batch.records)))
+    def step(records: DataFrame, batch: Batch) -> None:
+        batch.publish(KEY_COUNTS, count_updates(batch, groupable(records)))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, TEXT, step)

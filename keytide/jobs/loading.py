@@ -3,9 +3,10 @@
 import hashlib
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from keytide.formats.json_object import JsonFormat
 from keytide.functions.json_text import is_finite
 from keytide.functions.wire import to_bytes
 from keytide.operators.running import row_count, running
@@ -13,31 +14,30 @@ from keytide.records import RAW_SCHEMA
 from keytide.session import materialize
 from keytide.sources import files
 from keytide.sources.folder_topic import FolderTopic
-from keytide.sources.formats import JsonFormat
 
 _LINE_ID = "origin string, line_id bigint, topic_name string"
 _PLAIN_TOPIC_NAME = "[a-z0-9][a-z0-9._-]{0,62}"
 
 
-def load_lines(lines: DataFrame, path: str, origin: str) -> None:
-    """Append ``key:value`` lines (``line_id``, ``topic_name``, ``line_text``) to their topics under ``path``.
+def load_lines(lines: DataFrame, path: str) -> None:
+    """Append ``key:value`` lines to their topics under ``path``.
 
-    A line is split at its first colon; one without a colon is quarantined. Each topic's offsets go on
-    without a gap, in ``line_id`` order. A line is known by ``origin`` and ``line_id`` and is loaded only
-    once, so a load can be repeated, also after its input has grown.
+    ``lines`` has ``origin``, ``line_id``, ``topic_name`` and ``line_text``. A line is split at its first
+    colon; one without a colon is quarantined. Each topic's offsets go on without a gap, in the order of
+    origins and line ids. A topic takes each line only once, so a load can be repeated, also after its
+    input has grown.
     """
-    spark = lines.sparkSession
-    lines = lines.select(F.lit(origin).alias("origin"), "line_id", "topic_name", "line_text")
+    spark, identity = lines.sparkSession, ["topic_name", "origin", "line_id"]
     has_separator = F.col("line_text").contains(":")
-    refused = lines.where(~has_separator).join(quarantined_lines(spark, path), ["origin", "line_id"], "left_anti")
+    refused = lines.where(~has_separator).join(quarantined_lines(spark, path), identity, "left_anti")
     files.write_once(refused, files.next_numbered(spark, f"{path}/quarantine", "load"))
 
-    accepted, sizes = lines.where(has_separator), None
+    accepted, loaded = lines.where(has_separator), loaded_records(spark, path)
     if files.children(spark, f"{path}/topics"):
-        loaded = loaded_records(spark, path)
-        accepted = materialize(accepted.join(loaded, ["origin", "line_id"], "left_anti"), "new-lines")
-        sizes = loaded.groupBy("topic_name").agg(F.count("*").alias("size"))
-    numbered = running(accepted, ["topic_name"], {"size": row_count()}, order=["line_id"], opening=sizes)
+        accepted = materialize(accepted.join(loaded, identity, "left_anti"), "new-lines")
+    numbered = running(
+        accepted, ["topic_name", "origin"], {"size": row_count()}, order=["line_id"], opening=_sizes(loaded, accepted)
+    )
     sides = F.split("line_text", ":", 2)
     records = numbered.select(
         (F.col("size") - 1).alias("log_offset"),
@@ -69,6 +69,13 @@ def quarantined_lines(spark: SparkSession, path: str) -> DataFrame:
     return files.read_so_far(spark, f"{path}/quarantine", f"{_LINE_ID}, line_text string")
 
 
+def _sizes(loaded: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The ``size`` that each topic has reached when the accepted lines of each origin begin."""
+    lines = accepted.select("topic_name", "origin").unionByName(loaded.select("topic_name"), allowMissingColumns=True)
+    before = Window.partitionBy("topic_name").orderBy("origin").rowsBetween(Window.unboundedPreceding, -1)
+    return lines.groupBy("topic_name", "origin").count().withColumn("size", F.sum("count").over(before))
+
+
 def _folder_name(topic_name: Column) -> Column:
     """Topic names come from the data. Those that are no safe folder name everywhere are hashed."""
     return F.when(topic_name.rlike(rf"\A{_PLAIN_TOPIC_NAME}\z"), topic_name).otherwise(F.sha2(topic_name, 256))

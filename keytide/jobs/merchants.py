@@ -7,43 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.functions.clock import shifted
+from keytide.formats.json_object import Field, JsonFormat
+from keytide.formats.payloads import CLICK
+from keytide.functions.clock import HOUR, shifted, tumbling_start
 from keytide.operators.aggregates import count_by
-from keytide.operators.running import Measure, row_count
+from keytide.operators.running import Measure, count_where, row_count, value_at_greatest
 from keytide.operators.sessions import merge_sessions
-from keytide.operators.stateless import branch, map_values
+from keytide.operators.stateless import always, branch, map_values, unchanged
 from keytide.records import keyed, to_records
+from keytide.reports.merchants import MENU, ORDER, merchant_clicks, orders_and_menus
 from keytide.sources import files
-from keytide.sources.formats import CLICK, Field, JsonFormat, unpack
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import INITIAL_VERSION, Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_per_record, start_per_row
+from keytide.streaming.runner import start_per_record, start_relay
 from keytide.streaming.stateful import COUNTS, accumulate, count_updates, running_totals
 
-ORDER = "ORDER"
-MENU = "MENU"
-
 ORDER_EVENTS = "merchant-order-count-events"
 MENU_EVENTS = "merchant-menu-access-count-events"
 OTHER_EVENTS = "events-unknown"
 ORDER_COUNTS = "merchant-order-count"
 MENU_COUNTS = "merchant-menu-access-count"
+SUMMARIES = "merchant-summaries"
+WINDOW_COUNTS = "merchant-window-counts"
 ENRICHED_ORDERS = "enriched-orders"
 
 PLACE_ROUTES = {
     ORDER_EVENTS: lambda _, click: click["place"] == ORDER,
     MENU_EVENTS: lambda _, click: click["place"] == MENU,
+    OTHER_EVENTS: always,
 }
 SESSION_GAP = timedelta(minutes=30)
-ENRICHED_ORDER = JsonFormat(
-    Field("place", "string", default=""), Field("menu_offset", "bigint"), Field("gap_us", "bigint")
-)
 
-_LAST_CLICK = "last_click struct<log_offset: bigint, record_ts: timestamp>"
-ORDERS_TABLE = Table("orders-table", keys="record_key string", values=f"{_LAST_CLICK}, update_count bigint")
+SUMMARY = JsonFormat((Field("order_count", "bigint"), Field("menu_count", "bigint")))
+WINDOW_COUNT = JsonFormat((Field("window_start_ms", "bigint"), Field("click_count", "bigint")))
+ENRICHED_ORDER = JsonFormat((*CLICK.fields, Field("menu_offset", "bigint"), Field("gap_us", "bigint")))
+
+ORDERS_TABLE = Table(
+    "orders-table", keys="record_key string", values="log_offset bigint, record_ts timestamp, update_count bigint"
+)
 MENUS_TABLE = replace(ORDERS_TABLE, name="menus-table")
-LAST_MENUS = Table("last-menus", keys="record_key string", values=_LAST_CLICK)
+SUMMARY_TABLE = Table("summaries", keys="record_key string", values="order_count bigint, menu_count bigint")
+WINDOW_TABLE = Table("window-counts", keys="record_key string, window_start timestamp", values="click_count bigint")
+LAST_MENUS = Table("last-menus", keys="record_key string", values="menu_offset bigint, menu_ts timestamp")
 SESSIONS = Table(
     "sessions",
     keys="merchant_id string, session_start timestamp",
@@ -51,38 +57,28 @@ SESSIONS = Table(
 )
 
 
-def merchant_clicks(decoded: DataFrame) -> DataFrame:
-    """The clicks that name a merchant, with the column ``place``."""
-    return unpack(keyed(decoded))
-
-
 def route_clicks(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Send orders and menu accesses to topics of their own, and all other clicks and tombstones to a third."""
-
-    def step(batch: Batch) -> None:
-        routed = branch(batch.decode(CLICK), PLACE_ROUTES, otherwise=OTHER_EVENTS)
-        batch.publish_routes([*PLACE_ROUTES, OTHER_EVENTS], map_values(routed, CLICK.encode))
-
-    return start_per_row(spark, config, step)
+    return start_relay(spark, config, CLICK, PLACE_ROUTES, unchanged)
 
 
 def count_orders(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish a merchant's new count after each click of an order topic, whatever place the click names."""
 
-    def step(batch: Batch) -> None:
-        batch.publish(ORDER_COUNTS, count_updates(batch, merchant_clicks(batch.decode(CLICK))))
+    def step(records: DataFrame, batch: Batch) -> None:
+        batch.publish(ORDER_COUNTS, count_updates(batch, merchant_clicks(records)))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, CLICK, step)
 
 
 def count_menu_accesses(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish a merchant's new count after each menu access. Other clicks in the input are ignored."""
 
-    def step(batch: Batch) -> None:
-        accesses = merchant_clicks(batch.decode(CLICK)).where(F.col("place") == MENU)
+    def step(records: DataFrame, batch: Batch) -> None:
+        accesses = merchant_clicks(records).where(F.col("place") == MENU)
         batch.publish(MENU_COUNTS, count_updates(batch, accesses))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, CLICK, step)
 
 
 def chain_configs(config: JobConfig) -> tuple[JobConfig, JobConfig, JobConfig]:
@@ -113,47 +109,71 @@ def backfill_order_counts(spark: SparkSession, config: JobConfig, until: datetim
     The handover is the first record stamped at or after ``until``. Its offset and the counts before it
     are stored once and reused by later calls. Returns None while there is no such record.
     """
-    note_path = f"{config.output}/notes/handover.json"
-    note = files.read_note(spark, note_path) or {"offset": config.source.offset_at(spark, until)}
-    if note["offset"] is None:
-        return None
-    handover = files.write_note_once(spark, note_path, note)["offset"]
-    history = merchant_clicks(CLICK.decode(config.source.read_distinct(spark).where(F.col("log_offset") < handover)))
-    counts = count_by(history, F.col("record_key"), "record_key", "running_count")
-    config.table(spark, COUNTS).replace(INITIAL_VERSION, counts)
-    return replace(config, source=replace(config.source, start_offset=handover))
+    continued = config.starting_at(spark, until)
+    if continued is not None:
+        history = config.source.read_distinct(spark).where(F.col("log_offset") < continued.source.start_offset)
+        counts = count_by(merchant_clicks(CLICK.decode(history)), "record_key", "running_count")
+        config.table(spark, COUNTS).replace(INITIAL_VERSION, counts)
+    return continued
 
 
 def keep_click_tables(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Keep each merchant's latest order and latest menu access in two tables, and forward everything else."""
 
-    def step(batch: Batch) -> None:
-        routed = batch.keep(branch(batch.decode(CLICK), PLACE_ROUTES, otherwise=OTHER_EVENTS))
-        measures = {"last_click": Measure(F.max, F.struct("log_offset", "record_ts")), "update_count": row_count()}
-        for route, table in ((ORDER_EVENTS, ORDERS_TABLE), (MENU_EVENTS, MENUS_TABLE)):
-            accumulate(batch, table, keyed(routed).where(F.col("route") == route), measures)
+    def step(records: DataFrame, batch: Batch) -> None:
+        routed = branch(records, PLACE_ROUTES)
         others = to_records(routed.where(F.col("route") == OTHER_EVENTS))
         batch.publish(OTHER_EVENTS, map_values(others, CLICK.encode))
+        measures = {
+            "log_offset": Measure(F.max, F.col("log_offset")),
+            "record_ts": value_at_greatest("log_offset", F.col("record_ts")),
+            "update_count": row_count(),
+        }
+        for route, table in ((ORDER_EVENTS, ORDERS_TABLE), (MENU_EVENTS, MENUS_TABLE)):
+            accumulate(batch, table, keyed(routed).where(F.col("route") == route), measures)
+
+    return start_per_record(spark, config, CLICK, step)
+
+
+def summarize_merchants(spark: SparkSession, config: JobConfig) -> StreamingQuery:
+    """Publish both of a merchant's counts, as one JSON summary, after each of its orders and menu accesses."""
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        place = F.col("place")
+        measures = {"order_count": count_where(place == ORDER), "menu_count": count_where(place == MENU)}
+        counted = running_totals(batch, SUMMARY_TABLE, orders_and_menus(merchant_clicks(records)), measures)
+        batch.publish(SUMMARIES, to_records(counted, value=SUMMARY.encode(F.struct(*measures))))
+
+    return start_per_record(spark, config, CLICK, step)
 
-    return start_per_record(spark, config, step)
+
+def count_clicks_per_window(spark: SparkSession, config: JobConfig, size: timedelta = HOUR) -> StreamingQuery:
+    """Publish the new count of a merchant's tumbling window after each click, however late it comes."""
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        clicks = merchant_clicks(records).withColumn("window_start", tumbling_start(F.col("record_ts"), size))
+        counted = running_totals(batch, WINDOW_TABLE, clicks, {"click_count": row_count()})
+        update = F.struct(F.unix_millis("window_start").alias("window_start_ms"), "click_count")
+        batch.publish(WINDOW_COUNTS, to_records(counted, value=WINDOW_COUNT.encode(update)))
+
+    return start_per_record(spark, config, CLICK, step)
 
 
 def enrich_orders(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish each order with the offset of its merchant's latest earlier menu access and the time since."""
 
-    def step(batch: Batch) -> None:
-        clicks = merchant_clicks(batch.decode(CLICK)).where(F.col("place").isin(ORDER, MENU))
-        menu_access = F.when(F.col("place") == MENU, F.struct("log_offset", "record_ts"))
-        enriched = running_totals(batch, LAST_MENUS, clicks, {"last_click": Measure(F.max, menu_access)})
-        order = F.struct(
-            "place",
-            F.col("last_click.log_offset").alias("menu_offset"),
-            (F.unix_micros("record_ts") - F.unix_micros("last_click.record_ts")).alias("gap_us"),
-        )
-        orders = enriched.where(F.col("place") == ORDER)
-        batch.publish(ENRICHED_ORDERS, to_records(orders, value=ENRICHED_ORDER.encode(order)))
+    def step(records: DataFrame, batch: Batch) -> None:
+        is_order = F.col("place") == ORDER
+        measures = {
+            "menu_offset": Measure(F.max, F.when(~is_order, F.col("log_offset"))),
+            "menu_ts": value_at_greatest("menu_offset", F.col("record_ts")),
+        }
+        enriched = running_totals(batch, LAST_MENUS, orders_and_menus(merchant_clicks(records)), measures)
+        gap_us = F.unix_micros("record_ts") - F.unix_micros("menu_ts")
+        order = F.struct("place", "menu_offset", gap_us.alias("gap_us"))
+        batch.publish(ENRICHED_ORDERS, to_records(enriched.where(is_order), value=ENRICHED_ORDER.encode(order)))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, CLICK, step)
 
 
 def keep_sessions(spark: SparkSession, config: JobConfig, gap: timedelta = SESSION_GAP) -> StreamingQuery:
@@ -164,25 +184,24 @@ def keep_sessions(spark: SparkSession, config: JobConfig, gap: timedelta = SESSI
     """
     counters = ["click_count", "order_count"]
 
-    def step(batch: Batch) -> None:
-        clicks = merchant_clicks(batch.decode(CLICK)).select(
+    def step(records: DataFrame, batch: Batch) -> None:
+        clicks = merchant_clicks(records).select(
             F.col("record_key").alias("merchant_id"),
             F.col("record_ts").alias("session_start"),
             F.col("record_ts").alias("session_end"),
             F.lit(1).alias("click_count"),
             F.col("place").eqNullSafe(ORDER).cast("int").alias("order_count"),
         )
-        fresh = batch.keep(merge_sessions(clicks, "merchant_id", gap, counters))
-        reach = fresh.groupBy("merchant_id").agg(
-            shifted(F.min("session_start"), -gap).alias("earliest"), shifted(F.max("session_end"), gap).alias("latest")
-        )
-        stored = batch.stored(SESSIONS, reach.select("merchant_id"))
+        fresh = merge_sessions(clicks, "merchant_id", gap, counters)
+        stored = batch.stored(SESSIONS, touched_by=clicks.select("merchant_id"))
         if stored is None:
             batch.upsert(SESSIONS, fresh)
             return
+        earliest, latest = shifted(F.min("session_start"), -gap), shifted(F.max("session_end"), gap)
+        reach = batch.keep(fresh).groupBy("merchant_id").agg(earliest.alias("earliest"), latest.alias("latest"))
         is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
         reopened = stored.join(reach, "merchant_id").where(is_near).select(*fresh.columns)
         merged = merge_sessions(fresh.unionByName(reopened), "merchant_id", gap, counters)
         batch.upsert(SESSIONS, merged, deleted=reopened)
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, CLICK, step)

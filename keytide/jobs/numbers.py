@@ -1,59 +1,49 @@
-"""Jobs on topics whose values are integers written as text."""
-
-from collections.abc import Callable
+"""Jobs on topics whose values are integers written as text. Any other value, null too, is a bad record."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.functions.integers import parse_int32, times_int32, wrap_int32
+from keytide.formats.payloads import REQUIRED_INTEGER
+from keytide.functions.integers import times_int32, wrap_int32
 from keytide.operators.running import Measure
-from keytide.operators.stateless import filter_records, map_records, map_values
+from keytide.operators.stateless import RecordMapper, ValueFunction, always
 from keytide.records import keyed, to_records
-from keytide.sources.formats import INTEGER
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_per_record, start_per_row
+from keytide.streaming.runner import start_per_record, start_relay
 from keytide.streaming.stateful import running_totals
 
 NUMBERS = "numbers"
 SUMS = "sums"
 SUM_TABLE = Table("sums", keys="record_key string", values="exact_sum bigint")
-
-REQUIRED_INTEGER = INTEGER.rejecting("value is missing", F.isnull)
+UNWANTED_NUMBER = 123
 
 
-def filter_numbers(spark: SparkSession, config: JobConfig, unwanted: int = 123) -> StreamingQuery:
+def filter_numbers(spark: SparkSession, config: JobConfig, unwanted: int = UNWANTED_NUMBER) -> StreamingQuery:
     """Forward to ``numbers`` the rows whose number is not ``unwanted``, spelled as they came."""
-
-    def step(batch: Batch) -> None:
-        batch.quarantine(REQUIRED_INTEGER.parse(batch.records))
-        batch.publish(NUMBERS, filter_records(batch.records, lambda _, text: parse_int32(text) != unwanted))
-
-    return start_per_row(spark, config, step)
+    return start_relay(spark, config, REQUIRED_INTEGER, {NUMBERS: lambda _, number: number != unwanted})
 
 
-def transform_numbers(
-    spark: SparkSession, config: JobConfig, transform: Callable[[DataFrame], DataFrame]
-) -> StreamingQuery:
-    """Apply stateless operators to the records with their values as integers, and publish them as text."""
+def map_numbers(spark: SparkSession, config: JobConfig, mapper: RecordMapper) -> StreamingQuery:
+    """Publish to ``numbers`` the key and number that ``mapper(key, number)`` gives for each row."""
+    return start_relay(spark, config, REQUIRED_INTEGER, {NUMBERS: always}, mapper)
 
-    def step(batch: Batch) -> None:
-        transformed = transform(batch.decode(REQUIRED_INTEGER))
-        batch.publish(NUMBERS, map_values(transformed, lambda number: number.cast("string")))
 
-    return start_per_row(spark, config, step)
+def map_number_values(spark: SparkSession, config: JobConfig, mapper: ValueFunction) -> StreamingQuery:
+    """``map_numbers`` for a mapper that sees and returns only the number."""
+    return map_numbers(spark, config, lambda key, number: (key, mapper(number)))
 
 
 def double_numbers(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Map each row to a new record with the same key and twice the number, wrapped to 32 bits."""
-    return transform_numbers(spark, config, lambda rows: map_records(rows, lambda key, n: (key, times_int32(n, 2))))
+    return map_numbers(spark, config, lambda key, number: (key, times_int32(number, 2)))
 
 
 def triple_numbers(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Triple each row's value, wrapped to 32 bits."""
-    return transform_numbers(spark, config, lambda rows: map_values(rows, lambda n: times_int32(n, 3)))
+    return map_number_values(spark, config, lambda number: times_int32(number, 3))
 
 
 def sum_numbers(spark: SparkSession, config: JobConfig) -> StreamingQuery:
@@ -62,10 +52,9 @@ def sum_numbers(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     The value is a 32-bit integer that wraps around. Topic folders also carry ``exact_sum``.
     """
 
-    def step(batch: Batch) -> None:
-        numbers = keyed(batch.decode(REQUIRED_INTEGER))
+    def step(numbers: DataFrame, batch: Batch) -> None:
         measures = {"exact_sum": Measure(F.sum, F.col("record_value").cast("bigint"))}
-        summed = running_totals(batch, SUM_TABLE, numbers, measures)
+        summed = running_totals(batch, SUM_TABLE, keyed(numbers), measures)
         batch.publish(SUMS, to_records(summed, "exact_sum", value=wrap_int32(F.col("exact_sum"))))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, REQUIRED_INTEGER, step)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.payloads import SALE
 from keytide.jobs.sales import SALE_ROW
 from keytide.operators import tables
-from keytide.operators.regroup import retraction_log, signed
+from keytide.operators.regroup import signed
 from keytide.operators.running import AMOUNT_COLUMNS, Measure, amount_measures, shown_amount, summarize
 from keytide.operators.stateless import map_values, trace
 from keytide.records import keyed, to_records
-from keytide.sources.formats import SALE, rejected, well_formed
+from keytide.reports.persons import country_steps, snapshot_rows
 from keytide.sources.stored_table import StoredTable, Table
 from keytide.streaming.batch import INITIAL_VERSION, Batch
 from keytide.streaming.config import JobConfig
@@ -37,29 +38,19 @@ MERGE_QUARANTINE = Table(
 )
 
 
-def snapshot_rows(snapshot: DataFrame) -> DataFrame:
-    """A table of ``person_key``, ``country`` and ``amount`` in the shape of decoded records."""
-    return snapshot.select(F.col("person_key").alias("record_key"), F.struct("country", "amount").alias("record_value"))
-
-
-def country_steps(changes: DataFrame) -> DataFrame:
-    """The amounts that the table's changes take from and add to countries."""
-    return retraction_log(changes, group=lambda sale: sale["country"], value=lambda sale: sale["amount"])
-
-
 def total_by_country(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish a country's total to ``country-totals`` each time a person's amount leaves or enters it."""
 
-    def step(batch: Batch) -> None:
-        updates = batch.keep(keyed(batch.decode(SALE)))
-        steps = country_steps(table_changes(batch, PERSONS, updates)).drop("table_key")
+    def step(records: DataFrame, batch: Batch) -> None:
+        updates = keyed(records)
+        batch.set_aside(CHANGE_TRACE, trace(map_values(updates, SALE.encode)))
+        steps = batch.keep(country_steps(table_changes(batch, PERSONS, updates)).drop("table_key"))
         totals = running_totals(batch, RUNNING_TOTALS, steps, amount_measures(signed(F.col("record_value"))))
         published = batch.keep(to_records(totals, "step", value=shown_amount()))
-        batch.set_aside(CHANGE_TRACE, trace(map_values(updates, SALE.encode)))
-        batch.set_aside(TOTAL_TRACE, trace(published))
         batch.publish(COUNTRY_TOTALS, published)
+        batch.set_aside(TOTAL_TRACE, trace(published))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, SALE, step)
 
 
 def keep_country_table(spark: SparkSession, config: JobConfig, snapshot: DataFrame | None = None) -> StreamingQuery:
@@ -74,16 +65,16 @@ def keep_country_table(spark: SparkSession, config: JobConfig, snapshot: DataFra
         opening = summarize(_bookings(persons.read(), +1), ["country"], _country_measures())
         config.table(spark, COUNTRY_TABLE).replace(INITIAL_VERSION, opening)
 
-    def step(batch: Batch) -> None:
-        updates = batch.keep(keyed(batch.decode(SALE)))
-        last = apply_to_table(batch, PERSONS, updates)
+    def step(records: DataFrame, batch: Batch) -> None:
+        last = batch.keep(tables.latest(records))
         # A country that is entered and left within one batch still gets its row, hence the sign 0.
-        bookings = _bookings(last, +1).unionByName(_bookings(updates, 0))
-        if (replaced := batch.stored(PERSONS, last.select("record_key"))) is not None:
+        bookings = _bookings(last, +1).unionByName(_bookings(keyed(records), 0))
+        if (replaced := batch.stored(PERSONS, touched_by=last)) is not None:
             bookings = bookings.unionByName(_bookings(replaced, -1))
+        apply_to_table(batch, PERSONS, last)
         accumulate(batch, COUNTRY_TABLE, bookings, _country_measures())
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, SALE, step)
 
 
 def _bookings(rows: DataFrame, sign: int) -> DataFrame:
@@ -98,12 +89,12 @@ def _country_measures() -> dict[str, Measure]:
 def keep_person_table(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Keep the table ``marked-persons`` current from batches that come in any order, or twice."""
 
-    def step(batch: Batch) -> None:
-        incoming = batch.keep(_marked_rows(batch.decode(SALE)))
-        stored = batch.stored(MARKED_PERSONS, incoming.select("person_key"))
+    def step(records: DataFrame, batch: Batch) -> None:
+        incoming = _marked_rows(records)
+        stored = batch.stored(MARKED_PERSONS, touched_by=incoming)
         batch.upsert(MARKED_PERSONS, incoming if stored is None else _newer(incoming, stored))
 
-    return start_per_row(spark, config, step)
+    return start_per_row(spark, config, SALE, step)
 
 
 def store_snapshot(snapshot: DataFrame, path: str) -> None:
@@ -118,11 +109,10 @@ def merge_changelog(records: DataFrame, path: str) -> None:
     Only records newer than a person's stored row take effect, so a log can be merged again or in pieces.
     Malformed records are kept in the table ``quarantine``.
     """
-    parsed = SALE.parse(records)
     quarantine = StoredTable(records.sparkSession, path, MERGE_QUARANTINE)
-    quarantine.upsert(quarantine.next_version(), rejected(parsed).distinct())
+    quarantine.upsert(quarantine.next_version(), SALE.malformed(records).distinct())
     persons = StoredTable(records.sparkSession, path, MARKED_PERSONS)
-    persons.upsert(persons.next_version(), _newer(_marked_rows(well_formed(parsed)), persons.read()))
+    persons.upsert(persons.next_version(), _newer(_marked_rows(SALE.decode(records)), persons.read()))
 
 
 def read_persons(spark: SparkSession, path: str) -> DataFrame:

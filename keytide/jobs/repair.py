@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.functions.integers import parse_int32
+from keytide.operators.aggregates import count_by
 from keytide.operators.running import Measure, combine, row_count, summarize
 from keytide.operators.stateless import ValueFunction
 from keytide.records import keyed
@@ -53,3 +54,9 @@ class RepairableSums:
         stored = self.sums.lookup(additions.select("record_key"), before=version)
         self.sums.upsert(version, combine(stored.unionByName(additions), ["record_key"], measures))
         self.quarantine.replace(version, attempts.where(~is_repaired))
+
+    def report(self) -> DataFrame:
+        """Each key's sum before and after the replays, and how many of its records were repaired or are still bad."""
+        still_bad = count_by(self.quarantine.read(), "record_key", "still_bad_count")
+        rows = self.sums.read().join(still_bad, "record_key", "left").fillna({"still_bad_count": 0})
+        return rows.select("record_key", "sum_before", "repaired_count", "still_bad_count", "sum_after")

@@ -7,26 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.functions.amounts import sum_amounts
+from keytide.formats.payloads import PRICED_SALE, SALE
 from keytide.functions.clock import HOUR, shifted, tumbling_start
-from keytide.operators.running import AMOUNT_COLUMNS, Measure, amount_measures, running, shown_amount
-from keytide.operators.stateless import branch, map_values
+from keytide.operators import tables
+from keytide.operators.running import AMOUNT_COLUMNS, Measure, amount_measures, count_where, running, shown_amount
+from keytide.operators.stateless import always, map_values, unchanged
 from keytide.records import keyed, to_records
+from keytide.reports.sales import sales_totals, summable_sales
 from keytide.sources import files
 from keytide.sources.folder_topic import FolderTopic
-from keytide.sources.formats import SALE, unpack
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_per_record, start_per_row
+from keytide.streaming.runner import start_per_record, start_relay
 from keytide.streaming.stateful import accumulate, apply_to_table, count_updates, running_totals
 
 COUNTRY_ROUTES = {
     "output-brazil": lambda key, _: key == "brazil",
     "output-argentina": lambda key, _: key == "argentina",
     "output-mexico": lambda key, _: key == "mexico",
+    "output-unknown": always,
 }
-OTHER_COUNTRIES = "output-unknown"
 SALES_TOTALS = "sales-totals"
 SALES_COUNTS = "sales-counts"
 SALES_CHANGELOG = "sales-table"
@@ -43,52 +44,39 @@ HOURLY_SALES = Table(
 )
 
 
-def summable_sales(decoded: DataFrame) -> DataFrame:
-    """The sales that enter a key's total: those with a key and an amount, one column per field."""
-    return unpack(keyed(decoded)).where(F.col("amount").isNotNull())
-
-
 def route_sales(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Send each sale or tombstone to the topic of the country in its key, or to the catch-all."""
-
-    def step(batch: Batch) -> None:
-        routed = branch(batch.decode(SALE), COUNTRY_ROUTES, otherwise=OTHER_COUNTRIES)
-        batch.publish_routes([*COUNTRY_ROUTES, OTHER_COUNTRIES], map_values(routed, SALE.encode))
-
-    return start_per_row(spark, config, step)
+    return start_relay(spark, config, SALE, COUNTRY_ROUTES, unchanged)
 
 
 def total_sales(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """After each sale, publish to ``sales-totals`` a sale with its country and its key's total so far."""
-    priced_sale = SALE.rejecting("amount is null", lambda sale: sale.isNotNull() & sale["amount"].isNull())
 
-    def step(batch: Batch) -> None:
-        sales = summable_sales(batch.decode(priced_sale))
-        totals = running_totals(batch, TOTALS_TABLE, sales, amount_measures(F.col("amount")))
+    def step(records: DataFrame, batch: Batch) -> None:
+        totals = running_totals(batch, TOTALS_TABLE, summable_sales(records), amount_measures(F.col("amount")))
         updates = to_records(totals, value=F.struct("country", shown_amount().alias("amount")))
         batch.publish(SALES_TOTALS, map_values(updates, SALE.encode))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, PRICED_SALE, step)
 
 
 def count_sales(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Publish a key's new count to ``sales-counts`` after each of its sales and tombstones."""
 
-    def step(batch: Batch) -> None:
-        batch.publish(SALES_COUNTS, count_updates(batch, keyed(batch.decode(SALE))))
+    def step(records: DataFrame, batch: Batch) -> None:
+        batch.publish(SALES_COUNTS, count_updates(batch, keyed(records)))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, SALE, step)
 
 
 def republish_sales_table(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Read the topic as a table: republish its upserts and deletes, and keep its rows in ``latest-sales``."""
 
-    def step(batch: Batch) -> None:
-        updates = keyed(batch.decode(SALE))
-        batch.publish(SALES_CHANGELOG, map_values(updates, SALE.encode))
-        apply_to_table(batch, LATEST_SALES, updates)
+    def step(records: DataFrame, batch: Batch) -> None:
+        batch.publish(SALES_CHANGELOG, map_values(keyed(records), SALE.encode))
+        apply_to_table(batch, LATEST_SALES, tables.latest(records))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, SALE, step)
 
 
 def total_hourly_sales(spark: SparkSession, config: JobConfig, grace: timedelta = GRACE) -> StreamingQuery:
@@ -98,28 +86,26 @@ def total_hourly_sales(spark: SparkSession, config: JobConfig, grace: timedelta
     with every record. A watermark moves only between batches, so it would let batch sizes decide.
     """
 
-    def step(batch: Batch) -> None:
-        sales = batch.keep(summable_sales(batch.decode(SALE)))
-        stamped_us = F.unix_micros("record_ts")
+    def step(records: DataFrame, batch: Batch) -> None:
+        sales, stamped_us = summable_sales(records), F.unix_micros("record_ts")
         opening_us = F.lit(batch.notes.get("stream_time_us")).cast("bigint")
         batch.notes["stream_time_us"] = sales.agg(F.greatest(F.max(stamped_us), opening_us)).first()[0]
 
         clocked = running(sales, [], {"stream_time_us": Measure(F.max, stamped_us)})
         window_start = tumbling_start(F.col("record_ts"), HOUR)
-        is_late = F.greatest("stream_time_us", opening_us) >= F.unix_micros(shifted(window_start, HOUR + grace))
-        judged = batch.keep(clocked.withColumns({"window_start": window_start, "is_late": is_late}))
+        closed = F.greatest("stream_time_us", opening_us) >= F.unix_micros(shifted(window_start, HOUR + grace))
+        judged = batch.keep(clocked.withColumns({"window_start": window_start, "is_late": closed}))
 
-        late_sales = to_records(judged.where("is_late"), value=SALE.encode(F.struct("country", "amount")))
-        batch.set_aside(TOO_LATE, late_sales)
-        is_accepted = ~F.col("is_late")
+        is_late = F.col("is_late")
+        batch.set_aside(TOO_LATE, to_records(judged.where(is_late), value=SALE.encode(F.struct("country", "amount"))))
         measures = {
-            "sale_count": Measure(F.sum, is_accepted.cast("int")),
-            "late_count": Measure(F.sum, F.col("is_late").cast("int")),
-            **amount_measures(F.when(is_accepted, F.col("amount"))),
+            "sale_count": count_where(~is_late),
+            "late_count": count_where(is_late),
+            **amount_measures(F.when(~is_late, F.col("amount"))),
         }
         accumulate(batch, HOURLY_SALES, judged, measures)
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, SALE, step)
 
 
 def replay_sales(spark: SparkSession, source: FolderTopic, since: datetime, path: str) -> DataFrame:
@@ -130,15 +116,7 @@ def replay_sales(spark: SparkSession, source: FolderTopic, since: datetime, path
     """
     start = source.offset_at(spark, since)
     records = source.read(spark).limit(0) if start is None else replace(source, start_offset=start).read_distinct(spark)
-    totals = (
-        summable_sales(SALE.decode(records))
-        .groupBy("record_key")
-        .agg(
-            F.min("log_offset").alias("first_offset"),
-            F.count("*").alias("sale_count"),
-            sum_amounts(F.col("amount")).alias("total_amount"),
-        )
-    )
+    totals = sales_totals(summable_sales(SALE.decode(records))).drop("last_country")
     folder = files.next_numbered(spark, path, "replay")
     files.write_once(totals, folder)
     return spark.read.schema(totals.schema).parquet(folder)

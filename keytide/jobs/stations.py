@@ -2,23 +2,24 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.json_object import Field, JsonFormat
+from keytide.formats.payloads import READING, REQUIRED_READING, STATED_READING
 from keytide.functions.clock import hopping_starts
 from keytide.models import daily_cycle
 from keytide.models.smoothing import exponential_smoothing
-from keytide.operators.stateless import filter_records, map_values
+from keytide.operators.stateless import unchanged
 from keytide.records import to_records
-from keytide.sources.formats import READING, Field, JsonFormat, unpack, well_formed
+from keytide.reports.stations import ALARM_TEMPERATURE, complete_readings, is_too_hot
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_aggregation, start_per_record, start_per_row
+from keytide.streaming.runner import start_aggregation, start_per_record, start_relay
 from keytide.streaming.stateful import fold_updates
 
-ALARM_TEMPERATURE = 25.0
 ALARM_DEVIATION = 8.0
 SMOOTHING_WEIGHT = 0.2
 WINDOW_SIZE = timedelta(hours=6)
@@ -28,7 +29,7 @@ ALARMS = "alarms"
 SCORES = "scores"
 SMOOTHED = "smoothed"
 SCORE_SCHEMA = "log_offset bigint, station string, temperature double, expected_temperature double, is_alarm boolean"
-SCORED_READING = JsonFormat(*READING.fields, Field("expected_temperature", "double"))
+SCORED_READING = JsonFormat((*READING.fields, Field("expected_temperature", "double")))
 WINDOW_STATS = Table(
     "window-stats",
     keys="station string, window_start_ms bigint",
@@ -37,31 +38,10 @@ WINDOW_STATS = Table(
 )
 
 
-def is_too_hot(temperature: Column) -> Column:
-    """Whether a temperature is strictly above the fixed alarm threshold."""
-    return temperature > ALARM_TEMPERATURE
-
-
-def complete_readings(parsed: DataFrame) -> DataFrame:
-    """Those of the parsed readings that state both temperature and timestamp, one column per field."""
-    return unpack(well_formed(parsed.where(~F.col("defaulted.temperature") & ~F.col("defaulted.timestamp"))))
-
-
-def _checked_readings(batch: Batch) -> DataFrame:
-    parsed = READING.parse(batch.records)
-    batch.quarantine(parsed)
-    return complete_readings(parsed)
-
-
-def raise_alarms(spark: SparkSession, config: JobConfig) -> StreamingQuery:
-    """Publish the readings above 25 degrees to ``alarms``. A tombstone is no reading and counts as bad."""
-    required_reading = READING.rejecting("value is missing", F.isnull)
-
-    def step(batch: Batch) -> None:
-        alarms = filter_records(batch.decode(required_reading), lambda _, reading: is_too_hot(reading["temperature"]))
-        batch.publish(ALARMS, map_values(alarms, READING.encode))
-
-    return start_per_row(spark, config, step)
+def raise_alarms(spark: SparkSession, config: JobConfig, threshold: float = ALARM_TEMPERATURE) -> StreamingQuery:
+    """Publish the readings above ``threshold`` degrees to ``alarms``. A tombstone is no reading and counts as bad."""
+    routes = {ALARMS: lambda _, reading: is_too_hot(reading["temperature"], threshold)}
+    return start_relay(spark, config, REQUIRED_READING, routes, unchanged)
 
 
 def keep_window_stats(
@@ -75,7 +55,7 @@ def keep_window_stats(
     def window_stats(records: DataFrame) -> DataFrame:
         starts = hopping_starts(F.col("timestamp"), size, hop)
         return (
-            complete_readings(READING.parse(records))
+            complete_readings(records)
             .withColumn("window_start_ms", F.explode(starts))
             .where(F.col("window_start_ms").isNotNull())
             .groupBy("station", "window_start_ms")
@@ -88,7 +68,10 @@ def keep_window_stats(
             )
         )
 
-    return start_aggregation(spark, config, window_stats, lambda batch: batch.upsert(WINDOW_STATS, batch.records))
+    def step(changed_windows: DataFrame, batch: Batch) -> None:
+        batch.upsert(WINDOW_STATS, changed_windows)
+
+    return start_aggregation(spark, config, STATED_READING, window_stats, step)
 
 
 def smooth_temperatures(spark: SparkSession, config: JobConfig, weight: float = SMOOTHING_WEIGHT) -> StreamingQuery:
@@ -96,11 +79,11 @@ def smooth_temperatures(spark: SparkSession, config: JobConfig, weight: float =
     fold = exponential_smoothing(weight)
     levels = Table("levels", keys="station string", values=fold.columns)
 
-    def step(batch: Batch) -> None:
-        folded = fold_updates(batch, levels, _checked_readings(batch), ["temperature"], fold)
+    def step(records: DataFrame, batch: Batch) -> None:
+        folded = fold_updates(batch, levels, complete_readings(records), ["temperature"], fold)
         batch.publish(SMOOTHED, to_records(folded, "reading_count", key=F.col("station"), value=F.col("smoothed")))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, STATED_READING, step)
 
 
 def raise_learned_alarms(
@@ -111,12 +94,12 @@ def raise_learned_alarms(
     Every score goes to the side output ``scores``. Unknown stations and the training period are not scored.
     """
 
-    def step(batch: Batch) -> None:
-        expected = daily_cycle.predict(batch.keep(_checked_readings(batch)), daily_cycle.load(batch.spark, model_path))
+    def step(records: DataFrame, batch: Batch) -> None:
+        expected = daily_cycle.predict(complete_readings(records), daily_cycle.load(batch.spark, model_path))
         is_alarm = F.abs(F.col("temperature") - F.col("expected_temperature")) > deviation
         scores = batch.keep(expected.withColumn("is_alarm", is_alarm))
         batch.set_aside(SCORES, scores)
         alarm = SCORED_READING.encode(F.struct("station", "temperature", "timestamp", "expected_temperature"))
         batch.publish(ALARMS, to_records(scores.where("is_alarm"), value=alarm))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, STATED_READING, step)

@@ -1,21 +1,25 @@
-"""Jobs for any topic, whatever its values mean: copy, trace, deduplicate, shard and compact."""
+"""Jobs for any topic, whatever its values mean: copy, trace, deduplicate, shard, compact and check."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.base import ValueFormat
+from keytide.formats.payloads import TEXT
 from keytide.operators import tables
+from keytide.operators.aggregates import count_by
 from keytide.operators.running import row_count, running
 from keytide.operators.stateless import trace
-from keytide.records import order_columns, to_records, topic_schema
+from keytide.records import order_columns, stacked, to_records, topic_schema
+from keytide.reports.topics import record_counts
 from keytide.sources import files
 from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.journal import PrintJournal
-from keytide.streaming.runner import start_aggregation, start_per_row, start_writer
+from keytide.streaming.journal import PrintJournal, print_journal
+from keytide.streaming.runner import start_aggregation, start_batches, start_writer
 
 OUTPUT = "output"
 TRACE = "trace"
@@ -24,17 +28,17 @@ PRINTED = "printed"
 
 def copy_topic(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Copy every row, undecoded, to the topic ``output``."""
-    return start_per_row(spark, config, lambda batch: batch.publish(OUTPUT, batch.records))
+    return start_batches(config, config.source.stream(spark), lambda rows, batch: batch.publish(OUTPUT, rows))
 
 
 def peek_records(spark: SparkSession, config: JobConfig) -> StreamingQuery:
-    """``copy_topic`` that also prints every row to the side output ``trace``."""
+    """Copy every row to the topic ``output`` and also print it to the side output ``trace``."""
 
-    def step(batch: Batch) -> None:
-        batch.set_aside(TRACE, trace(batch.records))
-        batch.publish(OUTPUT, batch.records)
+    def step(rows: DataFrame, batch: Batch) -> None:
+        batch.publish(OUTPUT, rows)
+        batch.set_aside(TRACE, trace(rows))
 
-    return start_per_row(spark, config, step)
+    return start_batches(config, config.source.stream(spark), step)
 
 
 def for_each_record(
@@ -45,7 +49,7 @@ def for_each_record(
     The action is a function of a row or an object with open, process and close. No row is ever skipped,
     but after a failure it can see a row again.
     """
-    action = action or PrintJournal(spark, config.side_path(PRINTED))
+    action = action or print_journal(spark, config.side_path(PRINTED))
     return start_writer(spark, config, config.source.stream(spark).writeStream.foreach(action))
 
 
@@ -67,7 +71,7 @@ def drop_resends(spark: SparkSession, config: JobConfig) -> StreamingQuery:
         # A group is emitted by every batch that touches it, and is new as long as only one batch has.
         return to_records(sightings.where("is_new").select("*", "first.*"))
 
-    return start_aggregation(spark, config, first_copies, lambda batch: batch.publish(OUTPUT, batch.records))
+    return start_aggregation(spark, config, TEXT, first_copies, lambda rows, batch: batch.publish(OUTPUT, rows))
 
 
 def publish_shards(records: DataFrame, path: str, shard_count: int) -> None:
@@ -105,3 +109,22 @@ def compacted_topic(spark: SparkSession, path: str) -> FolderTopic:
     if not generations:
         raise FileNotFoundError(f"no compacted log under {path}")
     return FolderTopic(f"{path}/{generations[-1]}", redelivers=False)
+
+
+def check_topics(spark: SparkSession, topics: Mapping[str, tuple[FolderTopic, ValueFormat]], path: str) -> DataFrame:
+    """Validate named topics against their formats; returns one row of counts per topic.
+
+    Every bad record is written with its ``topic_name`` and ``problem`` to a new folder under ``path``.
+    Values are parsed only for that: what is neither bad nor a tombstone is valid.
+    """
+    counts, bad_records = {}, {}
+    for name, (source, value_format) in topics.items():
+        rows = source.read(spark)
+        counts[name] = record_counts(rows, value_format, source.redelivers)
+        bad_records[name] = value_format.malformed(rows.where(~value_format.is_tombstone(F.col("record_value"))))
+    folder = files.next_numbered(spark, path, "check")
+    files.write_once(stacked("topic_name", bad_records).distinct(), folder)
+    bad_counts = count_by(files.read_so_far(spark, folder, "topic_name string"), "topic_name", "bad_values")
+    report = stacked("topic_name", counts).join(bad_counts, "topic_name", "left").fillna({"bad_values": 0})
+    valid = F.expr("record_count - tombstones - bad_values").alias("valid_values")
+    return report.select("topic_name", "row_count", "record_count", "null_keys", valid, "tombstones", "bad_values")

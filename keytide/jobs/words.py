@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.payloads import TEXT
 from keytide.functions.text import all_words, nonempty_words, trimmed_words
-from keytide.operators.aggregates import count_by
 from keytide.operators.sketches import frequent_items
 from keytide.operators.stateless import ValueFunction, flat_map_values, map_records
+from keytide.reports.words import word_histogram
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
@@ -22,11 +23,11 @@ WORD_SUMMARY = Table("word-summary", keys="word string", values="count_estimate
 def count_words(spark: SparkSession, config: JobConfig, split: ValueFunction = trimmed_words) -> StreamingQuery:
     """Publish a word's new count to ``word-counts`` at each of its occurrences, keyed by the word."""
 
-    def step(batch: Batch) -> None:
-        by_word = map_records(flat_map_values(batch.records, split), lambda _, word: (word, word))
+    def step(lines: DataFrame, batch: Batch) -> None:
+        by_word = map_records(flat_map_values(lines, split), lambda _, word: (word, word))
         batch.publish(WORD_COUNTS, count_updates(batch, by_word))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, TEXT, step)
 
 
 def count_words_keeping_trailing(spark: SparkSession, config: JobConfig) -> StreamingQuery:
@@ -34,19 +35,14 @@ def count_words_keeping_trailing(spark: SparkSession, config: JobConfig) -> Stre
     return count_words(spark, config, all_words)
 
 
-def word_histogram(lines: DataFrame, text: str, split: ValueFunction) -> DataFrame:
-    """Each ``word`` of the column ``text`` with its ``word_count``, for a batch or a stream."""
-    words = lines.select(F.explode(split(F.col(text))).alias("word"))
-    return count_by(words, F.col("word"), "word", "word_count")
-
-
 def keep_word_table(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Keep every word's current count in the table ``word-counts``, for readers that need no single updates."""
     return start_aggregation(
         spark,
         config,
+        TEXT,
         lambda lines: word_histogram(lines, "record_value", trimmed_words),
-        lambda batch: batch.upsert(WORD_TABLE, batch.records),
+        lambda counts, batch: batch.upsert(WORD_TABLE, counts),
     )
 
 
@@ -56,14 +52,14 @@ def track_frequent_words(spark: SparkSession, config: JobConfig, capacity: int =
     Estimates are never too high, and too low by at most ``total_words / capacity``.
     """
 
-    def step(batch: Batch) -> None:
+    def step(lines: DataFrame, batch: Batch) -> None:
         words = nonempty_words(F.col("record_value"))
-        new_words = batch.records.agg(F.sum(F.array_size(words))).first()[0] or 0
+        new_words = lines.agg(F.sum(F.array_size(words))).first()[0] or 0
         batch.notes["total_words"] = batch.notes.get("total_words", 0) + new_words
-        weighted = batch.records.select(F.explode(words).alias("word"), F.lit(1).alias("count_estimate"))
+        weighted = lines.select(F.explode(words).alias("word"), F.lit(1).alias("count_estimate"))
         if (earlier := batch.stored(WORD_SUMMARY)) is not None:
             weighted = weighted.unionByName(earlier.drop("total_words"))
         summary = frequent_items(weighted, "word", "count_estimate", capacity)
         batch.replace(WORD_SUMMARY, summary.withColumn("total_words", F.lit(batch.notes["total_words"])))
 
-    return start_per_record(spark, config, step)
+    return start_per_record(spark, config, TEXT, step)

@@ -1 +1 @@
-"""Small statistical models of stations and merchants."""
+"""Small numerical models of stations, merchants and counters."""

@@ -23,10 +23,9 @@ def groupable(records: DataFrame) -> DataFrame:
     return keyed(records).where(F.col("record_value").isNotNull())
 
 
-def count_by(rows: DataFrame, group: Column, name: str, count_name: str) -> DataFrame:
-    """Count the rows of each non-null value of ``group``. Works on streams too."""
-    groups = rows.select(group.alias(name)).where(F.col(name).isNotNull())
-    return groups.groupBy(name).agg(F.count("*").alias(count_name))
+def count_by(rows: DataFrame, group: str, count_name: str) -> DataFrame:
+    """Count the rows of each non-null value of the column ``group``. Works on streams too."""
+    return rows.where(F.col(group).isNotNull()).groupBy(group).agg(F.count("*").alias(count_name))
 
 
 def reduce_by_key(records: DataFrame, **reducers: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytide.functions import amounts
-from keytide.operators.skew import Stretches, plan_stretches
+from keytide.operators.skew import Stretches, group_window, plan_stretches
 from keytide.records import order_columns
 
 
@@ -24,6 +24,16 @@ def row_count() -> Measure:
     return Measure(F.sum, F.lit(1).cast("bigint"))
 
 
+def count_where(condition: Column) -> Measure:
+    """The number of rows for which ``condition`` is true."""
+    return Measure(F.sum, condition.eqNullSafe(True).cast("bigint"))
+
+
+def value_at_greatest(position: str, value: Column) -> Measure:
+    """``value`` from the row with the greatest ``position``, which names another measure that takes a maximum."""
+    return Measure(lambda values: F.max_by(values, position), value)
+
+
 AMOUNT_COLUMNS = f"exact_amount {amounts.EXACT_TYPE}, vast_amount double"
 
 
@@ -50,6 +60,14 @@ def combine(summaries: DataFrame, keys: Sequence[str], measures: Mapping[str, Me
     return summarize(summaries, keys, {name: Measure(each.aggregate, F.col(name)) for name, each in measures.items()})
 
 
+def measured(
+    rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure], opening: DataFrame | None = None
+) -> DataFrame:
+    """``rows`` with the value of each measure, followed by the ``opening`` keys and results, null elsewhere."""
+    valued = rows.withColumns({name: each.value for name, each in measures.items()})
+    return valued if opening is None else valued.unionByName(opening.select(*keys, *measures), allowMissingColumns=True)
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -82,14 +100,11 @@ def running(
     direction = F.desc_nulls_first if backward else F.asc_nulls_first
 
     def scan(frame: DataFrame, within: Sequence[str], along: Sequence[str], last: int) -> DataFrame:
-        window = Window.partitionBy(*within).orderBy(*map(direction, along))
-        so_far = window.rowsBetween(Window.unboundedPreceding, last)
+        so_far = group_window(within).orderBy(*map(direction, along)).rowsBetween(Window.unboundedPreceding, last)
         return frame.withColumns({name: each.aggregate(F.col(name)).over(so_far) for name, each in measures.items()})
 
     # Seed rows have no position, so they sort first and are told apart by that.
-    seeded = rows.withColumns({name: each.value for name, each in measures.items()})
-    if opening is not None:
-        seeded = seeded.unionByName(opening.select(*keys, *measures), allowMissingColumns=True)
+    seeded = measured(rows, keys, measures, opening)
     groups = list(keys)
     if stretches.cuts:
         groups.append("_stretch")

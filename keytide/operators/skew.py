@@ -14,23 +14,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, takewhile
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-MIN_ROWS_SETTING = "spark.keytide.stretch.minRows"
+# While no key has more rows than this, one task is done with it sooner than it could be cut.
+HOT_ROWS_SETTING = "spark.keytide.hotKey.minRows"
 
-_DEFAULT_MIN_ROWS = 10_000
+_DEFAULT_HOT_ROWS = 50_000
 _PREFERRED_MAX_ROWS = 2_000_000
-_STRETCHES_PER_PARTITION = 4
-# Together these two bound the sample at about two million rows of a few integers each.
+_STRETCHES_PER_PARTITION = 16
+# Together these two bound the sample at about a million rows of a few integers each.
 _MAX_STRETCHES = 2**16
-_SAMPLES_PER_STRETCH = 32
+_SAMPLES_PER_STRETCH = 16
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def group_window(groups: Sequence[str]) -> WindowSpec:
+    """A window per value of ``groups``.
+
+    It leads with their hash because Spark sorts fastest on the first eight bytes, which keys often share.
+    """
+    return Window.partitionBy(_key_hash(groups), *groups)
+
+
 @dataclass(frozen=True)
 class Stretches:
     """Where hot keys are cut. Each cut is a key's hash followed by values of the ``order`` columns."""
@@ -41,7 +50,10 @@ class Stretches:
 
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
-        return _key_hash(self.keys).isin(sorted({cut[0] for cut in self.cuts}))
+        hashes = ", ".join(f"{key_hash}L" for key_hash in sorted({cut[0] for cut in self.cuts}))
+        arguments = ", ".join(["0", *(f"`{key}`" for key in self.keys)])
+        # As SQL text, thousands of hashes reach the JVM in one call instead of one call each.
+        return F.expr(f"xxhash64({arguments}) IN ({hashes})") if hashes else F.lit(False)
 
     def number(self, rows: DataFrame, name: str, *position: Column) -> DataFrame:
         """Add the column ``name``: the stretch of each row, or of another ``position`` under the row's key.
@@ -52,13 +64,12 @@ class Stretches:
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
         cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        place, passed = F.col("_place"), F.col(name)
-        hot_place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
-        rows = rows.withColumns({"_place": hot_place, name: F.lit(0)})
+        place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
+        rows = rows.withColumns({"_cuts": cuts, "_place": place, name: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = passed + 2**power
-            rows = rows.withColumn(name, F.when(place >= F.get(cuts, further - 1), further).otherwise(passed))
-        return rows.drop("_place")
+            further = f"{name} + {2**power}"
+            rows = rows.withColumn(name, F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, {name})"))
+        return rows.drop("_cuts", "_place")
 
 
 def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Stretches:
@@ -67,19 +78,19 @@ def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     This reads ``rows`` twice, so pass something cheap: stored or cached rows, or the raw topic of
     which they are a part. Order columns must not be null.
     """
-    conf = rows.sparkSession.conf
-    types = dict(rows.dtypes)
+    conf, types = rows.sparkSession.conf, dict(rows.dtypes)
     order = list(takewhile(lambda name: types[name] in ("int", "bigint"), order))
-    total = rows.count()
+    total, hot_rows = rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    if total <= hot_rows:
+        return Stretches(keys, order)
     wanted = max(_STRETCHES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), total // _PREFERRED_MAX_ROWS)
-    stretch_rows = max(int(conf.get(MIN_ROWS_SETTING, str(_DEFAULT_MIN_ROWS))), total // min(wanted, _MAX_STRETCHES))
-    if total <= stretch_rows:
+    stretch_rows = max(_SAMPLES_PER_STRETCH, hot_rows // 4, total // min(wanted, _MAX_STRETCHES))
+    share = _SAMPLES_PER_STRETCH / stretch_rows
+    sample = sorted(map(tuple, rows.select(_key_hash(keys), *order).sample(share, seed=0).collect()))
+    per_key = [list(places) for _, places in groupby(sample, key=lambda place: place[0])]
+    if all(len(places) <= share * hot_rows for places in per_key):
         return Stretches(keys, order)
-    step = min(_SAMPLES_PER_STRETCH, stretch_rows)
-    places = rows.select(_key_hash(keys), *order).sample(step / stretch_rows, seed=0).collect()
-    cuts = set()
-    for _, of_one_key in groupby(sorted(map(tuple, places)), key=lambda place: place[0]):
-        cuts.update(list(of_one_key)[step::step])
+    cuts = {cut for places in per_key for cut in places[_SAMPLES_PER_STRETCH::_SAMPLES_PER_STRETCH]}
     return Stretches(keys, order, sorted(cuts))
 
 
@@ -97,9 +108,3 @@ def lookup_join(
     is_hot = stretches.is_hot()
     hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
     return hot.unionByName(rows.where(~is_hot).join(lookup, key, how))
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that are costly to process, if their few files would leave most cores idle."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if 2 * rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)

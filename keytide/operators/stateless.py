@@ -61,16 +61,27 @@ def flat_map(records: DataFrame, expander: RecordFunction) -> DataFrame:
     return pieces.withColumns({"record_key": F.col("piece.key"), "record_value": F.col("piece.value")}).drop("piece")
 
 
-def branch(records: DataFrame, conditions: Mapping[str, RecordFunction], otherwise: str | None = None) -> DataFrame:
-    """Add ``route``: the name of the first of the ordered ``conditions`` that is true.
+def always(_key: Column, _value: Column) -> Column:
+    """The condition of a catch-all route."""
+    return F.lit(True)
 
-    A null outcome counts as false. Records that match nothing take the route ``otherwise``, or are
-    dropped if there is none.
-    """
-    key, value = F.col("record_key"), F.col("record_value")
-    matches = [F.when(condition(key, value), name) for name, condition in conditions.items()]
-    routed = records.withColumn("route", F.coalesce(*matches, F.lit(otherwise).cast("string")))
-    return routed.where(F.col("route").isNotNull())
+
+def unchanged(key: Column, value: Column) -> tuple[Column, Column]:
+    """The mapper that leaves a record as it is."""
+    return key, value
+
+
+def first_match(conditions: Mapping[str, RecordFunction], key: Column, value: Column) -> Column:
+    """The name of the first of the ordered ``conditions`` that is true, or null. A null outcome counts as false."""
+    if not conditions:
+        raise ValueError("at least one condition is needed")
+    return F.coalesce(*(F.when(condition(key, value), name) for name, condition in conditions.items()))
+
+
+def branch(records: DataFrame, conditions: Mapping[str, RecordFunction]) -> DataFrame:
+    """Add each record's ``first_match`` as its ``route``, and drop the records that match nothing."""
+    route = first_match(conditions, F.col("record_key"), F.col("record_value"))
+    return records.withColumn("route", route).where("route IS NOT NULL")
 
 
 def trace(records: DataFrame) -> DataFrame:

@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keytide.records import RAW_SCHEMA
 from keytide.session import shared_folder
+from keytide.sources.files import spread_if_small
 from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.config import JobConfig
 
@@ -36,7 +35,8 @@ def records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A typed table of the data folder."""
-    return spark.read.schema(_TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    path = f"{data_dir}/{name}.parquet"
+    return spread_if_small(spark.read.schema(_TABLE_SCHEMAS[name]).parquet(path), path)
 
 
 def fresh_config(spark: SparkSession, source: FolderTopic, **settings) -> JobConfig:
@@ -56,8 +56,3 @@ def run_to_end(spark: SparkSession, job: Callable, config: JobConfig, *arguments
 def catch_up(spark: SparkSession, job: Callable, source: FolderTopic, *arguments) -> JobConfig:
     """``run_to_end`` from empty state."""
     return run_to_end(spark, job, fresh_config(spark, source), *arguments)
-
-
-def stacked(label: str, parts: dict[str, DataFrame]) -> DataFrame:
-    """The rows of all ``parts``, each with its part's name in the column ``label``."""
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))

@@ -1,45 +1,34 @@
 """Queries on ``list_records``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.functions.text import list_elements
-from keytide.jobs import lists
-from keytide.operators.components import linked_groups
-from keytide.operators.stateless import (
-    ValueFunction,
-    filter_records,
-    flat_map,
-    flat_map_values,
-    map_values,
-    python_function,
-)
+from keytide.jobs import lists as jobs
+from keytide.operators.stateless import python_function
 from keytide.plans.datasets import catch_up, records, topic
-from keytide.records import keyed, piece_position
+from keytide.records import piece_position
+from keytide.reports import lists as reports
 
 
 def list_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements that the splitting job publishes, with their places in their lists."""
-    run = catch_up(spark, lists.split_lists, topic(data_dir, "list_records"))
-    return run.read_topic(spark, lists.ELEMENTS).select(
+    run = catch_up(spark, jobs.split_lists, topic(data_dir, "list_records"))
+    return run.read_topic(spark, jobs.ELEMENTS).select(
         "log_offset", "record_key", piece_position().alias("element_pos"), F.col("record_value").alias("element")
     )
 
 
 def key_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the per-key counter publishes."""
-    run = catch_up(spark, lists.count_keys, topic(data_dir, "list_records"))
-    updates = run.read_topic(spark, lists.KEY_COUNTS, "bigint")
+    run = catch_up(spark, jobs.count_keys, topic(data_dir, "list_records"))
+    updates = run.read_topic(spark, jobs.KEY_COUNTS, "bigint")
     return updates.select("log_offset", "record_key", F.col("record_value").alias("running_count"))
 
 
 def list_flat_map_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists turned inside out: one record per element, keyed by it and pointing to the list's owner."""
-
-    def pointers(owner: Column, value: Column) -> Column:
-        return F.transform(list_elements(value), lambda element: F.struct(element.alias("key"), owner.alias("value")))
-
-    return flat_map(records(spark, data_dir, "list_records"), pointers).select(
+    return reports.inverted_lists(records(spark, data_dir, "list_records")).select(
         "log_offset",
         piece_position().alias("element_pos"),
         F.col("record_key").alias("new_key"),
@@ -47,18 +36,9 @@ def list_flat_map_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def count_tags(lists_of_tags: DataFrame, split: ValueFunction, clean: ValueFunction, keep: ValueFunction) -> DataFrame:
-    """Expand, map and filter the values with the caller's functions; count each outcome and its distinct keys."""
-    pieces = flat_map_values(lists_of_tags.where(F.col("record_value").isNotNull()), split)
-    tags = filter_records(map_values(pieces, clean), lambda _, tag: keep(tag))
-    return tags.groupBy(F.col("record_value").alias("tag")).agg(
-        F.count("*").alias("occurrences"), F.count_distinct("record_key").alias("owner_count")
-    )
-
-
 def user_function_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences and owners of each tag, regardless of case and padding. The cleaning step is plain Python."""
-    return count_tags(
+    return reports.count_tags(
         records(spark, data_dir, "list_records"),
         split=list_elements,
         clean=python_function(lambda element: element.strip(" ").lower(), "string"),
@@ -68,8 +48,4 @@ def user_function_chain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of owners that shared elements link, directly or through other owners."""
-    elements = F.array_remove(list_elements(F.col("record_value")), "")
-    memberships = keyed(topic(data_dir, "list_records").read(spark)).select(
-        F.col("record_key").alias("member"), F.explode_outer(elements).alias("element")
-    )
-    return linked_groups(memberships).select(F.col("member").alias("record_key"), "group_key", "group_size")
+    return reports.owner_groups(topic(data_dir, "list_records").read(spark))

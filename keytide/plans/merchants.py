@@ -1,66 +1,62 @@
 """Queries on ``merchant_events`` and ``order_feed``."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.functions.clock import HOUR, micros, shifted, tumbling_start, utc_date, utc_hour
-from keytide.jobs import merchants
-from keytide.jobs.merchants import MENU, ORDER
-from keytide.models.forecast import forecast_orders
-from keytide.models.segments import segment_profiles
-from keytide.operators.running import Measure, row_count, running
-from keytide.operators.sketches import CountMin, distinct_sketch
-from keytide.plans.datasets import WEEK_4, catch_up, fresh_config, records, run_to_end, stacked, topic
+from keytide.formats.payloads import CLICK
+from keytide.jobs import merchants as jobs
+from keytide.operators.sketches import CountMin
+from keytide.plans.datasets import WEEK_4, catch_up, fresh_config, records, run_to_end, topic
+from keytide.records import stacked
+from keytide.reports import merchants as reports
 from keytide.session import materialize
-from keytide.sources.formats import CLICK
 from keytide.streaming.config import JobConfig
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 
-CONVERSION_TIME = timedelta(minutes=30)
-FORECAST_START = WEEK_4.date()
-FORECAST_DAYS = 7
-SEGMENT_COUNT = 4
-MIN_PROFILE_CLICKS = 20
 
-_ROUTES = [*merchants.PLACE_ROUTES, merchants.OTHER_EVENTS]
+def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CLICK.decode(records(spark, data_dir, "merchant_events"))
 
 
 def _clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    clicks = merchants.merchant_clicks(CLICK.decode(records(spark, data_dir, "merchant_events")))
-    return clicks.withColumnRenamed("record_key", "merchant_id")
+    return reports.merchant_clicks(_decoded(spark, data_dir))
+
+
+def _merchant_id() -> Column:
+    return F.col("record_key").alias("merchant_id")
 
 
 def _published_counts(spark: SparkSession, run: JobConfig, name: str, count_name: str) -> DataFrame:
-    updates = run.read_topic(spark, name, "bigint").select("log_offset", "record_key", "record_value")
-    return updates.toDF("log_offset", "merchant_id", count_name)
+    updates = run.read_topic(spark, name, "bigint")
+    return updates.select("log_offset", _merchant_id(), F.col("record_value").alias(count_name))
 
 
 def merchant_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the router's three output topics."""
-    run = catch_up(spark, merchants.route_clicks, topic(data_dir, "merchant_events"))
-    outputs = CLICK.parse(stacked("route", {route: run.read_topic(spark, route) for route in _ROUTES}))
-    return outputs.select("log_offset", "route", F.col("record_key").alias("merchant_id"), "value.place")
+    run = catch_up(spark, jobs.route_clicks, topic(data_dir, "merchant_events"))
+    outputs = CLICK.parse(stacked("route", {route: run.read_topic(spark, route) for route in jobs.PLACE_ROUTES}))
+    return outputs.select("log_offset", "route", _merchant_id(), "value.place")
 
 
 def merchant_order_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the order counter publishes for its own input topic."""
-    run = catch_up(spark, merchants.count_orders, topic(data_dir, "order_feed"))
-    return _published_counts(spark, run, merchants.ORDER_COUNTS, "order_count")
+    run = catch_up(spark, jobs.count_orders, topic(data_dir, "order_feed"))
+    return _published_counts(spark, run, jobs.ORDER_COUNTS, "order_count")
 
 
 def merchant_menu_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the menu counter publishes when it is given all clicks."""
-    run = catch_up(spark, merchants.count_menu_accesses, topic(data_dir, "merchant_events"))
-    return _published_counts(spark, run, merchants.MENU_COUNTS, "menu_count")
+    run = catch_up(spark, jobs.count_menu_accesses, topic(data_dir, "merchant_events"))
+    return _published_counts(spark, run, jobs.MENU_COUNTS, "menu_count")
 
 
 def merchant_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counter and merchant, the last count of the three linked jobs and how many counts they published."""
-    run = catch_up(spark, merchants.run_chain, topic(data_dir, "merchant_events"))
-    _, orders, menus = merchants.chain_configs(run)
-    stages = {merchants.ORDER_COUNTS: orders, merchants.MENU_COUNTS: menus}
+    run = catch_up(spark, jobs.run_chain, topic(data_dir, "merchant_events"))
+    _, orders, menus = jobs.chain_configs(run)
+    stages = {jobs.ORDER_COUNTS: orders, jobs.MENU_COUNTS: menus}
     updates = {name: _published_counts(spark, stage, name, "published") for name, stage in stages.items()}
     by_merchant = stacked("counter", updates).groupBy("counter", "merchant_id")
     return by_merchant.agg(
@@ -70,38 +66,51 @@ def merchant_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_branch_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of each merchant's latest order and latest menu access."""
-    run = catch_up(spark, merchants.keep_click_tables, topic(data_dir, "merchant_events"))
-    stored = {each.name: run.table(spark, each).read() for each in (merchants.ORDERS_TABLE, merchants.MENUS_TABLE)}
-    rows = stacked("table_name", stored)
-    return rows.select("table_name", F.col("record_key").alias("merchant_id"), "last_click.*", "update_count")
+    run = catch_up(spark, jobs.keep_click_tables, topic(data_dir, "merchant_events"))
+    stored = {each.name: run.table(spark, each).read() for each in (jobs.ORDERS_TABLE, jobs.MENUS_TABLE)}
+    return stacked("table_name", stored).withColumnRenamed("record_key", "merchant_id")
+
+
+def merchant_cogroup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every summary of a merchant's orders and menu accesses, as published after each of them."""
+    run = catch_up(spark, jobs.summarize_merchants, topic(data_dir, "merchant_events"))
+    return jobs.SUMMARY.parse(run.read_topic(spark, jobs.SUMMARIES)).select("log_offset", _merchant_id(), "value.*")
+
+
+def merchant_window_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every count of a merchant's orders per hour, as published after each click of the order topic."""
+    run = catch_up(spark, jobs.count_clicks_per_window, topic(data_dir, "order_feed"))
+    updates = jobs.WINDOW_COUNT.parse(run.read_topic(spark, jobs.WINDOW_COUNTS))
+    window_start = F.timestamp_millis("value.window_start_ms").alias("window_start")
+    return updates.select("log_offset", _merchant_id(), window_start, "value.click_count")
 
 
 def stream_backfill_handover(spark: SparkSession, data_dir: str, handover: datetime = WEEK_4) -> DataFrame:
     """The order counts that the stream publishes after a batch run has counted everything before ``handover``."""
     config = fresh_config(spark, topic(data_dir, "order_feed"))
-    if continued := merchants.backfill_order_counts(spark, config, handover):
-        run_to_end(spark, merchants.count_orders, continued)
-    return _published_counts(spark, config, merchants.ORDER_COUNTS, "order_count")
+    if continued := jobs.backfill_order_counts(spark, config, handover):
+        run_to_end(spark, jobs.count_orders, continued)
+    return _published_counts(spark, config, jobs.ORDER_COUNTS, "order_count")
 
 
 def stream_merchant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bursts of each merchant's clicks, which pauses of over half an hour separate."""
-    run = catch_up(spark, merchants.keep_sessions, topic(data_dir, "merchant_events", ordered=False))
-    return run.table(spark, merchants.SESSIONS).read()
+    run = catch_up(spark, jobs.keep_sessions, topic(data_dir, "merchant_events", ordered=False))
+    return run.table(spark, jobs.SESSIONS).read()
 
 
 def stream_orders_with_last_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order as published with the menu access that preceded it."""
-    run = catch_up(spark, merchants.enrich_orders, topic(data_dir, "merchant_events"))
-    orders = merchants.ENRICHED_ORDER.parse(run.read_topic(spark, merchants.ENRICHED_ORDERS))
-    return orders.select("log_offset", F.col("record_key").alias("merchant_id"), "value.menu_offset", "value.gap_us")
+    run = catch_up(spark, jobs.enrich_orders, topic(data_dir, "merchant_events"))
+    orders = jobs.ENRICHED_ORDER.parse(run.read_topic(spark, jobs.ENRICHED_ORDERS))
+    return orders.select("log_offset", _merchant_id(), "value.menu_offset", "value.gap_us")
 
 
 def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The router's own account of each batch, when it takes one of the topic's files per core at a time."""
     source = topic(data_dir, "merchant_events", ordered=False, files_per_batch=spark.sparkContext.defaultParallelism)
-    run = run_to_end(spark, merchants.route_clicks, fresh_config(spark, source, record_progress=True))
-    orders, menus, others = (F.col("written")[route] for route in _ROUTES)
+    run = run_to_end(spark, jobs.route_clicks, fresh_config(spark, source, record_progress=True))
+    orders, menus, others = (F.col("written")[route] for route in jobs.PLACE_ROUTES)
     return run.read_side(spark, PROGRESS, PROGRESS_SCHEMA).select(
         "batch_id",
         "records_read",
@@ -116,99 +125,44 @@ def stream_progress_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_cogroup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's orders and menu accesses in one row, and which of the two came last."""
-    place = F.col("place")
-    by_merchant = _clicks(spark, data_dir).where(place.isin(ORDER, MENU)).groupBy("merchant_id")
-    return by_merchant.agg(
-        F.count_if(place == ORDER).alias("order_count"),
-        F.count_if(place == MENU).alias("menu_count"),
-        # A flag instead of the text keeps this a hash aggregate.
-        F.when(F.max_by(place == ORDER, "log_offset"), ORDER).otherwise(MENU).alias("last_place"),
-    )
+    return reports.order_and_menu_summary(_clicks(spark, data_dir))
 
 
 def merchant_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's clicks per UTC hour of their timestamps."""
-    hour = tumbling_start(F.col("record_ts"), HOUR).alias("window_start")
-    counts = _clicks(spark, data_dir).groupBy("merchant_id", hour).agg(F.count("*").alias("click_count"))
-    window_end = shifted(F.col("window_start"), HOUR).alias("window_end")
-    return counts.select("merchant_id", "window_start", window_end, "click_count")
+    return reports.window_counts(_clicks(spark, data_dir))
 
 
 def place_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each click with the count of its place so far: a changelog over a few very large groups."""
-    clicks = CLICK.decode(records(spark, data_dir, "merchant_events")).select("log_offset", "record_value.place")
-    placed = materialize(clicks.where(F.col("place").isNotNull()), "places")
-    return running(placed, ["place"], {"running_count": row_count()})
+    return reports.place_count_updates(_decoded(spark, data_dir))
 
 
 def merchant_menu_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each merchant's menu accesses that an order follows within half an hour.
-
-    Only the next order decides, so one backward pass replaces a join of accesses with orders.
-    """
-    clicks = _clicks(spark, data_dir).where(F.col("place").isin(ORDER, MENU))
-    timeline = clicks.select(
-        "merchant_id",
-        F.unix_micros("record_ts").alias("at_us"),
-        (F.col("place") == ORDER).cast("int").alias("is_order"),
-        "log_offset",
-    )
-    followed = running(
-        materialize(timeline, "timeline"),
-        ["merchant_id"],
-        {"next_order_us": Measure(F.min, F.when(F.col("is_order") == 1, F.col("at_us")))},
-        order=["at_us", "is_order", "log_offset"],
-        backward=True,
-    )
-    menu_count = F.count("*")
-    converted_count = F.count_if(F.col("next_order_us") - F.col("at_us") <= micros(CONVERSION_TIME))
-    by_merchant = followed.where(F.col("is_order") == 0).groupBy("merchant_id")
-    return by_merchant.agg(
-        menu_count.alias("menu_count"),
-        converted_count.alias("converted_count"),
-        (converted_count / menu_count).alias("conversion_rate"),
-    )
+    """The share of each merchant's menu accesses that an order follows within half an hour."""
+    return reports.menu_conversion(_clicks(spark, data_dir))
 
 
 def approx_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct merchants per place and day, and over all days from the stored daily summaries."""
-    clicks = _clicks(spark, data_dir).where(F.col("place").isNotNull())
-    by_day = clicks.groupBy("place", utc_date(F.col("record_ts")).alias("day"))
-    summaries = by_day.agg(F.count("*").alias("clicks"), distinct_sketch(F.col("merchant_id")).alias("merchants"))
-    periods = F.explode(F.array(F.col("day").cast("string"), F.lit("all")))
-    by_period = materialize(summaries, "daily-merchants").withColumn("period", periods).groupBy("place", "period")
-    return by_period.agg(
-        F.sum("clicks").alias("click_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("merchants")).alias("merchant_estimate"),
-    )
+    stored = materialize(reports.daily_merchant_sketches(_clicks(spark, data_dir)), "daily-merchants")
+    return reports.active_merchants(stored)
 
 
 def approx_merchant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's clicks as a stored count-min sketch estimates them; never too few."""
     sketch = CountMin()
-    clicks = _clicks(spark, data_dir)
-    counters = materialize(sketch.build(clicks, "merchant_id"), "click-counters")
-    estimates = sketch.estimate(counters, clicks, "merchant_id")
+    merchants = _clicks(spark, data_dir).select(_merchant_id())
+    counters = materialize(sketch.build(merchants, "merchant_id"), "click-counters")
+    estimates = sketch.estimate(counters, merchants, "merchant_id")
     return estimates.withColumn("total_clicks", F.lit(sketch.item_count(counters)).cast("bigint"))
 
 
-def merchant_order_forecast(spark: SparkSession, data_dir: str, first_day: date = FORECAST_START) -> DataFrame:
+def merchant_order_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = WEEK_4) -> DataFrame:
     """A week of daily orders per merchant as forecast from the days before, next to what happened."""
-    orders = _clicks(spark, data_dir).where(F.col("place") == ORDER)
-    by_day = orders.groupBy("merchant_id", utc_date(F.col("record_ts")).alias("order_date"))
-    daily = materialize(by_day.agg(F.count("*").alias("orders")), "daily-orders")
-    actual = daily.where(F.col("order_date") >= first_day).toDF("merchant_id", "forecast_date", "actual_orders")
-    forecast = forecast_orders(daily, first_day, FORECAST_DAYS)
-    return forecast.join(actual, ["merchant_id", "forecast_date"], "left").fillna({"actual_orders": 0})
+    return reports.forecast_and_outcome(_clicks(spark, data_dir), cutoff.date())
 
 
 def merchant_hour_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants with enough clicks, in four segments by the shares of their clicks in each UTC hour."""
-    per_hour = [F.count_if(F.col("hour") == hour) for hour in range(24)]
-    by_merchant = _clicks(spark, data_dir).withColumn("hour", utc_hour(F.col("record_ts"))).groupBy("merchant_id")
-    profiles = (
-        by_merchant.agg(F.count("*").alias("click_count"), F.array(*per_hour).alias("profile"))
-        .where(F.col("click_count") >= MIN_PROFILE_CLICKS)
-        .withColumn("profile", F.transform("profile", lambda clicks: clicks / F.col("click_count")))
-    )
-    return segment_profiles(profiles, SEGMENT_COUNT).select("merchant_id", "click_count", "segment", "distance")
+    return reports.hour_segments(_clicks(spark, data_dir))

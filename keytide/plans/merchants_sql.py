@@ -37,6 +37,16 @@ MERCHANT_BRANCH_TABLES_JOB = f"""
            max(log_offset) AS log_offset, arg_max(clicked_at, log_offset) AS record_ts, count(*) AS update_count
     FROM {_ORDERS_AND_MENUS} GROUP BY ALL"""
 
+MERCHANT_COGROUP_JOB = f"""
+    SELECT log_offset, merchant_id, count(*) FILTER (place = 'ORDER') {_LOG_ORDER} AS order_count,
+           count(*) FILTER (place = 'MENU') {_LOG_ORDER} AS menu_count
+    FROM {_ORDERS_AND_MENUS}"""
+
+MERCHANT_WINDOW_COUNT_JOB = f"""
+    SELECT *, row_number() OVER (PARTITION BY merchant_id, window_start ORDER BY log_offset) AS click_count
+    FROM (SELECT log_offset, merchant_id, date_trunc('hour', clicked_at) AS window_start
+          FROM {_merchant_clicks("order_feed")})"""
+
 STREAM_BACKFILL_HANDOVER = f"""
     SELECT * FROM ({MERCHANT_ORDER_COUNT_JOB})
     WHERE log_offset >= (SELECT min(log_offset) FROM order_feed WHERE {UTC_TS} >= TIMESTAMP '2025-03-24')"""

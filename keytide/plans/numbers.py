@@ -5,52 +5,50 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.formats.payloads import INTEGER
 from keytide.functions.text import strip_white_space
 from keytide.functions.wire import from_bytes
-from keytide.jobs import numbers
+from keytide.jobs import numbers as jobs
 from keytide.jobs.loading import write_typed
 from keytide.jobs.repair import RepairableSums
+from keytide.models.checksum import rolling_checksum
 from keytide.operators.aggregates import count_by, groupable, reduce_by_key
-from keytide.operators.folds import fold_final, reducing
+from keytide.operators.folds import fold_final
 from keytide.plans.datasets import catch_up, records, topic
 from keytide.session import materialize, shared_folder
-from keytide.sources.formats import INTEGER
-
-CHECKSUM_BASE = 31
-CHECKSUM_MODULUS = 1_000_003
 
 
 def number_filter_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the filter forwards: all integers but 123."""
-    return _published_numbers(spark, data_dir, numbers.filter_numbers)
+    return _published_numbers(spark, data_dir, jobs.filter_numbers)
 
 
 def number_double_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The doubled numbers, as published."""
-    return _published_numbers(spark, data_dir, numbers.double_numbers)
+    return _published_numbers(spark, data_dir, jobs.double_numbers)
 
 
 def number_triple_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tripled numbers, as published."""
-    return _published_numbers(spark, data_dir, numbers.triple_numbers)
+    return _published_numbers(spark, data_dir, jobs.triple_numbers)
 
 
 def _published_numbers(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
     run = catch_up(spark, job, topic(data_dir, "number_records"))
-    return run.read_topic(spark, numbers.NUMBERS).select("log_offset", "record_key", "record_value")
+    return run.read_topic(spark, jobs.NUMBERS).select("log_offset", "record_key", "record_value")
 
 
 def number_sum_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sum that the summing job publishes, wrapped to 32 bits and exact."""
-    run = catch_up(spark, numbers.sum_numbers, topic(data_dir, "number_records"))
-    updates = run.read_topic(spark, numbers.SUMS, "int", "exact_sum bigint")
+    run = catch_up(spark, jobs.sum_numbers, topic(data_dir, "number_records"))
+    updates = run.read_topic(spark, jobs.SUMS, "int", "exact_sum bigint")
     return updates.select("log_offset", "record_key", F.col("record_value").alias("running_sum"), "exact_sum")
 
 
 def count_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records carry each raw value."""
     values = topic(data_dir, "number_records").read(spark).select("log_offset", "record_value").distinct()
-    return count_by(values, F.col("record_value"), "record_value", "record_count")
+    return count_by(values, "record_value", "record_count")
 
 
 def _keyed_integers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,15 +72,8 @@ def number_named_reducers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_ordered_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rolling checksum of each key's numbers, which changes if two of them swap places."""
-
-    def extend(checksum: int, number: int) -> int:
-        return (CHECKSUM_BASE * checksum + number) % CHECKSUM_MODULUS
-
-    def join_runs(earlier: int, later: int, later_length: int) -> int:
-        return (earlier * pow(CHECKSUM_BASE, later_length, CHECKSUM_MODULUS) + later) % CHECKSUM_MODULUS
-
     integers = materialize(_keyed_integers(spark, data_dir), "integers")
-    return fold_final(integers, "record_key", ["record_value"], reducing("checksum bigint", extend, join_runs))
+    return fold_final(integers, "record_key", ["record_value"], rolling_checksum())
 
 
 def typed_wire_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +90,4 @@ def quarantine_repair_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     store = RepairableSums(spark, shared_folder(spark, "repair"))
     store.first_run(records(spark, data_dir, "number_records"))
     store.replay(strip_white_space)
-    still_bad = count_by(store.quarantine.read(), F.col("record_key"), "record_key", "still_bad_count")
-    report = store.sums.read().join(still_bad, "record_key", "left").fillna({"still_bad_count": 0})
-    return report.select("record_key", "sum_before", "repaired_count", "still_bad_count", "sum_after")
+    return store.report()

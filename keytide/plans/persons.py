@@ -3,27 +3,17 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.functions.amounts import exact_part, shown_total, sum_amounts, vast_part
-from keytide.functions.clock import utc_date
-from keytide.jobs import persons
+from keytide.formats.payloads import SALE
+from keytide.jobs import persons as jobs
 from keytide.jobs.loading import publish_table
 from keytide.operators import tables
-from keytide.operators.aggregates import groupable
-from keytide.operators.live_maximum import live_maximum
-from keytide.operators.random_walk import stationary_shares
-from keytide.operators.regroup import Retractable, aggregate_retractions, signed
-from keytide.operators.running import amount_measures, row_count, shown_amount, summarize
 from keytide.operators.skew import Stretches, plan_stretches
-from keytide.operators.stateless import ValueFunction, map_records
 from keytide.plans.datasets import WEEK_2, WEEK_3, WEEK_4, catch_up, records, table, topic
-from keytide.records import keyed
-from keytide.session import materialize, shared_folder
-from keytide.sources.formats import SALE
-
-MOVE_PROBABILITY = 0.85
+from keytide.reports import persons as reports
+from keytide.session import shared_folder
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +22,7 @@ def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _busy_persons(spark: SparkSession, data_dir: str) -> Stretches:
     """Cuts for shared accounts, planned on the raw topic so that nothing is decoded for them."""
-    return plan_stretches(keyed(records(spark, data_dir, "person_sales")), ["record_key"], ["log_offset"])
+    return plan_stretches(records(spark, data_dir, "person_sales"), ["record_key"], ["log_offset"])
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,16 +33,10 @@ def _person_key() -> Column:
     return F.col("record_key").alias("person_key")
 
 
-def _old_and_new() -> list[Column]:
-    sides = {"old": "old_value", "new": "record_value"}
-    fields = [F.col(row)[name].alias(f"{side}_{name}") for side, row in sides.items() for name in ("country", "amount")]
-    return [tables.change_type().alias("change_type"), *fields]
-
-
 def country_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country total that the retracting job publishes, with the step that led to it."""
-    run = catch_up(spark, persons.total_by_country, topic(data_dir, "person_sales"))
-    return run.read_topic(spark, persons.COUNTRY_TOTALS, "double", "step string").select(
+    run = catch_up(spark, jobs.total_by_country, topic(data_dir, "person_sales"))
+    return run.read_topic(spark, jobs.COUNTRY_TOTALS, "double", "step string").select(
         "log_offset", "step", F.col("record_key").alias("country"), F.col("record_value").alias("total_amount")
     )
 
@@ -60,19 +44,14 @@ def country_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_totals_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head counts and totals per country when the stream starts from the snapshot."""
     snapshot = table(spark, data_dir, "person_snapshot")
-    run = catch_up(spark, persons.keep_country_table, topic(data_dir, "person_sales"), snapshot)
-    return _shown_totals(run.table(spark, persons.COUNTRY_TABLE).read())
-
-
-def _shown_totals(countries: DataFrame) -> DataFrame:
-    total = F.when(F.col("person_count") > 0, shown_amount()).otherwise(0.0)
-    return countries.select("country", "person_count", total.alias("total_amount"))
+    run = catch_up(spark, jobs.keep_country_table, topic(data_dir, "person_sales"), snapshot)
+    return reports.shown_totals(run.table(spark, jobs.COUNTRY_TABLE).read())
 
 
 def stream_person_table_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored person table with its delete markers, whatever the order in which the log's files came."""
-    run = catch_up(spark, persons.keep_person_table, topic(data_dir, "person_sales", ordered=False))
-    return run.table(spark, persons.MARKED_PERSONS).read()
+    run = catch_up(spark, jobs.keep_person_table, topic(data_dir, "person_sales", ordered=False))
+    return run.table(spark, jobs.MARKED_PERSONS).read()
 
 
 def sales_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +68,7 @@ def person_table_latest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_table_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed: what each record does, with the row before and after it."""
-    return _changes(spark, data_dir).select("log_offset", _person_key(), *_old_and_new())
+    return _changes(spark, data_dir).select("log_offset", *reports.change_columns())
 
 
 def person_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,93 +88,42 @@ def person_table_as_of(
 def person_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored snapshot after the changelog has been merged into it."""
     path = shared_folder(spark, "person-table")
-    persons.store_snapshot(table(spark, data_dir, "person_snapshot"), path)
-    persons.merge_changelog(records(spark, data_dir, "person_sales"), path)
-    return persons.read_persons(spark, path)
+    jobs.store_snapshot(table(spark, data_dir, "person_snapshot"), path)
+    jobs.merge_changelog(records(spark, data_dir, "person_sales"), path)
+    return jobs.read_persons(spark, path)
 
 
 def person_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest inserts, updates and deletes that bring the snapshot up to date."""
-    snapshot = persons.snapshot_rows(table(spark, data_dir, "person_snapshot"))
-    return tables.net_changes(snapshot, _updates(spark, data_dir)).select(_person_key(), *_old_and_new())
+    snapshot = reports.snapshot_rows(table(spark, data_dir, "person_snapshot"))
+    return tables.net_changes(snapshot, _updates(spark, data_dir)).select(*reports.change_columns())
 
 
 def person_regroup_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signed amounts by which each record changes countries, for aggregates further downstream."""
-    return persons.country_steps(_changes(spark, data_dir)).select(
-        "log_offset",
-        "step",
-        F.col("table_key").alias("person_key"),
-        F.col("record_key").alias("country"),
-        signed(F.col("record_value")).alias("delta"),
-    )
+    return reports.country_deltas(_changes(spark, data_dir))
 
 
 def country_totals_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's final head count and total; a country that everyone has left shows zeros."""
-
-    def total_of(part: ValueFunction) -> Retractable:
-        return Retractable(
-            initial=F.lit(0),
-            adder=lambda total, amount: total + part(amount),
-            subtractor=lambda total, amount: total - part(amount),
-        )
-
-    aggregates = {
-        "person_count": total_of(lambda _: F.lit(1)),
-        "exact_amount": total_of(exact_part),
-        "vast_amount": total_of(vast_part),
-    }
-    totals = aggregate_retractions(persons.country_steps(_changes(spark, data_dir)), aggregates)
-    return _shown_totals(totals.withColumnRenamed("record_key", "country"))
+    return reports.country_totals(_changes(spark, data_dir))
 
 
 def country_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """After each record, the largest current amount in the countries that it touched."""
-    rows = tables.lifetimes(_updates(spark, data_dir).drop("record_ts"), _busy_persons(spark, data_dir))
-    by_country = groupable(map_records(rows, lambda _, sale: (sale["country"], sale["amount"])))
-    maxima = live_maximum(materialize(by_country, "lifetimes"))
-    return maxima.withColumnsRenamed({"record_key": "country", "max_value": "max_amount"})
+    return reports.country_maxima(tables.lifetimes(_updates(spark, data_dir), _busy_persons(spark, data_dir)))
 
 
 def country_daily_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's bookings per UTC day of the records that caused them, and its total at each day's end."""
-    steps = persons.country_steps(_changes(spark, data_dir))
-    bookings = steps.withColumns({"country": F.col("record_key"), "booking_date": utc_date(F.col("record_ts"))})
-    measures = {"booking_count": row_count(), **amount_measures(signed(F.col("record_value")))}
-    so_far = Window.partitionBy("country").orderBy("booking_date")
-    return summarize(bookings, ["country", "booking_date"], measures).select(
-        "country",
-        "booking_date",
-        "booking_count",
-        shown_amount().alias("net_change"),
-        shown_total(F.sum("exact_amount").over(so_far), F.sum("vast_amount").over(so_far)).alias("closing_total"),
-    )
-
-
-def _moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    replacements = _changes(spark, data_dir).select(
-        "record_key",
-        F.col("old_value.country").alias("from_country"),
-        F.col("record_value.country").alias("to_country"),
-        F.col("old_value.amount").alias("old_amount"),
-        F.col("record_value.amount").alias("new_amount"),
-    )
-    return replacements.where(F.col("from_country") != F.col("to_country"))
+    return reports.daily_balances(_changes(spark, data_dir))
 
 
 def country_move_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each pair of countries, the moves from one to the other, the persons and the amounts involved."""
-    by_pair = _moves(spark, data_dir).groupBy("from_country", "to_country")
-    return by_pair.agg(
-        F.count("*").alias("move_count"),
-        F.count_distinct("record_key").alias("person_count"),
-        sum_amounts(F.col("old_amount")).alias("amount_out"),
-        sum_amounts(F.col("new_amount")).alias("amount_in"),
-    )
+    return reports.move_flows(_changes(spark, data_dir))
 
 
 def country_long_run_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of persons that each country would hold if they kept moving as recorded."""
-    flows = _moves(spark, data_dir).groupBy("from_country", "to_country").count().toDF("source", "target", "weight")
-    return stationary_shares(flows, MOVE_PROBABILITY).toDF("country", "moves_out", "moves_in", "long_run_share")
+    return reports.long_run_shares(_changes(spark, data_dir))

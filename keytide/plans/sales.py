@@ -5,18 +5,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.functions.amounts import sum_amounts
-from keytide.jobs import sales
+from keytide.formats.payloads import SALE
+from keytide.jobs import sales as jobs
 from keytide.operators.running import shown_amount
 from keytide.operators.stateless import branch
-from keytide.plans.datasets import WEEK_3, catch_up, records, stacked, topic
+from keytide.plans.datasets import WEEK_3, catch_up, records, topic
+from keytide.records import stacked
+from keytide.reports import sales as reports
 from keytide.session import shared_folder
-from keytide.sources.formats import SALE, unpack
 
 LARGE_AMOUNT = 500
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# The rank of an estimated quantile is off by at most the inverse of this share of a key's sales.
-QUANTILE_ACCURACY = 2000
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,67 +28,53 @@ def _sale_or_tombstone() -> list[Column]:
 
 def sales_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The content of the router's four output topics."""
-    run = catch_up(spark, sales.route_sales, topic(data_dir, "country_sales"))
-    outputs = {route: run.read_topic(spark, route) for route in [*sales.COUNTRY_ROUTES, sales.OTHER_COUNTRIES]}
+    run = catch_up(spark, jobs.route_sales, topic(data_dir, "country_sales"))
+    outputs = {route: run.read_topic(spark, route) for route in jobs.COUNTRY_ROUTES}
     return SALE.parse(stacked("route", outputs)).select("log_offset", "route", "record_key", *_sale_or_tombstone())
 
 
 def sales_total_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every total that the totalling job publishes, with the country of the sale behind it."""
-    run = catch_up(spark, sales.total_sales, topic(data_dir, "country_sales"))
-    updates = SALE.parse(run.read_topic(spark, sales.SALES_TOTALS))
+    run = catch_up(spark, jobs.total_sales, topic(data_dir, "country_sales"))
+    updates = SALE.parse(run.read_topic(spark, jobs.SALES_TOTALS))
     return updates.select("log_offset", "record_key", "value.country", F.col("value.amount").alias("total_amount"))
 
 
 def sales_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the sales counter publishes; tombstones count too."""
-    run = catch_up(spark, sales.count_sales, topic(data_dir, "country_sales"))
-    updates = run.read_topic(spark, sales.SALES_COUNTS, "bigint")
+    run = catch_up(spark, jobs.count_sales, topic(data_dir, "country_sales"))
+    updates = run.read_topic(spark, jobs.SALES_COUNTS, "bigint")
     return updates.select("log_offset", "record_key", F.col("record_value").alias("running_count"))
 
 
 def sales_table_republish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upserts and deletes that are republished when the topic is read as a table."""
-    run = catch_up(spark, sales.republish_sales_table, topic(data_dir, "country_sales"))
-    published = SALE.parse(run.read_topic(spark, sales.SALES_CHANGELOG))
+    run = catch_up(spark, jobs.republish_sales_table, topic(data_dir, "country_sales"))
+    published = SALE.parse(run.read_topic(spark, jobs.SALES_CHANGELOG))
     return published.select("log_offset", "record_key", *_sale_or_tombstone())
 
 
 def stream_latest_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted table that the republishing job keeps: the latest sale per key, deleted keys gone."""
-    run = catch_up(spark, sales.republish_sales_table, topic(data_dir, "country_sales"))
-    return run.table(spark, sales.LATEST_SALES).read().select("record_key", "record_value.*")
+    run = catch_up(spark, jobs.republish_sales_table, topic(data_dir, "country_sales"))
+    return run.table(spark, jobs.LATEST_SALES).read().select("record_key", "record_value.*")
 
 
 def stream_hourly_sales_with_grace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted sales per key and hour, and how many came after the hour and its grace period had passed."""
-    run = catch_up(spark, sales.total_hourly_sales, topic(data_dir, "country_sales"))
-    hours = run.table(spark, sales.HOURLY_SALES).read()
+    run = catch_up(spark, jobs.total_hourly_sales, topic(data_dir, "country_sales"))
+    hours = run.table(spark, jobs.HOURLY_SALES).read()
     return hours.select("record_key", "window_start", "sale_count", shown_amount().alias("total_amount"), "late_count")
 
 
 def sales_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as a sale, a tombstone or malformed, with defaults told apart from stated values."""
-    status = F.when(F.col("problem").isNotNull(), "malformed").when(F.col("value").isNull(), "tombstone")
-    return SALE.parse(records(spark, data_dir, "country_sales")).select(
-        "log_offset",
-        "record_key",
-        status.otherwise("sale").alias("status"),
-        "value.*",
-        F.col("defaulted.country").alias("country_defaulted"),
-        F.col("defaulted.amount").alias("amount_defaulted"),
-    )
+    return reports.inspect_sales(records(spark, data_dir, "country_sales"))
 
 
 def sales_rekey_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale under the country in its payload, marked if it was sent under another key."""
-    return unpack(_decoded(spark, data_dir)).select(
-        "log_offset",
-        F.col("record_key").alias("old_key"),
-        F.col("country").alias("new_key"),
-        "amount",
-        (~F.col("record_key").eqNullSafe(F.col("country"))).alias("key_changed"),
-    )
+    return reports.rekey_by_country(_decoded(spark, data_dir))
 
 
 def sales_branch_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,22 +90,14 @@ def sales_branch_first_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_totals_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's number of sales, total, and the country of its last sale."""
-    by_key = sales.summable_sales(_decoded(spark, data_dir)).groupBy("record_key")
-    return by_key.agg(
-        F.count("*").alias("sale_count"),
-        sum_amounts(F.col("amount")).alias("total_amount"),
-        F.max_by("country", "log_offset").alias("last_country"),
-    )
+    return reports.sales_totals(reports.summable_sales(_decoded(spark, data_dir))).drop("first_offset")
 
 
 def sales_replay_from_time(spark: SparkSession, data_dir: str, since: datetime = WEEK_3) -> DataFrame:
     """Each key's total when the topic is processed again from the moment ``since``."""
-    return sales.replay_sales(spark, topic(data_dir, "country_sales"), since, shared_folder(spark, "replays"))
+    return jobs.replay_sales(spark, topic(data_dir, "country_sales"), since, shared_folder(spark, "replays"))
 
 
 def approx_sales_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's median and upper quantiles of amounts, from summaries that merge across tasks."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    by_key = sales.summable_sales(_decoded(spark, data_dir)).groupBy("record_key")
-    quantiles = (estimates[index].alias(name) for index, name in enumerate(QUANTILES))
-    return by_key.agg(F.count("*").alias("sale_count"), *quantiles)
+    return reports.amount_quantiles(reports.summable_sales(_decoded(spark, data_dir)))

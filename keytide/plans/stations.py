@@ -5,73 +5,53 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.jobs import stations
+from keytide.formats.payloads import READING, STATED_READING
+from keytide.jobs import stations as jobs
 from keytide.models import daily_cycle
 from keytide.models.smoothing import exponential_smoothing
 from keytide.operators.folds import fold_changelog
-from keytide.operators.running import Measure, running
 from keytide.plans.datasets import WEEK_4, catch_up, topic
+from keytide.reports import stations as reports
 from keytide.session import materialize, shared_folder
-from keytide.sources.formats import READING
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete readings, narrowed before the shuffle that removes repeated rows."""
-    rows = stations.complete_readings(READING.parse(topic(data_dir, "temperature_readings").read(spark)))
+    rows = reports.complete_readings(STATED_READING.decode(topic(data_dir, "temperature_readings").read(spark)))
     return rows.select("log_offset", "station", "temperature", "timestamp").distinct()
 
 
 def temperature_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings above 25 degrees, as published."""
-    run = catch_up(spark, stations.raise_alarms, topic(data_dir, "temperature_readings"))
-    alarms = READING.parse(run.read_topic(spark, stations.ALARMS))
+    run = catch_up(spark, jobs.raise_alarms, topic(data_dir, "temperature_readings"))
+    alarms = READING.parse(run.read_topic(spark, jobs.ALARMS))
     return alarms.select("log_offset", "record_key", "value.*").withColumnRenamed("timestamp", "measured_ms")
 
 
 def stream_station_hopping_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statistics per station for six-hour windows that start every two hours."""
-    run = catch_up(spark, stations.keep_window_stats, topic(data_dir, "temperature_readings", ordered=False))
-    return run.table(spark, stations.WINDOW_STATS).read()
+    run = catch_up(spark, jobs.keep_window_stats, topic(data_dir, "temperature_readings", ordered=False))
+    return run.table(spark, jobs.WINDOW_STATS).read()
 
 
 def station_smoothing_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's exponentially smoothed temperature after every reading, in one batch run."""
     readings = materialize(_readings(spark, data_dir).drop("timestamp"), "readings")
-    folded = fold_changelog(readings, "station", ["temperature"], exponential_smoothing(stations.SMOOTHING_WEIGHT))
+    folded = fold_changelog(readings, "station", ["temperature"], exponential_smoothing(jobs.SMOOTHING_WEIGHT))
     return folded.select("log_offset", "station", "reading_count", "smoothed")
 
 
 def stream_station_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same smoothed temperatures as a streaming job publishes them, carrying the fold across batches."""
-    run = catch_up(spark, stations.smooth_temperatures, topic(data_dir, "temperature_readings"))
-    return run.read_topic(spark, stations.SMOOTHED, "double", "reading_count bigint").select(
+    run = catch_up(spark, jobs.smooth_temperatures, topic(data_dir, "temperature_readings"))
+    return run.read_topic(spark, jobs.SMOOTHED, "double", "reading_count bigint").select(
         "log_offset", F.col("record_key").alias("station"), "reading_count", F.col("record_value").alias("smoothed")
     )
 
 
 def temperature_alarm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's runs of consecutive readings above 25 degrees, in order of measurement time.
-
-    The readings of one run are those that the same later reading clears.
-    """
-    is_alarm = stations.is_too_hot(F.col("temperature"))
-    position = F.struct("timestamp", "log_offset")
-    followed = running(
-        materialize(_readings(spark, data_dir), "readings"),
-        ["station"],
-        {"cleared_by": Measure(F.min, F.when(~is_alarm, position))},
-        order=["timestamp", "log_offset"],
-        backward=True,
-    )
-    by_episode = followed.where(is_alarm).groupBy("station", "cleared_by")
-    episodes = by_episode.agg(
-        F.min(position)["log_offset"].alias("first_offset"),
-        F.min("timestamp").alias("start_ms"),
-        F.max("timestamp").alias("end_ms"),
-        F.count("*").alias("reading_count"),
-        F.max("temperature").alias("peak_temperature"),
-    )
-    return episodes.withColumn("cleared_ms", F.col("cleared_by.timestamp")).drop("cleared_by")
+    """Each station's runs of consecutive readings above 25 degrees, in order of measurement time."""
+    return reports.alarm_episodes(_readings(spark, data_dir))
 
 
 def station_daily_cycle_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +64,5 @@ def station_learned_alarms(spark: SparkSession, data_dir: str, cutoff: datetime
     """The readings from ``cutoff`` on, scored as a stream against daily cycles learned from those before it."""
     model_path = shared_folder(spark, "station-models")
     daily_cycle.train(_readings(spark, data_dir), cutoff, model_path)
-    run = catch_up(spark, stations.raise_learned_alarms, topic(data_dir, "temperature_readings"), model_path)
-    return run.read_side(spark, stations.SCORES, stations.SCORE_SCHEMA)
+    run = catch_up(spark, jobs.raise_learned_alarms, topic(data_dir, "temperature_readings"), model_path)
+    return run.read_side(spark, jobs.SCORES, jobs.SCORE_SCHEMA)

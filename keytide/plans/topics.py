@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.jobs import audits, loading, topics
+from keytide.formats.payloads import CLICK, INTEGER, READING, SALE
+from keytide.jobs import loading
+from keytide.jobs import topics as jobs
 from keytide.operators.skew import lookup_join
-from keytide.plans.datasets import catch_up, records, stacked, table, topic
-from keytide.records import RAW_SCHEMA
+from keytide.plans.datasets import catch_up, records, table, topic
+from keytide.records import RAW_SCHEMA, stacked
+from keytide.reports import topics as reports
 from keytide.session import shared_folder
-from keytide.sources.formats import CLICK, INTEGER, READING, SALE, rejected
 from keytide.streaming.config import TRACE_SCHEMA
-from keytide.streaming.journal import PrintJournal
+from keytide.streaming.journal import JOURNAL_SCHEMA
 
 TOPIC_FORMATS = {
     "merchant_events": CLICK,
@@ -25,74 +27,69 @@ CHANGELOGS = ("country_sales", "person_sales")
 
 def topic_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of ``merchant_events``."""
-    run = catch_up(spark, topics.copy_topic, topic(data_dir, "merchant_events"))
-    return run.read_topic(spark, topics.OUTPUT).drop("sub_offset")
+    run = catch_up(spark, jobs.copy_topic, topic(data_dir, "merchant_events"))
+    return run.read_topic(spark, jobs.OUTPUT).drop("sub_offset")
 
 
 def record_peek_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each forwarded row of ``number_records`` next to the line that was traced for it."""
-    run = catch_up(spark, topics.peek_records, topic(data_dir, "number_records"))
-    lines = run.read_side(spark, topics.TRACE, TRACE_SCHEMA).select("log_offset", "trace_line").distinct()
-    traced = lookup_join(run.read_topic(spark, topics.OUTPUT), lines, "log_offset", "left")
+    run = catch_up(spark, jobs.peek_records, topic(data_dir, "number_records"))
+    lines = run.read_side(spark, jobs.TRACE, TRACE_SCHEMA).select("log_offset", "trace_line").distinct()
+    traced = lookup_join(run.read_topic(spark, jobs.OUTPUT), lines, "log_offset", "left")
     return traced.select("log_offset", "record_key", "record_value", "trace_line")
 
 
 def record_foreach_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a printing action wrote when it was run for every row of ``list_records``."""
-    journal = PrintJournal(spark, shared_folder(spark, "printed"))
-    catch_up(spark, topics.for_each_record, topic(data_dir, "list_records"), journal)
-    return journal.read(spark)
+    run = catch_up(spark, jobs.for_each_record, topic(data_dir, "list_records"))
+    return run.read_side(spark, jobs.PRINTED, JOURNAL_SCHEMA)
 
 
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``order_feed`` as forwarded without its producers' resends."""
-    run = catch_up(spark, topics.drop_resends, topic(data_dir, "order_feed"))
-    return run.read_topic(spark, topics.OUTPUT).drop("sub_offset")
+    run = catch_up(spark, jobs.drop_resends, topic(data_dir, "order_feed"))
+    return run.read_topic(spark, jobs.OUTPUT).drop("sub_offset")
 
 
 def keyed_shard_publish(spark: SparkSession, data_dir: str, shard_count: int = 12) -> DataFrame:
     """``merchant_events`` as found in its ordered shards."""
     path = shared_folder(spark, "shards")
-    topics.publish_shards(records(spark, data_dir, "merchant_events"), path, shard_count)
+    jobs.publish_shards(records(spark, data_dir, "merchant_events"), path, shard_count)
     shards = spark.read.schema(f"{RAW_SCHEMA}, shard_offset bigint, shard int").parquet(path)
     return shards.select("log_offset", "record_key", "record_value", "shard", "shard_offset")
 
 
 def person_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rewritten ``person_sales``: the last raw record of each living key."""
-    compacted = topics.compact_topic(records(spark, data_dir, "person_sales"), shared_folder(spark, "compacted"))
+    compacted = jobs.compact_topic(records(spark, data_dir, "person_sales"), shared_folder(spark, "compacted"))
     return compacted.read(spark).select("record_key", "log_offset", "record_ts", "record_value")
 
 
 def producer_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of ``producer_lines`` as found in the topics they were loaded into."""
     path = shared_folder(spark, "loaded")
-    loading.load_lines(table(spark, data_dir, "producer_lines"), path, origin="producer_lines")
+    loading.load_lines(table(spark, data_dir, "producer_lines").withColumn("origin", F.lit("producer_lines")), path)
     loaded = loading.loaded_records(spark, path)
     return loaded.select("line_id", "topic_name", F.col("log_offset").alias("new_offset"), "record_key", "record_value")
 
 
-def topic_quality_report(spark: SparkSession, data_dir: str, bad_records_path: str | None = None) -> DataFrame:
-    """Counts of valid, deleting and bad values per typed topic.
+def topic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of valid, deleting and bad values per typed topic; the bad records are stored with their problems."""
+    typed_topics = {name: (topic(data_dir, name), value_format) for name, value_format in TOPIC_FORMATS.items()}
+    return jobs.check_topics(spark, typed_topics, shared_folder(spark, "bad-records"))
 
-    Each bad record is written with its topic and its problem to ``bad_records_path``, a new folder.
-    """
-    counts, bad_records = {}, {}
-    for name, value_format in TOPIC_FORMATS.items():
-        source = topic(data_dir, name)
-        parsed = value_format.parse(source.read(spark))
-        counts[name] = audits.value_quality(parsed, source.redelivers)
-        bad_records[name] = rejected(parsed).distinct() if source.redelivers else rejected(parsed)
-    stacked("topic_name", bad_records).write.parquet(bad_records_path or shared_folder(spark, "bad-records"))
-    return stacked("topic_name", counts)
+
+def topic_key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The busiest key of each typed topic, and the number of shards beyond which it keeps consumers waiting."""
+    return stacked("topic_name", {name: reports.key_skew(topic(data_dir, name).read(spark)) for name in TOPIC_FORMATS})
 
 
 def compaction_backlog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each sales changelog is obsolete, and whether compacting it is due."""
-    backlogs = {name: audits.compaction_backlog(records(spark, data_dir, name)) for name in CHANGELOGS}
+    backlogs = {name: reports.compaction_backlog(records(spark, data_dir, name)) for name in CHANGELOGS}
     return stacked("topic_name", backlogs)
 
 
 def topic_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of time order ``merchant_events`` is on each day, to choose a grace period by."""
-    return audits.lateness_by_day(records(spark, data_dir, "merchant_events"))
+    return reports.lateness_by_day(records(spark, data_dir, "merchant_events"))

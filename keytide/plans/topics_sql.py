@@ -47,6 +47,15 @@ TOPIC_QUALITY_REPORT = " UNION ALL ".join(
     for name, rows in _WITH_STATUS.items()
 )
 
+TOPIC_KEY_SKEW_REPORT = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS topic_name, CAST(coalesce(sum(size), 0) AS BIGINT) AS keyed_rows, count(*) AS key_count,
+           first(record_key ORDER BY size DESC, record_key) AS busiest_key, coalesce(max(size), 0) AS busiest_rows,
+           keyed_rows // greatest(busiest_rows, 1) AS useful_shards
+    FROM (SELECT record_key, count(*) AS size FROM {name} WHERE record_key IS NOT NULL GROUP BY record_key)"""
+    for name in _WITH_STATUS
+)
+
 COMPACTION_BACKLOG_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS topic_name, count(*) AS keyed_records,

@@ -3,31 +3,28 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.functions.clock import utc_date
-from keytide.functions.text import all_words, nonempty_words
-from keytide.jobs import words
-from keytide.operators.aggregates import top_per_group
-from keytide.operators.skew import spread
+from keytide.functions.text import all_words
+from keytide.jobs import words as jobs
 from keytide.plans.datasets import catch_up, records, table, topic
 from keytide.records import piece_position
+from keytide.reports import words as reports
 from keytide.streaming.config import JobConfig
 
-TOP_WORDS = 20
 REPORTED_SHARE = 0.0005
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the word counter publishes; spaces at a line's end give no words."""
-    return _published_counts(spark, catch_up(spark, words.count_words, topic(data_dir, "text_lines")))
+    return _published_counts(spark, catch_up(spark, jobs.count_words, topic(data_dir, "text_lines")))
 
 
 def word_count_keep_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every count that the word counter publishes when empty pieces at a line's end count too."""
-    return _published_counts(spark, catch_up(spark, words.count_words_keeping_trailing, topic(data_dir, "text_lines")))
+    return _published_counts(spark, catch_up(spark, jobs.count_words_keeping_trailing, topic(data_dir, "text_lines")))
 
 
 def _published_counts(spark: SparkSession, run: JobConfig) -> DataFrame:
-    return run.read_topic(spark, words.WORD_COUNTS, "bigint").select(
+    return run.read_topic(spark, jobs.WORD_COUNTS, "bigint").select(
         "log_offset",
         piece_position().alias("word_pos"),
         F.col("record_key").alias("word"),
@@ -37,27 +34,22 @@ def _published_counts(spark: SparkSession, run: JobConfig) -> DataFrame:
 
 def stream_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of current word counts, fed by batches that may come in any order."""
-    run = catch_up(spark, words.keep_word_table, topic(data_dir, "text_lines", ordered=False))
-    return run.table(spark, words.WORD_TABLE).read()
+    run = catch_up(spark, jobs.keep_word_table, topic(data_dir, "text_lines", ordered=False))
+    return run.table(spark, jobs.WORD_TABLE).read()
 
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent words of the stream: all with a share of 0.1% or more, and none below 0.05%."""
-    run = catch_up(spark, words.track_frequent_words, topic(data_dir, "text_lines"))
-    summary = run.table(spark, words.WORD_SUMMARY).read()
+    run = catch_up(spark, jobs.track_frequent_words, topic(data_dir, "text_lines"))
+    summary = run.table(spark, jobs.WORD_SUMMARY).read()
     return summary.where(F.col("count_estimate") > REPORTED_SHARE * F.col("total_words"))
 
 
 def word_count_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word histogram of the stored documents."""
-    return words.word_histogram(spread(table(spark, data_dir, "documents")), "text", all_words)
+    return reports.word_histogram(table(spark, data_dir, "documents"), "text", all_words)
 
 
 def word_daily_top(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent words of each UTC day; ties go to the word that sorts first."""
-    occurrences = records(spark, data_dir, "text_lines").select(
-        utc_date(F.col("record_ts")).alias("event_date"), F.explode(nonempty_words(F.col("record_value"))).alias("word")
-    )
-    counts = occurrences.groupBy("event_date", "word").agg(F.count("*").alias("word_count"))
-    top = top_per_group(counts, "event_date", [F.desc("word_count"), F.asc("word")], TOP_WORDS, "word_rank")
-    return top.select("event_date", "word_rank", "word", "word_count")
+    return reports.daily_top_words(records(spark, data_dir, "text_lines"))

@@ -11,6 +11,9 @@
     pieces within their ``log_offset``. It keeps the order total without renumbering the log.
 """
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,4 +57,9 @@ def to_records(
 
 def keyed(records: DataFrame) -> DataFrame:
     """The records that have a key; the others can belong to no group and no table row."""
-    return records.where(F.col("record_key").isNotNull())
+    return records.where("record_key IS NOT NULL")
+
+
+def stacked(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, each with its part's name in the column ``label``."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()))

@@ -1,10 +1,11 @@
-"""Reports on the health of stored topics."""
+"""The health of stored topics."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytide.formats.base import ValueFormat
 from keytide.functions.clock import HOUR, micros, utc_date
 from keytide.functions.json_text import is_tombstone
 from keytide.operators.running import Measure, running
@@ -14,22 +15,19 @@ from keytide.records import keyed, log_position, order_columns
 MAX_DIRTY_RATIO = 0.005
 
 
-def value_quality(parsed: DataFrame, redelivers: bool) -> DataFrame:
-    """One row that counts a parsed topic's rows, and its records by what jobs will make of them."""
-    findings = parsed.select(
-        *order_columns(parsed),
+def record_counts(rows: DataFrame, value_format: ValueFormat, redelivers: bool) -> DataFrame:
+    """One row that counts a raw topic's rows, its records, and of these the ``null_keys`` and ``tombstones``."""
+    findings = rows.select(
+        *order_columns(rows),
         F.col("record_key").isNull().alias("null_key"),
-        F.col("value").isNotNull().alias("valid"),
-        F.col("problem").isNotNull().alias("bad"),
+        value_format.is_tombstone(F.col("record_value")).alias("tombstone"),
     )
     per_record = findings.groupBy(*findings.columns).count() if redelivers else findings.withColumn("count", F.lit(1))
     return per_record.agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("row_count"),
         F.count("*").alias("record_count"),
         F.count_if("null_key").alias("null_keys"),
-        F.count_if("valid").alias("valid_values"),
-        F.count_if(~F.col("valid") & ~F.col("bad")).alias("tombstones"),
-        F.count_if("bad").alias("bad_values"),
+        F.count_if("tombstone").alias("tombstones"),
     )
 
 
@@ -49,6 +47,22 @@ def compaction_backlog(records: DataFrame, max_dirty_ratio: float = MAX_DIRTY_RA
     )
 
 
+def key_skew(rows: DataFrame) -> DataFrame:
+    """One row that tells how evenly a topic's delivered rows are spread over its keys.
+
+    A consumer has to take a key whole, so the busiest key bounds the speed-up that shards can give:
+    ``useful_shards`` is how many times that key's rows fit into all keyed rows.
+    """
+    per_key = keyed(rows).groupBy("record_key").count()
+    keyed_rows, busiest_rows = (F.coalesce(each("count"), F.lit(0)) for each in (F.sum, F.max))
+    return per_key.agg(
+        keyed_rows.alias("keyed_rows"),
+        F.count("*").alias("key_count"),
+        F.min_by("record_key", F.struct(-F.col("count"), "record_key")).alias("busiest_key"),
+        busiest_rows.alias("busiest_rows"),
+    ).withColumn("useful_shards", F.expr("keyed_rows DIV greatest(busiest_rows, 1)"))
+
+
 def lateness_by_day(records: DataFrame) -> DataFrame:
     """Per UTC day, how far records are stamped behind the latest timestamp that the log had reached."""
     stamped_us = F.unix_micros("record_ts")

@@ -11,8 +11,6 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Lets a task write all routes of a batch without first sorting its rows by route.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

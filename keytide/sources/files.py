@@ -7,7 +7,7 @@ file system that renames folders atomically, as HDFS and stores with a hierarchi
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from keytide.session import empty_frame
 
+# File sizes in bytes: a smaller file is processed sooner than shuffled, and a larger one is split anyway.
+_WORTH_SPREADING = range(2**20, 16 * 2**20)
+
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,6 +65,18 @@ def read_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
+    """Share out ``rows`` among all cores if ``path``, where they come from, is one small file.
+
+    Spark does not split such a file, so one task would do all the decoding. Other inputs are not shuffled.
+    """
+    spark = rows.sparkSession
+    file_system, location = _locate(spark, path)
+    if not file_system.isFile(location) or file_system.getFileStatus(location).getLen() not in _WORTH_SPREADING:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *by)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, path)
@@ -102,20 +117,17 @@ def write_once(rows: DataFrame, path: str, *partition_by: str) -> bool:
     return True
 
 
-def write_each_once(rows: DataFrame, column: str, paths: Mapping[str, str]) -> bool:
-    """``write_once`` to the path listed for each value of ``column``, in one pass over ``rows``."""
+def write_each_once(rows: DataFrame, column: str, paths: Sequence[str]) -> None:
+    """``write_once`` to all ``paths`` in a single pass; ``column`` has the index of each row's path, or null."""
     spark = rows.sparkSession
-    missing = {value: path for value, path in paths.items() if not exists(spark, path)}
+    missing = {index: path for index, path in enumerate(paths) if not exists(spark, path)}
     if not missing:
-        return False
-    target = F.array_position(F.lit(list(missing)), F.col(column))
-    pending = rows.withColumn("target", target).where(F.col("target") > 0).drop(column)
-    with _draft_beside(spark, next(iter(missing.values()))) as draft:
-        pending.write.parquet(draft, partitionBy="target")
-        for number, path in enumerate(missing.values(), start=1):
-            make_folder(spark, f"{draft}/target={number}")
-            _reveal(spark, f"{draft}/target={number}", path)
-    return True
+        return
+    with _draft_beside(spark, paths[0]) as draft:
+        rows.where(F.col(column).isin(*missing)).write.parquet(draft, partitionBy=column)
+        for index, path in missing.items():
+            make_folder(spark, f"{draft}/{column}={index}")
+            _reveal(spark, f"{draft}/{column}={index}", path)
 
 
 def read_note(spark: SparkSession, path: str) -> dict | None:

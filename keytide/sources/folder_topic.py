@@ -50,7 +50,7 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The source takes only folders and globs, so a single file becomes a glob that matches it alone.
         path = re.sub(r"([^/]+)$", r"{\1}", self.path) if files.is_file(spark, self.path) else self.path
-        return self._from_start(reader.parquet(path))
+        return files.spread_if_small(self._from_start(reader.parquet(path)), self.path, "log_offset")
 
     def row_count(self, spark: SparkSession) -> int:
         """How many rows the topic holds now."""

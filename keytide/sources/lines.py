@@ -1,30 +1,26 @@
 """Plain text files as numbered lines."""
 
-from itertools import accumulate
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keytide.session import materialize
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line_text`` under ``path`` with a ``line_id`` that counts from 0 through the files in name order.
+    """Every ``line_text`` under ``path``, with its file as ``origin`` and a ``line_id`` that counts from 0 in it.
 
-    Tasks number the lines of their own file splits. Only one row per split is collected, to work out
-    where each split's numbers begin.
+    A line thus keeps its identity when its file grows or other files appear. Tasks number the lines of
+    their own file splits, and one row per split tells where that split's numbers begin.
     """
     lines = spark.read.text(path).select(
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("origin"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("task_line"),
     )
     lines = materialize(lines, "lines")
-    per_split = lines.groupBy("file", "split").agg(F.min("task_line").alias("first"), F.count("*").alias("size"))
-    splits = sorted(per_split.collect())
-    starts = accumulate((split.size for split in splits), initial=0)
-    shifts = [(split.file, split.split, start - split.first) for split, start in zip(splits, starts, strict=False)]
-    shift_table = F.broadcast(spark.createDataFrame(shifts, "file string, split bigint, shift bigint"))
-    line_id = F.col("task_line") + F.col("shift")
-    return lines.join(shift_table, ["file", "split"]).select(line_id.alias("line_id"), "line_text")
+    splits = lines.groupBy("origin", "split").agg(F.min("task_line").alias("first"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("origin").orderBy("split")) - F.col("size")
+    shifts = splits.select("origin", "split", (lines_before - F.col("first")).alias("shift"))
+    line_id = (F.col("task_line") + F.col("shift")).alias("line_id")
+    return lines.join(shifts, ["origin", "split"]).select("origin", line_id, "line_text")

@@ -1,138 +1,163 @@
-"""One micro-batch of a job: its records, its outputs and the state it starts from.
+"""One micro-batch of a job: the state it starts from and the outputs it writes.
 
 After a crash Spark runs the unfinished batch again, with the same number and records. Every output
 is named after that number and written at most once, and state is always read as it was *before* the
-batch. A second attempt therefore completes exactly what the first one left undone.
+batch. A second attempt therefore completes exactly what the first one left undone, and the outputs of
+one batch can be written in any order, or all at the same time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.formats.base import rejected
 from keytide.sources import files
-from keytide.sources.formats import ValueFormat, rejected, well_formed
 from keytide.sources.stored_table import StoredTable, Table
 from keytide.streaming.config import QUARANTINE, JobConfig
 
 # The table version that holds what was loaded before the first batch; batch n writes version n + 1.
 INITIAL_VERSION = 0
 
+_CONCURRENT_WRITES = 4
+
 
 class BadRecordError(ValueError):
     """A job that is set to stop on bad records has met one."""
 
 
 class Batch:
-    """What a job's step works with.
+    """Where a job's step finds its state and puts its results. A step writes to each output in one call.
+
+    Folders and tables are written in the background, side by side. Leaving the ``with`` block waits for
+    all of them and raises the first failure, so Spark commits a batch only when everything is written.
 
     Attributes:
-        records: The batch's input.
         notes: Small JSON values that the previous batch left. Changes are handed on to the next.
         written: With ``record_progress``, the number of rows per topic and side output so far.
-        found_earlier_output: Whether a write was skipped because an earlier attempt had made it.
     """
 
-    def __init__(self, config: JobConfig, number: int, records: DataFrame, tables: dict[Table, StoredTable]):
+    def __init__(self, spark: SparkSession, config: JobConfig, number: int, tables: dict[Table, StoredTable]):
+        self.spark = spark
         self.config = config
         self.number = number
-        self.records = records
-        self.spark = records.sparkSession
-        self.notes = files.read_note(self.spark, self._note_path(number - 1)) or {}
+        self.notes = files.read_note(spark, self._note_path(number - 1)) or {}
         self.written: dict[str, int] = {}
-        self.found_earlier_output = False
         self._tables = tables
         self._version = INITIAL_VERSION + 1 + number
         self._folder = f"batch-{number:010d}"
         self._cached: list[DataFrame] = []
+        self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
+        self._writes: list[Future] = []
 
     def __enter__(self) -> "Batch":
         return self
 
     def __exit__(self, error_type, *_) -> None:
+        self._writers.shutdown(cancel_futures=error_type is not None)
         for rows in reversed(self._cached):
             rows.unpersist()
-        if error_type is None and self.notes:
-            files.write_note_once(self.spark, self._note_path(self.number), self.notes)
+        if error_type is None:
+            for write in self._writes:
+                write.result()
+            if self.notes:
+                files.write_note_once(self.spark, self._note_path(self.number), self.notes)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that are used more than once, until the batch ends. Lost parts are recomputed."""
+    def keep(self, rows: DataFrame, *, now: bool = True) -> DataFrame:
+        """Cache rows that are used more than once, until the batch ends. Lost parts are recomputed.
+
+        They are computed ``now``, before concurrent writes race for them, unless the caller's next action does it.
+        """
         if not rows.is_cached:
             self._cached.append(rows.persist())
+            if now:
+                rows.count()
         return rows
 
-    def decode(self, value_format: ValueFormat) -> DataFrame:
-        """The records with typed values, after the bad ones have been quarantined."""
-        parsed = value_format.parse(self.records)
-        self.quarantine(parsed)
-        return well_formed(parsed)
-
-    def quarantine(self, parsed: DataFrame) -> None:
-        """Set aside those of the parsed records that have a problem, or stop at the first if so configured."""
-        bad_records = rejected(parsed)
-        if not self.config.stop_on_bad_record:
-            self.set_aside(QUARANTINE, bad_records)
-        elif first := bad_records.select("log_offset", "problem").orderBy("log_offset").first():
-            raise BadRecordError(f"bad record at offset {first.log_offset}: {first.problem}")
-
     def publish(self, topic: str, records: DataFrame) -> None:
-        """Append records to an output topic. A batch publishes to each topic in one call."""
+        """Append records to an output topic."""
         if self.config.broker:
             self._send(topic, records.withColumn("topic", F.lit(topic)))
         else:
-            self._write(records, f"{self.config.topic_path(topic)}/{self._folder}")
+            self._submit(files.write_once, records, self._topic_folder(topic))
         if self.config.record_progress:
             self.written[topic] = records.count()
 
-    def publish_routes(self, topics: Sequence[str], records: DataFrame) -> None:
-        """Append each record to the one of ``topics`` that its ``route`` names, in a single pass."""
-        if self.config.broker:
-            self._send(topics[0], records.withColumnRenamed("route", "topic"))
-        else:
-            folders = {topic: f"{self.config.topic_path(topic)}/{self._folder}" for topic in topics}
-            self.found_earlier_output |= not files.write_each_once(records, "route", folders)
-        if self.config.record_progress:
-            counts = records.agg(*(F.count_if(F.col("route") == topic) for topic in topics)).first()
-            self.written.update(zip(topics, counts, strict=True))
-
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Append rows to a side output, which is always a folder."""
-        folder = f"{self.config.side_path(name)}/{self._folder}"
-        self._write(rows, folder)
+        self._submit(files.write_once, rows, self._side_folder(name))
         if self.config.record_progress:
-            self.written[name] = self.spark.read.schema(rows.schema).parquet(folder).count()
+            self.written[name] = rows.count()
 
-    def stored(self, table: Table, wanted: DataFrame | None = None) -> DataFrame | None:
-        """A table as it was before this batch, or its rows for the keys in ``wanted``; None if it is blank."""
+    def quarantine(self, bad_records: DataFrame) -> None:
+        """Set aside records that have a ``problem``, or stop at the first of them if so configured."""
+        if not self.config.stop_on_bad_record:
+            self.set_aside(QUARANTINE, bad_records)
+        elif first := bad_records.select("log_offset", "problem").orderBy("log_offset").first():
+            raise BadRecordError(f"bad record at offset {first.log_offset}: {first.problem}")
+
+    def distribute(self, topics: Sequence[str], rows: DataFrame) -> None:
+        """Publish each row to the one of ``topics`` that its ``route`` names; quarantine those with a ``problem``.
+
+        A row has a route, a problem or neither. When all outputs are folders, one pass writes them all.
+        """
+        if self.config.record_progress:
+            counts = rows.agg(*(F.count_if(F.col("route") == topic) for topic in topics), F.count("problem")).first()
+            self.written.update(zip([*topics, QUARANTINE], counts, strict=True))
+        if self.config.broker or self.config.stop_on_bad_record:
+            self.quarantine(rejected(self.keep(rows)))
+        if self.config.broker:
+            self._send(topics[0], rows.where("route IS NOT NULL").withColumnRenamed("route", "topic"))
+            return
+        folders = [self._side_folder(QUARANTINE), *map(self._topic_folder, topics)]
+        index = F.when(F.col("problem").isNull(), F.array_position(F.lit(list(topics)), F.col("route"))).otherwise(0)
+        self._submit(files.write_each_once, rows.withColumn("route", index), "route", folders)
+
+    def stored(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame | None:
+        """A table as it was before this batch; None if nothing was ever written to it.
+
+        With ``touched_by``, only the rows that agree with one of its rows in the key columns that it has.
+        """
         stored = self._table(table)
         if stored.is_blank(self._version):
             return None
-        return self.keep(stored.read(self._version) if wanted is None else stored.lookup(wanted, self._version))
+        if touched_by is None:
+            return stored.read(self._version)
+        # Once cached, the keys have a known size. If it is small, Spark broadcasts them and the table is not shuffled.
+        wanted = self.keep(touched_by.select(*(key for key in stored.keys if key in touched_by.columns)).distinct())
+        return self.keep(stored.lookup(wanted, self._version))
 
     def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Write this batch's changes to a table, all in one call."""
-        self.found_earlier_output |= not self._table(table).upsert(self._version, rows, deleted)
+        """Remove the keys in ``deleted`` from a table and then write ``rows``, one per key."""
+        self._submit(self._table(table).upsert, self._version, rows, deleted)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
-        self.found_earlier_output |= not self._table(table).replace(self._version, rows)
+        self._submit(self._table(table).replace, self._version, rows)
+
+    def _submit(self, write: Callable, *arguments) -> None:
+        # The thread inherits the query's job group, so stopping the query cancels its writes too.
+        self._writes.append(self._writers.submit(inheritable_thread_target(self.spark)(write), *arguments))
+
+    def _send(self, label: str, records: DataFrame) -> None:
+        """Send unless a receipt shows that it was done; only a failure in between repeats messages."""
+        receipt = f"{self.config.output}/receipts/{label}/{self._folder}.json"
+        if not files.exists(self.spark, receipt):
+            self.config.broker.publish(records.replace(dict(self.config.topic_names), subset="topic"))
+            files.write_note_once(self.spark, receipt, {"servers": self.config.broker.servers})
 
     def _table(self, table: Table) -> StoredTable:
         if table not in self._tables:
             self._tables[table] = self.config.table(self.spark, table)
         return self._tables[table]
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        self.found_earlier_output |= not files.write_once(rows, folder)
+    def _topic_folder(self, topic: str) -> str:
+        return f"{self.config.topic_path(topic)}/{self._folder}"
 
-    def _send(self, label: str, records: DataFrame) -> None:
-        """Send unless a receipt shows that it was done; only a crash in between repeats messages."""
-        receipt = f"{self.config.output}/receipts/{label}/{self._folder}.json"
-        if files.exists(self.spark, receipt):
-            self.found_earlier_output = True
-            return
-        self.config.broker.publish(records)
-        files.write_note_once(self.spark, receipt, {"servers": self.config.broker.servers})
+    def _side_folder(self, name: str) -> str:
+        return f"{self.config.side_path(name)}/{self._folder}"
 
     def _note_path(self, number: int) -> str:
-        return f"{self.config.output}/notes/batch-{number:010d}.json"
+        return self.config.note_path(f"batch-{number:010d}")

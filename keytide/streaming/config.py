@@ -1,6 +1,8 @@
 """Where a streaming job reads, writes and keeps its place."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,6 +31,7 @@ class JobConfig:
         stop_on_bad_record: Fail at a batch with a bad record instead of quarantining the record.
         broker: Publish topics to this broker instead of to folders.
         record_progress: Write the counts of every batch to the side output ``progress``.
+        topic_names: Other names for some of the job's output topics, such as those that consumers already read.
     """
 
     source: FolderTopic | BrokerTopic
@@ -38,15 +41,24 @@ class JobConfig:
     stop_on_bad_record: bool = False
     broker: Broker | None = None
     record_progress: bool = False
+    topic_names: Mapping[str, str] = field(default_factory=dict)
+
+    def topic_name(self, name: str) -> str:
+        """The name under which one of the job's topics is published."""
+        return self.topic_names.get(name, name)
 
     def topic_path(self, name: str) -> str:
         """The folder of an output topic."""
-        return f"{self.output}/topics/{name}"
+        return f"{self.output}/topics/{self.topic_name(name)}"
 
     def side_path(self, name: str) -> str:
         """The folder of a side output, such as the quarantine or a trace."""
         return f"{self.output}/side/{name}"
 
+    def note_path(self, name: str) -> str:
+        """A small JSON file in which the job remembers something."""
+        return f"{self.output}/notes/{name}.json"
+
     def table(self, spark: SparkSession, table: Table) -> StoredTable:
         """One of the job's stored tables. It can be read while the job runs."""
         return StoredTable(spark, f"{self.output}/tables", table)
@@ -54,7 +66,7 @@ class JobConfig:
     def output_topic(self, name: str, value_type: str = "string") -> FolderTopic | BrokerTopic:
         """An output topic as the source of another job."""
         if self.broker:
-            return BrokerTopic(self.broker, name, value_type)
+            return BrokerTopic(self.broker, self.topic_name(name), value_type)
         delivery = {"ordered": self.source.ordered, "redelivers": self.source.redelivers}
         return FolderTopic(self.topic_path(name), topic_schema(value_type), **delivery)
 
@@ -66,6 +78,17 @@ class JobConfig:
         """What the job has written to a side output so far."""
         return files.read_so_far(spark, self.side_path(name), schema)
 
+    def starting_at(self, spark: SparkSession, moment: datetime) -> "JobConfig | None":
+        """These settings for a folder topic from its first record stamped at or after ``moment``, if it has one.
+
+        The offset is looked up once and noted in the output, so a restart neither searches again nor moves it.
+        """
+        note = files.read_note(spark, self.note_path("start")) or {"offset": self.source.offset_at(spark, moment)}
+        if note["offset"] is None:
+            return None
+        offset = files.write_note_once(spark, self.note_path("start"), note)["offset"]
+        return replace(self, source=replace(self.source, start_offset=offset))
+
     def stage(self, name: str, source: FolderTopic | BrokerTopic) -> "JobConfig":
         """The settings for one of several linked jobs, with locations of its own below these."""
         return replace(self, source=source, output=f"{self.output}/{name}", checkpoint=f"{self.checkpoint}/{name}")

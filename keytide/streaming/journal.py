@@ -4,10 +4,12 @@ import uuid
 
 import pyarrow as pa
 from pyarrow import fs, parquet
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Row, SparkSession
 
 from keytide.sources import files
 
+JOURNAL_SCHEMA = "log_offset bigint, printed_text string"
+
 _ENTRIES_PER_WRITE = 50_000
 
 
@@ -15,31 +17,26 @@ class PrintJournal:
     """Writes ``key=K, value=V`` for every record it is given, from the executor that holds the record.
 
     It follows the open, process and close protocol of ``DataStreamWriter.foreach``. A task's file
-    appears when the task ends and replaces that of an earlier attempt.
+    appears in the folder ``uri`` when the task ends, and replaces that of an earlier attempt.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        files.make_folder(spark, path)
-        self._path = path
-        self._uri = files.qualified(spark, path).replace("s3a://", "s3://", 1)
+    def __init__(self, uri: str):
+        self._uri = uri
         self._schema = pa.schema([("log_offset", pa.int64()), ("printed_text", pa.large_string())])
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The entries written so far."""
-        return spark.read.schema("log_offset bigint, printed_text string").parquet(self._path)
-
     def open(self, partition_id: int, epoch_id: int) -> bool:
         self._file_system, folder = fs.FileSystem.from_uri(self._uri)
         self._draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         self._final = f"{folder}/batch-{epoch_id:010d}-part-{partition_id:06d}.parquet"
         self._writer = parquet.ParquetWriter(self._draft, self._schema, filesystem=self._file_system)
-        self._entries = []
+        self._offsets, self._lines = [], []
         return True
 
     def process(self, record: Row) -> None:
         key, value = ("null" if side is None else side for side in (record["record_key"], record["record_value"]))
-        self._entries.append({"log_offset": record["log_offset"], "printed_text": f"key={key}, value={value}"})
-        if len(self._entries) >= _ENTRIES_PER_WRITE:
+        self._offsets.append(record["log_offset"])
+        self._lines.append(f"key={key}, value={value}")
+        if len(self._lines) >= _ENTRIES_PER_WRITE:
             self._flush()
 
     def close(self, error: BaseException | None) -> None:
@@ -49,6 +46,12 @@ class PrintJournal:
             self._file_system.move(self._draft, self._final)
 
     def _flush(self) -> None:
-        if self._entries:
-            self._writer.write_table(pa.Table.from_pylist(self._entries, self._schema))
-            self._entries = []
+        if self._lines:
+            self._writer.write_table(pa.table([self._offsets, self._lines], schema=self._schema))
+            self._offsets, self._lines = [], []
+
+
+def print_journal(spark: SparkSession, path: str) -> PrintJournal:
+    """A journal in the folder ``path``, which is resolved as Spark resolves it and created if need be."""
+    files.make_folder(spark, path)
+    return PrintJournal(files.qualified(spark, path).replace("s3a://", "s3://", 1))

@@ -13,15 +13,17 @@ PROGRESS_SCHEMA = (
 )
 
 
-def record_progress(batch: Batch, records_read: int) -> None:
+def record_progress(batch: Batch, records_read: int | None) -> None:
     """Append the batch's row to the side output ``progress``.
 
     ``written`` has the rows per topic and side output. ``backlog_records`` is what a folder topic holds
-    beyond the rows read so far; a broker reports its lag in the query's own progress instead.
+    beyond the rows read so far. It is null for a broker topic and, like ``records_read``, for a job whose
+    rows pass through Spark's state store first; the query's own progress reports on those.
     """
-    batch.notes["records_read"] = batch.notes.get("records_read", 0) + records_read
-    source = batch.config.source
-    backlog = source.row_count(batch.spark) - batch.notes["records_read"] if isinstance(source, FolderTopic) else None
+    source, backlog = batch.config.source, None
+    if records_read is not None and isinstance(source, FolderTopic):
+        batch.notes["records_read"] = batch.notes.get("records_read", 0) + records_read
+        backlog = source.row_count(batch.spark) - batch.notes["records_read"]
     written = F.create_map(*(F.lit(part) for entry in batch.written.items() for part in entry))
     row = batch.spark.range(1, numPartitions=1).select(
         F.lit(batch.number).cast("bigint").alias("batch_id"),

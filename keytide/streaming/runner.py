@@ -1,21 +1,35 @@
-"""Starting a job's streaming query."""
+"""The shapes of streaming job. Each function starts one and returns its running query.
 
-from collections.abc import Callable
+``start_relay``
+    Decode, route and map rows one by one, without any state.
+``start_per_record``, ``start_per_row``
+    Run a *step*, which is batch code with stored state, on the decoded records of each micro-batch.
+``start_aggregation``
+    Keep one of Spark's own streaming aggregates and write the rows that each micro-batch changes.
+``start_batches``
+    Run a step on any streaming DataFrame as it is. The others are built on this.
+"""
+
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from keytide.operators.skew import spread
+from keytide.formats.base import ValueFormat
+from keytide.operators.stateless import RecordFunction, RecordMapper, first_match
+from keytide.records import to_records
 from keytide.session import default_settings
 from keytide.sources import files
+from keytide.streaming import intake
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.delivery import drop_redeliveries, unseen_records
 from keytide.streaming.progress import record_progress
 
-Step = Callable[[Batch], None]
+Step = Callable[[DataFrame, Batch], None]
 
-_STATE_STORE = {
+# A query runs in its own copy of the session. These apply there, unless the user has set them.
+_QUERY_SETTINGS = {
     # State that grows with the number of keys belongs on disk, not on the executors' heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,83 +37,107 @@ _STATE_STORE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Caches last for one batch, and compressing them takes longer than all their reads together.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Lets a task write all routes of a batch without first sorting its rows by route.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
-def start_per_row(spark: SparkSession, config: JobConfig, step: Step) -> StreamingQuery:
-    """Run ``step`` on the rows as they are delivered, repeated ones included."""
-    return _start(config, config.source.stream(spark), step, _spread_records)
-
-
-def start_per_record(spark: SparkSession, config: JobConfig, step: Step) -> StreamingQuery:
-    """Run ``step`` so that it sees every record exactly once."""
-    stream = config.source.stream(spark)
-    if config.source.ordered:
-        return _start(config, stream, step, _spread_records, unseen_records)
-    if config.source.redelivers:
-        return _start(config, drop_redeliveries(stream, ordered=False), step, _computed_records)
-    return _start(config, stream, step, _spread_records)
+def start_relay(
+    spark: SparkSession,
+    config: JobConfig,
+    value_format: ValueFormat,
+    routes: Mapping[str, RecordFunction],
+    mapper: RecordMapper | None = None,
+) -> StreamingQuery:
+    """Send each row to the topic of the first of ``routes`` that its key and typed value meet, if any.
 
+    What is sent is the key and the newly encoded value that ``mapper`` returns; without a mapper, the row
+    as it came. Bad records are quarantined, and repeated rows stay repeated.
+    """
+    key, value, text = F.col("record_key"), F.col("value"), F.col("record_value")
+    is_good = F.col("problem").isNull()
+    route = F.when(is_good, first_match(routes, key, value)).alias("route")
+    if mapper is not None:
+        new_key, new_value = mapper(key, value)
+        key = F.when(is_good, new_key.cast("string")).otherwise(key)
+        text = F.when(is_good, value_format.encode(new_value)).otherwise(text)
+    routed = to_records(value_format.parse(config.source.stream(spark)), route, "problem", key=key, value=text)
+    return start_batches(config, routed, lambda rows, batch: batch.distribute(list(routes), rows))
 
-def start_aggregation(
-    spark: SparkSession, config: JobConfig, aggregate: Callable[[DataFrame], DataFrame], step: Step
-) -> StreamingQuery:
-    """Keep ``aggregate`` of the records in Spark's state store; ``step`` writes the rows that a batch changes."""
-    stream = config.source.stream(spark)
-    if config.source.redelivers:
-        stream = drop_redeliveries(stream, config.source.ordered)
 
-    def step_and_commit(batch: Batch) -> None:
-        step(batch)
-        if batch.found_earlier_output:
-            # The state store commits only if the rows are computed, which a skipped write has not done.
-            batch.records.count()
+def start_per_row(spark: SparkSession, config: JobConfig, value_format: ValueFormat, step: Step) -> StreamingQuery:
+    """Run ``step`` on the typed records as they are delivered, repeated rows included. Bad ones are quarantined."""
+    parsed = intake.parse_for_intake(config.source.stream(spark), value_format)
+    return start_batches(config, parsed, lambda rows, batch: step(intake.admit_all(rows, batch), batch))
 
-    return _start(config, aggregate(stream), step_and_commit)
 
+def start_per_record(spark: SparkSession, config: JobConfig, value_format: ValueFormat, step: Step) -> StreamingQuery:
+    """``start_per_row`` in which ``step`` sees every record exactly once."""
+    source = config.source
+    parsed = intake.parse_for_intake(source.stream(spark), value_format)
+    needs_state_store = source.redelivers and not source.ordered
+    if needs_state_store:
+        parsed = intake.drop_redeliveries(parsed, ordered=False)
 
-def start_writer(spark: SparkSession, config: JobConfig, writer: DataStreamWriter) -> StreamingQuery:
-    """Start ``writer`` with the job's checkpoint and trigger."""
-    trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
-    with default_settings(spark, _STATE_STORE):
-        return writer.option("checkpointLocation", config.checkpoint).trigger(**trigger).start()
+    def admit_and_step(rows: DataFrame, batch: Batch) -> None:
+        step(intake.admit_new(rows, batch, value_format) if source.ordered else intake.admit_all(rows, batch), batch)
 
+    return start_batches(config, parsed, admit_and_step, uses_state_store=needs_state_store)
 
-def _spread_records(batch: Batch) -> DataFrame:
-    """Steps read their records several times. A batch that has to be spread over the cores is spread once."""
-    records = spread(batch.records)
-    return records if records is batch.records else batch.keep(records)
 
+def start_aggregation(
+    spark: SparkSession,
+    config: JobConfig,
+    value_format: ValueFormat,
+    aggregate: Callable[[DataFrame], DataFrame],
+    step: Step,
+) -> StreamingQuery:
+    """Keep ``aggregate`` of the typed records in Spark's state store; ``step`` writes the rows that a batch changes.
 
-def _computed_records(batch: Batch) -> DataFrame:
-    """Run the stream's stateful operators exactly once, however often the step reads their outcome."""
-    batch.keep(batch.records).count()
-    return batch.records
+    Every record counts once. Bad ones are skipped, since such a query has no second output for them.
+    """
+    records = value_format.decode(config.source.stream(spark))
+    if config.source.redelivers:
+        records = intake.drop_redeliveries(records, config.source.ordered)
+    return start_batches(config, aggregate(records), step, uses_state_store=True)
 
 
-def _start(
-    config: JobConfig, stream: DataFrame, step: Step, *preparations: Callable[[Batch], DataFrame]
-) -> StreamingQuery:
+def start_batches(config: JobConfig, stream: DataFrame, step: Step, uses_state_store: bool = False) -> StreamingQuery:
+    """Run ``step`` on each micro-batch of ``stream``, which has a row per source row unless it ``uses_state_store``."""
     tables = {}
 
     def process(rows: DataFrame, number: int) -> None:
         _claim_output(rows.sparkSession, config, number)
-        with Batch(config, number, rows, tables) as batch:
-            for prepare in preparations:
-                batch.records = prepare(batch)
-            step(batch)
+        with Batch(rows.sparkSession, config, number, tables) as batch:
+            records_read = None
+            if uses_state_store:
+                # Computing the rows commits the state, so it must happen once, however many writes run or are
+                # skipped. The coalesce merges nothing: it hides a sort order that Spark 4.1 fails to cache.
+                rows = batch.keep(rows.coalesce(2**31 - 1))
+            elif config.record_progress:
+                records_read = batch.keep(rows, now=False).count()
+            step(rows, batch)
             if config.record_progress:
-                record_progress(batch, rows.count())
+                record_progress(batch, records_read)
 
     return start_writer(stream.sparkSession, config, stream.writeStream.outputMode("update").foreachBatch(process))
 
 
+def start_writer(spark: SparkSession, config: JobConfig, writer: DataStreamWriter) -> StreamingQuery:
+    """Start ``writer`` with the job's checkpoint and trigger."""
+    trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
+    with default_settings(spark, _QUERY_SETTINGS):
+        return writer.option("checkpointLocation", config.checkpoint).trigger(**trigger).start()
+
+
 def _claim_output(spark: SparkSession, config: JobConfig, batch_number: int) -> None:
     """Tie the output folder to the checkpoint at the first batch, and refuse any other pairing.
 
     Under another checkpoint the same batch numbers mean other records, and another folder lacks the state.
     """
-    path = f"{config.output}/notes/owner.json"
+    path = config.note_path("owner")
     this_query = {"query_id": spark.sparkContext.getLocalProperty("sql.streaming.queryId")}
     owner = files.read_note(spark, path) if batch_number else files.write_note_once(spark, path, this_query)
     if owner != this_query:

@@ -4,16 +4,19 @@ Spark's streaming aggregates emit one row per key and batch, and its custom stat
 of a key's rows to one task. A changelog needs one row per *record*, also for a key that holds a third
 of the topic. So these functions run the skew-safe batch operator on each micro-batch, opened with the
 touched keys' rows of a stored table, and write those keys' closing rows back.
+
+They read their rows several times. A step's records are cached, so filters and projections of them
+are cheap; what took a shuffle to compute should go through ``Batch.keep`` first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytide.operators import tables
 from keytide.operators.folds import Fold, fold_changelog
-from keytide.operators.running import Measure, combine, row_count, running, summarize
+from keytide.operators.running import Measure, combine, measured, row_count, running
 from keytide.records import to_records
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
@@ -24,15 +27,13 @@ COUNTS = Table("counts", keys="record_key string", values="running_count bigint"
 def accumulate(batch: Batch, table: Table, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame | None:
     """Add the ``measures`` of ``rows`` to a table with those columns; returns the touched rows as they were."""
     keys = table.key_names()
-    totals = summarize(rows, keys, measures)
-    opening = batch.stored(table, totals.select(*keys))
-    batch.upsert(table, totals if opening is None else combine(totals.unionByName(opening), keys, measures))
+    opening = batch.stored(table, touched_by=rows)
+    batch.upsert(table, combine(measured(rows, keys, measures, opening), keys, measures))
     return opening
 
 
 def running_totals(batch: Batch, table: Table, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """``running`` over the whole stream so far. The table holds each key's current values."""
-    rows = batch.keep(rows)
     return running(rows, table.key_names(), measures, opening=accumulate(batch, table, rows, measures))
 
 
@@ -42,25 +43,22 @@ def count_updates(batch: Batch, records: DataFrame) -> DataFrame:
     return to_records(counted, value=F.col("running_count"))
 
 
-def fold_updates(batch: Batch, table: Table, rows: DataFrame, values: list[str], fold: Fold) -> DataFrame:
+def fold_updates(batch: Batch, table: Table, rows: DataFrame, values: Sequence[str], fold: Fold) -> DataFrame:
     """``fold_changelog`` over the whole stream so far. The table holds each key's current state."""
     (key,) = table.key_names()
-    rows = batch.keep(rows)
-    opening = batch.stored(table, rows.select(key).distinct())
-    folded = batch.keep(fold_changelog(rows, key, values, fold, opening))
+    folded = batch.keep(fold_changelog(rows, key, values, fold, opening=batch.stored(table, touched_by=rows)))
     batch.upsert(table, tables.latest(folded, key))
     return folded
 
 
-def apply_to_table(batch: Batch, table: Table, records: DataFrame) -> DataFrame:
-    """Let values replace and tombstones delete the rows of a table; returns each touched key's last record."""
-    last, is_deleted = batch.keep(tables.latest(records)), F.col("record_value").isNull()
-    batch.upsert(table, last.where(~is_deleted), deleted=last.where(is_deleted))
-    return last
+def apply_to_table(batch: Batch, table: Table, last_records: DataFrame) -> None:
+    """Let values replace and tombstones delete the rows of a table, given the last record of each key."""
+    is_deleted = F.col("record_value").isNull()
+    batch.upsert(table, last_records.where(~is_deleted), deleted=last_records.where(is_deleted))
 
 
 def table_changes(batch: Batch, table: Table, records: DataFrame) -> DataFrame:
-    """``apply_to_table``, returning every record with the ``old_value`` that it replaced or deleted."""
-    records = batch.keep(records)
-    touched = apply_to_table(batch, table, records).select("record_key")
-    return tables.changes(records, opening=batch.stored(table, touched))
+    """Apply ``records`` to a table, and return each with the ``old_value`` that it replaced or deleted."""
+    opening = batch.stored(table, touched_by=records)
+    apply_to_table(batch, table, tables.latest(records))
+    return tables.changes(records, opening)

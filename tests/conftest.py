@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from keytide.operators.skew import MIN_ROWS_SETTING
+from keytide.operators.skew import HOT_ROWS_SETTING
 from tests.feeding import Feed
 from tests.made_up_data import write_data_folder
 
@@ -30,9 +30,9 @@ def spark():
 @pytest.fixture
 def tiny_stretches(spark):
     """Cut keys at a few rows already, so that small inputs take the paths meant for hot keys."""
-    spark.conf.set(MIN_ROWS_SETTING, "3")
+    spark.conf.set(HOT_ROWS_SETTING, "3")
     yield
-    spark.conf.unset(MIN_ROWS_SETTING)
+    spark.conf.unset(HOT_ROWS_SETTING)
 
 
 @pytest.fixture(scope="session")

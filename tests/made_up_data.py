@@ -71,7 +71,7 @@ def _reading(rng: random.Random, moment: datetime) -> str | None:
         "temperature": rng.choice([round(cycle, 1)] * 20 + [25, 25.0, 60.5, None]),
         "timestamp": measured_ms,
     }
-    wrong = [{"station": None}, {"temperature": math.nan}, {"timestamp": 1.5}, {"timestamp": 2**63}, {"timestamp": None}]
+    wrong = [{"station": None}, {"temperature": math.nan}, *({"timestamp": each} for each in (1.5, 2**63, None))]
     return _json(rng, fields, wrong)
 
 

@@ -5,6 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from keytide.formats.payloads import SALE
 from keytide.functions.text import strip_white_space
 from keytide.jobs import loading, persons, topics
 from keytide.jobs.repair import RepairableSums
@@ -12,7 +13,6 @@ from keytide.plans.datasets import records, table
 from keytide.plans.persons_sql import PERSON_SNAPSHOT_MERGE
 from keytide.plans.topics_sql import PERSON_LOG_COMPACTION
 from keytide.session import default_settings
-from keytide.sources.formats import SALE
 from keytide.sources.lines import read_lines
 from keytide.sources.stored_table import StoredTable
 from tests.compare import assert_matches_sql, assert_rows
@@ -23,7 +23,7 @@ def test_a_repeated_load_adds_only_new_lines(spark, tmp_path):
     lines = [(3, "a", "k:v:w"), (5, "a", "no colon"), (7, "../B", ":"), (9, "a", "k:v:w")]
     for loaded in (lines[:3], lines[:3], lines):
         frame = spark.createDataFrame(loaded, "line_id bigint, topic_name string, line_text string")
-        loading.load_lines(frame, str(tmp_path), origin="test")
+        loading.load_lines(frame.withColumn("origin", F.lit("test")), str(tmp_path))
     columns = "log_offset", "record_key", "record_value"
     plain, odd = (loading.loaded_topic(str(tmp_path), name).read(spark) for name in ("a", "../B"))
     assert in_log_order(plain, *columns) == [(0, "k", "v:w"), (1, "k", "v:w")]
@@ -31,12 +31,24 @@ def test_a_repeated_load_adds_only_new_lines(spark, tmp_path):
     assert_rows(loading.quarantined_lines(spark, str(tmp_path)), [("test", 5, "a", "no colon")])
 
 
-def test_lines_are_numbered_through_files_and_splits(spark, tmp_path):
-    lines = [f"key{number}:{'x' * (number % 7)}" for number in range(500)]
+def test_lines_are_loaded_in_order_through_files_and_splits(spark, tmp_path):
+    pairs = [(f"key{number}", "x" * (number % 7)) for number in range(500)]
+    lines, topics_path = [":".join(pair) for pair in pairs], str(tmp_path / "topics")
     (tmp_path / "a.txt").write_text("\n".join(lines[:100]))
     (tmp_path / "b.txt").write_text("\r\n".join(lines[100:]) + "\n")
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
-        assert_rows(read_lines(spark, str(tmp_path)), enumerate(lines))
+        loading.load_lines(read_lines(spark, f"{tmp_path}/*.txt").withColumn("topic_name", F.lit("t")), topics_path)
+    loaded = loading.loaded_topic(topics_path, "t").read(spark).drop("record_ts")
+    assert_rows(loaded, [(offset, *pair) for offset, pair in enumerate(pairs)])
+
+
+def test_a_new_or_grown_file_does_not_shift_the_lines_of_the_others(spark, tmp_path):
+    topics_path = str(tmp_path / "topics")
+    for name, content in [("b", "b:1\n"), ("a", "a:1\n"), ("a", "a:1\na:2\n")]:
+        (tmp_path / f"{name}.txt").write_text(content)
+        loading.load_lines(read_lines(spark, f"{tmp_path}/*.txt").withColumn("topic_name", F.lit("t")), topics_path)
+    loaded = loading.loaded_topic(topics_path, "t").read(spark).drop("record_ts")
+    assert_rows(loaded, [(0, "b", "1"), (1, "a", "1"), (2, "a", "2")])
 
 
 def test_amounts_that_json_cannot_hold_are_quarantined(spark, tmp_path):

@@ -22,7 +22,7 @@ def run_on_broker(spark, feed, tmp_path):
     outbox = tmp_path / "outbox"
     outbox.mkdir()
 
-    def run(job, messages):
+    def run(job, messages, **settings):
         rows = [(key, value, "clicks", partition, offset, START) for partition, offset, key, value in messages]
 
         class Consumer(SimpleDataSourceStreamReader):
@@ -56,7 +56,8 @@ def run_on_broker(spark, feed, tmp_path):
 
         spark.dataSource.register(Connector)
         broker = Broker(SERVERS, connector="Connector")
-        query = job(spark, replace(feed.config, source=BrokerTopic(broker, "clicks"), broker=broker, interval="0 seconds"))
+        config = replace(feed.config, source=BrokerTopic(broker, "clicks"), broker=broker, interval="0 seconds")
+        query = job(spark, replace(config, **settings))
         try:
             query.processAllAvailable()
         finally:
@@ -81,3 +82,8 @@ def test_counts_are_sent_as_longs_even_when_a_partition_lags(run_on_broker):
     assert sorted(sent, key=lambda message: message[1]) == [
         (merchants.ORDER_COUNTS, key, struct.pack(">q", count)) for key, count in [(b"m", 1), (b"m", 2), (b"n", 1)]
     ]
+
+
+def test_an_output_topic_can_have_another_name(run_on_broker):
+    sent = run_on_broker(merchants.route_clicks, [(0, 0, b"m", None)], topic_names={merchants.OTHER_EVENTS: "rest"})
+    assert sent == [("rest", b"m", None)]

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from keytide.cli import STREAMING_JOBS, main
+from keytide.cli import main
+from keytide.cli.streaming_commands import STREAMING_JOBS
 from keytide.jobs import loading
 from keytide.plans.persons_sql import PERSON_TABLE_LATEST
 from tests.compare import assert_matches_sql

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keytide.sources.formats import INTEGER, READING, SALE
+from keytide.formats.payloads import INTEGER, READING, SALE
 from tests.feeding import in_log_order, records_of
 
 MALFORMED = "malformed"

@@ -122,7 +122,8 @@ def test_the_first_true_condition_wins_and_null_is_false(spark):
     records = records_of(spark, [("a", "x"), (None, "x"), ("b", None)])
     conditions = {"by-key": lambda key, _: key == "a", "by-value": lambda _, value: value == "x"}
     assert in_log_order(stateless.branch(records, conditions), "route") == [("by-key",), ("by-value",)]
-    assert in_log_order(stateless.branch(records, conditions, "rest"), "route")[-1] == ("rest",)
+    with_catch_all = stateless.branch(records, {**conditions, "rest": stateless.always})
+    assert in_log_order(with_catch_all, "route") == [("by-key",), ("by-value",), ("rest",)]
 
 
 @pytest.fixture

@@ -1,6 +1,7 @@
 """Batch boundaries, stops and crashes never change what a streaming job produces."""
 
 import random
+import threading
 from bisect import bisect
 from dataclasses import replace
 
@@ -35,17 +36,19 @@ def deliveries(source: FolderTopic) -> list[pa.Table]:
 
 @pytest.fixture
 def interrupt_runs(feed, monkeypatch):
-    """Once called, jobs get their topic in three runs and crash after every single write of the second."""
-    reveal = files._reveal
+    """Once called, jobs get their topic in three runs. Each attempt at the second completes one write and crashes."""
+    reveal, allowed_writes = files._reveal, threading.Semaphore(0)
 
     def reveal_and_crash(*arguments):
-        reveal(*arguments)
+        if allowed_writes.acquire(blocking=False):
+            reveal(*arguments)
         raise RuntimeError(CRASH)
 
     def run_through_crashes(spark, *arguments):
         with monkeypatch.context() as patch:
             patch.setattr(files, "_reveal", reveal_and_crash)
             for _ in range(20):
+                allowed_writes.release()
                 try:
                     return run_to_end(spark, *arguments)
                 except StreamingQueryException as error:

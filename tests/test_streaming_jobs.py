@@ -15,7 +15,7 @@ from keytide.operators.running import shown_amount
 from keytide.plans.datasets import run_to_end
 from keytide.records import topic_schema
 from keytide.streaming.config import QUARANTINE, QUARANTINE_SCHEMA, TRACE_SCHEMA
-from keytide.streaming.delivery import REDELIVERED
+from keytide.streaming.intake import REDELIVERED
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 from tests.compare import assert_rows
 from tests.feeding import in_log_order
