@@ -14,6 +14,7 @@ from keytide.jobs import lists, merchants, numbers, persons, sales, stations, to
 from keytide.sources.broker import Broker, BrokerTopic
 from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.config import JobConfig
+from keytide.streaming.runner import stop_after_batch
 
 STREAMING_JOBS = {
     "copy-topic": topics.copy_topic,
@@ -150,7 +151,10 @@ def _config(spark: SparkSession, options: Namespace) -> JobConfig:
 
 
 def _supervise(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended, one has failed, or SIGINT or SIGTERM asks for a stop."""
+    """Wait until all queries have ended, one has failed, or SIGINT or SIGTERM asks for a stop.
+
+    Running batches are then finished. A second signal ends the process at once, which loses nothing either.
+    """
     stop_requested = threading.Event()
     signals = (signal.SIGINT, signal.SIGTERM)
     previous_handlers = {number: signal.signal(number, lambda *_: stop_requested.set()) for number in signals}
@@ -158,11 +162,11 @@ def _supervise(queries: Sequence[StreamingQuery]) -> None:
         while any(query.isActive for query in queries) and not any(query.exception() for query in queries):
             if stop_requested.wait(0.2):
                 break
-        failures = [failure for query in queries if (failure := query.exception())]
-        for query in queries:
-            query.stop()
     finally:
         for number, handler in previous_handlers.items():
             signal.signal(number, handler)
+    failures = [failure for query in queries if (failure := query.exception())]
+    for query in queries:
+        stop_after_batch(query)
     if failures:
         raise failures[0]

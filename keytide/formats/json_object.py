@@ -18,9 +18,9 @@ from keytide.functions import json_text
 
 # Per field type: the tokens that need no unescaping and cannot be out of range.
 _PLAIN_TOKENS = {
-    "string": r'"[^"\\\x00-\x1f]*+"',
-    "bigint": r"-?+(?:0|[1-9][0-9]{0,17}+)",
-    "double": r"-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?+",
+    "string": r'"[^"\\\x00-\x1f]*"',
+    "bigint": r"-?(?:0|[1-9][0-9]{0,17})",
+    "double": r"-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]+)?(?:E-?[0-9]{1,2})?",
 }
 
 
@@ -130,25 +130,22 @@ class JsonFormat(ValueFormat):
         ]
 
     def _is_plain(self) -> Column:
-        space = json_text.JSON_SPACE
-        members = [f'{space}"{field.name}"{space}:{space}{_PLAIN_TOKENS[field.type]}' for field in self.fields]
-        return F.col("record_value").rlike(rf"\A{space}\{{{','.join(members)}{space}\}}{space}\z").eqNullSafe(True)
+        members = ",".join(f' *"{field.name}": *{_PLAIN_TOKENS[field.type]}' for field in self.fields)
+        return F.col("record_value").rlike(rf"\A\{{{members} *\}}\z").eqNullSafe(True)
 
     def _read_plain(self, text: Column) -> Column:
         """The fields of a plain value. It has no escaped quotes, so counting quotes finds each of them."""
-
-        def after_quote(number: int) -> Column:
-            return F.substring_index(F.substring_index(text, '"', number + 1), '"', -1)
-
         values, quotes = [], 0
         for field in self.fields:
             if field.type == "string":
-                token = after_quote(quotes + 3)
                 quotes += 4
+                token = F.substring_index(F.substring_index(text, '"', quotes), '"', -1)
+            elif field == self.fields[-1]:
+                token = F.substring_index(F.substring_index(text, ":", -1), "}", 1)
             else:
-                terminator = "}" if field == self.fields[-1] else ","
-                token = F.substring_index(F.substring_index(after_quote(quotes + 2), ":", -1), terminator, 1)
                 quotes += 2
+                up_to_next_name = F.substring_index(text, '"', quotes + 1)
+                token = F.substring_index(F.substring_index(up_to_next_name, ":", -1), ",", 1)
             values.append(token.cast(field.type).alias(field.name))
         return F.struct(*values)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keytide.functions.text import WHITE_SPACE, strip_white_space
 
-JSON_SPACE = f"[{WHITE_SPACE}]*+"
+_BRACED = rf"(?s)\A[{WHITE_SPACE}]*\{{.*\}}[{WHITE_SPACE}]*\z"
 
 # No two decimals of up to 15 digits are the same double, so a printout of this length cannot be shortened.
 _SURELY_SHORTEST = 16
@@ -23,7 +23,7 @@ def parse_sealed_object(text: Column) -> Column:
     element only if nothing followed, which ``unseal`` checks.
     """
     sealed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
-    return F.when(text.rlike(rf"(?s)\A{JSON_SPACE}\{{.*\}}{JSON_SPACE}\z"), F.try_parse_json(sealed))
+    return F.when(text.rlike(_BRACED), F.try_parse_json(sealed))
 
 
 def unseal(sealed: Column, text: Column) -> Column:

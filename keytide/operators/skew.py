@@ -9,22 +9,24 @@ The cuts are placed from a small sample, as for a range partitioning. They only
 every row is processed, and every choice of cuts gives the same result.
 """
 
-import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby, takewhile
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# While no key has more rows than this, one task is done with it sooner than it could be cut.
+# A key with fewer rows than this is never cut: one task is done with it sooner.
 HOT_ROWS_SETTING = "spark.keytide.hotKey.minRows"
 
 _DEFAULT_HOT_ROWS = 50_000
-_PREFERRED_MAX_ROWS = 2_000_000
-_STRETCHES_PER_PARTITION = 16
-# Together these two bound the sample at about a million rows of a few integers each.
-_MAX_STRETCHES = 2**16
+# Beyond that, a key is hot if it would fill a quarter of a shuffle partition, or with this many rows.
+_ALWAYS_HOT_ROWS = 8_000_000
+# Together these three bound the sample at about a million rows of a few integers each.
+_MAX_HOT_KEYS = 2**14
+_STRETCHES_OF_SMALLEST_HOT_KEY = 4
 _SAMPLES_PER_STRETCH = 16
 
 
@@ -63,13 +65,15 @@ class Stretches:
         """
         if not self.cuts:
             return rows.withColumn(name, F.lit(0))
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), "array<array<bigint>>")
-        place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
-        rows = rows.withColumns({"_cuts": cuts, "_place": place, name: F.lit(0)})
+        # As a literal, the cuts of a large cluster would keep the optimizer busy for minutes.
+        cuts = rows.sparkSession.createDataFrame(pa.table({"cuts": [list(self.cuts)]})).scalar()
+        place, passed = F.col("_place"), F.col(name)
+        hot_place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
+        rows = rows.withColumns({"_place": hot_place, name: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = f"{name} + {2**power}"
-            rows = rows.withColumn(name, F.expr(f"if(_place >= get(_cuts, {further} - 1), {further}, {name})"))
-        return rows.drop("_cuts", "_place")
+            further = passed + 2**power
+            rows = rows.withColumn(name, F.when(place >= F.try_element_at(cuts, further), further).otherwise(passed))
+        return rows.drop("_place")
 
 
 def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Stretches:
@@ -80,17 +84,18 @@ def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     """
     conf, types = rows.sparkSession.conf, dict(rows.dtypes)
     order = list(takewhile(lambda name: types[name] in ("int", "bigint"), order))
-    total, hot_rows = rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    if total <= hot_rows:
+    total, min_rows = rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
+    if total <= min_rows:
         return Stretches(keys, order)
-    wanted = max(_STRETCHES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), total // _PREFERRED_MAX_ROWS)
-    stretch_rows = max(_SAMPLES_PER_STRETCH, hot_rows // 4, total // min(wanted, _MAX_STRETCHES))
-    share = _SAMPLES_PER_STRETCH / stretch_rows
-    sample = sorted(map(tuple, rows.select(_key_hash(keys), *order).sample(share, seed=0).collect()))
-    per_key = [list(places) for _, places in groupby(sample, key=lambda place: place[0])]
-    if all(len(places) <= share * hot_rows for places in per_key):
-        return Stretches(keys, order)
-    cuts = {cut for places in per_key for cut in places[_SAMPLES_PER_STRETCH::_SAMPLES_PER_STRETCH]}
+    partition_rows = total // int(conf.get("spark.sql.shuffle.partitions"))
+    hot_rows = max(1, min_rows, total // _MAX_HOT_KEYS, min(partition_rows // 4, _ALWAYS_HOT_ROWS))
+    step = min(_SAMPLES_PER_STRETCH, math.ceil(hot_rows / _STRETCHES_OF_SMALLEST_HOT_KEY))
+    hot_samples = _STRETCHES_OF_SMALLEST_HOT_KEY * step
+    sample = rows.select(_key_hash(keys), *order).sample(min(1.0, hot_samples / hot_rows), seed=0).collect()
+    cuts = set()
+    for _, of_one_key in groupby(sorted(map(tuple, sample)), key=lambda place: place[0]):
+        if len(places := list(of_one_key)) > hot_samples:
+            cuts.update(places[step::step])
     return Stretches(keys, order, sorted(cuts))
 
 

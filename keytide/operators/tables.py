@@ -16,10 +16,9 @@ from keytide.records import keyed, log_position, order_columns
 
 
 def latest(rows: DataFrame, key: str = "record_key") -> DataFrame:
-    """Each key's last row in log order, tombstones included. A row without an offset is older than all."""
-    others = F.struct(*(name for name in rows.columns if name != key))
-    last = F.max_by(others, F.struct(*order_columns(rows)))
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(last.alias("last")).select(key, "last.*")
+    """Each key's last row in log order, tombstones included."""
+    last = [F.max_by(name, log_position(rows)).alias(name) for name in rows.columns if name != key]
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*last)
 
 
 def current_rows(records: DataFrame) -> DataFrame:

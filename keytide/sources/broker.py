@@ -12,6 +12,8 @@ from keytide.records import order_columns
 
 MAX_PARTITIONS = 2**16
 
+_SPLITTING_OPTIONS = {"minpartitions", "maxrecordsperpartition"}
+
 
 @dataclass(frozen=True)
 class Broker:
@@ -27,7 +29,10 @@ class Broker:
         return spark.readStream.format(self.connector).options(**options).load()
 
     def publish(self, records: DataFrame) -> None:
-        """Deliver each record, at least once, to the topic that its column ``topic`` names."""
+        """Deliver each record, at least once, to the topic that its column ``topic`` names.
+
+        Every task sends its records in the order in which it holds them; see ``in_key_order``.
+        """
         to_messages(records).write.format(self.connector).options(**self._connection()).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
@@ -49,6 +54,11 @@ class BrokerTopic:
     ordered: ClassVar[bool] = False
     redelivers: ClassVar[bool] = False
 
+    @property
+    def reads_in_key_order(self) -> bool:
+        """Whether each key's records come to one task in order, as they do unless partitions are split."""
+        return _SPLITTING_OPTIONS.isdisjoint(map(str.lower, self.broker.options))
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The topic's records as a stream."""
         return from_messages(self.broker.subscribe(spark, self.name), self.value_type)
@@ -65,22 +75,26 @@ def from_messages(messages: DataFrame, value_type: str = "string") -> DataFrame:
 
 
 def to_messages(records: DataFrame) -> DataFrame:
-    """The connector's rows for records that name their ``topic``, each key's in log order.
+    """The connector's rows for records that name their ``topic``.
+
+    The header ``source-position`` lets consumers drop repeats.
+    """
+    types = dict(records.dtypes)
+    position = F.to_json(F.struct(*order_columns(records))).cast("binary")
+    return records.select(
+        "topic",
+        to_bytes(F.col("record_key"), types["record_key"]).alias("key"),
+        to_bytes(F.col("record_value"), types["record_value"]).alias("value"),
+        F.array(F.struct(F.lit("source-position").alias("key"), position.alias("value"))).alias("headers"),
+    )
+
+
+def in_key_order(records: DataFrame) -> DataFrame:
+    """Arrange records that name their ``topic`` so that each key's are sent in log order.
 
     A broker keeps a key's messages in one partition, in the order in which they arrive, so a single
     task has to send them; it streams them from a sort that can spill. Records without a key have no
-    order to keep and are spread out. The header ``source-position`` lets consumers drop repeats.
+    order to keep and are spread out.
     """
-    order, types = order_columns(records), dict(records.dtypes)
     unkeyed_spread = F.when(F.col("record_key").isNull(), F.col("log_offset"))
-    position = F.to_json(F.struct(*order)).cast("binary")
-    return (
-        records.repartition("topic", "record_key", unkeyed_spread)
-        .sortWithinPartitions(*order)
-        .select(
-            "topic",
-            to_bytes(F.col("record_key"), types["record_key"]).alias("key"),
-            to_bytes(F.col("record_value"), types["record_value"]).alias("value"),
-            F.array(F.struct(F.lit("source-position").alias("key"), position.alias("value"))).alias("headers"),
-        )
-    )
+    return records.repartition("topic", "record_key", unkeyed_spread).sortWithinPartitions(*order_columns(records))

@@ -3,6 +3,7 @@
 import re
 from dataclasses import dataclass
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ class FolderTopic:
     start_offset: int | None = None
     files_per_batch: int | None = None
 
+    reads_in_key_order: ClassVar[bool] = False
+
     def read(self, spark: SparkSession) -> DataFrame:
         """Every row that the topic holds now."""
         return self._from_start(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))

@@ -55,11 +55,13 @@ class StoredTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``."""
-        return self._merge(self._folders(before))
+        folders = self._folders(before)
+        snapshot = self._scan(folders[:1]).select(*self.keys, *self.values)
+        return self._apply(snapshot, self._scan(folders[1:])) if folders[1:] else snapshot
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """``read`` for the keys, or parts of keys, in the columns of ``wanted``, which should be distinct."""
-        return self._merge(self._folders(before), wanted=wanted)
+        return self._outcome(self._scan(self._folders(before)).join(wanted, wanted.columns, "left_semi"))
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table as of ``version``; False if the table had already reached it."""
@@ -84,7 +86,7 @@ class StoredTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         changes = changes.withColumn("table_version", F.lit(version).cast("bigint"))
         if len(folders) >= self._snapshot_every:
-            return self.replace(version, self._merge(folders, pending=changes))
+            return self.replace(version, self._apply(self.read(), changes))
         self._write(f"{version:010d}-changes", changes)
         return True
 
@@ -96,25 +98,21 @@ class StoredTable:
                 folders = [folder] if folder.endswith("-snapshot") else [*folders, folder]
         return folders
 
-    def _merge(
-        self, folders: list[str], wanted: DataFrame | None = None, pending: DataFrame | None = None
-    ) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        snapshot = self._load(folders[:1], self.schema, wanted)
-        if len(folders) == 1 and pending is None:
-            return snapshot
-        changes = self._load(folders[1:], f"{self.schema}, is_present boolean, table_version bigint", wanted)
-        if pending is not None:
-            changes = changes.unionByName(pending)
-        last_change = F.max_by(F.struct("is_present", *self.values), F.struct("table_version", "is_present"))
-        changed = changes.groupBy(*self.keys).agg(last_change.alias("last")).select(*self.keys, "last.*")
-        untouched = snapshot.join(changes, self.keys, "left_anti")
-        return untouched.unionByName(changed.where("is_present").drop("is_present"))
-
-    def _load(self, folders: list[str], schema: str, wanted: DataFrame | None) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+    def _scan(self, folders: list[str]) -> DataFrame:
+        """The rows of these versions. In a snapshot's rows, ``is_present`` and ``table_version`` are null."""
+        schema = f"{self.schema}, is_present boolean, table_version bigint"
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+    def _outcome(self, versions: DataFrame) -> DataFrame:
+        """Each key's row in its last version, unless that removed it. Within a version, writing beats removing."""
+        last = F.max_by(F.struct("is_present", *self.values), F.struct("table_version", "is_present"))
+        rows = versions.groupBy(*self.keys).agg(last.alias("last")).select(*self.keys, "last.*")
+        return rows.where("is_present IS NOT FALSE").drop("is_present")
+
+    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """``rows`` after ``changes``. Few changes are broadcast, which spares the table a shuffle."""
+        return rows.join(changes, self.keys, "left_anti").unionByName(self._outcome(changes))
 
     def _write(self, folder: str, rows: DataFrame) -> None:
         declared = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)}

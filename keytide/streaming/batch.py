@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from keytide.formats.base import rejected
 from keytide.sources import files
+from keytide.sources.broker import in_key_order
 from keytide.sources.stored_table import StoredTable, Table
 from keytide.streaming.config import QUARANTINE, JobConfig
 
@@ -79,7 +80,7 @@ class Batch:
     def publish(self, topic: str, records: DataFrame) -> None:
         """Append records to an output topic."""
         if self.config.broker:
-            self._send(topic, records.withColumn("topic", F.lit(topic)))
+            self._send(topic, in_key_order(records.withColumn("topic", F.lit(topic))))
         else:
             self._submit(files.write_once, records, self._topic_folder(topic))
         if self.config.record_progress:
@@ -101,7 +102,8 @@ class Batch:
     def distribute(self, topics: Sequence[str], rows: DataFrame) -> None:
         """Publish each row to the one of ``topics`` that its ``route`` names; quarantine those with a ``problem``.
 
-        A row has a route, a problem or neither. When all outputs are folders, one pass writes them all.
+        A row has a route, a problem or neither, and ``rows`` still lie as the source delivered them. When all
+        outputs are folders, one pass writes them all.
         """
         if self.config.record_progress:
             counts = rows.agg(*(F.count_if(F.col("route") == topic) for topic in topics), F.count("problem")).first()
@@ -109,11 +111,12 @@ class Batch:
         if self.config.broker or self.config.stop_on_bad_record:
             self.quarantine(rejected(self.keep(rows)))
         if self.config.broker:
-            self._send(topics[0], rows.where("route IS NOT NULL").withColumnRenamed("route", "topic"))
-            return
-        folders = [self._side_folder(QUARANTINE), *map(self._topic_folder, topics)]
-        index = F.when(F.col("problem").isNull(), F.array_position(F.lit(list(topics)), F.col("route"))).otherwise(0)
-        self._submit(files.write_each_once, rows.withColumn("route", index), "route", folders)
+            routed = rows.where("route IS NOT NULL").withColumnRenamed("route", "topic")
+            self._send(topics[0], routed if self.config.source.reads_in_key_order else in_key_order(routed))
+        else:
+            folders = [self._side_folder(QUARANTINE), *map(self._topic_folder, topics)]
+            index = F.nvl2("problem", F.lit(0), F.array_position(F.lit(list(topics)), F.col("route")))
+            self._submit(files.write_each_once, rows.withColumn("route", index), "route", folders)
 
     def stored(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame | None:
         """A table as it was before this batch; None if nothing was ever written to it.

@@ -1,5 +1,9 @@
 """What happens to rows before a job's step sees them: repeated deliveries and bad records are taken out."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,9 +62,26 @@ def drop_redeliveries(stream: DataFrame, ordered: bool) -> DataFrame:
     serves as the clock of a watermark, which lets Spark forget the positions of earlier batches.
     """
     position = order_columns(stream)
+    stream = _drop_nearby_copies(stream)
     if not ordered:
         return stream.dropDuplicates(position)
     # Maps all 64-bit offsets, in order, to moments after the epoch, where watermarks begin.
     clock = F.timestamp_micros(F.shiftright("log_offset", 2) + 2**62)
     watermarked = stream.withColumn("offset_clock", clock).withWatermark("offset_clock", "1 millisecond")
     return watermarked.dropDuplicates([*position, "offset_clock"]).drop("offset_clock")
+
+
+def _drop_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Keep one row per position within each Arrow batch.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a row that is delivered over
+    and over would otherwise flood a single task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions = batch["_position"]
+            yield batch.drop_columns("_position").take(compute.index_in(positions.unique(), positions))
+
+    position = F.struct(*order_columns(stream)).cast("string")
+    return stream.withColumn("_position", position).mapInArrow(first_of_each, stream.schema)

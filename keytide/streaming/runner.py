@@ -10,6 +10,7 @@
     Run a step on any streaming DataFrame as it is. The others are built on this.
 """
 
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,6 +133,18 @@ def start_writer(spark: SparkSession, config: JobConfig, writer: DataStreamWrite
         return writer.option("checkpointLocation", config.checkpoint).trigger(**trigger).start()
 
 
+def stop_after_batch(query: StreamingQuery) -> None:
+    """Stop a job once its running batch is done. ``query.stop()`` is just as safe, but throws that work away."""
+
+    def finished_batch() -> int | None:
+        return progress["batchId"] if (progress := query.lastProgress) and progress["numInputRows"] else None
+
+    finished_before = finished_batch()
+    while query.isActive and query.status["isTriggerActive"] and finished_batch() == finished_before:
+        time.sleep(0.02)
+    query.stop()
+
+
 def _claim_output(spark: SparkSession, config: JobConfig, batch_number: int) -> None:
     """Tie the output folder to the checkpoint at the first batch, and refuse any other pairing.
 

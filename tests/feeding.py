@@ -1,5 +1,6 @@
 """Feeding hand-written records to operators and streaming jobs."""
 
+import json
 import os
 from collections.abc import Callable, Iterable
 from dataclasses import replace
@@ -15,6 +16,13 @@ from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.config import JobConfig
 from tests.made_up_data import START, to_arrow
 
+ORDER, MENU = '{"place":"ORDER"}', '{"place":"MENU"}'
+
+
+def sale(country: str, amount: float | None) -> str:
+    """A sale as compact JSON."""
+    return json.dumps({"country": country, "amount": amount}, separators=(",", ":"))
+
 
 def records_of(spark: SparkSession, pairs: Iterable[tuple], first_offset: int = 0) -> DataFrame:
     """Keys and raw values as records with consecutive offsets."""
@@ -56,6 +64,10 @@ class Feed:
         os.utime(draft, (START.timestamp() + self._file_count,) * 2)
         draft.rename(self.input / f"part-{self._file_count}.parquet")
 
+    def locations(self) -> list[str]:
+        """The command line's arguments for the job's input, output and checkpoint."""
+        return ["--input", str(self.input), "--output", self.config.output, "--checkpoint", self.config.checkpoint]
+
     def run(self, job: Callable, *arguments, **settings) -> JobConfig:
         """Run a job until it has caught up."""
         return run_to_end(self.spark, job, replace(self.config, **settings), *arguments)

@@ -7,10 +7,12 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
 from keytide.jobs import merchants
-from keytide.sources.broker import Broker, BrokerTopic
+from keytide.sources.broker import Broker, BrokerTopic, in_key_order
+from tests.feeding import records_of
 from tests.made_up_data import START
 
 SERVERS = "broker.invalid:9092"
@@ -87,3 +89,16 @@ def test_counts_are_sent_as_longs_even_when_a_partition_lags(run_on_broker):
 def test_an_output_topic_can_have_another_name(run_on_broker):
     sent = run_on_broker(merchants.route_clicks, [(0, 0, b"m", None)], topic_names={merchants.OTHER_EVENTS: "rest"})
     assert sent == [("rest", b"m", None)]
+
+
+def test_arranging_for_a_broker_keeps_each_key_together_and_in_order(spark):
+    records = records_of(spark, [(f"k{offset % 3}", str(offset)) for offset in range(60)]).repartition(5)
+    arranged = in_key_order(records.withColumn("topic", F.lit("t"))).withColumn("task", F.spark_partition_id())
+    for _, of_one_key in arranged.toPandas().groupby("record_key"):
+        assert of_one_key.task.nunique() == 1
+        assert of_one_key.log_offset.is_monotonic_increasing
+
+
+def test_split_partitions_are_not_trusted_to_keep_the_order():
+    assert BrokerTopic(Broker(SERVERS), "t").reads_in_key_order
+    assert not BrokerTopic(Broker(SERVERS, {"minPartitions": "64"}), "t").reads_in_key_order

@@ -1,14 +1,33 @@
-"""The command line."""
+"""The command line. All records, the broken ones too, are made up."""
+
+import inspect
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from keytide.cli import main
-from keytide.cli.streaming_commands import STREAMING_JOBS
-from keytide.jobs import loading
+from keytide.cli.streaming_commands import _PARAMETERS, STREAMING_JOBS
+from keytide.jobs import loading, merchants, persons, stations, topics
+from keytide.jobs.repair import RepairableSums
 from keytide.plans.persons_sql import PERSON_TABLE_LATEST
-from tests.compare import assert_matches_sql
-from tests.feeding import in_log_order
+from tests.compare import assert_matches_sql, assert_rows
+from tests.feeding import ORDER, in_log_order, sale
+from tests.made_up_data import START, to_arrow
+
+HOURLY_ORDERS = to_arrow([(hour, START + timedelta(hours=hour), "m", ORDER) for hour in range(3)])
+
+
+@pytest.fixture
+def run_batch(feed):
+    """Run a batch command on the feed's topic, or on another input; returns its output folder."""
+
+    def run(command: str, *arguments: str, source=feed.input) -> str:
+        output = f"{feed.config.output}/{command}"
+        main([command, *arguments, "--input", str(source), "--output", output])
+        return output
+
+    return run
 
 
 def test_help_lists_every_job(capsys):
@@ -18,25 +37,84 @@ def test_help_lists_every_job(capsys):
     assert all(name in printed for name in STREAMING_JOBS)
 
 
-def test_text_lines_are_loaded_and_summed(spark, tmp_path):
-    text, topics, output = tmp_path / "numbers.txt", str(tmp_path / "topics"), tmp_path / "sums"
-    locations = ["--input", loading.loaded_topic(topics, "numbers").path, "--output", str(output)]
+def test_every_job_option_is_a_parameter_of_its_job():
+    for name, parameters in _PARAMETERS.items():
+        assert {each.name for each in parameters} <= set(inspect.signature(STREAMING_JOBS[name]).parameters)
+
+
+def test_text_lines_are_loaded_and_summed(spark, tmp_path, capsys):
+    text, loaded, output = tmp_path / "numbers.txt", str(tmp_path / "topics"), tmp_path / "sums"
+    locations = ["--input", loading.loaded_topic(loaded, "numbers").path, "--output", str(output)]
     for content in ("a:1\nb:5\n", "a:1\nb:5\na:2\n"):
         text.write_text(content)
-        main(["load-lines", "--input", str(text), "--output", topics, "--topic", "numbers"])
+        main(["load-lines", "--input", str(text), "--output", loaded, "--topic", "numbers"])
         main(["sum-numbers", *locations, "--checkpoint", str(tmp_path / "checkpoint")])
     sums = spark.read.parquet(str(output / "topics/sums/batch-*"))
     assert in_log_order(sums) == [("a", 1), ("b", 5), ("a", 3)]
+    main(["tail-topic", "--input", str(output / "topics/sums"), "--records", "2"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|a|1|" not in printed and printed.index("|b|5|") < printed.index("|a|3|")
 
 
 def test_a_failed_job_fails_the_command(feed):
     feed.send(("k", "not a number"))
-    locations = ["--input", str(feed.input), "--output", feed.config.output, "--checkpoint", feed.config.checkpoint]
     with pytest.raises(StreamingQueryException, match="bad record"):
-        main(["filter-numbers", *locations, "--stop-on-bad-record"])
+        main(["filter-numbers", *feed.locations(), "--stop-on-bad-record"])
+
+
+def test_options_reach_the_job(spark, feed):
+    feed.deliver(HOURLY_ORDERS)
+    main(["keep-sessions", *feed.locations(), "--gap", "1h"])
+    assert_rows(feed.config.table(spark, merchants.SESSIONS).read().select("click_count"), [(3,)])
+
+
+@pytest.mark.parametrize(("option", "counts"), [("--since", [1, 2]), ("--backfill-until", [2, 3])])
+def test_a_job_can_start_later_with_or_without_history(spark, feed, option, counts):
+    feed.deliver(HOURLY_ORDERS)
+    renamed = ["--rename-topic", f"{merchants.ORDER_COUNTS}=orders"]
+    main(["count-orders", *feed.locations(), *renamed, option, "2025-03-03T01:00"])
+    assert in_log_order(feed.config.read_topic(spark, "orders", "bigint")) == [("m", count) for count in counts]
+
+
+@pytest.mark.parametrize("wrong", [["--gap", "soon"], ["--rename-topic", "x"], ["--broker=b", "--since=2025-03-03"]])
+def test_wrong_options_are_refused_before_anything_runs(feed, wrong):
+    with pytest.raises(SystemExit):
+        main(["keep-sessions", *feed.locations(), *wrong])
+
+
+def test_a_changelog_is_checked_compacted_replayed_and_merged(spark, feed, run_batch, capsys):
+    feed.send(("a", sale("peru", 1.0)), ("b", "{"), ("a", sale("peru", 2.0)), ("b", None))
+    bad_records = spark.read.parquet(run_batch("check-topic", "--format", "sale"), recursiveFileLookup=True)
+    assert in_log_order(bad_records, "record_value", "problem") == [("{", "not a JSON object")]
+    assert "valid_values|2" in capsys.readouterr().out.replace(" ", "")
+    compacted = topics.compacted_topic(spark, run_batch("compact-topic")).read(spark)
+    assert in_log_order(compacted) == [("a", sale("peru", 2.0))]
+    totals = spark.read.parquet(run_batch("replay-sales", "--since", "2025-03-03"), recursiveFileLookup=True)
+    assert_rows(totals, [("a", 0, 2, 3.0)])
+    assert_rows(persons.read_persons(spark, run_batch("merge-persons")), [("a", "peru", 2.0, 2)])
+
+
+def test_a_published_table_can_be_sharded(spark, small_dir, run_batch):
+    snapshot = f"{small_dir}/person_snapshot.parquet"
+    published = run_batch("publish-sales", "--key", "person_key", source=snapshot)
+    shards = run_batch("shard-topic", "--shards", "2", source=f"{published}/topic")
+    sizes = [topics.shard_topic(shards, shard).row_count(spark) for shard in range(2)]
+    assert min(sizes) > 0 and sum(sizes) == spark.read.parquet(snapshot).count()
+
+
+def test_padded_numbers_are_repaired(spark, feed, run_batch):
+    feed.send(("k", "1"), ("k", " 2"), ("k", "x"))
+    assert_rows(RepairableSums(spark, run_batch("repair-sums")).report(), [("k", 1, 1, 1, 3)])
+
+
+def test_a_trained_model_scores_the_stream(spark, feed, small_dir, run_batch):
+    readings = f"{small_dir}/temperature_readings.parquet"
+    model = run_batch("train-station-models", "--until", "2025-03-24", source=readings)
+    main(["raise-learned-alarms", *feed.locations(), "--input", readings, "--model-path", model, "--deviation", "1"])
+    scores = feed.config.read_side(spark, stations.SCORES, stations.SCORE_SCHEMA)
+    assert 0 < feed.config.read_topic(spark, stations.ALARMS).count() == scores.where("is_alarm").count()
 
 
-def test_a_named_query_is_written_as_parquet(spark, small_dir, tmp_path):
-    output = str(tmp_path / "result")
-    main(["query", "person_table_latest", "--input", small_dir, "--output", output])
-    assert_matches_sql(spark.read.parquet(output), small_dir, PERSON_TABLE_LATEST)
+def test_a_named_query_is_written_as_parquet(spark, small_dir, run_batch):
+    result = spark.read.parquet(run_batch("query", "person_table_latest", source=small_dir))
+    assert_matches_sql(result, small_dir, PERSON_TABLE_LATEST)

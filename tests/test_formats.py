@@ -10,7 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from keytide.formats.payloads import INTEGER, READING, SALE
+from keytide.formats.base import rejected
+from keytide.formats.json_object import Field, JsonFormat
+from keytide.formats.payloads import INTEGER, READING, REQUIRED_READING, SALE, STATED_READING
 from tests.feeding import in_log_order, records_of
 
 MALFORMED = "malformed"
@@ -91,6 +93,33 @@ def test_problems_name_their_cause(spark):
     ]
 
 
+def test_a_format_decides_about_unstated_fields_and_tombstones(spark):
+    values = ['{"station":"s","temperature":null}', "null"]
+    assert outcomes(spark, READING, values) == [("s", 0.0, 0), None]
+    assert outcomes(spark, STATED_READING, values) == [("s", None, None), None]
+    assert outcomes(spark, REQUIRED_READING, values) == [("s", 0.0, 0), MALFORMED]
+
+
+def test_plain_values_are_read_as_the_parser_reads_them(spark):
+    mixed = JsonFormat((Field("a", "double"), Field("b", "string"), Field("c", "bigint"), Field("d", "string")))
+    plain = ['{"a":1.25E7,"b":",:}","c":-3,"d":""}', '{ "a": 0, "b": "é:", "c": 999999999999999999, "d": " " }']
+    expected = [tuple(json.loads(text).values()) for text in plain]
+    assert outcomes(spark, mixed, plain) == outcomes(spark, mixed, [f"\n{text}" for text in plain]) == expected
+
+
+def test_the_short_cut_to_malformed_records_misses_none(spark):
+    values = [None, "", "{", '{"station":"s","temperature":1,"timestamp":1}', '{"station":"s"}', '{"station":1}']
+    records = records_of(spark, [("k", value) for value in values])
+    for value_format in (READING, REQUIRED_READING):
+        assert in_log_order(value_format.malformed(records)) == in_log_order(rejected(value_format.parse(records)))
+
+
+@pytest.mark.parametrize(("name", "field_type"), [("a", "boolean"), ('a"b', "string")])
+def test_fields_that_cannot_be_read_are_refused(name, field_type):
+    with pytest.raises(ValueError, match="field"):
+        Field(name, field_type)
+
+
 def test_integers_are_strict(spark):
     cases = {"+007": 7, "-0": 0, "-2147483648": -(2**31), "0" * 500 + "1": 1, None: None}
     cases |= dict.fromkeys(["", " 1", "1\n", "2147483648", "1.0", "+", "--1", "١"], MALFORMED)

@@ -1,6 +1,6 @@
 """What streaming jobs do besides their main result. All records, the broken ones too, are made up."""
 
-import json
+import threading
 import time
 from dataclasses import replace
 from datetime import timedelta
@@ -9,24 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from keytide.formats.payloads import INTEGER, TEXT
 from keytide.jobs import lists, merchants, numbers, persons, sales, topics, words
 from keytide.operators import tables
 from keytide.operators.running import shown_amount
 from keytide.plans.datasets import run_to_end
 from keytide.records import topic_schema
 from keytide.streaming.config import QUARANTINE, QUARANTINE_SCHEMA, TRACE_SCHEMA
-from keytide.streaming.intake import REDELIVERED
+from keytide.streaming.intake import REDELIVERED, _drop_nearby_copies
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
+from keytide.streaming.runner import start_per_record, stop_after_batch
+from keytide.streaming.stateful import count_updates
 from tests.compare import assert_rows
-from tests.feeding import in_log_order
+from tests.feeding import MENU, ORDER, in_log_order, sale
 from tests.made_up_data import START, to_arrow
 
-ORDER, MENU = '{"place":"ORDER"}', '{"place":"MENU"}'
-
-
-def sale(country: str, amount: float | None) -> str:
-    return json.dumps({"country": country, "amount": amount}, separators=(",", ":"))
-
 
 def trace_lines(spark, run, name: str) -> list[str]:
     return [line for (line,) in in_log_order(run.read_side(spark, name, TRACE_SCHEMA), "trace_line")]
@@ -185,3 +182,78 @@ def test_a_running_chain_follows_its_input_and_can_be_stopped(spark, feed):
             query.stop()
     feed.run(merchants.run_chain)
     assert in_log_order(orders.read_topic(spark, merchants.ORDER_COUNTS, "bigint")) == [("m", 1), ("m", 2)]
+
+
+def test_a_relay_quarantines_bad_records_as_they_came(spark, feed):
+    feed.send(("a", "+7"), ("b", " 8"), ("c", None))
+    run = feed.run(numbers.map_numbers, lambda key, number: (F.upper(key), number + 1))
+    assert in_log_order(run.read_topic(spark, numbers.NUMBERS)) == [("A", "8")]
+    quarantined = run.read_side(spark, QUARANTINE, QUARANTINE_SCHEMA)
+    assert in_log_order(quarantined, "record_key", "record_value", "problem") == [
+        ("b", " 8", "not a 32-bit integer"),
+        ("c", None, "value is missing"),
+    ]
+
+
+def test_a_redelivered_bad_record_is_quarantined_once(spark, feed):
+    for offset in (6, 7):
+        feed.deliver(to_arrow([(5, START, "k", "x"), (5, START, "k", "x"), (offset, START, "k", "y")]))
+        run = feed.run(numbers.sum_numbers)
+    assert in_log_order(run.read_side(spark, QUARANTINE, QUARANTINE_SCHEMA), "log_offset") == [(5,), (6,), (7,)]
+
+
+def test_a_flood_of_copies_shrinks_before_the_shuffle(spark):
+    pieces = spark.range(30_000, numPartitions=1).selectExpr("0L AS log_offset", "array(int(id % 2)) AS sub_offset")
+    assert_rows(_drop_nearby_copies(pieces), [(0, [0]), (0, [1])] * 3)
+
+
+def test_a_failed_write_fails_the_batch_and_is_made_up_for(spark, feed):
+    def job(spark, config, side_value):
+        def step(records, batch):
+            batch.set_aside("side", records.withColumn("record_value", side_value))
+            batch.publish("counts", count_updates(batch, records))
+
+        return start_per_record(spark, config, TEXT, step)
+
+    feed.send(("k", "v"))
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        feed.run(job, F.raise_error("disk full").cast("string"))
+    feed.send(("k", "v"))
+    run = feed.run(job, F.lit("written"))
+    assert in_log_order(run.read_side(spark, "side", topic_schema())) == [("k", "written")] * 2
+    assert in_log_order(run.read_topic(spark, "counts", "bigint")) == [("k", 1), ("k", 2)]
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_losing_the_cached_records_changes_nothing(spark, feed, ordered):
+    def step(records, batch):
+        batch.spark.catalog.clearCache()
+        batch.publish("numbers", records)
+
+    feed.declare(ordered=ordered, files_per_batch=1)
+    for offsets in ([1, 1, 2], [2, 3]):
+        feed.deliver(to_arrow([(offset, START, "k", str(offset)) for offset in offsets]))
+    run = feed.run(start_per_record, INTEGER, step)
+    assert in_log_order(run.read_topic(spark, "numbers", "int")) == [("k", 1), ("k", 2), ("k", 3)]
+
+
+def test_a_gentle_stop_finishes_the_running_batch(spark, feed):
+    has_begun = threading.Event()
+
+    def slow_step(records, batch):
+        has_begun.set()
+        time.sleep(1)
+        batch.publish("copy", records)
+
+    feed.send(("k", "v"))
+    query = start_per_record(spark, replace(feed.config, interval="1 hour"), TEXT, slow_step)
+    assert has_begun.wait(60)
+    stop_after_batch(query)
+    assert not query.isActive and query.exception() is None
+    assert in_log_order(feed.config.read_topic(spark, "copy")) == [("k", "v")]
+
+
+def test_progress_of_an_aggregation_counts_what_it_writes(spark, feed):
+    feed.send(("k", "v"), ("k", "v"), ("k", "w"))
+    progress = feed.run(topics.drop_resends, record_progress=True).read_side(spark, PROGRESS, PROGRESS_SCHEMA)
+    assert_rows(progress.select(F.col("written")[topics.OUTPUT], "records_read", "backlog_records"), [(2, None, None)])
