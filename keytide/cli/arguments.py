@@ -30,9 +30,9 @@ def duration(text: str) -> timedelta:
     return timedelta(**{_UNITS[match[2]]: int(match[1])})
 
 
-def renaming(text: str) -> tuple[str, str]:
-    """``OLD=NEW`` as a pair."""
-    old, _, new = text.partition("=")
-    if not old or not new:
-        raise ArgumentTypeError(f"{text!r} is not of the form OLD=NEW")
-    return old, new
+def assignment(text: str) -> tuple[str, str]:
+    """``NAME=VALUE`` as a pair."""
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.cli.arguments import add_command, duration, moment, renaming
+from keytide.cli.arguments import add_command, assignment, duration, moment
 from keytide.jobs import lists, merchants, numbers, persons, sales, stations, topics, words
 from keytide.sources.broker import Broker, BrokerTopic
 from keytide.sources.folder_topic import FolderTopic
@@ -97,17 +97,20 @@ def register(commands) -> None:
 
 def _add_common_options(command: ArgumentParser, can_backfill: bool) -> None:
     add = command.add_argument
+    pairs = {"type": assignment, "action": "append", "default": []}
     add("--output", required=True, help="the job's own folder for topics, tables and side outputs")
     add("--checkpoint", required=True, help="the folder from which a later start resumes")
     add("--interval", help='keep running, with a batch this often, such as "10 seconds"')
-    add("--rename-topic", type=renaming, action="append", default=[], metavar="OLD=NEW", help="rename an output topic")
+    add("--rename-topic", **pairs, metavar="OLD=NEW", help="publish an output topic under another name")
     add("--stop-on-bad-record", action="store_true", help="fail instead of quarantining")
     add("--record-progress", action="store_true", help="write each batch's counts to side/progress")
     add("--exactly-once-input", action="store_true", help="the input folder never repeats a row")
     add("--unordered-input", action="store_true", help="input files come in any order of offsets")
     add("--files-per-batch", type=int, help="take at most this many input files at a time")
+    add("--output-broker", metavar="SERVERS", help="publish topics to this broker instead of to folders")
+    add("--broker-option", **pairs, metavar="NAME=VALUE", help="an option for Spark's broker connector")
     add_start = command.add_mutually_exclusive_group().add_argument
-    add_start("--broker", metavar="SERVERS", help="read the topic named --input here and publish here")
+    add_start("--input-broker", metavar="SERVERS", help="--input names a topic on this broker")
     add_start("--since", type=moment, help="start at the first record stamped at or after this moment")
     command.set_defaults(backfill_until=None)
     if can_backfill:
@@ -123,21 +126,25 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     _supervise(started if isinstance(started, list) else [started])
 
 
-def _config(spark: SparkSession, options: Namespace) -> JobConfig:
-    broker = Broker(options.broker) if options.broker else None
-    folder = FolderTopic(
+def _source(options: Namespace) -> FolderTopic | BrokerTopic:
+    if options.input_broker:
+        return BrokerTopic(Broker(options.input_broker, dict(options.broker_option)), options.input)
+    return FolderTopic(
         options.input,
         ordered=not options.unordered_input,
         redelivers=not options.exactly_once_input,
         files_per_batch=options.files_per_batch,
     )
+
+
+def _config(spark: SparkSession, options: Namespace) -> JobConfig:
     config = JobConfig(
-        BrokerTopic(broker, options.input) if broker else folder,
+        _source(options),
         options.output,
         options.checkpoint,
         interval=options.interval,
         stop_on_bad_record=options.stop_on_bad_record,
-        broker=broker,
+        broker=Broker(options.output_broker, dict(options.broker_option)) if options.output_broker else None,
         record_progress=options.record_progress,
         topic_names=dict(options.rename_topic),
     )

@@ -1,4 +1,8 @@
-"""Topics on a message broker, through Spark's ``spark-sql-kafka`` connector."""
+"""Topics on a message broker, through Spark's ``spark-sql-kafka`` connector.
+
+The connector sends messages at least once. Each therefore carries its record's place in the log as a header,
+by which a later job recognises the repeats.
+"""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -11,7 +15,9 @@ from keytide.functions.wire import from_bytes, to_bytes
 from keytide.records import order_columns
 
 MAX_PARTITIONS = 2**16
+POSITION_HEADER = "source-position"
 
+_POSITION_SCHEMA = "log_offset bigint, sub_offset array<int>, record_us bigint"
 _SPLITTING_OPTIONS = {"minpartitions", "maxrecordsperpartition"}
 
 
@@ -20,16 +26,16 @@ class Broker:
     """How to reach a broker. ``options`` go to the connector as they are, for TLS or rate limits."""
 
     servers: str
-    options: Mapping[str, str] = field(default_factory=dict)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connector: str = "kafka"
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """The connector's stream of messages; a job without a checkpoint starts at the earliest."""
-        options = {"subscribe": topic, "startingOffsets": "earliest", **self._connection()}
+        options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
         return spark.readStream.format(self.connector).options(**options).load()
 
     def publish(self, records: DataFrame) -> None:
-        """Deliver each record, at least once, to the topic that its column ``topic`` names.
+        """Deliver each record to the topic that its column ``topic`` names.
 
         Every task sends its records in the order in which it holds them; see ``in_key_order``.
         """
@@ -43,16 +49,20 @@ class Broker:
 class BrokerTopic:
     """A live topic with text keys and values of the wire type ``value_type``.
 
-    Spark reads each message once. Each key's messages keep their order, which is all that per-key
-    jobs need, but partitions advance at their own pace, so the topic as a whole is not ordered.
+    Each key's messages keep their order, which is all that per-key jobs need, but partitions advance
+    at their own pace, so the topic as a whole is not ordered.
+
+    Attributes:
+        redelivers: The topic is written by a single one of this library's jobs, which can repeat messages
+            after a failure. Records are then known by their position header, not by the broker's offsets.
     """
 
     broker: Broker
     name: str
     value_type: str = "string"
+    redelivers: bool = False
 
     ordered: ClassVar[bool] = False
-    redelivers: ClassVar[bool] = False
 
     @property
     def reads_in_key_order(self) -> bool:
@@ -60,32 +70,29 @@ class BrokerTopic:
         return _SPLITTING_OPTIONS.isdisjoint(map(str.lower, self.broker.options))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        """The topic's records as a stream."""
-        return from_messages(self.broker.subscribe(spark, self.name), self.value_type)
-
-
-def from_messages(messages: DataFrame, value_type: str = "string") -> DataFrame:
-    """Records for the connector's rows, under offsets that are unique and rise within each partition."""
-    return messages.select(
-        (F.col("offset") * MAX_PARTITIONS + F.col("partition")).alias("log_offset"),
-        F.col("timestamp").alias("record_ts"),
-        from_bytes(F.col("key"), "string").alias("record_key"),
-        from_bytes(F.col("value"), value_type).alias("record_value"),
-    )
+        """The topic's records as a stream, under offsets that are unique and rise within each partition."""
+        messages = self.broker.subscribe(spark, self.name)
+        key = from_bytes(F.col("key"), "string").alias("record_key")
+        value = from_bytes(F.col("value"), self.value_type).alias("record_value")
+        if not self.redelivers:
+            offset = F.col("offset") * MAX_PARTITIONS + F.col("partition")
+            return messages.select(offset.alias("log_offset"), F.col("timestamp").alias("record_ts"), key, value)
+        header = F.get(F.filter("headers", lambda each: each["key"] == POSITION_HEADER), 0)["value"].cast("string")
+        required = F.coalesce(header, F.raise_error(f"a message in {self.name} has no header {POSITION_HEADER}"))
+        placed = messages.withColumn("position", F.from_json(required, _POSITION_SCHEMA))
+        stamp = F.timestamp_micros("position.record_us").alias("record_ts")
+        return placed.select("position.log_offset", "position.sub_offset", stamp, key, value)
 
 
 def to_messages(records: DataFrame) -> DataFrame:
-    """The connector's rows for records that name their ``topic``.
-
-    The header ``source-position`` lets consumers drop repeats.
-    """
+    """The connector's rows for records that name their ``topic``."""
     types = dict(records.dtypes)
-    position = F.to_json(F.struct(*order_columns(records))).cast("binary")
+    position = F.to_json(F.struct(*order_columns(records), F.unix_micros("record_ts").alias("record_us")))
     return records.select(
         "topic",
         to_bytes(F.col("record_key"), types["record_key"]).alias("key"),
         to_bytes(F.col("record_value"), types["record_value"]).alias("value"),
-        F.array(F.struct(F.lit("source-position").alias("key"), position.alias("value"))).alias("headers"),
+        F.array(F.struct(F.lit(POSITION_HEADER).alias("key"), position.cast("binary").alias("value"))).alias("headers"),
     )
 
 

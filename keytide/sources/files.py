@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from keytide.session import empty_frame
 
 # File sizes in bytes: a smaller file is processed sooner than shuffled, and a larger one is split anyway.
-_WORTH_SPREADING = range(2**20, 16 * 2**20)
+_WORTH_SPREADING = range(2 * 2**20, 16 * 2**20)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -61,7 +61,9 @@ class StoredTable:
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """``read`` for the keys, or parts of keys, in the columns of ``wanted``, which should be distinct."""
-        return self._outcome(self._scan(self._folders(before)).join(wanted, wanted.columns, "left_semi"))
+        folders = self._folders(before)
+        found = self._scan(folders).join(wanted, wanted.columns, "left_semi")
+        return self._outcome(found) if folders[1:] else found.select(*self.keys, *self.values)
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table as of ``version``; False if the table had already reached it."""

@@ -66,7 +66,7 @@ class JobConfig:
     def output_topic(self, name: str, value_type: str = "string") -> FolderTopic | BrokerTopic:
         """An output topic as the source of another job."""
         if self.broker:
-            return BrokerTopic(self.broker, self.topic_name(name), value_type)
+            return BrokerTopic(self.broker, self.topic_name(name), value_type, redelivers=True)
         delivery = {"ordered": self.source.ordered, "redelivers": self.source.redelivers}
         return FolderTopic(self.topic_path(name), topic_schema(value_type), **delivery)
 

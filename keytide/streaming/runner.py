@@ -40,6 +40,9 @@ _QUERY_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # Caches last for one batch, and compressing them takes longer than all their reads together.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # Fit the number of tasks and output files to each batch's size, also behind a cache.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Lets a task write all routes of a batch without first sorting its rows by route.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }

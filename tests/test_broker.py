@@ -3,6 +3,7 @@
 import pickle
 import struct
 import uuid
+from collections import namedtuple
 from dataclasses import replace
 from pathlib import Path
 
@@ -16,16 +17,21 @@ from tests.feeding import records_of
 from tests.made_up_data import START
 
 SERVERS = "broker.invalid:9092"
+MESSAGE_SCHEMA = (
+    "partition int, offset bigint, key binary, value binary, headers array<struct<key: string, value: binary>>, "
+    "topic string, timestamp timestamp"
+)
+Message = namedtuple("Message", "partition offset key value headers", defaults=[None])
 
 
 @pytest.fixture
 def run_on_broker(spark, feed, tmp_path):
-    """Run a job on messages given as (partition, offset, key, value); returns what it sent, in order per key."""
-    outbox = tmp_path / "outbox"
-    outbox.mkdir()
+    """Run a job on ``Message``s; returns what it sent as topic, key, value and headers, in order per key."""
 
-    def run(job, messages, **settings):
-        rows = [(key, value, "clicks", partition, offset, START) for partition, offset, key, value in messages]
+    def run(job, messages, redelivers=False, **settings):
+        outbox = tmp_path / f"sent-by-{job.__name__}"
+        outbox.mkdir()
+        rows = [(*Message(*message), "clicks", START) for message in messages]
 
         class Consumer(SimpleDataSourceStreamReader):
             def initialOffset(self):
@@ -40,12 +46,12 @@ def run_on_broker(spark, feed, tmp_path):
 
         class Producer(DataSourceWriter):
             def write(self, sent):
-                Path(outbox, uuid.uuid4().hex).write_bytes(pickle.dumps([tuple(row)[:3] for row in sent]))
+                Path(outbox, uuid.uuid4().hex).write_bytes(pickle.dumps([tuple(row) for row in sent]))
                 return WriterCommitMessage()
 
         class Connector(DataSource):
             def schema(self):
-                return "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+                return MESSAGE_SCHEMA
 
             def simpleStreamReader(self, schema):
                 assert (self.options["subscribe"], self.options["startingOffsets"]) == ("clicks", "earliest")
@@ -58,8 +64,8 @@ def run_on_broker(spark, feed, tmp_path):
 
         spark.dataSource.register(Connector)
         broker = Broker(SERVERS, connector="Connector")
-        config = replace(feed.config, source=BrokerTopic(broker, "clicks"), broker=broker, interval="0 seconds")
-        query = job(spark, replace(config, **settings))
+        config = feed.config.stage(job.__name__, BrokerTopic(broker, "clicks", redelivers=redelivers))
+        query = job(spark, replace(config, broker=broker, interval="0 seconds", **settings))
         try:
             query.processAllAvailable()
         finally:
@@ -71,7 +77,7 @@ def run_on_broker(spark, feed, tmp_path):
 
 def test_routes_become_topics(run_on_broker):
     messages = [(0, 0, b"m", b'{ "place": "ORDER" }'), (0, 1, None, None), (1, 0, b"n", b"\xff"), (1, 1, b"", b"{}")]
-    assert set(run_on_broker(merchants.route_clicks, messages)) == {
+    assert {sent[:3] for sent in run_on_broker(merchants.route_clicks, messages)} == {
         (merchants.ORDER_EVENTS, b"m", b'{"place":"ORDER"}'),
         (merchants.OTHER_EVENTS, None, None),
         (merchants.OTHER_EVENTS, b"", b'{"place":""}'),
@@ -80,15 +86,22 @@ def test_routes_become_topics(run_on_broker):
 
 def test_counts_are_sent_as_longs_even_when_a_partition_lags(run_on_broker):
     messages = [(0, 500, b"m", b"{}"), (0, 501, b"m", b"{}"), (1, 0, b"n", b"{}")]
-    sent = run_on_broker(merchants.count_orders, messages)
+    sent = [message[:3] for message in run_on_broker(merchants.count_orders, messages)]
     assert sorted(sent, key=lambda message: message[1]) == [
         (merchants.ORDER_COUNTS, key, struct.pack(">q", count)) for key, count in [(b"m", 1), (b"m", 2), (b"n", 1)]
     ]
 
 
+def test_a_linked_job_counts_a_message_once_that_was_sent_twice(run_on_broker):
+    routed = run_on_broker(merchants.route_clicks, [(0, offset, b"m", b'{"place":"ORDER"}') for offset in range(2)])
+    resent = [(0, offset, *message[1:]) for offset, message in enumerate(routed + routed)]
+    counts = run_on_broker(merchants.count_orders, resent, redelivers=True)
+    assert [value for _, _, value, _ in counts] == [struct.pack(">q", count) for count in (1, 2)]
+
+
 def test_an_output_topic_can_have_another_name(run_on_broker):
     sent = run_on_broker(merchants.route_clicks, [(0, 0, b"m", None)], topic_names={merchants.OTHER_EVENTS: "rest"})
-    assert sent == [("rest", b"m", None)]
+    assert [message[:3] for message in sent] == [("rest", b"m", None)]
 
 
 def test_arranging_for_a_broker_keeps_each_key_together_and_in_order(spark):

@@ -76,10 +76,10 @@ def test_a_job_can_start_later_with_or_without_history(spark, feed, option, coun
     assert in_log_order(feed.config.read_topic(spark, "orders", "bigint")) == [("m", count) for count in counts]
 
 
-@pytest.mark.parametrize("wrong", [["--gap", "soon"], ["--rename-topic", "x"], ["--broker=b", "--since=2025-03-03"]])
+@pytest.mark.parametrize("wrong", ["--gap soon", "--rename-topic x", "--input-broker b --since 2025-03-03"])
 def test_wrong_options_are_refused_before_anything_runs(feed, wrong):
     with pytest.raises(SystemExit):
-        main(["keep-sessions", *feed.locations(), *wrong])
+        main(["keep-sessions", *feed.locations(), *wrong.split()])
 
 
 def test_a_changelog_is_checked_compacted_replayed_and_merged(spark, feed, run_batch, capsys):
