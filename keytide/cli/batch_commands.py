@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from keytide.cli.arguments import add_command, moment
 from keytide.formats import payloads
 from keytide.functions.text import strip_white_space
-from keytide.jobs import loading, persons, sales, topics
+from keytide.jobs import loading, persons, sales, sketches, topics
 from keytide.jobs.repair import RepairableSums
 from keytide.models import daily_cycle
 from keytide.plans.catalog import named_queries
 from keytide.records import order_columns
+from keytide.reports.merchants import merchant_clicks
 from keytide.reports.stations import complete_readings
 from keytide.sources.folder_topic import FolderTopic
 from keytide.sources.lines import read_lines
@@ -37,9 +38,11 @@ def register(commands) -> None:
     add("merge-persons", _merge_persons).add_argument("--snapshot", help="the Parquet table to start from")
     add("replay-sales", _replay_sales).add_argument("--since", type=moment, required=True)
     add("repair-sums", _repair_sums)
+    add("sketch-clicks", _sketch_clicks)
     add("train-station-models", _train_station_models).add_argument("--until", type=moment, required=True)
     add("query", _query).add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     add_command(commands, "tail-topic", _tail_topic).add_argument("--records", type=int, default=20, help="how many")
+    add_command(commands, "estimate-clicks", _estimate_clicks).add_argument("merchants", nargs="+", metavar="MERCHANT")
 
 
 def _load_lines(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +90,19 @@ def _repair_sums(spark: SparkSession, options: Namespace) -> None:
     store.replay(strip_white_space)
 
 
+def _sketch_clicks(spark: SparkSession, options: Namespace) -> None:
+    """Store fixed-size summaries of a topic's clicks per merchant and of its merchants per place and day."""
+    clicks = merchant_clicks(payloads.CLICK.decode(FolderTopic(options.input).read_distinct(spark)))
+    sketches.store_click_counters(clicks, options.output)
+    sketches.store_daily_merchants(clicks, options.output)
+
+
+def _estimate_clicks(spark: SparkSession, options: Namespace) -> None:
+    """Print some merchants' click counts as the output of sketch-clicks estimates them."""
+    merchants = spark.createDataFrame([(merchant,) for merchant in options.merchants], "merchant_id string")
+    sketches.estimate_click_counts(merchants, options.input).show(len(options.merchants), truncate=False)
+
+
 def _train_station_models(spark: SparkSession, options: Namespace) -> None:
     """Learn each station's daily cycle from a topic of readings."""
     readings = complete_readings(payloads.STATED_READING.decode(FolderTopic(options.input).read_distinct(spark)))

@@ -41,9 +41,7 @@ class RepairableSums:
         An interrupted replay has to be repeated with the same ``repair``.
         """
         version = self.quarantine.next_version()
-        if version == 0:
-            raise FileNotFoundError(f"there is no quarantine to replay at {self.quarantine.path}")
-        attempts = self.quarantine.read().withColumn("number", parse_int32(repair(F.col("record_value"))))
+        attempts = self.quarantine.read_existing().withColumn("number", parse_int32(repair(F.col("record_value"))))
         is_repaired = F.col("number").isNotNull()
         measures = {
             "sum_before": Measure(F.sum, F.lit(0)),

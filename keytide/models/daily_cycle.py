@@ -80,10 +80,7 @@ def train(readings: DataFrame, until: datetime, path: str) -> None:
 
 def load(spark: SparkSession, path: str) -> DataFrame:
     """The latest models that ``train`` stored, one row per station."""
-    table = StoredTable(spark, path, _MODELS)
-    if table.is_blank():
-        raise FileNotFoundError(f"no trained model under {path}")
-    return table.read()
+    return StoredTable(spark, path, _MODELS).read_existing()
 
 
 def predict(readings: DataFrame, models: DataFrame) -> DataFrame:

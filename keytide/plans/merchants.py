@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from keytide.formats.payloads import CLICK
 from keytide.jobs import merchants as jobs
-from keytide.operators.sketches import CountMin
+from keytide.jobs import sketches
 from keytide.plans.datasets import WEEK_4, catch_up, fresh_config, records, run_to_end, topic
 from keytide.records import stacked
 from keytide.reports import merchants as reports
-from keytide.session import materialize
+from keytide.session import shared_folder
 from keytide.streaming.config import JobConfig
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 
@@ -145,17 +145,16 @@ def merchant_menu_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct merchants per place and day, and over all days from the stored daily summaries."""
-    stored = materialize(reports.daily_merchant_sketches(_clicks(spark, data_dir)), "daily-merchants")
-    return reports.active_merchants(stored)
+    path = shared_folder(spark, "sketches")
+    sketches.store_daily_merchants(_clicks(spark, data_dir), path)
+    return sketches.estimate_active_merchants(spark, path)
 
 
 def approx_merchant_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's clicks as a stored count-min sketch estimates them; never too few."""
-    sketch = CountMin()
-    merchants = _clicks(spark, data_dir).select(_merchant_id())
-    counters = materialize(sketch.build(merchants, "merchant_id"), "click-counters")
-    estimates = sketch.estimate(counters, merchants, "merchant_id")
-    return estimates.withColumn("total_clicks", F.lit(sketch.item_count(counters)).cast("bigint"))
+    path, clicks = shared_folder(spark, "sketches"), _clicks(spark, data_dir)
+    sketches.store_click_counters(clicks, path)
+    return sketches.estimate_click_counts(clicks.select(_merchant_id()), path)
 
 
 def merchant_order_forecast(spark: SparkSession, data_dir: str, cutoff: datetime = WEEK_4) -> DataFrame:

@@ -59,6 +59,12 @@ class StoredTable:
         snapshot = self._scan(folders[:1]).select(*self.keys, *self.values)
         return self._apply(snapshot, self._scan(folders[1:])) if folders[1:] else snapshot
 
+    def read_existing(self) -> DataFrame:
+        """``read`` for callers to whom a table that was never written means a wrong path."""
+        if self.is_blank():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        return self.read()
+
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """``read`` for the keys, or parts of keys, in the columns of ``wanted``, which should be distinct."""
         folders = self._folders(before)

@@ -95,7 +95,8 @@ class Batch:
     def quarantine(self, bad_records: DataFrame) -> None:
         """Set aside records that have a ``problem``, or stop at the first of them if so configured."""
         if not self.config.stop_on_bad_record:
-            self.set_aside(QUARANTINE, bad_records)
+            # Left where they are, the few bad records of every task would each make a tiny file.
+            self.set_aside(QUARANTINE, bad_records.hint("rebalance"))
         elif first := bad_records.select("log_offset", "problem").orderBy("log_offset").first():
             raise BadRecordError(f"bad record at offset {first.log_offset}: {first.problem}")
 

@@ -1,13 +1,14 @@
 """Loading, compacting, merging and repairing. All records, the broken ones too, are made up."""
 
 import math
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from keytide.formats.payloads import SALE
 from keytide.functions.text import strip_white_space
-from keytide.jobs import loading, persons, topics
+from keytide.jobs import loading, persons, sketches, topics
 from keytide.jobs.repair import RepairableSums
 from keytide.plans.datasets import records, table
 from keytide.plans.persons_sql import PERSON_SNAPSHOT_MERGE
@@ -17,6 +18,7 @@ from keytide.sources.lines import read_lines
 from keytide.sources.stored_table import StoredTable
 from tests.compare import assert_matches_sql, assert_rows
 from tests.feeding import in_log_order, records_of
+from tests.made_up_data import START
 
 
 def test_a_repeated_load_adds_only_new_lines(spark, tmp_path):
@@ -102,3 +104,12 @@ def test_an_interrupted_or_repeated_replay_adds_each_record_once(spark, tmp_path
         store.replay(strip_white_space)
         assert_rows(store.sums.read(), [("a", 1, 1, 3), ("b", 0, 0, 0)])
         assert in_log_order(store.quarantine.read()) == [("b", "x"), ("b", None)]
+
+
+def test_daily_summaries_can_be_added_one_day_at_a_time(spark, tmp_path):
+    for day, merchants in [(0, "ab"), (1, "bc"), (1, "bc")]:
+        rows = [(merchant, START + timedelta(day), "MENU") for merchant in merchants]
+        clicks = spark.createDataFrame(rows, "record_key string, record_ts timestamp, place string")
+        sketches.store_daily_merchants(clicks, str(tmp_path))
+    estimates = sketches.estimate_active_merchants(spark, str(tmp_path)).drop("place")
+    assert_rows(estimates, [("2025-03-03", 2, 2), ("2025-03-04", 2, 2), ("all", 4, 3)])

@@ -107,6 +107,15 @@ def test_padded_numbers_are_repaired(spark, feed, run_batch):
     assert_rows(RepairableSums(spark, run_batch("repair-sums")).report(), [("k", 1, 1, 1, 3)])
 
 
+def test_clicks_are_estimated_from_a_stored_sketch(feed, run_batch, capsys):
+    feed.deliver(HOURLY_ORDERS)
+    with pytest.raises(FileNotFoundError, match="no table"):
+        main(["estimate-clicks", "--input", feed.config.output, "m"])
+    main(["estimate-clicks", "--input", run_batch("sketch-clicks"), "m", "stranger"])
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|m|3|3|" in printed and "|stranger|0|3|" in printed
+
+
 def test_a_trained_model_scores_the_stream(spark, feed, small_dir, run_batch):
     readings = f"{small_dir}/temperature_readings.parquet"
     model = run_batch("train-station-models", "--until", "2025-03-24", source=readings)

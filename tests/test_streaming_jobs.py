@@ -9,17 +9,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from keytide.formats.payloads import INTEGER, TEXT
+from keytide.formats.payloads import INTEGER, SALE, TEXT
 from keytide.jobs import lists, merchants, numbers, persons, sales, topics, words
 from keytide.operators import tables
+from keytide.operators.regroup import retracting_fold
 from keytide.operators.running import shown_amount
 from keytide.plans.datasets import run_to_end
-from keytide.records import topic_schema
+from keytide.records import to_records, topic_schema
+from keytide.reports.persons import country_steps
+from keytide.sources.stored_table import Table
 from keytide.streaming.config import QUARANTINE, QUARANTINE_SCHEMA, TRACE_SCHEMA
 from keytide.streaming.intake import REDELIVERED, _drop_nearby_copies
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 from keytide.streaming.runner import start_per_record, stop_after_batch
-from keytide.streaming.stateful import count_updates
+from keytide.streaming.stateful import count_updates, fold_updates, table_changes
 from tests.compare import assert_rows
 from tests.feeding import MENU, ORDER, in_log_order, sale
 from tests.made_up_data import START, to_arrow
@@ -55,6 +58,21 @@ def test_a_move_is_published_as_a_retraction_and_then_an_addition(spark, feed):
     ]
 
 
+def test_a_users_own_adder_and_subtractor_go_on_across_runs(spark, feed):
+    product = retracting_fold("product double", (1.0,), lambda s, x: (s[0] * x,), lambda s, x: (s[0] / x,))
+    products = Table("products", keys="record_key string", values=product.columns)
+
+    def step(updates, batch):
+        steps = batch.keep(country_steps(table_changes(batch, persons.PERSONS, updates)))
+        folded = fold_updates(batch, products, steps, ["step", "record_value"], product)
+        batch.publish("products", to_records(folded, value=F.col("product")))
+
+    for pairs in ([("ana", sale("peru", 2.0)), ("bo", sale("peru", 3.0))], [("ana", sale("peru", 4.0)), ("bo", None)]):
+        feed.send(*pairs)
+        run = feed.run(start_per_record, SALE, step)
+    assert in_log_order(run.read_topic(spark, "products", "double")) == [("peru", each) for each in (2, 6, 3, 12, 4)]
+
+
 def test_lists_are_traced_and_their_equal_elements_are_no_repeats_downstream(spark, feed):
     feed.send(("k", "a,a"), (None, None))
     split = feed.run(lists.split_lists)
