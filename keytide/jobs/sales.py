@@ -94,16 +94,16 @@ def total_hourly_sales(spark: SparkSession, config: JobConfig, grace: timedelta
         clocked = running(sales, [], {"stream_time_us": Measure(F.max, stamped_us)})
         window_start = tumbling_start(F.col("record_ts"), HOUR)
         closed = F.greatest("stream_time_us", opening_us) >= F.unix_micros(shifted(window_start, HOUR + grace))
-        judged = batch.keep(clocked.withColumns({"window_start": window_start, "is_late": closed}))
+        marked = batch.keep(clocked.withColumns({"window_start": window_start, "is_late": closed}))
 
         is_late = F.col("is_late")
-        batch.set_aside(TOO_LATE, to_records(judged.where(is_late), value=SALE.encode(F.struct("country", "amount"))))
+        batch.set_aside(TOO_LATE, to_records(marked.where(is_late), value=SALE.encode(F.struct("country", "amount"))))
         measures = {
             "sale_count": count_where(~is_late),
             "late_count": count_where(is_late),
             **amount_measures(F.when(~is_late, F.col("amount"))),
         }
-        accumulate(batch, HOURLY_SALES, judged, measures)
+        accumulate(batch, HOURLY_SALES, marked, measures)
 
     return start_per_record(spark, config, SALE, step)
 

@@ -71,8 +71,9 @@ class Stretches:
         hot_place = F.when(self.is_hot(), F.array(_key_hash(self.keys), *(position or self.order)))
         rows = rows.withColumns({"_place": hot_place, name: F.lit(0)})
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = passed + 2**power
-            rows = rows.withColumn(name, F.when(place >= F.try_element_at(cuts, further), further).otherwise(passed))
+            # Setting bits instead of adding avoids overflow checks, which would make the code too long for the JIT.
+            is_further = place >= F.get(cuts, passed.bitwiseOR(2**power - 1))
+            rows = rows.withColumn(name, F.when(is_further, passed.bitwiseOR(2**power)).otherwise(passed))
         return rows.drop("_place")
 
 
@@ -91,7 +92,7 @@ def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] =
     hot_rows = max(1, min_rows, total // _MAX_HOT_KEYS, min(partition_rows // 4, _ALWAYS_HOT_ROWS))
     step = min(_SAMPLES_PER_STRETCH, math.ceil(hot_rows / _STRETCHES_OF_SMALLEST_HOT_KEY))
     hot_samples = _STRETCHES_OF_SMALLEST_HOT_KEY * step
-    sample = rows.select(_key_hash(keys), *order).sample(min(1.0, hot_samples / hot_rows), seed=0).collect()
+    sample = rows.select(_key_hash(keys), *order).sample(fraction=min(1.0, hot_samples / hot_rows), seed=0).collect()
     cuts = set()
     for _, of_one_key in groupby(sorted(map(tuple, sample)), key=lambda place: place[0]):
         if len(places := list(of_one_key)) > hot_samples:

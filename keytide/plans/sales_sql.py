@@ -31,10 +31,10 @@ STREAM_HOURLY_SALES_WITH_GRACE = f"""
         SELECT record_key, amount, date_trunc('hour', {UTC_TS}) AS window_start,
                max({UTC_TS}) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
         FROM {SUMMABLE_SALES}),
-    judged AS (SELECT *, coalesce(stream_time >= window_start + INTERVAL 70 MINUTE, false) AS is_late FROM clocked)
+    marked AS (SELECT *, coalesce(stream_time >= window_start + INTERVAL 70 MINUTE, false) AS is_late FROM clocked)
     SELECT record_key, window_start, count(*) FILTER (NOT is_late) AS sale_count,
            {money_sum("if(is_late, 0, amount)")} AS total_amount, count(*) FILTER (is_late) AS late_count
-    FROM judged GROUP BY record_key, window_start"""
+    FROM marked GROUP BY record_key, window_start"""
 
 SALES_DECODE = f"""
     SELECT log_offset, record_key, if(status = 'valid', 'sale', status) AS status,

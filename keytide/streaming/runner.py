@@ -58,7 +58,8 @@ def start_relay(
     """Send each row to the topic of the first of ``routes`` that its key and typed value meet, if any.
 
     What is sent is the key and the newly encoded value that ``mapper`` returns; without a mapper, the row
-    as it came. Bad records are quarantined, and repeated rows stay repeated.
+    as it came. Bad records are quarantined, and repeated rows stay repeated. A ``python_function`` in a
+    route or mapper is also called for bad records, with a null value, and its result is then ignored.
     """
     key, value, text = F.col("record_key"), F.col("value"), F.col("record_value")
     is_good = F.col("problem").isNull()

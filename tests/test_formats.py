@@ -59,7 +59,7 @@ def test_sales_tell_defaults_nulls_tombstones_and_malformed_values_apart(spark):
     assert outcomes(spark, SALE, cases) == list(cases.values())
 
 
-def test_damaged_sales_are_judged_like_pythons_parser_judges_them(spark):
+def test_damaged_sales_are_read_as_pythons_parser_reads_them(spark):
     rng = random.Random(3)
     originals = ['{"country":"peru","amount":10.25}', '{"amount": -3, "x": [1, {"y": null}], "country": "\\n"}', "null"]
     texts = []

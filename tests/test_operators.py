@@ -52,6 +52,11 @@ def test_no_stretch_holds_much_of_a_hot_key(number_rows, numbers):
     assert all(stretch == 0 for key, stretch, _ in sizes if key != "hot")
 
 
+def test_the_same_rows_are_always_cut_in_the_same_places(spark):
+    offsets = spark.range(100_000).toDF("log_offset")
+    assert plan_stretches(offsets, [], ["log_offset"]) == plan_stretches(offsets, [], ["log_offset"])
+
+
 def test_ties_in_the_first_order_column_are_cut_along_the_second(number_rows, numbers):
     tied = number_rows.withColumn("moment", F.lit(0))
     stretches = plan_stretches(tied, [], ["moment", "log_offset"])

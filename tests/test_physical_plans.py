@@ -4,8 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from keytide.operators.skew import Stretches
+from keytide.session import default_settings
 from tests.queries import QUERIES
 
 
@@ -57,7 +59,6 @@ def test_the_top_words_are_limited_before_the_last_shuffle(plan_of):
     assert "WindowGroupLimit Exchange" in " ".join(operators(plan_of("word_daily_top")))
 
 
-@pytest.mark.usefixtures("tiny_stretches")
 @pytest.mark.parametrize(
     "name",
     [
@@ -70,8 +71,8 @@ def test_the_top_words_are_limited_before_the_last_shuffle(plan_of):
         "topic_lateness_profile",
     ],
 )
-def test_ordered_work_on_hot_keys_is_shuffled_by_stretch_and_joins_nothing(plan_of, name):
-    plan = plan_of(name)
+def test_ordered_work_on_hot_keys_is_shuffled_by_stretch_and_joins_nothing(spark, awkward_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert re.search(r"hashpartitioning\(.*_stretch", plan)
     assert not [step for step in operators(plan) if step.endswith(("Join", "Product"))]
 
@@ -79,3 +80,11 @@ def test_ordered_work_on_hot_keys_is_shuffled_by_stretch_and_joins_nothing(plan_
 def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, plan_of):
     stretches = Stretches([], ["log_offset"], [(0, offset) for offset in range(60_000)])
     assert len(plan_of(stretches.number(spark.range(10).toDF("log_offset"), "stretch"))) < 30_000
+
+
+def test_two_searches_among_that_many_cuts_are_still_compiled_by_the_jit(spark, capsys):
+    stretches = Stretches([], ["log_offset"], [(0, offset) for offset in range(60_000)])
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        numbered = stretches.number(spark.range(10).toDF("log_offset"), "first")
+        stretches.number(numbered, "second", -F.col("log_offset")).groupBy("first", "second").count().explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
