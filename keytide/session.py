@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Together these let every micro-batch reuse the code that Spark generated for the one before.
@@ -24,27 +25,38 @@ def build_session(name: str = "keytide", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path in the form that it takes."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def shared_folder(spark: SparkSession, label: str) -> str:
     """An unused path under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder. What is written
+    at the path is scratch, and is removed when the application ends.
     """
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_DIR} to a folder that the whole cluster shares")
         root = tempfile.mkdtemp(prefix="keytide-")
         spark.conf.set(CHECKPOINT_DIR, root)
-    return f"{root.rstrip('/')}/keytide/{label}-{uuid.uuid4().hex}"
+    path = f"{root.rstrip('/')}/keytide/{label}-{uuid.uuid4().hex}"
+    file_system, location = locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{path}/data"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, **layout) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back; ``layout`` goes to ``DataFrameWriter.parquet``.
 
     This cuts the lineage in a way that survives lost executors, and gives later joins true sizes.
     """
     path = shared_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, **layout)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

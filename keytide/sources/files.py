@@ -13,38 +13,39 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keytide.session import empty_frame
+from keytide.session import empty_frame, locate
 
 # File sizes in bytes: a smaller file is processed sooner than shuffled, and a larger one is split anyway.
 _WORTH_SPREADING = range(2 * 2**20, 16 * 2**20)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host of its file system."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``qualified`` as Spark's readers and writers take it, without percent escapes."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The visible names in a folder, sorted; none if the folder does not exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     names = (status.getPath().getName() for status in file_system.listStatus(location))
@@ -71,7 +72,7 @@ def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
     Spark does not split such a file, so one task would do all the decoding. Other inputs are not shuffled.
     """
     spark = rows.sparkSession
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.isFile(location) or file_system.getFileStatus(location).getLen() not in _WORTH_SPREADING:
         return rows
     return rows.repartition(spark.sparkContext.defaultParallelism, *by)
@@ -79,26 +80,26 @@ def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself created earlier in this run."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.delete(location, True)
 
 
 def _reveal(spark: SparkSession, draft: str, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location.getParent())
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise OSError(f"could not publish {path}; is another run writing to the same place?")
 
 
 @contextmanager
 def _draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     draft = f"{file_system.makeQualified(location).getParent().toString()}/_draft-{uuid.uuid4().hex}"
     try:
         yield draft
@@ -106,14 +107,21 @@ def _draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
         remove_own(spark, draft)
 
 
+@contextmanager
+def appearing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden path to write to, which becomes ``path`` if the block succeeds."""
+    with _draft_beside(spark, path) as draft:
+        yield draft
+        _reveal(spark, draft, path)
+
+
 def write_once(rows: DataFrame, path: str, *partition_by: str) -> bool:
     """Publish ``rows`` as a Parquet folder unless it exists; tells whether this call wrote it."""
     spark = rows.sparkSession
     if exists(spark, path):
         return False
-    with _draft_beside(spark, path) as draft:
+    with appearing(spark, path) as draft:
         rows.write.parquet(draft, partitionBy=list(partition_by))
-        _reveal(spark, draft, path)
     return True
 
 
@@ -132,7 +140,7 @@ def write_each_once(rows: DataFrame, column: str, paths: Sequence[str]) -> None:
 
 def read_note(spark: SparkSession, path: str) -> dict | None:
     """The content of a small JSON file, or None if there is none."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -146,12 +154,11 @@ def write_note_once(spark: SparkSession, path: str, note: Mapping) -> dict:
     """Publish a small JSON file unless it exists, and return what the file holds."""
     if (existing := read_note(spark, path)) is not None:
         return existing
-    with _draft_beside(spark, path) as draft:
-        file_system, location = _locate(spark, draft)
+    with appearing(spark, path) as draft:
+        file_system, location = locate(spark, draft)
         stream = file_system.create(location)
         try:
             stream.write(bytearray(json.dumps(note).encode()))
         finally:
             stream.close()
-        _reveal(spark, draft, path)
     return dict(note)
