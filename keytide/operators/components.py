@@ -1,18 +1,13 @@
 """Groups of keys that are connected through shared elements, over chains of any length."""
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytide.operators.skew import lookup_join, plan_stretches
 from keytide.session import materialize
 
-# A graph that has shrunk to this many edges is finished by one task.
-TASK_EDGE_LIMIT = 100_000
 
-
-def linked_groups(memberships: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def linked_groups(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with the smallest member of its group (``group_key``) and the ``group_size``.
 
     ``memberships`` pairs a non-null text ``member`` with an ``element``; a null element links nothing.
@@ -23,27 +18,27 @@ def linked_groups(memberships: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT
     held = memberships.where(F.col("element").isNotNull())
     anchors = held.groupBy("element").agg(F.min("member").alias("other"))
     edges = lookup_join(held, anchors, "element").select(F.col("member").alias("node"), "other")
-    labels = component_labels(edges, task_edge_limit).withColumnRenamed("node", "member")
+    labels = component_labels(edges).withColumnRenamed("node", "member")
     members = memberships.select("member").distinct().join(labels, "member", "left")
     members = materialize(members.withColumn("label", F.coalesce("label", "member")), "members")
     groups = members.groupBy("label").agg(F.min("member").alias("group_key"), F.count("*").alias("group_size"))
     return lookup_join(members, groups, "label").drop("label")
 
 
-def component_labels(edges: DataFrame, task_edge_limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+def component_labels(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge to an ``other`` one, with a ``label``: one node of its component.
 
     Each contraction merges every node into its neighbour of lowest random priority, which shrinks any
-    graph, also a long chain, by a constant factor. Labels are then handed back down the contractions.
+    graph, also a long chain, by a constant factor. When no edge is left, labels are handed back down.
     """
     edges = _simple_graph(edges)
     contractions: list[DataFrame] = []
-    while edges.count() > task_edge_limit:
+    while not contractions or edges.count():
         contractions.append(_choose_leaders(edges, seed=len(contractions)))
         edges = _simple_graph(_relabel(edges, contractions[-1], "node", "other"))
-    labels = edges.groupBy().applyInPandas(_label_remainder, "node string, label string")
+    labels = contractions.pop()
     for leaders in reversed(contractions):
-        labels = _relabel(leaders, materialize(labels, "labels"), "label")
+        labels = materialize(_relabel(leaders, labels, "label"), "labels")
     return labels
 
 
@@ -68,19 +63,3 @@ def _relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
         found = lookup_join(rows, lookup, column, "left", plan_stretches(stored, [column]))
         rows = found.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
     return rows
-
-
-def _label_remainder(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["node"], edges["other"]]).astype("string[pyarrow]"))
-    parents = list(range(len(nodes)))
-
-    def root(node: int) -> int:
-        while parents[node] != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for node, other in codes.reshape(2, -1).T.tolist():
-        parents[root(node)] = root(other)
-    names = np.asarray(nodes)
-    return pd.DataFrame({"node": names, "label": names[[root(node) for node in range(len(names))]]})
