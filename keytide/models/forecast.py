@@ -10,8 +10,6 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LOOKBACK_DAYS = 28
-
 
 def forecast_orders(daily_orders: DataFrame, first_day: date, days: int) -> DataFrame:
     """``predicted_orders`` per ``forecast_date`` for each merchant with an order before ``first_day``.
@@ -20,17 +18,15 @@ def forecast_orders(daily_orders: DataFrame, first_day: date, days: int) -> Data
     ``first_day`` on is looked at.
     """
     history = daily_orders.where(F.col("order_date") < first_day)
-    is_recent = F.col("order_date") >= first_day - timedelta(LOOKBACK_DAYS)
-    day_totals = dict(history.where(is_recent).groupBy("order_date").agg(F.sum("orders")).collect())
-    recent_orders = F.sum(F.when(is_recent, F.col("orders")).otherwise(0))
+    day_totals = dict(history.groupBy("order_date").agg(F.sum("orders")).collect())
     predictions = [
         F.struct(
             F.lit(day).alias("forecast_date"),
-            (F.col("recent_orders") * _usual_share(day, day_totals, first_day)).alias("predicted_orders"),
+            (F.col("past_orders") * _usual_share(day, day_totals, first_day)).alias("predicted_orders"),
         )
         for day in (first_day + timedelta(ahead) for ahead in range(days))
     ]
-    merchants = history.groupBy("merchant_id").agg(recent_orders.alias("recent_orders"))
+    merchants = history.groupBy("merchant_id").agg(F.sum("orders").alias("past_orders"))
     return merchants.select("merchant_id", F.inline(F.array(*predictions)))
 
 

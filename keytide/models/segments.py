@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from keytide.session import materialize
 
-_MAX_ITERATIONS = 200
+# Every iteration lowers the cost, so k-means always ends by itself and needs no limit.
+_UNLIMITED = 2**31 - 1
 _ATTEMPTS = 10
 
 
@@ -23,7 +24,7 @@ def segment_profiles(rows: DataFrame, segment_count: int) -> DataFrame:
         return rows.withColumns({"segment": F.lit(0), "distance": F.lit(0.0)})
     vectors = rows.withColumn("features", array_to_vector(F.col("profile")))
     for seed in range(_ATTEMPTS):
-        k_means = KMeans(k=segment_count, predictionCol="segment", maxIter=_MAX_ITERATIONS, tol=1e-9, seed=seed)
+        k_means = KMeans(k=segment_count, predictionCol="segment", maxIter=_UNLIMITED, tol=1e-9, seed=seed)
         model = k_means.fit(vectors)
         if len(model.clusterCenters()) == segment_count and min(model.summary.clusterSizes) > 0:
             break
@@ -36,7 +37,7 @@ def segment_profiles(rows: DataFrame, segment_count: int) -> DataFrame:
 
 
 def _mean_profiles(assigned: DataFrame, segment_count: int) -> list[list[float]]:
-    """The members' actual means; the model's centres differ from them if the fit was cut short."""
+    """The members' exact means, which the model's centres match only within its tolerance."""
     entries = assigned.select("segment", F.posexplode("profile").alias("dimension", "entry"))
     means: list[list[float]] = [[] for _ in range(segment_count)]
     for segment, _, mean in sorted(entries.groupBy("segment", "dimension").avg("entry").collect()):

@@ -1,34 +1,28 @@
 """Where a random walk over weighted edges spends its time in the long run."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytide.operators.skew import lookup_join, plan_stretches
 from keytide.session import materialize
 
-# An aggregated graph with at most this many edges is iterated inside one task, a larger one by joins.
-TASK_EDGE_LIMIT = 200_000
+_STEPS_PER_WRITE = 4
+# The state of being in mid-jump. A node's state is its name behind a plus sign, so the two cannot clash.
+_JUMPING = "jumping"
 
 
-def stationary_shares(
-    edges: DataFrame, damping: float, tolerance: float = 1e-12, task_edge_limit: int = TASK_EDGE_LIMIT
-) -> DataFrame:
+def stationary_shares(edges: DataFrame, damping: float, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node`` with its ``weight_out``, ``weight_in`` and stationary probability ``share``.
 
     ``edges`` has text ``source`` and ``target`` and a positive ``weight``. With probability ``damping``
     the walker follows an edge, chosen by weight; otherwise, or at a dead end, it jumps to any node.
 
-    The shares are proportional to the expected visits between two jumps, which solve
-    ``visits = 1 + damping * inflow(visits)``. That form needs no global sum while it is iterated, and
-    its error falls by the factor ``damping`` each time, which fixes the number of iterations.
+    Jumps lead through one extra state, so a step is a join and an aggregate without any global sum. Each
+    step shrinks the error by the factor ``damping`` at least, so the last change bounds what is left of
+    it. Steps go on until that is below ``tolerance``, summed over all nodes.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie strictly between 0 and 1")
-    iterations = math.ceil(math.log(tolerance * (1 - damping), damping))
     edges = materialize(edges.select("source", "target", "weight"), "walk-edges")
     ends = F.array(
         F.struct(F.col("source").alias("node"), F.col("weight").alias("leaving"), F.lit(0).alias("arriving")),
@@ -36,37 +30,29 @@ def stationary_shares(
     )
     weights = F.sum("leaving").alias("weight_out"), F.sum("arriving").alias("weight_in")
     nodes = edges.select(F.inline(ends)).groupBy("node").agg(*weights)
-    if edges.count() <= task_edge_limit:
-        shares = _shares_in_task(edges, damping, iterations)
-    else:
-        shares = _shares_by_joins(edges, materialize(nodes, "walk-nodes"), damping, iterations)
-    return nodes.join(shares, "node")
-
-
-def _shares_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, iterations: int) -> DataFrame:
+    nodes = materialize(nodes.withColumn("state", F.expr("'+' || node")), "walk-nodes")
+    moves = materialize(_moves(edges, nodes, damping), "walk-moves")
+    busy_states = plan_stretches(moves, ["state"])
+    masses = edges.sparkSession.range(1).select(F.lit(_JUMPING).alias("state"), F.lit(1.0).alias("mass"))
+    shrinkage, change, on_nodes = damping**_STEPS_PER_WRITE, 1.0, 0.0
+    while change and change * shrinkage > tolerance * (1 - shrinkage) * on_nodes:
+        moved = masses
+        for _ in range(_STEPS_PER_WRITE):
+            flows = lookup_join(moves, moved, "state", stretches=busy_states)
+            moved = flows.groupBy(F.col("next").alias("state")).agg(F.expr("sum(mass * chance) AS mass"))
+        previous, masses = masses.withColumnRenamed("mass", "before"), materialize(moved, "walk-masses")
+        totals = "sum(abs(mass - coalesce(before, 0)))", f"sum(mass) FILTER (WHERE state != '{_JUMPING}')"
+        change, on_nodes = masses.join(previous, "state", "left").selectExpr(*totals).first()
+    shares = nodes.join(masses, "state").withColumn("share", F.col("mass") / on_nodes)
+    return shares.select("node", "weight_out", "weight_in", "share")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` to get from each ``state`` to the ``next`` one. Like every state, a jump can lead to a jump."""
+    jumping = F.lit(_JUMPING)
     weighted = lookup_join(edges.withColumnRenamed("source", "node"), nodes, "node")
-    chance = damping * F.col("weight") / F.col("weight_out")
-    moves = materialize(weighted.select("node", "target", chance.alias("chance")), "walk-moves")
-    busy_sources = plan_stretches(moves, ["node"])
-    visits = landings = nodes.select("node", F.lit(1.0).alias("visits"))
-    for _ in range(iterations):
-        walked = lookup_join(moves, visits, "node", stretches=busy_sources)
-        inflow = walked.select(F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits"))
-        summed = landings.unionByName(inflow).groupBy("node").agg(F.sum("visits").alias("visits"))
-        visits = materialize(summed, "walk-visits")
-    total = visits.agg(F.sum("visits")).first()[0]
-    return visits.select("node", (F.col("visits") / total).alias("share"))
-
-
-def _shares_in_task(edges: DataFrame, damping: float, iterations: int) -> DataFrame:
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        names, codes = np.unique(np.concatenate([graph["source"], graph["target"]]), return_inverse=True)
-        sources, targets = codes.reshape(2, -1)
-        weights = graph["weight"].to_numpy(float)
-        chances = damping * weights / np.bincount(sources, weights)[sources]
-        visits = np.ones(len(names))
-        for _ in range(iterations):
-            visits = 1 + np.bincount(targets, visits[sources] * chances, minlength=len(names))
-        return pd.DataFrame({"node": names, "share": visits / visits.sum()})
-
-    return edges.groupBy().applyInPandas(iterate, "node string, share double")
+    along = weighted.select("state", F.expr("'+' || target"), damping * F.col("weight") / F.col("weight_out"))
+    take_offs = nodes.select("state", jumping, F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0))
+    landings = nodes.select(jumping, "state", F.lit(damping / max(1, nodes.count())))
+    again = edges.sparkSession.range(1).select(jumping, jumping, F.lit(1 - damping))
+    return along.union(take_offs).union(landings).union(again).toDF("state", "next", "chance").hint("rebalance")

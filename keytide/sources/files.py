@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from keytide.session import empty_frame, locate
 
-# File sizes in bytes: a smaller file is processed sooner than shuffled, and a larger one is split anyway.
-_WORTH_SPREADING = range(2 * 2**20, 16 * 2**20)
-
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
@@ -66,18 +63,6 @@ def read_so_far(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-def spread_if_small(rows: DataFrame, path: str, *by: str) -> DataFrame:
-    """Share out ``rows`` among all cores if ``path``, where they come from, is one small file.
-
-    Spark does not split such a file, so one task would do all the decoding. Other inputs are not shuffled.
-    """
-    spark = rows.sparkSession
-    file_system, location = locate(spark, path)
-    if not file_system.isFile(location) or file_system.getFileStatus(location).getLen() not in _WORTH_SPREADING:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, *by)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, location = locate(spark, path)

@@ -189,14 +189,14 @@ def test_contraction_finds_long_chains_and_hubs(spark):
     hub = [(name, "popular") for name in names[120:250]]
     pairs = [(name, f"pair{index // 2}") for index, name in enumerate(names[250:])]
     memberships = [*chain, *hub, *pairs, ("", None), ("alone", "own"), ("popular", None)]
-    groups = linked_groups(spark.createDataFrame(memberships, "member string, element string"), task_edge_limit=25)
+    groups = linked_groups(spark.createDataFrame(memberships, "member string, element string"))
     assert_rows(groups, brute_force.linked_groups(memberships))
 
 
-def test_a_walk_by_joins_solves_the_same_equations(spark):
+def test_a_walk_with_a_hub_and_dead_ends_solves_its_equations(spark):
     edges = [("hub", f"n{number}", number + 1) for number in range(12)] + [("n1", "hub", 3), ("n2", "n1", 1)]
     graph = spark.createDataFrame(edges, "source string, target string, weight bigint")
-    found = rows_of(stationary_shares(graph, damping=0.2, tolerance=1e-5, task_edge_limit=0))
+    found = rows_of(stationary_shares(graph, damping=0.2, tolerance=1e-5))
     for row, expected in zip(sorted(found), brute_force.stationary_shares(edges, 0.2), strict=True):
         assert row == (*expected[:3], pytest.approx(expected[3], abs=1e-5))
 

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyarrow import parquet
 
 from keytide.plans import lists, merchants, numbers, persons, sales, stations, topics, words
 from keytide.plans.datasets import WEEK_4
@@ -19,6 +20,7 @@ from keytide.plans.stations_sql import COMPLETE_READINGS
 from keytide.plans.words_sql import DAILY_WORD_COUNTS
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, sql_rows
+from tests.made_up_data import START, to_arrow
 
 
 def grouped(pairs) -> dict:
@@ -59,6 +61,12 @@ def test_key_groups_match_a_flood_fill(spark, data_dir):
     assert_rows(lists.list_key_groups(spark, data_dir), brute_force.linked_groups(memberships))
 
 
+def test_key_groups_follow_a_long_chain(spark, tmp_path):
+    chain = [(link, START, f"owner{link * 37 % 501:03d}", f"tag{link},tag{link + 1}") for link in range(501)]
+    parquet.write_table(to_arrow(chain), tmp_path / "list_records.parquet")
+    assert_rows(lists.list_key_groups(spark, str(tmp_path)), [(owner, "owner000", 501) for _, _, owner, _ in chain])
+
+
 def test_long_run_shares_solve_the_walk(spark, data_dir):
     flows = [row[:3] for row in sql_rows(data_dir, COUNTRY_MOVE_FLOWS)]
     assert_rows(persons.country_long_run_shares(spark, data_dir), brute_force.stationary_shares(flows, 0.85))
