@@ -17,6 +17,13 @@ def add_command(commands, name: str, run: Callable, described_by: Callable | Non
     return command
 
 
+def add_value_type(command: ArgumentParser, flag: str = "--value-type") -> ArgumentParser:
+    """Add the option that declares the type of a topic's values."""
+    types = ("string", "int", "bigint", "double")
+    command.add_argument(flag, choices=types, default="string", help="the type of the topic's values")
+    return command
+
+
 def moment(text: str) -> datetime:
     """An ISO 8601 date or time, in UTC unless it states a zone."""
     parsed = datetime.fromisoformat(text)

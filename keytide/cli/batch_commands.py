@@ -6,14 +6,14 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from keytide.cli.arguments import add_command, moment
+from keytide.cli.arguments import add_command, add_value_type, moment
 from keytide.formats import payloads
 from keytide.functions.text import strip_white_space
 from keytide.jobs import loading, persons, sales, sketches, topics
 from keytide.jobs.repair import RepairableSums
 from keytide.models import daily_cycle
 from keytide.plans.catalog import named_queries
-from keytide.records import order_columns
+from keytide.records import order_columns, topic_schema
 from keytide.reports.merchants import merchant_clicks
 from keytide.reports.stations import complete_readings
 from keytide.sources.folder_topic import FolderTopic
@@ -32,8 +32,8 @@ def register(commands) -> None:
 
     add("load-lines", _load_lines).add_argument("--topic", required=True, help="the topic to append to")
     add("publish-sales", _publish_sales).add_argument("--key", required=True, help="the table's key column")
-    add("shard-topic", _shard_topic).add_argument("--shards", type=int, required=True)
-    add("compact-topic", _compact_topic)
+    add_value_type(add("shard-topic", _shard_topic)).add_argument("--shards", type=int, required=True)
+    add_value_type(add("compact-topic", _compact_topic))
     add("check-topic", _check_topic).add_argument("--format", choices=list(_FORMATS), required=True)
     add("merge-persons", _merge_persons).add_argument("--snapshot", help="the Parquet table to start from")
     add("replay-sales", _replay_sales).add_argument("--since", type=moment, required=True)
@@ -57,12 +57,13 @@ def _publish_sales(spark: SparkSession, options: Namespace) -> None:
 
 def _shard_topic(spark: SparkSession, options: Namespace) -> None:
     """Republish a topic as ordered shards that each hold whole keys."""
-    topics.publish_shards(FolderTopic(options.input).read(spark), options.output, options.shards)
+    records = FolderTopic(options.input, topic_schema(options.value_type)).read(spark)
+    topics.publish_shards(records, options.output, options.shards)
 
 
 def _compact_topic(spark: SparkSession, options: Namespace) -> None:
     """Write a changelog's last record per living key as a new generation."""
-    topics.compact_topic(FolderTopic(options.input).read(spark), options.output)
+    topics.compact_topic(FolderTopic(options.input, topic_schema(options.value_type)).read(spark), options.output)
 
 
 def _check_topic(spark: SparkSession, options: Namespace) -> None:

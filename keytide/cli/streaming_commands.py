@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from keytide.cli.arguments import add_command, assignment, duration, moment
-from keytide.jobs import lists, merchants, numbers, persons, sales, stations, topics, words
+from keytide.cli.arguments import add_command, add_value_type, assignment, duration, moment
+from keytide.jobs import lists, merchants, numbers, persons, retention, sales, stations, topics, words
+from keytide.records import topic_schema
 from keytide.sources.broker import Broker, BrokerTopic
 from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.config import JobConfig
@@ -21,6 +22,7 @@ STREAMING_JOBS = {
     "peek-records": topics.peek_records,
     "print-records": topics.for_each_record,
     "drop-resends": topics.drop_resends,
+    "join-tables": topics.join_tables,
     "count-words": words.count_words,
     "count-words-keeping-trailing": words.count_words_keeping_trailing,
     "keep-word-table": words.keep_word_table,
@@ -37,6 +39,8 @@ STREAMING_JOBS = {
     "republish-sales-table": sales.republish_sales_table,
     "total-hourly-sales": sales.total_hourly_sales,
     "total-by-country": persons.total_by_country,
+    "count-heads-by-country": persons.count_heads_by_country,
+    "track-country-maxima": persons.track_country_maxima,
     "keep-country-table": persons.keep_country_table,
     "keep-person-table": persons.keep_person_table,
     "route-clicks": merchants.route_clicks,
@@ -48,6 +52,7 @@ STREAMING_JOBS = {
     "count-clicks-per-window": merchants.count_clicks_per_window,
     "enrich-orders": merchants.enrich_orders,
     "keep-sessions": merchants.keep_sessions,
+    "track-recent-activity": retention.track_recent_activity,
     "raise-alarms": stations.raise_alarms,
     "raise-learned-alarms": stations.raise_learned_alarms,
     "keep-window-stats": stations.keep_window_stats,
@@ -65,13 +70,22 @@ class _Parameter:
     required: bool = False
 
 
+# The jobs that do not decode their values and so take any type, and those that keep no state.
+_UNTYPED_JOBS = {"copy-topic", "peek-records", "print-records", "drop-resends", "join-tables", "count-keys"}
+_REWINDABLE_JOBS = {"copy-topic", "route-sales", "route-clicks", "filter-numbers", "raise-alarms"}
+
 _PARAMETERS = {
+    "join-tables": [_Parameter("right", str, "the second topic, found as --input is", required=True)],
     "track-frequent-words": [_Parameter("capacity", int, "the most words to keep")],
     "filter-numbers": [_Parameter("unwanted", int, "the number to drop")],
     "total-hourly-sales": [_Parameter("grace", duration, "how long after its end an hour still takes sales")],
     "keep-country-table": [_Parameter("snapshot", str, "the Parquet table of persons to start from")],
     "count-clicks-per-window": [_Parameter("size", duration, "the length of a window")],
     "keep-sessions": [_Parameter("gap", duration, "the longest pause within a session")],
+    "track-recent-activity": [
+        _Parameter("retention", duration, "how far behind the latest click another may be"),
+        _Parameter("gap", duration, "the longest pause within a session"),
+    ],
     "raise-alarms": [_Parameter("threshold", float, "the highest temperature that is no alarm")],
     "raise-learned-alarms": [
         _Parameter("model_path", str, "the output of train-station-models", required=True),
@@ -89,13 +103,13 @@ def register(commands) -> None:
     """Add the streaming jobs to the parser's commands."""
     for name, job in STREAMING_JOBS.items():
         command = add_command(commands, name, _run, described_by=job)
-        _add_common_options(command, can_backfill=job is merchants.count_orders)
+        _add_common_options(command, name)
         for each in _PARAMETERS.get(name, ()):
             flag = "--" + each.name.replace("_", "-")
             command.add_argument(flag, type=each.parse, help=each.help, required=each.required)
 
 
-def _add_common_options(command: ArgumentParser, can_backfill: bool) -> None:
+def _add_common_options(command: ArgumentParser, name: str) -> None:
     add = command.add_argument
     pairs = {"type": assignment, "action": "append", "default": []}
     add("--output", required=True, help="the job's own folder for topics, tables and side outputs")
@@ -106,14 +120,21 @@ def _add_common_options(command: ArgumentParser, can_backfill: bool) -> None:
     add("--record-progress", action="store_true", help="write each batch's counts to side/progress")
     add("--exactly-once-input", action="store_true", help="the input folder never repeats a row")
     add("--unordered-input", action="store_true", help="input files come in any order of offsets")
-    add("--files-per-batch", type=int, help="take at most this many input files at a time")
+    add("--files-per-batch", type=int, help="take at most this many files at a time; needs --unordered-input")
+    add("--linked-input", action="store_true", help="one of these jobs writes the broker topic; drop its repeats")
     add("--output-broker", metavar="SERVERS", help="publish topics to this broker instead of to folders")
     add("--broker-option", **pairs, metavar="NAME=VALUE", help="an option for Spark's broker connector")
     add_start = command.add_mutually_exclusive_group().add_argument
     add_start("--input-broker", metavar="SERVERS", help="--input names a topic on this broker")
     add_start("--since", type=moment, help="start at the first record stamped at or after this moment")
-    command.set_defaults(backfill_until=None)
-    if can_backfill:
+    command.set_defaults(backfill_until=None, rewind_to=None, value_type="string")
+    if name in _UNTYPED_JOBS:
+        add_value_type(command)
+    if name == "join-tables":
+        add_value_type(command, "--right-value-type")
+    if name in _REWINDABLE_JOBS:
+        add_start("--rewind-to", type=moment, help="publish again from the first record stamped at or after this")
+    if name == "count-orders":
         add_start("--backfill-until", type=moment, help="count the history before this moment in one batch run")
 
 
@@ -122,15 +143,21 @@ def _run(spark: SparkSession, options: Namespace) -> None:
     parameters = {name: value for name, value in given.items() if value is not None}
     if "snapshot" in parameters:
         parameters["snapshot"] = spark.read.parquet(parameters["snapshot"])
+    if "right" in parameters:
+        parameters["right"] = _source(options, options.right, options.right_value_type)
     started = STREAMING_JOBS[options.command](spark, _config(spark, options), **parameters)
     _supervise(started if isinstance(started, list) else [started])
 
 
-def _source(options: Namespace) -> FolderTopic | BrokerTopic:
+def _source(options: Namespace, name: str, value_type: str) -> FolderTopic | BrokerTopic:
     if options.input_broker:
-        return BrokerTopic(Broker(options.input_broker, dict(options.broker_option)), options.input)
+        broker = Broker(options.input_broker, dict(options.broker_option))
+        return BrokerTopic(broker, name, value_type, redelivers=options.linked_input)
+    if options.files_per_batch and not options.unordered_input:
+        raise SystemExit("--files-per-batch takes files in any order of offsets, so it needs --unordered-input")
     return FolderTopic(
-        options.input,
+        name,
+        topic_schema(value_type),
         ordered=not options.unordered_input,
         redelivers=not options.exactly_once_input,
         files_per_batch=options.files_per_batch,
@@ -139,7 +166,7 @@ def _source(options: Namespace) -> FolderTopic | BrokerTopic:
 
 def _config(spark: SparkSession, options: Namespace) -> JobConfig:
     config = JobConfig(
-        _source(options),
+        _source(options, options.input, options.value_type),
         options.output,
         options.checkpoint,
         interval=options.interval,
@@ -152,8 +179,11 @@ def _config(spark: SparkSession, options: Namespace) -> JobConfig:
         config = config.starting_at(spark, options.since)
     elif options.backfill_until:
         config = merchants.backfill_order_counts(spark, config, options.backfill_until)
+    elif options.rewind_to:
+        config = config.rewound_to(spark, options.rewind_to)
     if config is None:
-        raise SystemExit(f"no record is stamped at or after {options.since or options.backfill_until}")
+        start = options.since or options.backfill_until or options.rewind_to
+        raise SystemExit(f"no record is stamped at or after {start}")
     return config
 
 

@@ -1,4 +1,4 @@
-"""What all value formats share, and the two that need no JSON."""
+"""What all value formats share, and those that need no JSON."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -59,6 +59,19 @@ class IntegerFormat(ValueFormat):
         return parsed.withColumn("problem", problem.when(F.col("value").isNull(), "not a 32-bit integer"))
 
 
+@dataclass(frozen=True)
+class AsSent(ValueFormat):
+    """Checks values as ``inner`` does, but leaves the valid ones spelled as they came."""
+
+    inner: ValueFormat
+
+    def parse(self, records: DataFrame) -> DataFrame:
+        return self.inner.parse(records).withColumn("value", F.nvl2("value", "record_value", F.lit(None)))
+
+    def is_tombstone(self, text: Column) -> Column:
+        return self.inner.is_tombstone(text)
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The outcome of ``ValueFormat.parse`` as typed records, without those that have a problem."""
     return to_records(parsed.where("problem IS NULL"), value=F.col("value"))

@@ -14,14 +14,19 @@ EXACT_TYPE = "decimal(38,10)"
 _EXACT_LIMIT = 1e18
 
 
+def is_vast(amount: Column) -> Column:
+    """Whether an amount is too large to be summed as a decimal."""
+    return F.abs(amount) >= _EXACT_LIMIT
+
+
 def exact_part(amount: Column) -> Column:
     """The amount as a decimal; 0 if it is null or vast."""
-    return F.when(F.abs(amount) < _EXACT_LIMIT, amount).otherwise(0.0).cast(EXACT_TYPE)
+    return F.when(~is_vast(amount), amount).otherwise(0.0).cast(EXACT_TYPE)
 
 
 def vast_part(amount: Column) -> Column:
     """The amount if a decimal cannot hold it, else 0."""
-    return F.when(F.abs(amount) >= _EXACT_LIMIT, amount).otherwise(0.0)
+    return F.when(is_vast(amount), amount).otherwise(0.0)
 
 
 def shown_total(exact: Column, vast: Column) -> Column:

@@ -42,11 +42,13 @@ def json_double(number: Column) -> Column:
     """A finite double or null as a JSON token with the fewest digits that read back the same.
 
     Before version 19, Java prints some doubles with needless digits (2e23 as 1.9999999999999998E23).
-    Long printouts are therefore redone by the exact printer of the JSON library that comes with Spark.
+    Long printouts with an exponent are therefore rounded to 15, 16 or 17 digits, whichever first reads back.
     """
     printed = F.coalesce(number.cast("string"), F.lit("null"))
-    exact = F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))
-    return F.when(F.length(printed) <= _SURELY_SHORTEST, printed).otherwise(exact)
+    rounded = (F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17))
+    shortest = F.coalesce(*(F.when(each.cast("double") == number, each) for each in rounded))
+    tidied = F.regexp_replace(shortest, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
+    return F.when((F.length(printed) > _SURELY_SHORTEST) & printed.contains("E"), tidied).otherwise(printed)
 
 
 def is_finite(number: Column) -> Column:

@@ -9,19 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytide.formats.json_object import Field, JsonFormat
 from keytide.formats.payloads import CLICK
-from keytide.functions.clock import HOUR, shifted, tumbling_start
+from keytide.functions.clock import DAY, HOUR, tumbling_start
 from keytide.operators.aggregates import count_by
 from keytide.operators.running import Measure, count_where, row_count, value_at_greatest
-from keytide.operators.sessions import merge_sessions
 from keytide.operators.stateless import always, branch, map_values, unchanged
 from keytide.records import keyed, to_records
 from keytide.reports.merchants import MENU, ORDER, merchant_clicks, orders_and_menus
 from keytide.sources import files
-from keytide.sources.stored_table import Table
+from keytide.sources.stored_table import Table, period_of
 from keytide.streaming.batch import INITIAL_VERSION, Batch
 from keytide.streaming.config import JobConfig
 from keytide.streaming.runner import start_per_record, start_relay
-from keytide.streaming.stateful import COUNTS, accumulate, count_updates, running_totals
+from keytide.streaming.stateful import COUNTS, accumulate, continue_sessions, count_updates, running_totals
 
 ORDER_EVENTS = "merchant-order-count-events"
 MENU_EVENTS = "merchant-menu-access-count-events"
@@ -48,17 +47,28 @@ ORDERS_TABLE = Table(
 )
 MENUS_TABLE = replace(ORDERS_TABLE, name="menus-table")
 SUMMARY_TABLE = Table("summaries", keys="record_key string", values="order_count bigint, menu_count bigint")
-WINDOW_TABLE = Table("window-counts", keys="record_key string, window_start timestamp", values="click_count bigint")
+WINDOW_TABLE = Table(
+    "window-counts",
+    keys="record_key string, window_start timestamp",
+    values="click_count bigint",
+    period=period_of("window_start", DAY),
+)
 LAST_MENUS = Table("last-menus", keys="record_key string", values="menu_offset bigint, menu_ts timestamp")
 SESSIONS = Table(
     "sessions",
-    keys="merchant_id string, session_start timestamp",
-    values="session_end timestamp, click_count bigint, order_count bigint",
+    keys="merchant_id string, session_end timestamp",
+    values="session_start timestamp, click_count bigint, order_count bigint",
+    period=period_of("session_end", DAY),
 )
 
 
 def route_clicks(spark: SparkSession, config: JobConfig) -> StreamingQuery:
-    """Send orders and menu accesses to topics of their own, and all other clicks and tombstones to a third."""
+    """Send orders and menu accesses to topics of their own, and all other clicks and tombstones to a third.
+
+    The topics exist from the start, so that their readers can be started before the first click.
+    """
+    for topic in PLACE_ROUTES:
+        files.make_folder(spark, config.topic_path(topic))
     return start_relay(spark, config, CLICK, PLACE_ROUTES, unchanged)
 
 
@@ -95,8 +105,6 @@ def run_chain(spark: SparkSession, config: JobConfig) -> list[StreamingQuery]:
     Without an ``interval`` the router finishes first, so that the counters catch up with all of it.
     """
     router, orders, menus = chain_configs(config)
-    for topic in PLACE_ROUTES:
-        files.make_folder(spark, router.topic_path(topic))
     routing = route_clicks(spark, router)
     if config.interval is None:
         routing.awaitTermination()
@@ -182,7 +190,6 @@ def keep_sessions(spark: SparkSession, config: JobConfig, gap: timedelta = SESSI
     No click is too late, so no session is ever final: a batch takes the stored sessions within its
     reach out of the table, merges them with its clicks and puts the outcome back.
     """
-    counters = ["click_count", "order_count"]
 
     def step(records: DataFrame, batch: Batch) -> None:
         clicks = merchant_clicks(records).select(
@@ -192,16 +199,7 @@ def keep_sessions(spark: SparkSession, config: JobConfig, gap: timedelta = SESSI
             F.lit(1).alias("click_count"),
             F.col("place").eqNullSafe(ORDER).cast("int").alias("order_count"),
         )
-        fresh = merge_sessions(clicks, "merchant_id", gap, counters)
-        stored = batch.stored(SESSIONS, touched_by=clicks.select("merchant_id"))
-        if stored is None:
-            batch.upsert(SESSIONS, fresh)
-            return
-        earliest, latest = shifted(F.min("session_start"), -gap), shifted(F.max("session_end"), gap)
-        reach = batch.keep(fresh).groupBy("merchant_id").agg(earliest.alias("earliest"), latest.alias("latest"))
-        is_near = (F.col("session_end") >= F.col("earliest")) & (F.col("session_start") <= F.col("latest"))
-        reopened = stored.join(reach, "merchant_id").where(is_near).select(*fresh.columns)
-        merged = merge_sessions(fresh.unionByName(reopened), "merchant_id", gap, counters)
+        merged, reopened = continue_sessions(batch, SESSIONS, DAY, clicks, gap)
         batch.upsert(SESSIONS, merged, deleted=reopened)
 
     return start_per_record(spark, config, CLICK, step)

@@ -4,27 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from keytide.formats.json_object import JsonFormat
 from keytide.formats.payloads import SALE
 from keytide.jobs.sales import SALE_ROW
+from keytide.models.head_count import HEAD_COUNT, head_count_and_mean
 from keytide.operators import tables
-from keytide.operators.regroup import signed
-from keytide.operators.running import AMOUNT_COLUMNS, Measure, amount_measures, shown_amount, summarize
-from keytide.operators.stateless import map_values, trace
+from keytide.operators.folds import Fold
+from keytide.operators.live_maximum import live_maximum
+from keytide.operators.regroup import retraction_log, signed
+from keytide.operators.running import BALANCE_COLUMNS, Measure, balance_measures, shown_balance, summarize
+from keytide.operators.skew import lookup_join, plan_stretches
+from keytide.operators.stateless import ValueFunction, map_values, trace
 from keytide.records import keyed, to_records
-from keytide.reports.persons import country_steps, snapshot_rows
+from keytide.reports.persons import amount_of, country_intervals, country_of, country_steps, snapshot_rows
 from keytide.sources.stored_table import StoredTable, Table
-from keytide.streaming.batch import INITIAL_VERSION, Batch
+from keytide.streaming.batch import INITIAL_VERSION, KEY_ROWS, Batch
 from keytide.streaming.config import JobConfig
 from keytide.streaming.runner import start_per_record, start_per_row
-from keytide.streaming.stateful import accumulate, apply_to_table, running_totals, table_changes
+from keytide.streaming.stateful import accumulate, apply_to_table, fold_updates, running_totals, table_changes
 
 COUNTRY_TOTALS = "country-totals"
+COUNTRY_MAXIMA = "country-maxima"
+GROUP_STATES = "group-states"
 CHANGE_TRACE = "change-trace"
 TOTAL_TRACE = "total-trace"
 
 PERSONS = Table("persons", keys="record_key string", values=SALE_ROW)
-RUNNING_TOTALS = Table("totals", keys="record_key string", values=AMOUNT_COLUMNS)
-COUNTRY_TABLE = Table("countries", keys="country string", values=f"person_count bigint, {AMOUNT_COLUMNS}")
+RUNNING_TOTALS = Table("totals", keys="record_key string", values=BALANCE_COLUMNS)
+COUNTRY_TABLE = Table("countries", keys="country string", values=f"person_count bigint, {BALANCE_COLUMNS}")
+RESIDENTS = Table("residents", keys="country string, record_key string", values="amount double", bucket_by="country")
+LEADERS = Table("leaders", keys="country string", values="record_key string, amount double")
 # Deleted persons stay as markers with their offsets, so that no older sale can bring them back.
 MARKED_PERSONS = Table(
     "marked-persons",
@@ -45,14 +54,81 @@ def total_by_country(spark: SparkSession, config: JobConfig) -> StreamingQuery:
         updates = keyed(records)
         batch.set_aside(CHANGE_TRACE, trace(map_values(updates, SALE.encode)))
         steps = batch.keep(country_steps(table_changes(batch, PERSONS, updates)).drop("table_key"))
-        totals = running_totals(batch, RUNNING_TOTALS, steps, amount_measures(signed(F.col("record_value"))))
-        published = batch.keep(to_records(totals, "step", value=shown_amount()))
+        balance = balance_measures(F.col("record_value"), signed(F.lit(1)))
+        totals = running_totals(batch, RUNNING_TOTALS, steps, balance)
+        published = batch.keep(to_records(totals, "step", value=shown_balance()))
         batch.publish(COUNTRY_TOTALS, published)
         batch.set_aside(TOTAL_TRACE, trace(published))
 
     return start_per_record(spark, config, SALE, step)
 
 
+def aggregate_by_group(
+    spark: SparkSession, config: JobConfig, group: ValueFunction, value: ValueFunction, fold: Fold, shown: JsonFormat
+) -> StreamingQuery:
+    """Publish a group's new state to ``group-states`` each time a person's value leaves or enters it.
+
+    ``group`` gives a sale's group as text, and ``value`` what it contributes. ``fold`` is the ``retracting_fold``
+    of the caller's initial state, adder and subtractor; ``shown`` names the columns of its state to publish.
+    """
+    states = Table("states", keys="record_key string", values=fold.columns)
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        steps = batch.keep(retraction_log(table_changes(batch, PERSONS, records), group, value).drop("table_key"))
+        folded = fold_updates(batch, states, steps, ["step", "record_value"], fold)
+        state = F.struct(*(field.name for field in shown.fields))
+        batch.publish(GROUP_STATES, to_records(folded, "step", value=shown.encode(state)))
+
+    return start_per_record(spark, config, SALE, step)
+
+
+def count_heads_by_country(spark: SparkSession, config: JobConfig) -> StreamingQuery:
+    """Publish a country's head count, its peak and its mean amount each time a person leaves or enters it."""
+    return aggregate_by_group(spark, config, country_of, amount_of, head_count_and_mean(), HEAD_COUNT)
+
+
+def track_country_maxima(spark: SparkSession, config: JobConfig) -> StreamingQuery:
+    """Publish the largest current amount of the countries that a record touches to ``country-maxima``.
+
+    Persons whom a batch does not touch matter only by their largest amount. That is the amount of the country's
+    stored leader, unless the batch touches the leader; only then are the country's residents read. Within a
+    batch, records take effect in the order of their offsets, which must be distinct.
+    """
+
+    def step(records: DataFrame, batch: Batch) -> None:
+        stamps, records = records.drop("record_key", "record_value"), keyed(records).drop("epoch")
+        extent = F.min("log_offset").alias("to_offset"), F.count("*").alias(KEY_ROWS)
+        last = tables.latest(records, "record_key", *extent)
+        replaced, sizes = batch.open(PERSONS, last)
+        apply_to_table(batch, PERSONS, last)
+        batch.upsert(RESIDENTS, _residents(last), deleted=_residents(replaced))
+        written = tables.lifetimes(records, plan_stretches(records, ["record_key"], ["log_offset"], sizes))
+        ended = replaced.join(last.select("record_key", "to_offset"), "record_key")
+        intervals = batch.keep(country_intervals(written.unionByName(ended, allowMissingColumns=True)))
+
+        leaders = batch.stored(LEADERS, touched_by=intervals.selectExpr("record_key AS country"))
+        unled = leaders.join(last, "record_key", "left_semi").select("country")
+        candidates = leaders.unionByName(batch.stored(RESIDENTS, touched_by=unled))
+        floors = batch.keep(_leaders(candidates.join(last, "record_key", "left_anti")))
+        batch.upsert(LEADERS, _leaders(floors.unionByName(_residents(last))), deleted=leaders)
+
+        maxima = live_maximum(intervals).join(stamps, "log_offset")
+        floor_of = floors.selectExpr("country AS record_key", "amount")
+        floored = lookup_join(batch.keep(maxima, now=False), floor_of, "record_key", "left")
+        batch.publish(COUNTRY_MAXIMA, to_records(floored, value=F.greatest("max_value", "amount")))
+
+    return start_per_record(spark, config, SALE, step)
+
+
+def _residents(rows: DataFrame) -> DataFrame:
+    return rows.select("record_key", "record_value.*").where("country IS NOT NULL AND amount IS NOT NULL")
+
+
+def _leaders(residents: DataFrame) -> DataFrame:
+    largest = F.max(F.struct("amount", "record_key")).alias("leader")
+    return residents.groupBy("country").agg(largest).select("country", "leader.*")
+
+
 def keep_country_table(spark: SparkSession, config: JobConfig, snapshot: DataFrame | None = None) -> StreamingQuery:
     """Keep each country's head count and total in the table ``countries``, starting from ``snapshot``.
 
@@ -69,8 +145,7 @@ def keep_country_table(spark: SparkSession, config: JobConfig, snapshot: DataFra
         last = batch.keep(tables.latest(records))
         # A country that is entered and left within one batch still gets its row, hence the sign 0.
         bookings = _bookings(last, +1).unionByName(_bookings(keyed(records), 0))
-        if (replaced := batch.stored(PERSONS, touched_by=last)) is not None:
-            bookings = bookings.unionByName(_bookings(replaced, -1))
+        bookings = bookings.unionByName(_bookings(batch.stored(PERSONS, touched_by=last), -1))
         apply_to_table(batch, PERSONS, last)
         accumulate(batch, COUNTRY_TABLE, bookings, _country_measures())
 
@@ -78,21 +153,19 @@ def keep_country_table(spark: SparkSession, config: JobConfig, snapshot: DataFra
 
 
 def _bookings(rows: DataFrame, sign: int) -> DataFrame:
-    contributes = F.col("country").isNotNull() & F.col("amount").isNotNull()
-    return rows.select("record_value.*", F.lit(sign).alias("sign")).where(contributes)
+    return _residents(rows).withColumn("sign", F.lit(sign))
 
 
 def _country_measures() -> dict[str, Measure]:
-    return {"person_count": Measure(F.sum, F.col("sign")), **amount_measures(F.col("sign") * F.col("amount"))}
+    return {"person_count": Measure(F.sum, F.col("sign")), **balance_measures(F.col("amount"), F.col("sign"))}
 
 
 def keep_person_table(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Keep the table ``marked-persons`` current from batches that come in any order, or twice."""
 
     def step(records: DataFrame, batch: Batch) -> None:
-        incoming = _marked_rows(records)
-        stored = batch.stored(MARKED_PERSONS, touched_by=incoming)
-        batch.upsert(MARKED_PERSONS, incoming if stored is None else _newer(incoming, stored))
+        incoming = batch.keep(_marked_rows(records.drop("epoch")))
+        batch.upsert(MARKED_PERSONS, _newer(incoming, batch.stored(MARKED_PERSONS, touched_by=incoming)))
 
     return start_per_row(spark, config, SALE, step)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keytide.formats.payloads import PRICED_SALE, SALE
-from keytide.functions.clock import HOUR, shifted, tumbling_start
+from keytide.functions.clock import DAY, HOUR, shifted, tumbling_start
 from keytide.operators import tables
 from keytide.operators.running import AMOUNT_COLUMNS, Measure, amount_measures, count_where, running, shown_amount
 from keytide.operators.stateless import always, map_values, unchanged
@@ -16,7 +16,7 @@ from keytide.records import keyed, to_records
 from keytide.reports.sales import sales_totals, summable_sales
 from keytide.sources import files
 from keytide.sources.folder_topic import FolderTopic
-from keytide.sources.stored_table import Table
+from keytide.sources.stored_table import Table, period_of
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
 from keytide.streaming.runner import start_per_record, start_relay
@@ -41,6 +41,7 @@ HOURLY_SALES = Table(
     "hourly-sales",
     keys="record_key string, window_start timestamp",
     values=f"sale_count bigint, late_count bigint, {AMOUNT_COLUMNS}",
+    period=period_of("window_start", DAY),
 )
 
 

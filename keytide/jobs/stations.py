@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytide.formats.json_object import Field, JsonFormat
 from keytide.formats.payloads import READING, REQUIRED_READING, STATED_READING
-from keytide.functions.clock import hopping_starts
+from keytide.functions.clock import DAY, hopping_starts, millis
 from keytide.models import daily_cycle
 from keytide.models.smoothing import exponential_smoothing
+from keytide.operators.running import Measure, count_where, row_count
 from keytide.operators.stateless import unchanged
 from keytide.records import to_records
 from keytide.reports.stations import ALARM_TEMPERATURE, complete_readings, is_too_hot
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_aggregation, start_per_record, start_relay
-from keytide.streaming.stateful import fold_updates
+from keytide.streaming.runner import start_per_record, start_relay
+from keytide.streaming.stateful import accumulate, fold_updates
 
 ALARM_DEVIATION = 8.0
 SMOOTHING_WEIGHT = 0.2
@@ -33,8 +34,10 @@ SCORED_READING = JsonFormat((*READING.fields, Field("expected_temperature", "dou
 WINDOW_STATS = Table(
     "window-stats",
     keys="station string, window_start_ms bigint",
-    values="reading_count bigint, min_temperature double, max_temperature double, mean_temperature double, "
+    values="reading_count bigint, min_temperature double, max_temperature double, temperature_sum double, "
     "alarm_count bigint",
+    # By day, but in a cycle, because devices can report any moment at all.
+    period=f"pmod(window_start_ms DIV {millis(DAY)}, 1024)",
 )
 
 
@@ -51,27 +54,21 @@ def keep_window_stats(
 
     Windows never close, so a reading counts however late it comes.
     """
+    temperature = F.col("temperature")
+    measures = {
+        "reading_count": row_count(),
+        "min_temperature": Measure(F.min, temperature),
+        "max_temperature": Measure(F.max, temperature),
+        "temperature_sum": Measure(F.sum, temperature),
+        "alarm_count": count_where(is_too_hot(temperature)),
+    }
 
-    def window_stats(records: DataFrame) -> DataFrame:
-        starts = hopping_starts(F.col("timestamp"), size, hop)
-        return (
-            complete_readings(records)
-            .withColumn("window_start_ms", F.explode(starts))
-            .where(F.col("window_start_ms").isNotNull())
-            .groupBy("station", "window_start_ms")
-            .agg(
-                F.count("*").alias("reading_count"),
-                F.min("temperature").alias("min_temperature"),
-                F.max("temperature").alias("max_temperature"),
-                F.avg("temperature").alias("mean_temperature"),
-                F.count_if(is_too_hot(F.col("temperature"))).alias("alarm_count"),
-            )
-        )
-
-    def step(changed_windows: DataFrame, batch: Batch) -> None:
-        batch.upsert(WINDOW_STATS, changed_windows)
-
-    return start_aggregation(spark, config, STATED_READING, window_stats, step)
+    def step(records: DataFrame, batch: Batch) -> None:
+        starts = F.explode(hopping_starts(F.col("timestamp"), size, hop))
+        windowed = complete_readings(records).withColumn("window_start_ms", starts)
+        accumulate(batch, WINDOW_STATS, windowed.where("window_start_ms IS NOT NULL"), measures)
+
+    return start_per_record(spark, config, STATED_READING, step)
 
 
 def smooth_temperatures(spark: SparkSession, config: JobConfig, weight: float = SMOOTHING_WEIGHT) -> StreamingQuery:

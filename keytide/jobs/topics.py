@@ -1,4 +1,4 @@
-"""Jobs for any topic, whatever its values mean: copy, trace, deduplicate, shard, compact and check."""
+"""Jobs for any topic, whatever its values mean: copy, trace, deduplicate, join, shard, compact and check."""
 
 from collections.abc import Callable, Mapping
 
@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keytide.formats.base import ValueFormat
-from keytide.formats.payloads import TEXT
 from keytide.operators import tables
 from keytide.operators.aggregates import count_by
-from keytide.operators.running import row_count, running
+from keytide.operators.running import Measure, row_count, running
 from keytide.operators.stateless import trace
-from keytide.records import order_columns, stacked, to_records, topic_schema
+from keytide.records import epoch_of, keyed, order_columns, stacked, to_records, topic_schema
 from keytide.reports.topics import record_counts
 from keytide.sources import files
+from keytide.sources.broker import BrokerTopic
 from keytide.sources.folder_topic import FolderTopic
+from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
 from keytide.streaming.journal import PrintJournal, print_journal
-from keytide.streaming.runner import start_aggregation, start_batches, start_writer
+from keytide.streaming.runner import start_batches, start_writer
+from keytide.streaming.stateful import accumulate
 
 OUTPUT = "output"
 TRACE = "trace"
@@ -58,20 +60,52 @@ def drop_resends(spark: SparkSession, config: JobConfig) -> StreamingQuery:
 
     Copies can be any distance apart, so the state store keeps one entry per distinct record.
     """
-
-    def first_copies(records: DataFrame) -> DataFrame:
-        sightings = (
-            records.withColumn("batch_time", F.current_timestamp())
-            .groupBy("record_ts", "record_key", "record_value")
-            .agg(
-                F.min(F.struct(*order_columns(records))).alias("first"),
-                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-            )
+    records = config.source.stream(spark)
+    sightings = (
+        records.withColumn("batch_time", F.current_timestamp())
+        .groupBy("record_ts", "record_key", "record_value")
+        .agg(
+            F.min(F.struct(*order_columns(records))).alias("first"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        # A group is emitted by every batch that touches it, and is new as long as only one batch has.
-        return to_records(sightings.where("is_new").select("*", "first.*"))
+    )
+    # A group is emitted by every batch that touches it, and is new as long as only one batch has.
+    first_copies = to_records(sightings.where("is_new").select("*", "first.*"))
+    return start_batches(config, first_copies, lambda rows, batch: batch.publish(OUTPUT, rows), uses_state_store=True)
+
+
+def join_tables(spark: SparkSession, config: JobConfig, right: FolderTopic | BrokerTopic) -> StreamingQuery:
+    """Read two topics as tables and keep them joined by key in the table ``joined``.
+
+    Each side of a row remembers the place of its update in its own topic and yields only to a later one,
+    so it does not matter how the two streams interleave, or whether they repeat updates.
+    """
+    sides = {"left_side": config.source, "right_side": right}
+    streams = []
+    for side, source in sides.items():
+        records = keyed(source.stream(spark))
+        pieces = F.col("sub_offset") if "sub_offset" in records.columns else F.lit(None).cast("array<int>")
+        update = F.struct(epoch_of(records).alias("epoch"), "log_offset", pieces.alias("sub_offset"), "record_value")
+        streams.append(records.select("record_key", update.alias(side)))
+    table, newest = _joined_table(config, right), {side: Measure(F.max, F.col(side)) for side in sides}
+
+    def step(updates: DataFrame, batch: Batch) -> None:
+        accumulate(batch, table, updates, newest)
+
+    return start_batches(config, streams[0].unionByName(streams[1], allowMissingColumns=True), step)
+
+
+def joined_rows(spark: SparkSession, config: JobConfig, right: FolderTopic | BrokerTopic) -> DataFrame:
+    """What ``join_tables`` has stored: each living ``record_key`` with its ``left_value`` and ``right_value``."""
+    values = (F.col(f"{side}_side.record_value").alias(f"{side}_value") for side in ("left", "right"))
+    rows = config.table(spark, _joined_table(config, right)).read().select("record_key", *values)
+    return rows.where("left_value IS NOT NULL OR right_value IS NOT NULL")
+
 
-    return start_aggregation(spark, config, TEXT, first_copies, lambda rows, batch: batch.publish(OUTPUT, rows))
+def _joined_table(config: JobConfig, right: FolderTopic | BrokerTopic) -> Table:
+    side = "struct<epoch bigint, log_offset bigint, sub_offset array<int>, record_value {}>"
+    values = f"left_side {side.format(config.source.value_type)}, right_side {side.format(right.value_type)}"
+    return Table("joined", keys="record_key string", values=values)
 
 
 def publish_shards(records: DataFrame, path: str, shard_count: int) -> None:
@@ -88,27 +122,27 @@ def publish_shards(records: DataFrame, path: str, shard_count: int) -> None:
         files.make_folder(records.sparkSession, f"{path}/shard={shard}")
 
 
-def shard_topic(path: str, shard: int) -> FolderTopic:
+def shard_topic(path: str, shard: int, value_type: str = "string") -> FolderTopic:
     """One of the shards that ``publish_shards`` wrote, as a topic."""
-    return FolderTopic(f"{path}/shard={shard}", topic_schema("string", "shard_offset bigint"))
+    return FolderTopic(f"{path}/shard={shard}", topic_schema(value_type, "shard_offset bigint"))
 
 
 def compact_topic(records: DataFrame, path: str) -> FolderTopic:
-    """Write the last raw record of each living key as the next generation under ``path``.
+    """Write the last raw record of each living key as the next generation under ``path``, whatever its type.
 
     A generation appears only when it is complete, and earlier ones stay for readers that still use them.
     """
     spark = records.sparkSession
     files.write_once(to_records(tables.compact(records)), files.next_numbered(spark, path, "generation"))
-    return compacted_topic(spark, path)
+    return compacted_topic(spark, path, dict(records.dtypes)["record_value"])
 
 
-def compacted_topic(spark: SparkSession, path: str) -> FolderTopic:
+def compacted_topic(spark: SparkSession, path: str, value_type: str = "string") -> FolderTopic:
     """The latest complete generation that ``compact_topic`` wrote."""
     generations = files.children(spark, path)
     if not generations:
         raise FileNotFoundError(f"no compacted log under {path}")
-    return FolderTopic(f"{path}/{generations[-1]}", redelivers=False)
+    return FolderTopic(f"{path}/{generations[-1]}", topic_schema(value_type), redelivers=False)
 
 
 def check_topics(spark: SparkSession, topics: Mapping[str, tuple[FolderTopic, ValueFormat]], path: str) -> DataFrame:

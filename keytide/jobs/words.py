@@ -6,14 +6,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keytide.formats.payloads import TEXT
 from keytide.functions.text import all_words, nonempty_words, trimmed_words
+from keytide.operators.running import row_count
 from keytide.operators.sketches import frequent_items
 from keytide.operators.stateless import ValueFunction, flat_map_values, map_records
-from keytide.reports.words import word_histogram
 from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.runner import start_aggregation, start_per_record
-from keytide.streaming.stateful import count_updates
+from keytide.streaming.runner import start_per_record
+from keytide.streaming.stateful import accumulate, count_updates
 
 WORD_COUNTS = "word-counts"
 WORD_TABLE = Table("word-counts", keys="word string", values="word_count bigint")
@@ -37,13 +37,12 @@ def count_words_keeping_trailing(spark: SparkSession, config: JobConfig) -> Stre
 
 def keep_word_table(spark: SparkSession, config: JobConfig) -> StreamingQuery:
     """Keep every word's current count in the table ``word-counts``, for readers that need no single updates."""
-    return start_aggregation(
-        spark,
-        config,
-        TEXT,
-        lambda lines: word_histogram(lines, "record_value", trimmed_words),
-        lambda counts, batch: batch.upsert(WORD_TABLE, counts),
-    )
+
+    def step(lines: DataFrame, batch: Batch) -> None:
+        words = lines.select(F.explode(trimmed_words(F.col("record_value"))).alias("word"))
+        accumulate(batch, WORD_TABLE, words, {"word_count": row_count()})
+
+    return start_per_record(spark, config, TEXT, step)
 
 
 def track_frequent_words(spark: SparkSession, config: JobConfig, capacity: int = 4000) -> StreamingQuery:
@@ -57,8 +56,7 @@ def track_frequent_words(spark: SparkSession, config: JobConfig, capacity: int =
         new_words = lines.agg(F.sum(F.array_size(words))).first()[0] or 0
         batch.notes["total_words"] = batch.notes.get("total_words", 0) + new_words
         weighted = lines.select(F.explode(words).alias("word"), F.lit(1).alias("count_estimate"))
-        if (earlier := batch.stored(WORD_SUMMARY)) is not None:
-            weighted = weighted.unionByName(earlier.drop("total_words"))
+        weighted = weighted.unionByName(batch.stored(WORD_SUMMARY).drop("total_words"))
         summary = frequent_items(weighted, "word", "count_estimate", capacity)
         batch.replace(WORD_SUMMARY, summary.withColumn("total_words", F.lit(batch.notes["total_words"])))
 

@@ -4,11 +4,18 @@ A maximum cannot be retracted by subtraction. Here each row is an interval of of
 answer at an offset is the largest value among the intervals that cover it. A hot group is cut into
 stretches; each sees the intervals that start or end inside it, plus a single *floor*: the largest
 value of those that pass over it entirely.
+
+A task sweeps through its stretches in sorted Arrow batches. From one batch to the next it carries
+only the rows that could still become the maximum: those that outlive every larger one.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from keytide.operators.skew import Stretches, plan_stretches
@@ -21,57 +28,78 @@ def live_maximum(lifetimes: DataFrame) -> DataFrame:
     """One row per group and offset at which one of its rows starts or ends, with ``max_value`` from then on.
 
     ``lifetimes`` has the group in ``record_key``, a finite double in ``record_value``, and the offsets
-    ``log_offset`` (included) and ``to_offset`` (excluded, null while the row lives). It is read several
-    times, so it should be stored. ``max_value`` is null when the group is empty.
+    ``log_offset`` (included, null if the row was there before) and ``to_offset`` (excluded, null while the
+    row lives). It is read several times, so it should be stored. ``max_value`` is null when the group is empty.
     """
-    last = F.coalesce(F.col("to_offset") - 1, F.lit(_LAST_OFFSET))
-    intervals = lifetimes.withColumns({"first": F.col("log_offset"), "last": last})
-    events = intervals.select(
-        "record_key", "record_value", "first", "last", F.explode(F.array("log_offset", "to_offset")).alias("at")
-    ).where(F.col("at").isNotNull())
-    stretches = plan_stretches(events, ["record_key"], ["at"])
-    events = stretches.number(events, "stretch").withColumn("is_event", F.lit(True))
+    moments = lifetimes.select("record_key", F.explode(F.array("log_offset", "to_offset")).alias("at"))
+    stretches = plan_stretches(moments.where("at IS NOT NULL"), ["record_key"], ["at"])
+    intervals = lifetimes.withColumn("last", F.coalesce(F.col("to_offset") - 1, F.lit(_LAST_OFFSET)))
+    intervals = stretches.number(intervals, "starts_in", F.col("log_offset"))
+    intervals = stretches.number(intervals, "ends_in", F.coalesce("to_offset", "last"))
+    # An interval gives its start and its end, and also heads the stretch of its end if that is another one.
+    entries = """inline(array(
+        struct(starts_in AS stretch, log_offset AS at, record_value AS value),
+        struct(nvl2(to_offset, ends_in, NULL) AS stretch, to_offset AS at, NULL AS value),
+        struct(nvl2(to_offset, nullif(ends_in, starts_in), NULL) AS stretch, NULL AS at, record_value AS value)))"""
+    events = intervals.selectExpr("record_key", "last", entries).where("stretch IS NOT NULL")
     if stretches.cuts:
-        events = events.unionByName(_floors(intervals, stretches))
-    schema = "log_offset bigint, record_key string, max_value double"
-    return events.groupBy("record_key", "stretch").applyInPandas(_sweep_stretch, schema)
+        events = events.unionByName(_floors(intervals, stretches), allowMissingColumns=True)
+    in_order = Window.partitionBy("record_key", "stretch").orderBy("at")
+    is_shown = F.col("at").isNotNull() & ~F.lead("at").over(in_order).eqNullSafe(F.col("at"))
+    marked = events.withColumns({"is_first": F.row_number().over(in_order) == 1, "is_shown": is_shown})
+    ordered = marked.sortWithinPartitions("record_key", "stretch", "at")
+    return ordered.mapInArrow(_sweep, "log_offset bigint, record_key string, max_value double")
 
 
 def _floors(intervals: DataFrame, stretches: Stretches) -> DataFrame:
     """For each stretch of a hot group, one endless interval with the largest value that passes over it."""
-    placed = stretches.number(intervals.where(stretches.is_hot()), "starts_in", F.col("log_offset"))
-    placed = stretches.number(placed, "ends_in", F.coalesce("to_offset", "last"))
     first, beyond = F.col("starts_in") + 1, F.col("ends_in") + F.col("to_offset").isNull().cast("int")
     # Two overlapping spans whose length is a power of two cover any range. A group of n stretches has
     # at most n log n such spans, which bounds what one task receives.
     length = F.when(beyond > first, F.pow(F.lit(2), F.length(F.bin(beyond - first)) - 1).cast("int"))
     spans = (
-        placed.withColumn("length", length)
+        intervals.where(stretches.is_hot())
+        .withColumn("length", length)
         .withColumn("first", F.explode(F.when(F.col("length") > 0, F.array(first, beyond - F.col("length")))))
         .groupBy("record_key", "first", "length")
-        .agg(F.max("record_value").alias("record_value"))
+        .agg(F.max("record_value").alias("value"))
     )
-    schema = "record_key string, stretch int, record_value double"
-    floors = spans.groupBy("record_key").applyInPandas(_sweep_spans, schema)
-    endless = {"first": F.lit(_FIRST_OFFSET), "last": F.lit(_LAST_OFFSET), "at": F.lit(0), "is_event": F.lit(False)}
-    return floors.withColumns(endless)
+    floors = spans.groupBy("record_key").applyInPandas(_sweep_spans, "record_key string, stretch int, value double")
+    return floors.withColumn("last", F.lit(_LAST_OFFSET))
 
 
 def _sweep_spans(key: tuple, spans: pd.DataFrame) -> pd.DataFrame:
     lowest = spans["first"].min()
     starts = spans["first"].to_numpy() - lowest
     stops = starts + spans["length"].to_numpy()
-    floors = covering_maximum(stops.max(), starts, stops, spans["record_value"].to_numpy())
+    floors = covering_maximum(stops.max(), starts, stops, spans["value"].to_numpy())
     stretches = lowest + np.arange(len(floors))
-    return pd.DataFrame({"record_key": key[0], "stretch": stretches, "record_value": floors}).dropna()
-
-
-def _sweep_stretch(key: tuple, events: pd.DataFrame) -> pd.DataFrame:
-    offsets = np.unique(events.loc[events["is_event"], "at"])
-    starts = np.searchsorted(offsets, events["first"], side="left")
-    stops = np.searchsorted(offsets, events["last"], side="right")
-    maxima = covering_maximum(len(offsets), starts, stops, events["record_value"].to_numpy())
-    return pd.DataFrame({"log_offset": offsets, "record_key": key[0], "max_value": maxima})
+    return pd.DataFrame({"record_key": key[0], "stretch": stretches, "value": floors}).dropna()
+
+
+def _sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    values, lasts = np.empty(0), np.empty(0, np.int64)
+    for batch in batches:
+        is_first, maxima = batch["is_first"].to_numpy(zero_copy_only=False), np.empty(len(batch))
+        for begin, end in pairwise(sorted({0, *np.flatnonzero(is_first).tolist(), len(batch)})):
+            rows, carried = batch[begin:end], 0 if is_first[begin] else len(values)
+            offsets = rows["at"].fill_null(_FIRST_OFFSET).to_numpy()
+            values = np.concatenate([values[:carried], rows["value"].to_numpy(zero_copy_only=False)])
+            lasts = np.concatenate([lasts[:carried], rows["last"].to_numpy()])
+            starts = np.maximum(0, np.arange(-carried, len(rows)))
+            stops = np.maximum(starts, np.searchsorted(offsets, lasts, side="right"))
+            maxima[begin:end] = covering_maximum(len(rows), starts, stops, values)
+            is_alive = (stops == len(rows)) & ~np.isnan(values)
+            values, lasts = _contenders(values[is_alive], lasts[is_alive])
+        columns = {"log_offset": batch["at"], "record_key": batch["record_key"]}
+        yield pa.record_batch({**columns, "max_value": pa.array(maxima, from_pandas=True)}).filter(batch["is_shown"])
+
+
+def _contenders(values: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The intervals whose value exceeds that of all which last longer."""
+    order = np.lexsort((values, lasts))[::-1]
+    kept = order[np.unique(np.maximum.accumulate(values[order]), return_index=True)[1]]
+    return values[kept], lasts[kept]
 
 
 def covering_maximum(size: int, starts: np.ndarray, stops: np.ndarray, values: np.ndarray) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from keytide.operators.folds import Fold
 from keytide.operators.stateless import ValueFunction, expand
-from keytide.records import to_records
+from keytide.records import keyed, log_position, to_records
 
 ADD = "add"
 SUBTRACT = "subtract"
@@ -55,23 +55,27 @@ class Retractable:
     neutral: int | float = 0
 
 
-def aggregate_retractions(steps: DataFrame, aggregates: Mapping[str, Retractable]) -> DataFrame:
-    """The final aggregates of each group in a ``retraction_log``. Emptied groups stay.
+def aggregate_table(
+    records: DataFrame, group: ValueFunction, value: ValueFunction, aggregates: Mapping[str, Retractable]
+) -> DataFrame:
+    """The aggregates of each group, in ``record_key``, at the end of a table's decoded changelog.
 
-    Each step's effect on the neutral total is computed in place and effects are combined before the
-    shuffle, so a group's size does not matter. The initial value joins them as one more effect.
+    Whatever was added and subtracted again cancels out, so only each key's last row has an effect. One row that
+    enters and leaves stands for the rest: it carries the initial value, and keeps a group that has emptied.
+    Both are found in one pass and combined before the shuffle, so no key's or group's size matters.
     """
-    value, is_addition = F.col("record_value"), F.col("step") == ADD
-    effects, initials, totals = [], [], []
+    row = F.struct(group(F.col("record_value")).alias("group"), value(F.col("record_value")).alias("value"))
+    contribution = F.when(row["group"].isNotNull() & row["value"].isNotNull(), row)
+    twice = keyed(records).withColumn("row", contribution).withColumn("stays", F.explode(F.lit([True, False])))
+    stays, found = F.col("stays"), F.col("row.value")
+    slots = twice.groupBy("stays", F.when(stays, F.col("record_key")), F.when(~stays, F.col("row.group")))
+    last_rows = slots.agg(F.max_by("row", log_position(records)).alias("row")).where("row IS NOT NULL")
+    totals = []
     for name, each in aggregates.items():
-        neutral = F.lit(each.neutral)
-        effect = F.when(is_addition, each.adder(neutral, value)).otherwise(each.subtractor(neutral, value))
-        effects.append(each.combine(effect).alias(name))
-        initials.append(each.initial.alias(name))
-        totals.append(each.combine(F.col(name)).alias(name))
-    per_group = steps.groupBy("record_key").agg(*effects)
-    with_initial = per_group.select("record_key", F.inline(F.array(F.struct(*aggregates), F.struct(*initials))))
-    return with_initial.groupBy("record_key").agg(*totals)
+        passing = each.subtractor(each.adder(each.initial, found), found)
+        effect = F.when(stays, each.adder(F.lit(each.neutral), found)).otherwise(passing)
+        totals.append(each.combine(effect).alias(name))
+    return last_rows.groupBy(F.col("row.group").alias("record_key")).agg(*totals)
 
 
 def retracting_fold(

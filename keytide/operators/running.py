@@ -50,6 +50,21 @@ def shown_amount() -> Column:
     return amounts.shown_total(F.col("exact_amount"), F.col("vast_amount"))
 
 
+BALANCE_COLUMNS = f"{AMOUNT_COLUMNS}, vast_count bigint"
+
+
+def balance_measures(amount: Column, sign: Column) -> dict[str, Measure]:
+    """``amount_measures`` for amounts that enter with the ``sign`` 1 and can leave again with -1."""
+    vast_count = Measure(F.sum, F.when(amounts.is_vast(amount), sign).otherwise(0).cast("bigint"))
+    return {**amount_measures(sign * amount), "vast_count": vast_count}
+
+
+def shown_balance() -> Column:
+    """The total for ``balance_measures``. Once all vast amounts have left, what their rounding left does not show."""
+    vast = F.when(F.col("vast_count") != 0, F.col("vast_amount")).otherwise(0.0)
+    return amounts.shown_total(F.col("exact_amount"), vast)
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
     """One row per key with the final value of each measure."""
     return rows.groupBy(*keys).agg(*(each.aggregate(each.value).alias(name) for name, each in measures.items()))

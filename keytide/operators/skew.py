@@ -77,19 +77,29 @@ class Stretches:
         return rows.drop("_place")
 
 
-def plan_stretches(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Stretches:
+@dataclass(frozen=True)
+class KeySizes:
+    """How many rows there are, and how many of them the busiest key has."""
+
+    total: int
+    busiest: int
+
+
+def plan_stretches(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), sizes: KeySizes | None = None
+) -> Stretches:
     """Find the hot keys of ``rows`` and cut them along the leading integer columns of ``order``.
 
-    This reads ``rows`` twice, so pass something cheap: stored or cached rows, or the raw topic of
-    which they are a part. Order columns must not be null.
+    This reads ``rows`` twice, so pass something cheap: stored or cached rows, or the raw topic of which they
+    are a part. Known ``sizes`` spare one read, and both if no key is hot. Order columns must not be null.
     """
     conf, types = rows.sparkSession.conf, dict(rows.dtypes)
     order = list(takewhile(lambda name: types[name] in ("int", "bigint"), order))
-    total, min_rows = rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    if total <= min_rows:
-        return Stretches(keys, order)
+    total, min_rows = sizes.total if sizes else rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
     partition_rows = total // int(conf.get("spark.sql.shuffle.partitions"))
     hot_rows = max(1, min_rows, total // _MAX_HOT_KEYS, min(partition_rows // 4, _ALWAYS_HOT_ROWS))
+    if (sizes.busiest if sizes else total) <= hot_rows:
+        return Stretches(keys, order)
     step = min(_SAMPLES_PER_STRETCH, math.ceil(hot_rows / _STRETCHES_OF_SMALLEST_HOT_KEY))
     hot_samples = _STRETCHES_OF_SMALLEST_HOT_KEY * step
     sample = rows.select(_key_hash(keys), *order).sample(fraction=min(1.0, hot_samples / hot_rows), seed=0).collect()

@@ -13,12 +13,13 @@ from keytide.functions.json_text import is_tombstone
 from keytide.operators.running import Measure, running
 from keytide.operators.skew import Stretches, plan_stretches
 from keytide.records import keyed, log_position, order_columns
+from keytide.session import materialize
 
 
-def latest(rows: DataFrame, key: str = "record_key") -> DataFrame:
-    """Each key's last row in log order, tombstones included."""
+def latest(rows: DataFrame, key: str = "record_key", *aggregates: Column) -> DataFrame:
+    """Each key's last row in log order, tombstones included, and any further ``aggregates`` of its rows."""
     last = [F.max_by(name, log_position(rows)).alias(name) for name in rows.columns if name != key]
-    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*last)
+    return rows.where(F.col(key).isNotNull()).groupBy(key).agg(*last, *aggregates)
 
 
 def current_rows(records: DataFrame) -> DataFrame:
@@ -27,7 +28,12 @@ def current_rows(records: DataFrame) -> DataFrame:
 
 
 def compact(raw_records: DataFrame) -> DataFrame:
-    """``current_rows`` for an undecoded JSON topic. Values stay as they are, even malformed ones."""
+    """``current_rows`` for an undecoded topic. Values stay as they are, even malformed ones.
+
+    Text is deleted by JSON's tombstones, any other type only by null.
+    """
+    if dict(raw_records.dtypes)["record_value"] != "string":
+        return current_rows(raw_records)
     return latest(raw_records).where(~is_tombstone(F.col("record_value")))
 
 
@@ -88,4 +94,5 @@ def lifetimes(records: DataFrame, stretches: Stretches | None = None) -> DataFra
 def versions(records: DataFrame, stretches: Stretches | None = None) -> DataFrame:
     """``lifetimes`` in which a record that repeats the current row continues it."""
     stretches = stretches or plan_stretches(keyed(records), ["record_key"], order_columns(records))
-    return lifetimes(changes(records, stretches=stretches).where(is_altering()).drop("old_value"), stretches)
+    altering = changes(records, stretches=stretches).where(is_altering()).drop("old_value")
+    return lifetimes(materialize(altering, "altering-changes"), stretches)

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from keytide.formats.payloads import CLICK
 from keytide.jobs import merchants as jobs
-from keytide.jobs import sketches
+from keytide.jobs import retention, sketches
+from keytide.jobs.topics import join_tables, joined_rows
+from keytide.operators.aggregates import count_by
 from keytide.plans.datasets import WEEK_4, catch_up, fresh_config, records, run_to_end, topic
-from keytide.records import stacked
+from keytide.records import log_position, stacked
 from keytide.reports import merchants as reports
 from keytide.session import shared_folder
+from keytide.sources import files
+from keytide.sources.folder_topic import FolderTopic
 from keytide.streaming.config import JobConfig
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 
@@ -54,16 +58,46 @@ def merchant_menu_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_chain_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per counter and merchant, the last count of the three linked jobs and how many counts they published."""
-    run = catch_up(spark, jobs.run_chain, topic(data_dir, "merchant_events"))
+    run = catch_up(spark, jobs.run_chain, topic(data_dir, "merchant_events", ordered=False))
     _, orders, menus = jobs.chain_configs(run)
     stages = {jobs.ORDER_COUNTS: orders, jobs.MENU_COUNTS: menus}
-    updates = {name: _published_counts(spark, stage, name, "published") for name, stage in stages.items()}
-    by_merchant = stacked("counter", updates).groupBy("counter", "merchant_id")
-    return by_merchant.agg(
-        F.max_by("published", "log_offset").alias("final_count"), F.count("*").alias("updates_published")
+    updates = stacked("counter", {name: stage.read_topic(spark, name, "bigint") for name, stage in stages.items()})
+    return updates.groupBy("counter", _merchant_id()).agg(
+        F.max_by("record_value", log_position(updates)).alias("final_count"), F.count("*").alias("updates_published")
     )
 
 
+def merchant_apps_recovery_job(spark: SparkSession, data_dir: str, rewind_to: datetime = WEEK_4) -> DataFrame:
+    """Every count of two separate counters after their router was rewound, and how often each click was delivered."""
+    router = catch_up(spark, jobs.route_clicks, topic(data_dir, "merchant_events"))
+    if rewound := router.rewound_to(spark, rewind_to):
+        run_to_end(spark, jobs.route_clicks, rewound)
+    counted = {}
+    for job, link_name, name in (
+        (jobs.count_orders, jobs.ORDER_EVENTS, jobs.ORDER_COUNTS),
+        (jobs.count_menu_accesses, jobs.MENU_EVENTS, jobs.MENU_COUNTS),
+    ):
+        link = FolderTopic(router.topic_path(link_name), redelivers=True)
+        counts = _published_counts(spark, catch_up(spark, job, link), name, "running_count")
+        counted[name] = counts.join(count_by(link.read(spark), "log_offset", "delivery_count"), "log_offset")
+    return stacked("counter", counted).select("log_offset", "counter", "merchant_id", "running_count", "delivery_count")
+
+
+def merchant_count_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored join of the two counters' topics, read as tables: each merchant's latest counts and their ratio."""
+    topics = []
+    for job, source, name in (
+        (jobs.count_orders, "order_feed", jobs.ORDER_COUNTS),
+        (jobs.count_menu_accesses, "merchant_events", jobs.MENU_COUNTS),
+    ):
+        topics.append(catch_up(spark, job, topic(data_dir, source)).output_topic(name, "bigint"))
+        files.make_folder(spark, topics[-1].path)
+    orders, menus = topics
+    joined = joined_rows(spark, catch_up(spark, join_tables, orders, menus), menus)
+    counts = joined.toDF("merchant_id", "order_count", "menu_count")
+    return counts.withColumn("orders_per_menu", F.try_divide("order_count", "menu_count"))
+
+
 def merchant_branch_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored tables of each merchant's latest order and latest menu access."""
     run = catch_up(spark, jobs.keep_click_tables, topic(data_dir, "merchant_events"))
@@ -96,7 +130,15 @@ def stream_backfill_handover(spark: SparkSession, data_dir: str, handover: datet
 def stream_merchant_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored bursts of each merchant's clicks, which pauses of over half an hour separate."""
     run = catch_up(spark, jobs.keep_sessions, topic(data_dir, "merchant_events", ordered=False))
-    return run.table(spark, jobs.SESSIONS).read()
+    sessions = run.table(spark, jobs.SESSIONS).read()
+    return sessions.select("merchant_id", "session_start", "session_end", "click_count", "order_count")
+
+
+def stream_state_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows and sessions that expired after a day, and the entries that the job's bounded state still holds."""
+    run = catch_up(spark, retention.track_recent_activity, topic(data_dir, "merchant_events"))
+    expired = run.read_side(spark, retention.EXPIRED, retention.ENTRY_SCHEMA).withColumn("is_expired", F.lit(True))
+    return expired.unionByName(retention.open_entries(spark, run).withColumn("is_expired", F.lit(False)))
 
 
 def stream_orders_with_last_menu(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,45 @@ MERCHANT_CHAIN_JOB = f"""
            count(*) AS final_count, count(*) AS updates_published
     FROM {_ORDERS_AND_MENUS} GROUP BY ALL"""
 
+MERCHANT_APPS_RECOVERY_JOB = f"""
+    SELECT log_offset, if(place = 'ORDER', 'merchant-order-count', 'merchant-menu-access-count') AS counter,
+           merchant_id, row_number() OVER (PARTITION BY place, merchant_id ORDER BY log_offset) AS running_count,
+           CAST(if(log_offset >= (SELECT min(log_offset) FROM merchant_events WHERE {UTC_TS} >= TIMESTAMP '2025-03-24'),
+                   2, 1) AS BIGINT) AS delivery_count
+    FROM {_ORDERS_AND_MENUS}"""
+
+MERCHANT_COUNT_JOIN_JOB = f"""
+    SELECT *, order_count / menu_count AS orders_per_menu
+    FROM (SELECT merchant_id, max(order_count) AS order_count FROM ({MERCHANT_ORDER_COUNT_JOB}) GROUP BY ALL)
+    FULL JOIN (SELECT merchant_id, max(menu_count) AS menu_count FROM ({MERCHANT_MENU_COUNT_JOB}) GROUP BY ALL)
+    USING (merchant_id)"""
+
+STREAM_STATE_RETENTION = f"""
+    WITH clocked AS (
+        SELECT record_key AS merchant_id, {UTC_TS} AS clicked_at, record_value,
+               max({UTC_TS}) OVER (ORDER BY log_offset) - INTERVAL 24 HOUR AS horizon
+        FROM {clicks("merchant_events")} WHERE status = 'valid' AND record_key IS NOT NULL),
+    paused AS (
+        SELECT *, clicked_at > lag(clicked_at) OVER (PARTITION BY merchant_id ORDER BY clicked_at) + INTERVAL 30 MINUTE
+                  AS follows_pause
+        FROM (SELECT DISTINCT merchant_id, clicked_at, record_value FROM clocked WHERE clicked_at >= horizon)),
+    counted AS (
+        SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY merchant_id ORDER BY clicked_at) AS session_number
+        FROM paused),
+    entries AS (
+        SELECT 'window' AS kind, merchant_id, date_trunc('hour', clicked_at) AS start_ts,
+               date_trunc('hour', clicked_at) + INTERVAL 1 HOUR AS end_ts, count(*) AS click_count
+        FROM counted GROUP BY ALL
+        UNION ALL
+        SELECT 'session', merchant_id, min(clicked_at), max(clicked_at), count(*)
+        FROM counted GROUP BY merchant_id, session_number
+        UNION ALL
+        SELECT 'seen', merchant_id, clicked_at, clicked_at, count(*) FROM counted GROUP BY merchant_id, clicked_at)
+    SELECT * FROM (
+        SELECT *, (SELECT max(horizon) FROM clocked) > end_ts + to_minutes(if(kind = 'session', 30, 0)) AS is_expired
+        FROM entries)
+    WHERE kind <> 'seen' OR NOT is_expired"""
+
 MERCHANT_BRANCH_TABLES_JOB = f"""
     SELECT if(place = 'ORDER', 'orders-table', 'menus-table') AS table_name, merchant_id,
            max(log_offset) AS log_offset, arg_max(clicked_at, log_offset) AS record_ts, count(*) AS update_count

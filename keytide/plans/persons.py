@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from keytide.formats.payloads import SALE
 from keytide.jobs import persons as jobs
 from keytide.jobs.loading import publish_table
+from keytide.models.head_count import HEAD_COUNT
 from keytide.operators import tables
+from keytide.operators.running import shown_balance
 from keytide.operators.skew import Stretches, plan_stretches
 from keytide.plans.datasets import WEEK_2, WEEK_3, WEEK_4, catch_up, records, table, topic
 from keytide.reports import persons as reports
@@ -41,11 +43,26 @@ def country_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def country_custom_aggregate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every head count, peak and mean amount that a job with the caller's own adder and subtractor publishes."""
+    run = catch_up(spark, jobs.count_heads_by_country, topic(data_dir, "person_sales"))
+    states = HEAD_COUNT.parse(run.read_topic(spark, jobs.GROUP_STATES, "string", "step string"))
+    return states.select("log_offset", "step", F.col("record_key").alias("country"), "value.*")
+
+
+def country_max_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every largest current amount of a country that the streaming job publishes; null once nobody is left."""
+    run = catch_up(spark, jobs.track_country_maxima, topic(data_dir, "person_sales"))
+    maxima = run.read_topic(spark, jobs.COUNTRY_MAXIMA, "double")
+    return maxima.selectExpr("log_offset", "record_key AS country", "record_value AS max_amount")
+
+
 def stream_country_totals_from_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored head counts and totals per country when the stream starts from the snapshot."""
     snapshot = table(spark, data_dir, "person_snapshot")
     run = catch_up(spark, jobs.keep_country_table, topic(data_dir, "person_sales"), snapshot)
-    return reports.shown_totals(run.table(spark, jobs.COUNTRY_TABLE).read())
+    countries = run.table(spark, jobs.COUNTRY_TABLE).read()
+    return countries.select("country", "person_count", shown_balance().alias("total_amount"))
 
 
 def stream_person_table_any_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +123,7 @@ def person_regroup_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_totals_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's final head count and total; a country that everyone has left shows zeros."""
-    return reports.country_totals(_changes(spark, data_dir))
+    return reports.country_totals(_updates(spark, data_dir))
 
 
 def country_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,13 +16,14 @@ _STEPS = f"""(
     SELECT log_offset, record_ts, 'add', record_key, country, amount
     FROM {_CHANGES} WHERE country IS NOT NULL AND amount IS NOT NULL)"""
 
+_SIGN = "if(step = 'add', 1, -1)"
+_STEP_ORDER = "OVER (PARTITION BY country ORDER BY log_offset, step DESC)"
+
 _CHANGE_TYPE = """CASE WHEN was_present AND is_present THEN 'update' WHEN is_present THEN 'insert'
                        WHEN was_present THEN 'delete' ELSE 'noop' END"""
 
 COUNTRY_TOTALS_JOB = f"""
-    SELECT log_offset, step, country,
-           {money_sum("delta", "OVER (PARTITION BY country ORDER BY log_offset, step DESC)")} AS total_amount
-    FROM {_STEPS}"""
+    SELECT log_offset, step, country, {money_sum("delta", _STEP_ORDER, _SIGN)} AS total_amount FROM {_STEPS}"""
 
 STREAM_PERSON_TABLE_ANY_ORDER = f"""
     SELECT record_key AS person_key, log_offset, NOT is_present AS is_deleted, country, amount
@@ -93,9 +94,19 @@ COUNTRY_MAX_CHANGELOG = f"""
      AND touch.log_offset <= coalesce(living.next_offset - 1, 9223372036854775807)
     GROUP BY ALL"""
 
+COUNTRY_MAX_JOB = COUNTRY_MAX_CHANGELOG
+
+COUNTRY_CUSTOM_AGGREGATE_JOB = f"""
+    SELECT log_offset, step, country, person_count, max(person_count) {_STEP_ORDER} AS peak_count,
+           total / nullif(person_count, 0) AS mean_amount
+    FROM (SELECT *, CAST(sum({_SIGN}) {_STEP_ORDER} AS BIGINT) AS person_count,
+                 {money_sum("delta", _STEP_ORDER, _SIGN)} AS total
+          FROM {_STEPS})"""
+
 COUNTRY_DAILY_BALANCES = f"""
     SELECT DISTINCT country, booking_date, count(*) OVER one_day AS booking_count,
-           {money_sum("delta", "OVER one_day")} AS net_change, {money_sum("delta", "OVER so_far")} AS closing_total
+           {money_sum("delta", "OVER one_day")} AS net_change,
+           {money_sum("delta", "OVER so_far", _SIGN)} AS closing_total
     FROM (SELECT *, {UTC_DATE} AS booking_date FROM {_STEPS})
     WINDOW one_day AS (PARTITION BY country, booking_date), so_far AS (PARTITION BY country ORDER BY booking_date)"""
 

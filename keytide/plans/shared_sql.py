@@ -46,10 +46,14 @@ def clicks(topic: str) -> str:
         FROM {_with_status(topic, _fits("place", "VARCHAR"))})"""
 
 
-def money_sum(amount: str, over: str = "") -> str:
-    """An exact sum with two decimals, as an aggregate or, with ``over``, as a window function."""
+def money_sum(amount: str, over: str = "", sign: str = "1") -> str:
+    """An exact sum with two decimals, as an aggregate or, with ``over``, as a window function.
+
+    ``sign`` is -1 for a row that takes an earlier one back.
+    """
     exact = f"sum(CAST(CAST(if(abs({amount}) < 1e18, {amount}, 0) AS VARCHAR) AS DECIMAL(38, 10))) {over}"
-    vast = f"sum(if(abs({amount}) >= 1e18, {amount}, 0)) {over}"
+    vast_sum, vast_count = (f"sum(if(abs({amount}) >= 1e18, {each}, 0)) {over}" for each in (amount, sign))
+    vast = f"if({vast_count} = 0, 0, {vast_sum})"
     return f"(CAST(round({exact}, 2) AS DOUBLE) + {vast})"
 
 

@@ -31,7 +31,8 @@ def temperature_alarm_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_station_hopping_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored statistics per station for six-hour windows that start every two hours."""
     run = catch_up(spark, jobs.keep_window_stats, topic(data_dir, "temperature_readings", ordered=False))
-    return run.table(spark, jobs.WINDOW_STATS).read()
+    windows = run.table(spark, jobs.WINDOW_STATS).read().withColumnRenamed("temperature_sum", "mean_temperature")
+    return windows.withColumn("mean_temperature", F.col("mean_temperature") / F.col("reading_count"))
 
 
 def station_smoothing_fold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +65,5 @@ def station_learned_alarms(spark: SparkSession, data_dir: str, cutoff: datetime
     """The readings from ``cutoff`` on, scored as a stream against daily cycles learned from those before it."""
     model_path = shared_folder(spark, "station-models")
     daily_cycle.train(_readings(spark, data_dir), cutoff, model_path)
-    run = catch_up(spark, jobs.raise_learned_alarms, topic(data_dir, "temperature_readings"), model_path)
+    run = catch_up(spark, jobs.raise_learned_alarms, topic(data_dir, "temperature_readings", ordered=False), model_path)
     return run.read_side(spark, jobs.SCORES, jobs.SCORE_SCHEMA)

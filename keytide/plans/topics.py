@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keytide.formats.json_object import JsonFormat
 from keytide.formats.payloads import CLICK, INTEGER, READING, SALE
-from keytide.jobs import loading
+from keytide.jobs import loading, persons, words
 from keytide.jobs import topics as jobs
 from keytide.operators.skew import lookup_join
 from keytide.plans.datasets import catch_up, records, table, topic
@@ -28,14 +29,16 @@ CHANGELOGS = ("country_sales", "person_sales")
 def topic_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The copy of ``merchant_events``."""
     run = catch_up(spark, jobs.copy_topic, topic(data_dir, "merchant_events"))
-    return run.read_topic(spark, jobs.OUTPUT).drop("sub_offset")
+    return run.read_topic(spark, jobs.OUTPUT).drop("epoch", "sub_offset")
 
 
 def record_peek_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each forwarded row of ``number_records`` next to the line that was traced for it."""
+    """Each forwarded row of ``number_records`` with its traced line, or null unless it was traced as often."""
     run = catch_up(spark, jobs.peek_records, topic(data_dir, "number_records"))
-    lines = run.read_side(spark, jobs.TRACE, TRACE_SCHEMA).select("log_offset", "trace_line").distinct()
-    traced = lookup_join(run.read_topic(spark, jobs.OUTPUT), lines, "log_offset", "left")
+    forwarded, lines = run.read_topic(spark, jobs.OUTPUT), run.read_side(spark, jobs.TRACE, TRACE_SCHEMA)
+    both = lines.unionByName(forwarded.select("log_offset"), allowMissingColumns=True)
+    line = F.when(2 * F.count("trace_line") == F.count("*"), F.max("trace_line")).alias("trace_line")
+    traced = lookup_join(forwarded, both.groupBy("log_offset").agg(line), "log_offset", "left")
     return traced.select("log_offset", "record_key", "record_value", "trace_line")
 
 
@@ -48,7 +51,7 @@ def record_foreach_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """``order_feed`` as forwarded without its producers' resends."""
     run = catch_up(spark, jobs.drop_resends, topic(data_dir, "order_feed"))
-    return run.read_topic(spark, jobs.OUTPUT).drop("sub_offset")
+    return run.read_topic(spark, jobs.OUTPUT).drop("epoch", "sub_offset")
 
 
 def keyed_shard_publish(spark: SparkSession, data_dir: str, shard_count: int = 12) -> DataFrame:
@@ -65,6 +68,23 @@ def person_log_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.read(spark).select("record_key", "log_offset", "record_ts", "record_value")
 
 
+def typed_topic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topics of word counts and of country totals, each compacted to its last update per key."""
+    compacted = {}
+    for job, source, name, value_type in (
+        (words.count_words, "text_lines", words.WORD_COUNTS, "bigint"),
+        (persons.total_by_country, "person_sales", persons.COUNTRY_TOTALS, "double"),
+    ):
+        updates = catch_up(spark, job, topic(data_dir, source)).read_topic(spark, name, value_type)
+        values = [
+            F.expr(f"{'record_value' if each == value_type else 'NULL'}::{each} AS {column}")
+            for column, each in (("long_value", "bigint"), ("double_value", "double"))
+        ]
+        rewritten = jobs.compact_topic(updates, shared_folder(spark, "compacted")).read(spark)
+        compacted[name] = rewritten.select("record_key", F.col("log_offset").alias("source_offset"), *values)
+    return stacked("topic_name", compacted)
+
+
 def producer_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines of ``producer_lines`` as found in the topics they were loaded into."""
     path = shared_folder(spark, "loaded")
@@ -79,6 +99,13 @@ def topic_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.check_topics(spark, typed_topics, shared_folder(spark, "bad-records"))
 
 
+def topic_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that producers really send in each JSON topic, misspelt and new ones included."""
+    formats = {name: each for name, each in TOPIC_FORMATS.items() if isinstance(each, JsonFormat)}
+    profiles = {name: reports.field_profile(records(spark, data_dir, name), each) for name, each in formats.items()}
+    return stacked("topic_name", profiles)
+
+
 def topic_key_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest key of each typed topic, and the number of shards beyond which it keeps consumers waiting."""
     return stacked("topic_name", {name: reports.key_skew(topic(data_dir, name).read(spark)) for name in TOPIC_FORMATS})

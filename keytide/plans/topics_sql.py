@@ -1,6 +1,8 @@
 """The exact topic queries in DuckDB's SQL."""
 
+from keytide.plans.persons_sql import COUNTRY_TOTALS_JOB
 from keytide.plans.shared_sql import IS_TOMBSTONE, KEY_ORDER, NUMBERS, READINGS, UTC_DATE, UTC_TS, clicks, sales
+from keytide.plans.words_sql import WORD_COUNT_JOB
 
 _PRINTED = "'key=' || coalesce(record_key, 'null') || ', value=' || coalesce(record_value, 'null')"
 
@@ -19,6 +21,14 @@ PERSON_LOG_COMPACTION = f"""
     FROM person_sales WHERE record_key IS NOT NULL
     QUALIFY lead(log_offset) {KEY_ORDER} IS NULL AND NOT {IS_TOMBSTONE}"""
 
+TYPED_TOPIC_COMPACTION = f"""
+    SELECT 'word-counts' AS topic_name, word AS record_key, max(log_offset) AS source_offset,
+           max(running_count) AS long_value, CAST(NULL AS DOUBLE) AS double_value
+    FROM ({WORD_COUNT_JOB}) GROUP BY word
+    UNION ALL
+    SELECT 'country-totals', country, max(log_offset), NULL, last(total_amount ORDER BY log_offset, step DESC)
+    FROM ({COUNTRY_TOTALS_JOB}) GROUP BY country"""
+
 PRODUCER_LINES_LOAD = """
     SELECT line_id, topic_name, row_number() OVER (PARTITION BY topic_name ORDER BY line_id) - 1 AS new_offset,
            split_part(line_text, ':', 1) AS record_key, substr(line_text, strpos(line_text, ':') + 1) AS record_value
@@ -76,3 +86,25 @@ TOPIC_LATENESS_PROFILE = f"""
                  max(epoch_us(record_ts)) OVER (ORDER BY log_offset) - epoch_us(record_ts) AS lateness
           FROM merchant_events)
     GROUP BY event_date"""
+
+_DECLARED_FIELDS = {
+    "merchant_events": ["place"],
+    "order_feed": ["place"],
+    "country_sales": ["country", "amount"],
+    "person_sales": ["country", "amount"],
+    "temperature_readings": ["station", "temperature", "timestamp"],
+}
+
+TOPIC_FIELD_PROFILE = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS topic_name, member.key AS field_name,
+           CASE WHEN member.type = 'VARCHAR' THEN 'string'
+                WHEN member.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(member.type) END AS json_type,
+           count(*) AS record_count, min(log_offset) AS first_offset, max(log_offset) AS last_offset,
+           list_contains({declared}, member.key) AS is_declared
+    FROM (SELECT DISTINCT log_offset, doc FROM {_WITH_STATUS[name]} WHERE json_type(doc) = 'OBJECT'),
+         json_each(doc) AS member
+    GROUP BY ALL"""
+    for name, declared in _DECLARED_FIELDS.items()
+)

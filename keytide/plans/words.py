@@ -40,7 +40,7 @@ def stream_word_count_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent words of the stream: all with a share of 0.1% or more, and none below 0.05%."""
-    run = catch_up(spark, jobs.track_frequent_words, topic(data_dir, "text_lines"))
+    run = catch_up(spark, jobs.track_frequent_words, topic(data_dir, "text_lines", ordered=False))
     summary = run.table(spark, jobs.WORD_SUMMARY).read()
     return summary.where(F.col("count_estimate") > REPORTED_SHARE * F.col("total_words"))
 

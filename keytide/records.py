@@ -9,6 +9,9 @@
 ``sub_offset``
     Present once a record has been expanded into several: the path of positions that orders the
     pieces within their ``log_offset``. It keeps the order total without renumbering the log.
+``epoch``
+    Present in what a job publishes for an input whose offsets come in any order. It rises from batch to
+    batch and leads the order, so a key's last update is its newest even if an old offset caused it.
 """
 
 from collections.abc import Mapping
@@ -22,13 +25,23 @@ RAW_SCHEMA = "log_offset bigint, record_ts timestamp, record_key string, record_
 
 def topic_schema(value_type: str = "string", *extra_columns: str) -> str:
     """The schema of a topic that a job has written, given the type of its values."""
-    columns = "log_offset bigint, sub_offset array<int>, record_ts timestamp, record_key string"
+    columns = "epoch bigint, log_offset bigint, sub_offset array<int>, record_ts timestamp, record_key string"
     return ", ".join([columns, f"record_value {value_type}", *extra_columns])
 
 
 def order_columns(records: DataFrame) -> list[str]:
     """The columns that put ``records`` in log order."""
-    return [name for name in ("log_offset", "sub_offset") if name in records.columns]
+    return [name for name in ("epoch", "log_offset", "sub_offset") if name in records.columns]
+
+
+def epoch_of(records: DataFrame) -> Column:
+    """Each record's epoch; 0 where none is stated."""
+    return F.coalesce("epoch", F.lit(0)) if "epoch" in records.columns else F.lit(0).cast("bigint")
+
+
+def with_stated_epochs(records: DataFrame) -> DataFrame:
+    """Records as read from files, of which most have no epochs, with 0 in place of those."""
+    return records.withColumn("epoch", epoch_of(records)) if "epoch" in records.columns else records
 
 
 def log_position(records: DataFrame) -> Column:

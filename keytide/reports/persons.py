@@ -6,14 +6,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from keytide.functions.amounts import exact_part, shown_total, sum_amounts, vast_part
+from keytide.functions.amounts import exact_part, sum_amounts, vast_part
 from keytide.functions.clock import utc_date
 from keytide.operators import tables
 from keytide.operators.aggregates import groupable
 from keytide.operators.live_maximum import live_maximum
 from keytide.operators.random_walk import stationary_shares
-from keytide.operators.regroup import Retractable, aggregate_retractions, retraction_log, signed
-from keytide.operators.running import amount_measures, row_count, shown_amount, summarize
+from keytide.operators.regroup import Retractable, aggregate_table, retraction_log, signed
+from keytide.operators.running import balance_measures, row_count, shown_amount, shown_balance, summarize
 from keytide.operators.stateless import ValueFunction, map_records
 from keytide.session import materialize
 
@@ -32,9 +32,19 @@ def change_columns() -> list[Column]:
     return [F.col("record_key").alias("person_key"), tables.change_type().alias("change_type"), *fields]
 
 
+def country_of(sale: Column) -> Column:
+    """The group to which a person's row contributes."""
+    return sale["country"]
+
+
+def amount_of(sale: Column) -> Column:
+    """What a person's row contributes."""
+    return sale["amount"]
+
+
 def country_steps(changes: DataFrame) -> DataFrame:
     """The amounts that the changes take from and add to countries, as a retraction log."""
-    return retraction_log(changes, group=lambda sale: sale["country"], value=lambda sale: sale["amount"])
+    return retraction_log(changes, country_of, amount_of)
 
 
 def country_deltas(changes: DataFrame) -> DataFrame:
@@ -48,8 +58,8 @@ def country_deltas(changes: DataFrame) -> DataFrame:
     )
 
 
-def country_totals(changes: DataFrame) -> DataFrame:
-    """Each country's final head count and total; a country that everyone has left shows zeros."""
+def country_totals(updates: DataFrame) -> DataFrame:
+    """Each country's final head count and total after the decoded ``updates``; an emptied country shows zeros."""
 
     def total_of(part: ValueFunction) -> Retractable:
         return Retractable(
@@ -63,35 +73,31 @@ def country_totals(changes: DataFrame) -> DataFrame:
         "exact_amount": total_of(exact_part),
         "vast_amount": total_of(vast_part),
     }
-    totals = aggregate_retractions(country_steps(changes), aggregates)
-    return shown_totals(totals.withColumnRenamed("record_key", "country"))
+    totals = aggregate_table(updates, country_of, amount_of, aggregates)
+    return totals.select(F.col("record_key").alias("country"), "person_count", shown_amount().alias("total_amount"))
 
 
-def shown_totals(countries: DataFrame) -> DataFrame:
-    """Countries with a ``person_count`` and the two parts of a sum of money, shown as one ``total_amount``."""
-    total = F.when(F.col("person_count") > 0, shown_amount()).otherwise(0.0)
-    return countries.select("country", "person_count", total.alias("total_amount"))
+def country_intervals(lifetimes: DataFrame) -> DataFrame:
+    """The table's contributing ``lifetimes`` as amounts keyed by country."""
+    by_country = groupable(map_records(lifetimes, lambda _, sale: (country_of(sale), amount_of(sale))))
+    return by_country.select("record_key", "record_value", "log_offset", "to_offset")
 
 
 def country_maxima(lifetimes: DataFrame) -> DataFrame:
     """The largest current amount of a country whenever one of the table's ``lifetimes`` begins or ends in it."""
-    by_country = groupable(map_records(lifetimes, lambda _, sale: (sale["country"], sale["amount"])))
-    intervals = by_country.select("record_key", "record_value", "log_offset", "to_offset")
-    maxima = live_maximum(materialize(intervals, "lifetimes"))
+    maxima = live_maximum(materialize(country_intervals(lifetimes), "lifetimes"))
     return maxima.withColumnsRenamed({"record_key": "country", "max_value": "max_amount"})
 
 
 def daily_balances(changes: DataFrame) -> DataFrame:
     """Each country's bookings per UTC day of the records that caused them, and its total at each day's end."""
     booking = {"country": F.col("record_key"), "booking_date": utc_date(F.col("record_ts"))}
-    measures = {"booking_count": row_count(), **amount_measures(signed(F.col("record_value")))}
-    so_far = Window.partitionBy("country").orderBy("booking_date")
-    return summarize(country_steps(changes).withColumns(booking), list(booking), measures).select(
-        *booking,
-        "booking_count",
-        shown_amount().alias("net_change"),
-        shown_total(F.sum("exact_amount").over(so_far), F.sum("vast_amount").over(so_far)).alias("closing_total"),
-    )
+    balance = balance_measures(F.col("record_value"), signed(F.lit(1)))
+    measures = {"booking_count": row_count(), **balance}
+    days = summarize(country_steps(changes).withColumns(booking), list(booking), measures)
+    so_far = {name: F.sum(name).over(Window.partitionBy("country").orderBy("booking_date")) for name in balance}
+    closed = days.withColumn("net_change", shown_amount()).withColumns(so_far)
+    return closed.select(*booking, "booking_count", "net_change", shown_balance().alias("closing_total"))
 
 
 def move_flows(changes: DataFrame) -> DataFrame:

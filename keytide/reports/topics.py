@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytide.formats.base import ValueFormat
+from keytide.formats.base import ValueFormat, computed_once
+from keytide.formats.json_object import JsonFormat
 from keytide.functions.clock import HOUR, micros, utc_date
-from keytide.functions.json_text import is_tombstone
+from keytide.functions.json_text import is_tombstone, parse_sealed_object, unseal
 from keytide.operators.running import Measure, running
 from keytide.records import keyed, log_position, order_columns
 
@@ -31,6 +32,21 @@ def record_counts(rows: DataFrame, value_format: ValueFormat, redelivers: bool)
     )
 
 
+def field_profile(records: DataFrame, value_format: JsonFormat) -> DataFrame:
+    """The top-level fields of a raw topic's JSON objects by name and type, and whether the format knows them."""
+    text, kind = F.col("record_value"), F.regexp_extract(F.schema_of_variant("token"), "^[A-Z]+", 0)
+    fields = unseal(F.col("sealed"), text).cast("map<string, variant>")
+    objects = computed_once(records, {"sealed": parse_sealed_object(text)}, {"fields": fields})
+    json_type = F.when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind)).when(kind != "VOID", "number")
+    members = objects.select("log_offset", F.explode("fields").alias("field_name", "token"))
+    return members.groupBy("field_name", json_type.otherwise("null").alias("json_type")).agg(
+        F.count("*").alias("record_count"),
+        F.min("log_offset").alias("first_offset"),
+        F.max("log_offset").alias("last_offset"),
+        F.col("field_name").isin(*(field.name for field in value_format.fields)).alias("is_declared"),
+    )
+
+
 def compaction_backlog(records: DataFrame, max_dirty_ratio: float = MAX_DIRTY_RATIO) -> DataFrame:
     """One row that tells how much of a raw JSON changelog compaction would remove."""
     ends_deleted = F.max_by(is_tombstone(F.col("record_value")), log_position(records))

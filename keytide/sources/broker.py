@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.functions.wire import from_bytes, to_bytes
-from keytide.records import order_columns
+from keytide.records import order_columns, with_stated_epochs
 
 MAX_PARTITIONS = 2**16
 POSITION_HEADER = "source-position"
 
-_POSITION_SCHEMA = "log_offset bigint, sub_offset array<int>, record_us bigint"
+_POSITION_SCHEMA = "epoch bigint, log_offset bigint, sub_offset array<int>, record_us bigint"
+# One task has to send all of a key's updates of a batch, so batches are bounded unless the options say otherwise.
+_READING_DEFAULTS = {"startingOffsets": "earliest", "includeHeaders": "true", "maxOffsetsPerTrigger": "10000000"}
 _SPLITTING_OPTIONS = {"minpartitions", "maxrecordsperpartition"}
 
 
@@ -31,7 +33,7 @@ class Broker:
 
     def subscribe(self, spark: SparkSession, topic: str) -> DataFrame:
         """The connector's stream of messages; a job without a checkpoint starts at the earliest."""
-        options = {"subscribe": topic, "startingOffsets": "earliest", "includeHeaders": "true", **self._connection()}
+        options = {"subscribe": topic, **_READING_DEFAULTS, **self._connection()}
         return spark.readStream.format(self.connector).options(**options).load()
 
     def publish(self, records: DataFrame) -> None:
@@ -81,7 +83,7 @@ class BrokerTopic:
         required = F.coalesce(header, F.raise_error(f"a message in {self.name} has no header {POSITION_HEADER}"))
         placed = messages.withColumn("position", F.from_json(required, _POSITION_SCHEMA))
         stamp = F.timestamp_micros("position.record_us").alias("record_ts")
-        return placed.select("position.log_offset", "position.sub_offset", stamp, key, value)
+        return with_stated_epochs(placed.select("position.*", stamp, key, value).drop("record_us"))
 
 
 def to_messages(records: DataFrame) -> DataFrame:

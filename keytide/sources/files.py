@@ -135,15 +135,20 @@ def read_note(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: Mapping) -> None:
+    """Write a small JSON file, in a place where nobody looks yet."""
+    file_system, location = locate(spark, path)
+    stream = file_system.create(location)
+    try:
+        stream.write(bytearray(json.dumps(note).encode()))
+    finally:
+        stream.close()
+
+
 def write_note_once(spark: SparkSession, path: str, note: Mapping) -> dict:
     """Publish a small JSON file unless it exists, and return what the file holds."""
     if (existing := read_note(spark, path)) is not None:
         return existing
     with appearing(spark, path) as draft:
-        file_system, location = locate(spark, draft)
-        stream = file_system.create(location)
-        try:
-            stream.write(bytearray(json.dumps(note).encode()))
-        finally:
-            stream.close()
+        write_note(spark, draft, note)
     return dict(note)

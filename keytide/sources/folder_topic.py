@@ -7,8 +7,9 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from keytide.records import topic_schema
+from keytide.records import topic_schema, with_stated_epochs
 from keytide.sources import files
 
 
@@ -22,8 +23,8 @@ class FolderTopic:
         redelivers: A record can be delivered more than once, as rows equal in all columns. Turn
             this off for exactly-once topics to spare counting jobs a shuffle.
         start_offset: Ignore lower offsets.
-        files_per_batch: Bound each micro-batch. For an ``ordered`` topic this is only right if
-            the files' ages follow their offsets one by one. By default a batch takes all new files.
+        files_per_batch: Bound each micro-batch; by default a batch takes all new files. Files are taken by
+            age, which says nothing about their offsets, so a topic that is read like this is not ``ordered``.
     """
 
     path: str
@@ -35,9 +36,19 @@ class FolderTopic:
 
     reads_in_key_order: ClassVar[bool] = False
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every row that the topic holds now."""
-        return self._from_start(spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True))
+    def __post_init__(self) -> None:
+        if self.ordered and self.files_per_batch:
+            raise ValueError("taking some files at a time breaks the order of offsets; declare the topic unordered")
+
+    @property
+    def value_type(self) -> str:
+        """The type of the topic's values."""
+        return StructType.fromDDL(self.schema)["record_value"].dataType.simpleString()
+
+    def read(self, spark: SparkSession, *only_files: str) -> DataFrame:
+        """Every row that the topic holds now, or that some of its files hold."""
+        reader = spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return self._from_start(reader.parquet(*(only_files or [self.path])))
 
     def read_distinct(self, spark: SparkSession) -> DataFrame:
         """Every record that the topic holds now, once."""
@@ -53,15 +64,13 @@ class FolderTopic:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # The source takes only folders and globs, so a single file becomes a glob that matches it alone.
         path = re.sub(r"([^/]+)$", r"{\1}", self.path) if files.is_file(spark, self.path) else self.path
-        return self._from_start(reader.parquet(path))
-
-    def row_count(self, spark: SparkSession) -> int:
-        """How many rows the topic holds now."""
-        return self.read(spark).count()
+        rows = self._from_start(reader.parquet(path))
+        return rows.drop("epoch") if self.ordered else rows
 
     def offset_at(self, spark: SparkSession, moment: datetime) -> int | None:
         """The lowest offset of a record stamped at or after ``moment``, if there is one."""
         return self.read(spark).where(F.col("record_ts") >= moment).agg(F.min("log_offset")).first()[0]
 
     def _from_start(self, rows: DataFrame) -> DataFrame:
+        rows = with_stated_epochs(rows)
         return rows if self.start_offset is None else rows.where(F.col("log_offset") >= self.start_offset)

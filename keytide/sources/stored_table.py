@@ -1,31 +1,55 @@
-"""Keyed tables that take upserts and deletes, kept as numbered Parquet folders.
+"""Keyed tables that take upserts and deletes, kept as numbered, partitioned Parquet folders.
 
-A version is either a full ``snapshot`` or the ``changes`` since the version before. Versions appear
-atomically and never change, so a table can be read while it is written, an interrupted write leaves
-the previous version, and writing a version again does nothing.
+A version holds only its changes, in a folder per partition that they touch. Its manifest names, for
+every partition, the versions that together make up its rows. Readers open only the partitions they
+need, and a partition is rewritten only after it has itself been changed often.
+
+Versions appear atomically and never change, so a table can be read while it is written, an interrupted
+write leaves the previous version, and writing a version again does nothing.
 """
 
+from collections.abc import Container
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from keytide.functions.clock import micros
 from keytide.session import empty_frame
 from keytide.sources import files
 
+# The hash partitions of a new table. By default there are as many as shuffle partitions.
+BUCKETS_SETTING = "spark.keytide.table.buckets"
+ALL_PARTITIONS = range(-(2**63), 2**63)
+
+_MANIFEST = "_manifest.json"
+
+type _Chains = dict[int, list[int]]
+
+
+def period_of(timestamp: str, length: timedelta) -> str:
+    """For ``Table.period``: the number of the span of this ``length``, counted from 1970, that holds a column."""
+    return f"(unix_micros({timestamp}) - pmod(unix_micros({timestamp}), {micros(length)})) DIV {micros(length)}"
+
 
 @dataclass(frozen=True)
 class Table:
     """The declaration of a stored table, with its key and value columns as DDL.
 
-    Every ``snapshot_every``-th version is written in full, which bounds the folders that a read merges.
+    Attributes:
+        snapshot_every: A partition that consists of this many versions is rewritten as one.
+        bucket_by: The key column whose hash partitions the table; all of them by default.
+        period: SQL for an integer over the keys, such as a window's day, to partition by instead.
     """
 
     name: str
     keys: str
     values: str
     snapshot_every: int = 16
+    bucket_by: str | None = None
+    period: str | None = None
 
     def key_names(self) -> list[str]:
         """The names of the key columns. Keys are never null."""
@@ -41,23 +65,36 @@ class StoredTable:
         self.schema = f"{table.keys}, {table.values}"
         self.keys = table.key_names()
         self.values = StructType.fromDDL(table.values).names
-        self._snapshot_every = table.snapshot_every
-        self._written: list[str] = []
+        self._table = table
+        # The versions that this object wrote, and for each of their partitions the last version that used it.
+        self._written: dict[int, dict[int, int]] = {}
 
     def next_version(self) -> int:
         """The number after the latest version; 0 for a table that was never written."""
-        folders = self._folders()
-        return _version(folders[-1]) + 1 if folders else 0
+        return max(self._versions(), default=-1) + 1
 
     def is_blank(self, before: int | None = None) -> bool:
         """Whether no version lower than ``before`` was written."""
-        return not self._folders(before)
+        return not self._versions(before)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def partition(self) -> Column:
+        """The partition of a row's key."""
+        if self._table.period:
+            return F.expr(self._table.period)
+        fields = [key for key in StructType.fromDDL(self._table.keys) if self._table.bucket_by in (None, key.name)]
+        key_hash = F.hash(*(F.col(key.name).cast(key.dataType) for key in fields))
+        return F.pmod(key_hash, F.lit(self._manifest()[0]))
+
+    def read(self, before: int | None = None, partitions: Container[int] = ALL_PARTITIONS) -> DataFrame:
         """The current rows, or the rows as they were before version ``before``."""
-        folders = self._folders(before)
-        snapshot = self._scan(folders[:1]).select(*self.keys, *self.values)
-        return self._apply(snapshot, self._scan(folders[1:])) if folders[1:] else snapshot
+        chains = self._chains(before, partitions)
+        oldest = self._scan({part: chain[:1] for part, chain in chains.items()}).where("is_present")
+        rows = oldest.select(*self.keys, *self.values)
+        if all(len(chain) == 1 for chain in chains.values()):
+            return rows
+        # Few changes are broadcast, which spares the table a shuffle.
+        changes = self._scan({part: chain[1:] for part, chain in chains.items()})
+        return rows.join(changes, self.keys, "left_anti").unionByName(self._outcome(changes))
 
     def read_existing(self) -> DataFrame:
         """``read`` for callers to whom a table that was never written means a wrong path."""
@@ -65,73 +102,94 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return self.read()
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """``read`` for the keys, or parts of keys, in the columns of ``wanted``, which should be distinct."""
-        folders = self._folders(before)
-        found = self._scan(folders).join(wanted, wanted.columns, "left_semi")
-        return self._outcome(found) if folders[1:] else found.select(*self.keys, *self.values)
+    def lookup(
+        self, wanted: DataFrame, before: int | None = None, partitions: Container[int] | None = None
+    ) -> DataFrame:
+        """``read`` for the keys in the columns of ``wanted``, which should be distinct, from their partitions alone.
+
+        Parts of keys will do, if they determine the partition or if the ``partitions`` are given.
+        """
+        if partitions is None:
+            partitions = set(wanted.agg(F.collect_set(self.partition())).first()[0])
+        return self._outcome(self._scan(self._chains(before, partitions)).join(wanted, wanted.columns, "left_semi"))
 
     def replace(self, version: int, rows: DataFrame) -> bool:
         """Make ``rows`` the whole table as of ``version``; False if the table had already reached it."""
-        if version < self.next_version():
-            return False
-        superseded = self._folders()
-        self._write(f"{version:010d}-snapshot", rows.select(*self.keys, *self.values))
-        if superseded:
-            self._remove_written_before(superseded[0])
-        return True
+        return self.upsert(version, rows, retained=())
 
-    def upsert(self, version: int, rows: DataFrame, deleted: DataFrame | None = None) -> bool:
-        """Like ``replace``, but only remove the keys in ``deleted`` and then write ``rows``, one per key."""
-        folders = self._folders()
-        if not folders:
-            return self.replace(version, rows)
-        if version <= _version(folders[-1]):
+    def upsert(
+        self, version: int, rows: DataFrame, deleted: DataFrame | None = None, retained: Container[int] = ALL_PARTITIONS
+    ) -> bool:
+        """Empty all but the ``retained`` partitions, remove the keys in ``deleted`` and write ``rows``, one per key."""
+        if version < self.next_version():
             return False
-        changes = rows.select(*self.keys, *self.values, F.lit(True).alias("is_present"))
+        changes = self._stamped(rows, version, is_present=True)
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(False).alias("is_present"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("table_version", F.lit(version).cast("bigint"))
-        if len(folders) >= self._snapshot_every:
-            return self.replace(version, self._apply(self.read(), changes))
-        self._write(f"{version:010d}-changes", changes)
+            changes = changes.union(self._stamped(deleted, version, is_present=False))
+        chains = self._chains(None, retained)
+        if due := {part: chain for part, chain in chains.items() if len(chain) >= self._table.snapshot_every}:
+            is_due = self.partition().isin(*due)
+            merged = self._outcome(self._scan(due).union(changes.where(is_due)))
+            changes = changes.where(~is_due).union(self._stamped(merged, version, is_present=True))
+        self._write(version, changes, {part: chain for part, chain in chains.items() if part not in due})
         return True
 
-    def _folders(self, before: int | None = None) -> list[str]:
-        """The latest snapshot below ``before`` and the changes that follow it."""
-        folders: list[str] = []
-        for folder in files.children(self.spark, self.path):
-            if before is None or _version(folder) < before:
-                folders = [folder] if folder.endswith("-snapshot") else [*folders, folder]
-        return folders
+    def _versions(self, before: int | None = None) -> list[int]:
+        written = map(int, files.children(self.spark, self.path))
+        return [version for version in written if before is None or version < before]
+
+    def _folder(self, version: int) -> str:
+        return f"{self.path}/{version:010d}"
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        """The rows of these versions. In a snapshot's rows, ``is_present`` and ``table_version`` are null."""
+    def _manifest(self, before: int | None = None) -> tuple[int, _Chains]:
+        """The number of buckets and each partition's versions, oldest first."""
+        if versions := self._versions(before):
+            manifest = files.read_note(self.spark, f"{self._folder(versions[-1])}/{_MANIFEST}")
+            return manifest["buckets"], {int(part): chain for part, chain in manifest["versions"].items()}
+        conf = self.spark.conf
+        return int(conf.get(BUCKETS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")), {}
+
+    def _chains(self, before: int | None, partitions: Container[int]) -> _Chains:
+        return {part: chain for part, chain in self._manifest(before)[1].items() if part in partitions}
+
+    def _scan(self, chains: _Chains) -> DataFrame:
         schema = f"{self.schema}, is_present boolean, table_version bigint"
-        paths = [f"{self.path}/{folder}" for folder in folders]
+        paths = [f"{self._folder(version)}/part={part}" for part, chain in chains.items() for version in chain]
         return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
     def _outcome(self, versions: DataFrame) -> DataFrame:
         """Each key's row in its last version, unless that removed it. Within a version, writing beats removing."""
         last = F.max_by(F.struct("is_present", *self.values), F.struct("table_version", "is_present"))
         rows = versions.groupBy(*self.keys).agg(last.alias("last")).select(*self.keys, "last.*")
-        return rows.where("is_present IS NOT FALSE").drop("is_present")
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        """``rows`` after ``changes``. Few changes are broadcast, which spares the table a shuffle."""
-        return rows.join(changes, self.keys, "left_anti").unionByName(self._outcome(changes))
-
-    def _write(self, folder: str, rows: DataFrame) -> None:
-        declared = {field.name: F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)}
-        if files.write_once(rows.withColumns(declared), f"{self.path}/{folder}"):
-            self._written.append(folder)
-
-    def _remove_written_before(self, oldest_kept: str) -> None:
-        """Free the versions that this object wrote and that two later snapshots have superseded."""
-        while self._written[0] < oldest_kept:
-            files.remove_own(self.spark, f"{self.path}/{self._written.pop(0)}")
-
-
-def _version(folder: str) -> int:
-    return int(folder.split("-")[0])
+        return rows.where("is_present").drop("is_present")
+
+    def _stamped(self, rows: DataFrame, version: int, is_present: bool) -> DataFrame:
+        declared = [
+            (F.col(field.name) if is_present or field.name in self.keys else F.lit(None)).cast(field.dataType)
+            for field in StructType.fromDDL(self.schema)
+        ]
+        stamped = rows.select(*declared, F.lit(is_present), F.lit(version).cast("bigint"))
+        return stamped.toDF(*self.keys, *self.values, "is_present", "table_version")
+
+    def _write(self, version: int, changes: DataFrame, chains: _Chains) -> None:
+        with files.appearing(self.spark, self._folder(version)) as draft:
+            placed = changes.withColumn("part", self.partition()).hint("rebalance", "part")
+            placed.write.parquet(draft, partitionBy="part")
+            for part in (int(name.removeprefix("part=")) for name in files.children(self.spark, draft)):
+                chains[part] = [*chains.get(part, ()), version]
+            files.write_note(self.spark, f"{draft}/{_MANIFEST}", {"buckets": self._manifest()[0], "versions": chains})
+        self._written[version] = {}
+        for part, chain in chains.items():
+            for own in self._written.keys() & chain:
+                self._written[own][part] = version
+        self._free_unused(since=version - self._table.snapshot_every)
+
+    def _free_unused(self, since: int) -> None:
+        """Remove what this object wrote and no version has used ``since``, which leaves readers time to finish."""
+        for version, last_uses in list(self._written.items()):
+            for part in [part for part, last_use in last_uses.items() if last_use < since]:
+                files.remove_own(self.spark, f"{self._folder(version)}/part={part}")
+                del last_uses[part]
+            if not last_uses and version < since:
+                files.remove_own(self.spark, self._folder(version))
+                del self._written[version]

@@ -6,22 +6,26 @@ batch. A second attempt therefore completes exactly what the first one left undo
 one batch can be written in any order, or all at the same time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Container, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.formats.base import rejected
+from keytide.operators.skew import KeySizes
 from keytide.sources import files
 from keytide.sources.broker import in_key_order
-from keytide.sources.stored_table import StoredTable, Table
+from keytide.sources.stored_table import ALL_PARTITIONS, StoredTable, Table
 from keytide.streaming.config import QUARANTINE, JobConfig
 
 # The table version that holds what was loaded before the first batch; batch n writes version n + 1.
 INITIAL_VERSION = 0
 
+# In a summary of a batch with one row per key, the number of that key's rows.
+KEY_ROWS = "key_rows"
+
 _CONCURRENT_WRITES = 4
 
 
@@ -37,7 +41,7 @@ class Batch:
 
     Attributes:
         notes: Small JSON values that the previous batch left. Changes are handed on to the next.
-        written: With ``record_progress``, the number of rows per topic and side output so far.
+        written: With ``record_progress``, the number of rows per topic and side output that is complete.
     """
 
     def __init__(self, spark: SparkSession, config: JobConfig, number: int, tables: dict[Table, StoredTable]):
@@ -48,7 +52,7 @@ class Batch:
         self.written: dict[str, int] = {}
         self._tables = tables
         self._version = INITIAL_VERSION + 1 + number
-        self._folder = f"batch-{number:010d}"
+        self._folder = f"{config.pass_name}batch-{number:010d}"
         self._cached: list[DataFrame] = []
         self._writers = ThreadPoolExecutor(_CONCURRENT_WRITES)
         self._writes: list[Future] = []
@@ -61,11 +65,15 @@ class Batch:
         for rows in reversed(self._cached):
             rows.unpersist()
         if error_type is None:
-            for write in self._writes:
-                write.result()
+            self.await_writes()
             if self.notes:
                 files.write_note_once(self.spark, self._note_path(self.number), self.notes)
 
+    def await_writes(self) -> None:
+        """Wait for all writes so far, and raise the first failure."""
+        for write in self._writes:
+            write.result()
+
     def keep(self, rows: DataFrame, *, now: bool = True) -> DataFrame:
         """Cache rows that are used more than once, until the batch ends. Lost parts are recomputed.
 
@@ -80,17 +88,16 @@ class Batch:
     def publish(self, topic: str, records: DataFrame) -> None:
         """Append records to an output topic."""
         if self.config.broker:
+            records = self.keep(records) if self.config.record_progress else records
             self._send(topic, in_key_order(records.withColumn("topic", F.lit(topic))))
+            if self.config.record_progress:
+                self.written[topic] = records.count()
         else:
-            self._submit(files.write_once, records, self._topic_folder(topic))
-        if self.config.record_progress:
-            self.written[topic] = records.count()
+            self._submit(self._append, topic, records, self._topic_folder(topic))
 
     def set_aside(self, name: str, rows: DataFrame) -> None:
         """Append rows to a side output, which is always a folder."""
-        self._submit(files.write_once, rows, self._side_folder(name))
-        if self.config.record_progress:
-            self.written[name] = rows.count()
+        self._submit(self._append, name, rows, self._side_folder(name))
 
     def quarantine(self, bad_records: DataFrame) -> None:
         """Set aside records that have a ``problem``, or stop at the first of them if so configured."""
@@ -119,23 +126,43 @@ class Batch:
             index = F.nvl2("problem", F.lit(0), F.array_position(F.lit(list(topics)), F.col("route")))
             self._submit(files.write_each_once, rows.withColumn("route", index), "route", folders)
 
-    def stored(self, table: Table, touched_by: DataFrame | None = None) -> DataFrame | None:
-        """A table as it was before this batch; None if nothing was ever written to it.
+    def stored(
+        self,
+        table: Table,
+        touched_by: DataFrame | None = None,
+        partitions: Container[int] | None = None,
+        where: Column | str = "true",
+    ) -> DataFrame:
+        """A table as it was before this batch, or those of its ``partitions`` and rows that are asked for.
 
         With ``touched_by``, only the rows that agree with one of its rows in the key columns that it has.
         """
         stored = self._table(table)
-        if stored.is_blank(self._version):
-            return None
-        if touched_by is None:
-            return stored.read(self._version)
+        if touched_by is None or stored.is_blank(self._version):
+            return stored.read(self._version, ALL_PARTITIONS if partitions is None else partitions).where(where)
         # Once cached, the keys have a known size. If it is small, Spark broadcasts them and the table is not shuffled.
-        wanted = self.keep(touched_by.select(*(key for key in stored.keys if key in touched_by.columns)).distinct())
-        return self.keep(stored.lookup(wanted, self._version))
+        wanted = touched_by.select(*(key for key in stored.keys if key in touched_by.columns)).distinct()
+        wanted = self.keep(wanted, now=partitions is not None)
+        return self.keep(stored.lookup(wanted, self._version, partitions).where(where))
+
+    def open(self, table: Table, per_key: DataFrame) -> tuple[DataFrame, KeySizes]:
+        """``stored`` for a summary with one row per key and its ``KEY_ROWS``, which is cached on the way.
 
-    def upsert(self, table: Table, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Remove the keys in ``deleted`` from a table and then write ``rows``, one per key."""
-        self._submit(self._table(table).upsert, self._version, rows, deleted)
+        One pass over the batch thus gives the touched keys, their partitions and whether any of them is hot.
+        """
+        stored = self._table(table)
+        findings = F.collect_set(stored.partition()), F.sum(KEY_ROWS), F.max(KEY_ROWS)
+        partitions, total, busiest = self.keep(per_key, now=False).agg(*findings).first()
+        sizes = KeySizes(total or 0, busiest or 0)
+        if stored.is_blank(self._version):
+            return stored.read(self._version), sizes
+        return self.keep(stored.lookup(per_key.select(*stored.keys), self._version, set(partitions))), sizes
+
+    def upsert(
+        self, table: Table, rows: DataFrame, deleted: DataFrame | None = None, retained: Container[int] = ALL_PARTITIONS
+    ) -> None:
+        """Change a table as ``StoredTable.upsert`` does."""
+        self._submit(self._table(table).upsert, self._version, rows, deleted, retained)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table."""
@@ -145,6 +172,12 @@ class Batch:
         # The thread inherits the query's job group, so stopping the query cancels its writes too.
         self._writes.append(self._writers.submit(inheritable_thread_target(self.spark)(write), *arguments))
 
+    def _append(self, name: str, rows: DataFrame, folder: str) -> None:
+        files.write_once(rows, folder)
+        if self.config.record_progress:
+            # The files' footers have the count, also if an earlier attempt wrote them.
+            self.written[name] = self.spark.read.schema(rows.schema).parquet(folder).count()
+
     def _send(self, label: str, records: DataFrame) -> None:
         """Send unless a receipt shows that it was done; only a failure in between repeats messages."""
         receipt = f"{self.config.output}/receipts/{label}/{self._folder}.json"

@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keytide.records import topic_schema
+from keytide.records import topic_schema, with_stated_epochs
 from keytide.sources import files
 from keytide.sources.broker import Broker, BrokerTopic
 from keytide.sources.folder_topic import FolderTopic
@@ -32,6 +32,7 @@ class JobConfig:
         broker: Publish topics to this broker instead of to folders.
         record_progress: Write the counts of every batch to the side output ``progress``.
         topic_names: Other names for some of the job's output topics, such as those that consumers already read.
+        pass_name: Sets the batches and notes of a rewound job apart from the earlier ones in its output.
     """
 
     source: FolderTopic | BrokerTopic
@@ -42,6 +43,7 @@ class JobConfig:
     broker: Broker | None = None
     record_progress: bool = False
     topic_names: Mapping[str, str] = field(default_factory=dict)
+    pass_name: str = ""
 
     def topic_name(self, name: str) -> str:
         """The name under which one of the job's topics is published."""
@@ -57,7 +59,7 @@ class JobConfig:
 
     def note_path(self, name: str) -> str:
         """A small JSON file in which the job remembers something."""
-        return f"{self.output}/notes/{name}.json"
+        return f"{self.output}/notes/{self.pass_name}{name}.json"
 
     def table(self, spark: SparkSession, table: Table) -> StoredTable:
         """One of the job's stored tables. It can be read while the job runs."""
@@ -67,12 +69,13 @@ class JobConfig:
         """An output topic as the source of another job."""
         if self.broker:
             return BrokerTopic(self.broker, self.topic_name(name), value_type, redelivers=True)
-        delivery = {"ordered": self.source.ordered, "redelivers": self.source.redelivers}
+        delivery = {"ordered": self.source.ordered, "redelivers": self.source.redelivers or bool(self.pass_name)}
         return FolderTopic(self.topic_path(name), topic_schema(value_type), **delivery)
 
     def read_topic(self, spark: SparkSession, name: str, value_type: str = "string", *extra_columns: str) -> DataFrame:
         """What the job has published to a topic folder so far."""
-        return files.read_so_far(spark, self.topic_path(name), topic_schema(value_type, *extra_columns))
+        schema = topic_schema(value_type, *extra_columns)
+        return with_stated_epochs(files.read_so_far(spark, self.topic_path(name), schema))
 
     def read_side(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """What the job has written to a side output so far."""
@@ -89,6 +92,15 @@ class JobConfig:
         offset = files.write_note_once(spark, self.note_path("start"), note)["offset"]
         return replace(self, source=replace(self.source, start_offset=offset))
 
+    def rewound_to(self, spark: SparkSession, moment: datetime) -> "JobConfig | None":
+        """``starting_at`` for a job without state that has already run: it appends to its topics from there again.
+
+        Their readers see repeated deliveries. The rewound job has a checkpoint of its own inside the earlier
+        one, and the same ``moment`` resumes it.
+        """
+        name = f"rewind-{moment.astimezone(UTC):%Y%m%dT%H%M%S%f}"
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}", pass_name=f"{name}-").starting_at(spark, moment)
+
     def stage(self, name: str, source: FolderTopic | BrokerTopic) -> "JobConfig":
         """The settings for one of several linked jobs, with locations of its own below these."""
         return replace(self, source=source, output=f"{self.output}/{name}", checkpoint=f"{self.checkpoint}/{name}")

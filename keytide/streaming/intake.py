@@ -1,18 +1,24 @@
 """What happens to rows before a job's step sees them: repeated deliveries and bad records are taken out."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keytide.formats.base import ValueFormat, rejected, well_formed
-from keytide.records import order_columns, to_records
+from keytide.functions.clock import DAY
+from keytide.records import epoch_of, to_records
+from keytide.sources.stored_table import Table, period_of
 from keytide.streaming.batch import Batch
 
 REDELIVERED = "redelivered"
 
+# A repeat has the timestamp of its original, so a batch looks only at the days that it brings.
+_DELIVERED = Table(
+    "delivered",
+    keys="record_ts timestamp, log_offset bigint, pieces array<int>",
+    values="first_batch bigint",
+    period=period_of("record_ts", DAY),
+)
+
 
 class OutOfOrderError(ValueError):
     """A topic that is declared ordered and exactly-once has brought an old offset."""
@@ -20,7 +26,8 @@ class OutOfOrderError(ValueError):
 
 def parse_for_intake(stream: DataFrame, value_format: ValueFormat) -> DataFrame:
     """The parsed stream, with the raw text only where the quarantine needs it, to keep caches and shuffles small."""
-    return value_format.parse(stream).withColumn("record_value", F.nvl2("problem", "record_value", F.lit(None)))
+    raw_text = F.when(F.col("problem").isNotNull(), F.col("record_value").cast("string"))
+    return value_format.parse(stream).withColumn("record_value", raw_text)
 
 
 def admit_all(parsed: DataFrame, batch: Batch) -> DataFrame:
@@ -32,56 +39,49 @@ def admit_all(parsed: DataFrame, batch: Batch) -> DataFrame:
 
 
 def admit_new(parsed: DataFrame, batch: Batch, value_format: ValueFormat) -> DataFrame:
-    """``admit_all`` for an ordered topic that returns each record once, however often it is delivered.
+    """``admit_all`` that returns each record once, however often it is delivered.
 
-    The only state is the highest offset so far: whatever is not above it was delivered before. Such rows
-    go to the side output ``redelivered``, where a producer that breaks the order can be noticed.
+    Rows that an earlier batch had go to the side output ``redelivered``. The records of an unordered topic
+    get an ``epoch`` above all earlier ones, so that their order, and that of the updates they cause, is the
+    order in which they take effect.
     """
-    redelivers, reached = batch.config.source.redelivers, batch.notes.get("highest_offset")
-    is_new = F.lit(True) if reached is None else F.col("log_offset") > reached
-    parsed = batch.keep(parsed.distinct() if redelivers else parsed, now=False)
-    bad_count = F.count_if(is_new & F.col("problem").isNotNull())
-    lowest, highest, has_bad_records = parsed.agg(F.min("log_offset"), F.max("log_offset"), bad_count > 0).first()
-    if highest is not None and (reached is None or highest > reached):
-        batch.notes["highest_offset"] = highest
-    if lowest is not None and reached is not None and lowest <= reached:
-        if not redelivers:
+    source, reached, epoch = batch.config.source, batch.notes.get("highest_offset"), epoch_of(parsed)
+    parsed = batch.keep(parsed.distinct() if source.redelivers else parsed, now=False)
+    extent = F.min("log_offset"), F.max("log_offset"), F.min(epoch), F.max(epoch), F.count("problem")
+    lowest, highest, first_epoch, last_epoch, bad_count = parsed.agg(*extent).first()
+    if lowest is None:
+        return well_formed(parsed)
+    batch.notes["highest_offset"] = highest if reached is None else max(highest, reached)
+    if reached is not None and lowest <= reached:
+        if source.redelivers:
+            marked = _mark_repeats(parsed, batch, reached)
+            text = F.coalesce("record_value", value_format.encode(F.col("value")))
+            batch.set_aside(REDELIVERED, to_records(marked.where("is_repeat"), value=text))
+            parsed = marked.where("NOT is_repeat")
+        elif source.ordered:
             raise OutOfOrderError(f"offset {lowest} arrived after offset {reached}")
-        text = F.coalesce("record_value", value_format.encode(F.col("value")))
-        batch.set_aside(REDELIVERED, to_records(parsed.where(~is_new), value=text))
-        parsed = parsed.where(is_new)
-    if has_bad_records:
+    if bad_count:
         batch.quarantine(rejected(parsed))
+    if not source.ordered:
+        if source.redelivers:
+            batch.upsert(_DELIVERED, _with_pieces(parsed).withColumn("first_batch", F.lit(batch.number)))
+        shift = batch.notes.get("next_epoch", 0) - first_epoch
+        batch.notes["next_epoch"] = last_epoch + shift + 1
+        parsed = parsed.withColumn("epoch", epoch + shift)
     return well_formed(parsed)
 
 
-def drop_redeliveries(stream: DataFrame, ordered: bool) -> DataFrame:
-    """Each record of a streaming DataFrame once, with the positions seen so far in Spark's state store.
-
-    If batches come in any order, every position has to be remembered. For an ordered topic the offset
-    serves as the clock of a watermark, which lets Spark forget the positions of earlier batches.
-    """
-    position = order_columns(stream)
-    stream = _drop_nearby_copies(stream)
-    if not ordered:
-        return stream.dropDuplicates(position)
-    # Maps all 64-bit offsets, in order, to moments after the epoch, where watermarks begin.
-    clock = F.timestamp_micros(F.shiftright("log_offset", 2) + 2**62)
-    watermarked = stream.withColumn("offset_clock", clock).withWatermark("offset_clock", "1 millisecond")
-    return watermarked.dropDuplicates([*position, "offset_clock"]).drop("offset_clock")
-
-
-def _drop_nearby_copies(stream: DataFrame) -> DataFrame:
-    """Keep one row per position within each Arrow batch.
-
-    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a row that is delivered over
-    and over would otherwise flood a single task.
-    """
+def _mark_repeats(parsed: DataFrame, batch: Batch, reached: int) -> DataFrame:
+    """In an ordered topic, whatever is not above the highest offset so far is a repeat. Otherwise it is looked up."""
+    is_old = F.col("log_offset") <= reached
+    if batch.config.source.ordered:
+        return parsed.withColumn("is_repeat", is_old)
+    rows = _with_pieces(parsed)
+    found = rows.join(batch.stored(_DELIVERED, touched_by=rows.where(is_old)), _DELIVERED.key_names(), "left")
+    return batch.keep(found.withColumn("is_repeat", F.col("first_batch").isNotNull()))
 
-    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positions = batch["_position"]
-            yield batch.drop_columns("_position").take(compute.index_in(positions.unique(), positions))
 
-    position = F.struct(*order_columns(stream)).cast("string")
-    return stream.withColumn("_position", position).mapInArrow(first_of_each, stream.schema)
+def _with_pieces(rows: DataFrame) -> DataFrame:
+    """``sub_offset`` in a form that can be a key."""
+    whole = F.array().cast("array<int>")
+    return rows.withColumn("pieces", F.coalesce("sub_offset", whole) if "sub_offset" in rows.columns else whole)

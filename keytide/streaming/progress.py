@@ -1,5 +1,7 @@
 """A durable account of what each batch of a job did."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import functions as F
 
 from keytide.sources.folder_topic import FolderTopic
@@ -13,17 +15,35 @@ PROGRESS_SCHEMA = (
 )
 
 
-def record_progress(batch: Batch, records_read: int | None) -> None:
+class TopicSize:
+    """The rows of a folder topic, of which each file is counted only once."""
+
+    def __init__(self):
+        self._counted: set[str] = set()
+        self._rows = 0
+
+    def now(self, batch: Batch) -> int:
+        """The size as of this batch. A run that only catches up takes no new files, so it looks just once."""
+        if batch.config.interval or not self._counted:
+            source = batch.config.source
+            if new_files := set(source.read(batch.spark).inputFiles()) - self._counted:
+                self._rows += source.read(batch.spark, *map(unquote, new_files)).count()
+                self._counted |= new_files
+        return self._rows
+
+
+def record_progress(batch: Batch, records_read: int | None, topic_size: TopicSize) -> None:
     """Append the batch's row to the side output ``progress``.
 
     ``written`` has the rows per topic and side output. ``backlog_records`` is what a folder topic holds
     beyond the rows read so far. It is null for a broker topic and, like ``records_read``, for a job whose
     rows pass through Spark's state store first; the query's own progress reports on those.
     """
-    source, backlog = batch.config.source, None
-    if records_read is not None and isinstance(source, FolderTopic):
+    backlog = None
+    if records_read is not None and isinstance(batch.config.source, FolderTopic):
         batch.notes["records_read"] = batch.notes.get("records_read", 0) + records_read
-        backlog = source.row_count(batch.spark) - batch.notes["records_read"]
+        backlog = topic_size.now(batch) - batch.notes["records_read"]
+    batch.await_writes()
     written = F.create_map(*(F.lit(part) for entry in batch.written.items() for part in entry))
     row = batch.spark.range(1, numPartitions=1).select(
         F.lit(batch.number).cast("bigint").alias("batch_id"),

@@ -4,10 +4,8 @@
     Decode, route and map rows one by one, without any state.
 ``start_per_record``, ``start_per_row``
     Run a *step*, which is batch code with stored state, on the decoded records of each micro-batch.
-``start_aggregation``
-    Keep one of Spark's own streaming aggregates and write the rows that each micro-batch changes.
 ``start_batches``
-    Run a step on any streaming DataFrame as it is. The others are built on this.
+    Run a step on any streaming DataFrame, such as one of Spark's own aggregates. The others are built on this.
 """
 
 import time
@@ -25,7 +23,7 @@ from keytide.sources import files
 from keytide.streaming import intake
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
-from keytide.streaming.progress import record_progress
+from keytide.streaming.progress import TopicSize, record_progress
 
 Step = Callable[[DataFrame, Batch], None]
 
@@ -80,38 +78,13 @@ def start_per_row(spark: SparkSession, config: JobConfig, value_format: ValueFor
 
 def start_per_record(spark: SparkSession, config: JobConfig, value_format: ValueFormat, step: Step) -> StreamingQuery:
     """``start_per_row`` in which ``step`` sees every record exactly once."""
-    source = config.source
-    parsed = intake.parse_for_intake(source.stream(spark), value_format)
-    needs_state_store = source.redelivers and not source.ordered
-    if needs_state_store:
-        parsed = intake.drop_redeliveries(parsed, ordered=False)
-
-    def admit_and_step(rows: DataFrame, batch: Batch) -> None:
-        step(intake.admit_new(rows, batch, value_format) if source.ordered else intake.admit_all(rows, batch), batch)
-
-    return start_batches(config, parsed, admit_and_step, uses_state_store=needs_state_store)
-
-
-def start_aggregation(
-    spark: SparkSession,
-    config: JobConfig,
-    value_format: ValueFormat,
-    aggregate: Callable[[DataFrame], DataFrame],
-    step: Step,
-) -> StreamingQuery:
-    """Keep ``aggregate`` of the typed records in Spark's state store; ``step`` writes the rows that a batch changes.
-
-    Every record counts once. Bad ones are skipped, since such a query has no second output for them.
-    """
-    records = value_format.decode(config.source.stream(spark))
-    if config.source.redelivers:
-        records = intake.drop_redeliveries(records, config.source.ordered)
-    return start_batches(config, aggregate(records), step, uses_state_store=True)
+    parsed = intake.parse_for_intake(config.source.stream(spark), value_format)
+    return start_batches(config, parsed, lambda rows, batch: step(intake.admit_new(rows, batch, value_format), batch))
 
 
 def start_batches(config: JobConfig, stream: DataFrame, step: Step, uses_state_store: bool = False) -> StreamingQuery:
     """Run ``step`` on each micro-batch of ``stream``, which has a row per source row unless it ``uses_state_store``."""
-    tables = {}
+    tables, topic_size = {}, TopicSize()
 
     def process(rows: DataFrame, number: int) -> None:
         _claim_output(rows.sparkSession, config, number)
@@ -125,7 +98,7 @@ def start_batches(config: JobConfig, stream: DataFrame, step: Step, uses_state_s
                 records_read = batch.keep(rows, now=False).count()
             step(rows, batch)
             if config.record_progress:
-                record_progress(batch, records_read)
+                record_progress(batch, records_read, topic_size)
 
     return start_writer(stream.sparkSession, config, stream.writeStream.outputMode("update").foreachBatch(process))
 

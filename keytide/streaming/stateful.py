@@ -5,36 +5,46 @@ of a key's rows to one task. A changelog needs one row per *record*, also for a
 of the topic. So these functions run the skew-safe batch operator on each micro-batch, opened with the
 touched keys' rows of a stored table, and write those keys' closing rows back.
 
-They read their rows several times. A step's records are cached, so filters and projections of them
-are cheap; what took a shuffle to compute should go through ``Batch.keep`` first.
+They read their rows twice: for a summary per key, and for the changelog. Only a hot key takes more. A step's
+records are cached, so filters and projections of them are cheap; what took a shuffle to compute should go
+through ``Batch.keep`` first.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from keytide.functions.clock import micros, shifted
 from keytide.operators import tables
 from keytide.operators.folds import Fold, fold_changelog
 from keytide.operators.running import Measure, combine, measured, row_count, running
-from keytide.records import to_records
-from keytide.sources.stored_table import Table
-from keytide.streaming.batch import Batch
+from keytide.operators.sessions import merge_sessions
+from keytide.operators.skew import KeySizes, plan_stretches
+from keytide.records import keyed, order_columns, to_records
+from keytide.sources.stored_table import ALL_PARTITIONS, Table
+from keytide.streaming.batch import KEY_ROWS, Batch
 
 COUNTS = Table("counts", keys="record_key string", values="running_count bigint")
 
 
-def accumulate(batch: Batch, table: Table, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame | None:
-    """Add the ``measures`` of ``rows`` to a table with those columns; returns the touched rows as they were."""
-    keys = table.key_names()
-    opening = batch.stored(table, touched_by=rows)
-    batch.upsert(table, combine(measured(rows, keys, measures, opening), keys, measures))
-    return opening
+def accumulate(
+    batch: Batch, table: Table, rows: DataFrame, measures: Mapping[str, Measure]
+) -> tuple[DataFrame, KeySizes]:
+    """Add the ``measures`` of ``rows`` to a table with those columns; returns what ``Batch.open`` found."""
+    keys, counted = table.key_names(), {**measures, KEY_ROWS: row_count()}
+    summary = combine(measured(rows, keys, counted), keys, counted)
+    opening, sizes = batch.open(table, summary)
+    batch.upsert(table, combine(summary.drop(KEY_ROWS).unionByName(opening), keys, measures))
+    return opening, sizes
 
 
 def running_totals(batch: Batch, table: Table, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
     """``running`` over the whole stream so far. The table holds each key's current values."""
-    return running(rows, table.key_names(), measures, opening=accumulate(batch, table, rows, measures))
+    keys, (opening, sizes) = table.key_names(), accumulate(batch, table, rows, measures)
+    stretches = plan_stretches(rows, keys, order_columns(rows), sizes)
+    return running(rows, keys, measures, opening=opening, stretches=stretches)
 
 
 def count_updates(batch: Batch, records: DataFrame) -> DataFrame:
@@ -59,6 +69,30 @@ def apply_to_table(batch: Batch, table: Table, last_records: DataFrame) -> None:
 
 def table_changes(batch: Batch, table: Table, records: DataFrame) -> DataFrame:
     """Apply ``records`` to a table, and return each with the ``old_value`` that it replaced or deleted."""
-    opening = batch.stored(table, touched_by=records)
-    apply_to_table(batch, table, tables.latest(records))
-    return tables.changes(records, opening)
+    last = tables.latest(records, "record_key", F.count("*").alias(KEY_ROWS))
+    opening, sizes = batch.open(table, last)
+    apply_to_table(batch, table, last)
+    stretches = plan_stretches(keyed(records), ["record_key"], order_columns(records), sizes)
+    return tables.changes(records, opening, stretches)
+
+
+def continue_sessions(
+    batch: Batch, table: Table, period: timedelta, spans: DataFrame, gap: timedelta
+) -> tuple[DataFrame, DataFrame]:
+    """``merge_sessions`` for new ``spans`` and the stored sessions within their reach; returns both of these.
+
+    The table has the spans' columns. Its key is one of them and ``session_end``, by whose ``period`` it is
+    partitioned, so sessions that ended before the batch's earliest span are not even read.
+    """
+    key, _ = table.key_names()
+    counters = [name for name in spans.columns if name not in (key, "session_start", "session_end")]
+    fresh = batch.keep(merge_sessions(spans, key, gap, counters), now=False)
+    earliest, latest = shifted(F.min("session_start"), -gap), shifted(F.max("session_end"), gap)
+    since_us = fresh.agg(F.unix_micros(earliest)).first()[0] or 0
+    partitions = range(since_us // micros(period), ALL_PARTITIONS.stop)
+    is_recent = F.col("session_end") >= F.timestamp_micros(F.lit(since_us))
+    stored = batch.stored(table, fresh.select(key), partitions, is_recent)
+    reach = fresh.groupBy(key).agg(earliest.alias("earliest"), latest.alias("latest"))
+    near = stored.join(reach, key).where("session_end >= earliest AND session_start <= latest")
+    reopened = near.select(*fresh.columns)
+    return merge_sessions(fresh.unionByName(reopened), key, gap, counters), reopened

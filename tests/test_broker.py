@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from keytide.cli import main
+from keytide.cli.streaming_commands import STREAMING_JOBS
 from keytide.jobs import merchants
 from keytide.sources.broker import Broker, BrokerTopic, in_key_order
 from tests.feeding import records_of
@@ -99,6 +101,20 @@ def test_a_linked_job_counts_a_message_once_that_was_sent_twice(run_on_broker):
     assert [value for _, _, value, _ in counts] == [struct.pack(">q", count) for count in (1, 2)]
 
 
+def test_the_command_line_links_a_counter_to_a_routers_topic(run_on_broker, feed, monkeypatch):
+    def count_orders(_, config):
+        """Note how the command declares its input."""
+        declared.append(config.source)
+        return []
+
+    declared = []
+    monkeypatch.setitem(STREAMING_JOBS, "count-orders", count_orders)
+    main(["count-orders", *feed.locations(), "--input-broker", SERVERS, "--linked-input"])
+    (routed,) = run_on_broker(merchants.route_clicks, [(0, 0, b"m", b'{"place":"ORDER"}')])
+    resent = [(0, offset, *routed[1:]) for offset in range(3)]
+    assert len(run_on_broker(merchants.count_orders, resent, redelivers=declared[0].redelivers)) == 1
+
+
 def test_an_output_topic_can_have_another_name(run_on_broker):
     sent = run_on_broker(merchants.route_clicks, [(0, 0, b"m", None)], topic_names={merchants.OTHER_EVENTS: "rest"})
     assert [message[:3] for message in sent] == [("rest", b"m", None)]

@@ -76,7 +76,28 @@ def test_a_job_can_start_later_with_or_without_history(spark, feed, option, coun
     assert in_log_order(feed.config.read_topic(spark, "orders", "bigint")) == [("m", count) for count in counts]
 
 
-@pytest.mark.parametrize("wrong", ["--gap soon", "--rename-topic x", "--input-broker b --since 2025-03-03"])
+def test_count_topics_are_compacted_and_joined_by_their_type(spark, feed, run_batch):
+    feed.deliver(HOURLY_ORDERS)
+    counts = feed.run(merchants.count_orders).output_topic(merchants.ORDER_COUNTS, "bigint")
+    path = run_batch("compact-topic", "--value-type", "bigint", source=counts.path)
+    compacted = topics.compacted_topic(spark, path, "bigint")
+    assert in_log_order(compacted.read(spark)) == [("m", 3)]
+    joiner = feed.config.stage("joiner", compacted)
+    locations = ["--input", compacted.path, "--output", joiner.output, "--checkpoint", joiner.checkpoint]
+    main(["join-tables", *locations, "--value-type", "bigint", "--right", str(feed.input)])
+    assert_rows(topics.joined_rows(spark, joiner, feed.config.source), [("m", 3, ORDER)])
+
+
+def test_a_rewound_router_appends_again_and_only_once(spark, feed):
+    feed.deliver(HOURLY_ORDERS)
+    for rewind in ([], ["--rewind-to", "2025-03-03T02:00"], ["--rewind-to", "2025-03-03T02:00"]):
+        main(["route-clicks", *feed.locations(), *rewind])
+    assert in_log_order(feed.config.read_topic(spark, merchants.ORDER_EVENTS), "log_offset") == [(0,), (1,), (2,), (2,)]
+
+
+@pytest.mark.parametrize(
+    "wrong", ["--gap soon", "--rename-topic x", "--input-broker b --since 2025-03-03", "--files-per-batch 1"]
+)
 def test_wrong_options_are_refused_before_anything_runs(feed, wrong):
     with pytest.raises(SystemExit):
         main(["keep-sessions", *feed.locations(), *wrong.split()])
@@ -98,7 +119,7 @@ def test_a_published_table_can_be_sharded(spark, small_dir, run_batch):
     snapshot = f"{small_dir}/person_snapshot.parquet"
     published = run_batch("publish-sales", "--key", "person_key", source=snapshot)
     shards = run_batch("shard-topic", "--shards", "2", source=f"{published}/topic")
-    sizes = [topics.shard_topic(shards, shard).row_count(spark) for shard in range(2)]
+    sizes = [topics.shard_topic(shards, shard).read(spark).count() for shard in range(2)]
     assert min(sizes) > 0 and sum(sizes) == spark.read.parquet(snapshot).count()
 
 

@@ -16,9 +16,9 @@ from keytide.operators import stateless, tables
 from keytide.operators.aggregates import reduce_by_key
 from keytide.operators.components import linked_groups
 from keytide.operators.folds import fold_changelog, fold_final, reducing
-from keytide.operators.live_maximum import covering_maximum
+from keytide.operators.live_maximum import covering_maximum, live_maximum
 from keytide.operators.random_walk import stationary_shares
-from keytide.operators.regroup import Retractable, aggregate_retractions, retracting_fold, retraction_log
+from keytide.operators.regroup import Retractable, aggregate_table, retracting_fold, retraction_log
 from keytide.operators.running import Measure, running
 from keytide.operators.sessions import merge_sessions
 from keytide.operators.sketches import CountMin, frequent_items
@@ -142,7 +142,7 @@ def final_values_by_parity(numbers) -> dict[int, list[int]]:
     return {parity: sorted(value for value in table.values() if value % 2 == parity) for parity in (0, 1)}
 
 
-def test_retractable_aggregates_equal_aggregates_of_the_final_table(steps_by_parity, numbers):
+def test_retractable_aggregates_equal_aggregates_of_the_final_table(number_rows, numbers):
     def toggle(total, value):
         return total.bitwiseXOR(value)
 
@@ -152,7 +152,7 @@ def test_retractable_aggregates_equal_aggregates_of_the_final_table(steps_by_par
     }
     final = final_values_by_parity(numbers).items()
     expected = [(parity, 100 - sum(values), reduce(operator.xor, values, 5)) for parity, values in final]
-    assert_rows(aggregate_retractions(steps_by_parity, aggregates), expected)
+    assert_rows(aggregate_table(number_rows, lambda value: F.pmod(value, 2), lambda value: value, aggregates), expected)
 
 
 def test_a_python_adder_and_subtractor_can_keep_any_state(steps_by_parity, numbers):
@@ -175,6 +175,22 @@ def test_covering_maximum_matches_a_loop(size, candidates):
     np.testing.assert_array_equal(covering_maximum(size, *ranges.T), expected)
 
 
+def test_the_live_maximum_is_carried_across_arrow_batches(spark):
+    rng = random.Random(3)
+    spans = [sorted(rng.sample(range(300), 2)) for _ in range(400)]
+    rows = [
+        (rng.choice("hhhab"), float(rng.randrange(400) - end), rng.choice([start] * 9 + [None]), rng.choice([end, None]))
+        for start, end in spans
+    ]
+    expected = []
+    for key, at in {(key, at) for key, _, *ends in rows for at in ends if at is not None}:
+        living = [value for group, value, start, end in rows if group == key and (start or 0) <= at < (end or 999)]
+        expected.append((at, key, max(living, default=None)))
+    schema = "record_key string, record_value double, log_offset bigint, to_offset bigint"
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert_rows(live_maximum(spark.createDataFrame(rows, schema)), expected)
+
+
 def test_a_pause_of_exactly_the_gap_continues_a_session(spark):
     gap, tick = timedelta(minutes=30), timedelta(microseconds=1)
     moments = [START, START, START + gap, START + 2 * gap + tick]

@@ -50,6 +50,18 @@ def test_final_aggregates_filter_in_the_scan_and_combine_before_their_only_shuff
     assert "PushedFilters: [IsNotNull(record_key)]" in plan
 
 
+def test_final_country_totals_take_one_scan_and_no_window(spark, awkward_dir, plan_of):
+    steps = operators(plan_of(QUERIES["country_totals_final"](spark, awkward_dir)))
+    assert steps.count("Scan") == 1 and "Window" not in steps
+    assert all(steps[at - 1].endswith("Aggregate") for at, step in enumerate(steps) if step == "Exchange")
+
+
+@pytest.mark.parametrize("name", ["person_table_history", "country_max_changelog"])
+def test_cuts_cost_one_more_scan_and_no_more(spark, awkward_dir, plan_of, name):
+    plan = plan_of(QUERIES[name](spark, awkward_dir))
+    assert "stretch" in plan and operators(plan).count("Scan") == 2
+
+
 def test_unused_columns_are_not_read(plan_of):
     assert "record_ts" not in plan_of("person_table_latest")
     assert "record_value" not in plan_of("topic_lateness_profile")

@@ -15,13 +15,34 @@ from keytide.plans.datasets import run_to_end
 from keytide.sources import files
 from keytide.sources.folder_topic import FolderTopic
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.feeding import Feed
 from tests.queries import QUERIES, SQL, STREAMING
 
 CRASH = "simulated crash"
-
-
-def deliveries(source: FolderTopic) -> list[pa.Table]:
-    """The topic's rows in three files, as disorderly as its declaration allows."""
+# The queries that are promised no order of offsets between batches, whatever their jobs are told.
+IN_ANY_ORDER = {
+    "approx_heavy_words",
+    "list_split_job",
+    "merchant_chain_job",
+    "merchant_routing_job",
+    "number_double_job",
+    "number_filter_job",
+    "number_triple_job",
+    "record_foreach_job",
+    "record_peek_job",
+    "sales_routing_job",
+    "station_learned_alarms",
+    "stream_merchant_sessions",
+    "stream_person_table_any_order",
+    "stream_station_hopping_stats",
+    "stream_word_count_table",
+    "temperature_alarm_job",
+    "topic_copy_job",
+}
+
+
+def deliveries(source: FolderTopic, interleaved: bool) -> list[pa.Table]:
+    """The topic's rows in three files, which are either ``interleaved`` or bring only repeats late."""
     rng = random.Random(1)
     rows = parquet.read_table(source.path).sort_by("log_offset")
     offsets = rows["log_offset"].to_pylist()
@@ -29,13 +50,13 @@ def deliveries(source: FolderTopic) -> list[pa.Table]:
     for index, offset in enumerate(offsets):
         due = bisect([len(rows) // 4, len(rows) * 7 // 8], index)
         is_repeat = index > 0 and offset == offsets[index - 1]
-        choices = range(3) if not source.ordered else range(due, 3) if is_repeat else [due]
+        choices = range(3) if interleaved else range(due, 3) if is_repeat else [due]
         pieces[rng.choice(choices)].append(index)
     return [rows.take(rng.sample(piece, len(piece))) for piece in pieces]
 
 
 @pytest.fixture
-def interrupt_runs(feed, monkeypatch):
+def interrupt_runs(tmp_path_factory, monkeypatch):
     """Once called, jobs get their topic in three runs. Each attempt at the second completes one write and crashes."""
     reveal, allowed_writes = files._reveal, threading.Semaphore(0)
 
@@ -57,14 +78,16 @@ def interrupt_runs(feed, monkeypatch):
                         query.stop()
         pytest.fail("the job makes no progress between crashes")
 
-    def run_in_pieces(spark, job, config, *arguments):
-        fed = replace(config, source=replace(config.source, path=str(feed.input)))
-        for piece, run in zip(deliveries(config.source), (run_to_end, run_through_crashes, run_to_end), strict=True):
-            feed.deliver(piece)
-            run(spark, job, fed, *arguments)
-        return fed
+    def interrupt(interleaved: bool):
+        def run_in_pieces(spark, job, config, *arguments):
+            feed = Feed(spark, tmp_path_factory.mktemp("feed"))
+            fed = replace(config, source=replace(config.source, path=str(feed.input)))
+            runs = run_to_end, run_through_crashes, run_to_end
+            for piece, run in zip(deliveries(config.source, interleaved), runs, strict=True):
+                feed.deliver(piece)
+                run(spark, job, fed, *arguments)
+            return fed
 
-    def interrupt():
         for module in (datasets, merchants):
             monkeypatch.setattr(module, "run_to_end", run_in_pieces)
 
@@ -73,13 +96,13 @@ def interrupt_runs(feed, monkeypatch):
 
 @pytest.mark.parametrize("name", STREAMING)
 def test_interrupted_job_matches_sql(spark, awkward_dir, interrupt_runs, name):
-    interrupt_runs()
+    interrupt_runs(interleaved=name in IN_ANY_ORDER)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
 
 
 @pytest.mark.parametrize("name", ["approx_heavy_words", "station_learned_alarms"])
 def test_interrupted_job_matches_an_undisturbed_one(spark, awkward_dir, interrupt_runs, name):
     undisturbed = rows_of(QUERIES[name](spark, awkward_dir))
-    interrupt_runs()
+    interrupt_runs(interleaved=name in IN_ANY_ORDER)
     assert undisturbed
     assert_rows(QUERIES[name](spark, awkward_dir), undisturbed)

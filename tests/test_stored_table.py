@@ -1,11 +1,18 @@
 """Stored tables and the all-or-nothing writes beneath them."""
 
 import random
+from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from keytide.formats.payloads import TEXT
+from keytide.operators.running import row_count
 from keytide.sources.stored_table import StoredTable, Table
+from keytide.streaming.batch import INITIAL_VERSION
+from keytide.streaming.runner import start_per_record
+from keytide.streaming.stateful import COUNTS, accumulate
 from tests.compare import assert_rows
 
 SCORES = Table("scores", keys="name string", values="score bigint", snapshot_every=3)
@@ -30,15 +37,42 @@ def test_upserts_and_deletes_act_like_a_dictionary(spark, table, tmp_path):
         expected = {name: score for name, score in expected.items() if name not in deleted} | written
         assert_rows(table.read(), expected.items())
         assert_rows(table.read(before=version), before.items())
-    assert min(path.name for path in (tmp_path / "scores").iterdir()) == "0000000003-snapshot"
+
+
+def test_superseded_versions_are_freed_after_a_while(spark, table, tmp_path):
+    for version in range(8):
+        table.upsert(version, frame(spark, {"a": version}))
+    assert min(int(path.name) for path in (tmp_path / "scores").iterdir()) == 3
+
+
+def test_a_one_key_batch_reads_and_rewrites_only_its_partition(spark, feed):
+    counts = replace(COUNTS, snapshot_every=3)
+    stored = feed.config.table(spark, counts)
+    stored.replace(INITIAL_VERSION, spark.range(1000).selectExpr("string(id) AS record_key", "id AS running_count"))
+    own = f"part={stored.read().where('running_count = 7').select(stored.partition()).first()[0]}"
+    others = [path for path in Path(stored.path).glob("*/part=*/*.parquet") if path.parent.name != own]
+    for path in others:
+        # Made-up damage: any attempt to read another partition now fails.
+        path.write_bytes(b"unreadable")
+
+    def step(records, batch):
+        accumulate(batch, counts, records, {"running_count": row_count()})
+
+    for _ in range(4):
+        feed.send(("7", "v"))
+        feed.run(start_per_record, TEXT, step)
+    assert len({path.parent.name for path in others}) == 7
+    assert {path.name for path in Path(stored.path).glob("*[1-9]/part=*")} == {own}
+    assert len(stored.read(partitions=[int(own[5:])]).inputFiles()) == 2
+    assert_rows(stored.lookup(spark.createDataFrame([("7",)], "record_key string")), [("7", 11)])
 
 
 def test_versions_of_an_earlier_run_are_left_alone(spark, table, tmp_path):
     table.replace(0, frame(spark, {"a": 0}))
     next_run = StoredTable(spark, str(tmp_path), SCORES)
-    for version in (1, 2, 3):
+    for version in range(1, 7):
         next_run.replace(version, frame(spark, {"a": version}))
-    assert sorted(int(path.name[:10]) for path in (tmp_path / "scores").iterdir()) == [0, 2, 3]
+    assert sorted(int(path.name[:10]) for path in (tmp_path / "scores").iterdir()) == [0, 3, 4, 5, 6]
 
 
 def test_writing_a_version_again_changes_nothing(spark, table):

@@ -1,16 +1,17 @@
-"""What streaming jobs do besides their main result. All records, the broken ones too, are made up."""
+"""What streaming jobs do besides their main result. Broken records are made up for the tests."""
 
 import threading
 import time
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from keytide.formats.payloads import INTEGER, SALE, TEXT
-from keytide.jobs import lists, merchants, numbers, persons, sales, topics, words
+from keytide.jobs import lists, merchants, numbers, persons, retention, sales, stations, topics, words
 from keytide.operators import tables
 from keytide.operators.regroup import retracting_fold
 from keytide.operators.running import shown_amount
@@ -19,11 +20,11 @@ from keytide.records import to_records, topic_schema
 from keytide.reports.persons import country_steps
 from keytide.sources.stored_table import Table
 from keytide.streaming.config import QUARANTINE, QUARANTINE_SCHEMA, TRACE_SCHEMA
-from keytide.streaming.intake import REDELIVERED, _drop_nearby_copies
+from keytide.streaming.intake import REDELIVERED
 from keytide.streaming.progress import PROGRESS, PROGRESS_SCHEMA
 from keytide.streaming.runner import start_per_record, stop_after_batch
 from keytide.streaming.stateful import count_updates, fold_updates, table_changes
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.feeding import MENU, ORDER, in_log_order, sale
 from tests.made_up_data import START, to_arrow
 
@@ -122,14 +123,96 @@ def test_an_old_offset_in_an_exactly_once_topic_stops_the_job(feed):
 
 
 @pytest.mark.parametrize("ordered", [True, False])
-def test_repeats_are_dropped_across_batches_at_any_offset(spark, feed, ordered):
-    feed.declare(ordered=ordered, files_per_batch=1)
+def test_repeats_are_dropped_across_batches_at_any_offset_and_leave_a_trace(spark, feed, ordered):
+    feed.declare(ordered=ordered)
     rows = [(offset, START, "k", "word") for offset in (-(2**63), -1, 0, 1, 10**6, 2**63 - 1)]
     for delivered in (2, 3, 5, 6, 6):
         feed.deliver(to_arrow(rows[:delivered]))
-    assert_rows(feed.run(words.keep_word_table).table(spark, words.WORD_TABLE).read(), [("word", 6)])
-    tracker = run_to_end(spark, words.track_frequent_words, feed.config.stage("tracker", feed.config.source))
+        run = feed.run(words.keep_word_table)
+        tracker = run_to_end(spark, words.track_frequent_words, feed.config.stage("tracker", feed.config.source))
+    assert_rows(run.table(spark, words.WORD_TABLE).read(), [("word", 6)])
     assert_rows(tracker.table(spark, words.WORD_SUMMARY).read(), [("word", 6, 6)])
+    assert run.read_side(spark, REDELIVERED, topic_schema()).count() == 2 + 3 + 5 + 6
+
+
+def test_bounded_batches_over_interleaved_files_lose_nothing_or_are_refused(spark, feed):
+    with pytest.raises(ValueError, match="unordered"):
+        feed.declare(files_per_batch=1)
+    feed.declare(ordered=False, files_per_batch=1)
+    for first in (2, 1, 0):
+        feed.deliver(to_arrow([(offset, START, "k", "v") for offset in range(first, 12, 3)]))
+    counts = feed.run(lists.count_keys).read_topic(spark, lists.KEY_COUNTS, "bigint")
+    assert in_log_order(counts) == [("k", count) for count in range(1, 13)]
+
+
+def test_updates_for_unordered_input_compact_to_the_stored_values(spark, feed, tmp_path):
+    feed.declare(ordered=False, files_per_batch=1)
+    for offset, person in ((9, "ana"), (1, "bo")):
+        feed.deliver(to_arrow([(offset, START, person, sale("peru", 2.0))]))
+    counted = feed.run(words.count_words)
+    compacted = topics.compact_topic(counted.read_topic(spark, words.WORD_COUNTS, "bigint"), str(tmp_path / "last"))
+    assert in_log_order(compacted.read(spark), "log_offset", "record_value") == [(1, 2)]
+    totalled = run_to_end(spark, persons.total_by_country, feed.config.stage("totals", feed.config.source))
+    totals = tables.current_rows(totalled.read_topic(spark, persons.COUNTRY_TOTALS, "double"))
+    stored = totalled.table(spark, persons.RUNNING_TOTALS).read().select("record_key", shown_amount())
+    assert in_log_order(totals) == rows_of(stored) == [("peru", 4.0)]
+
+    downstream = counted.stage("next", counted.output_topic(words.WORD_COUNTS, "bigint"))
+    recounted = run_to_end(spark, lists.count_keys, downstream).read_topic(spark, lists.KEY_COUNTS, "bigint")
+    assert in_log_order(recounted, "log_offset", "record_value") == [(9, 1), (1, 2)]
+
+
+def test_an_emptied_country_shows_zero_after_any_amounts(spark, feed):
+    feed.send(("ana", sale("peru", 1e40)), ("bo", sale("peru", 2e18)), ("ana", None), ("bo", None))
+    feed.send(("cy", sale("peru", 0.1)))
+    totals = feed.run(persons.total_by_country).read_topic(spark, persons.COUNTRY_TOTALS, "double")
+    assert in_log_order(totals)[-2:] == [("peru", 0.0), ("peru", 0.1)]
+
+
+def test_a_maximum_falls_back_to_an_amount_from_an_earlier_run(spark, feed):
+    first = [("ana", sale("peru", 1.0)), ("bo", sale("peru", 9.0)), ("cy", sale("peru", 9.0))]
+    for pairs in (first, [("cy", None)], [("bo", sale("chile", 3.0)), ("ana", None)]):
+        feed.send(*pairs)
+        run = feed.run(persons.track_country_maxima)
+    maxima = run.read_topic(spark, persons.COUNTRY_MAXIMA, "double").where("record_key = 'peru'")
+    assert [value for _, value in in_log_order(maxima)] == [1.0, 9.0, 9.0, 9.0, 1.0, None]
+
+
+def test_an_idle_merchants_entries_expire_and_late_clicks_are_set_aside(spark, feed):
+    feed.deliver(to_arrow([(0, START, "idle", ORDER), (1, START, "idle", ORDER), (2, START, "idle", f" {ORDER}")]))
+    assert retention.open_entries(spark, feed.run(retention.track_recent_activity)).count() == 3
+    feed.deliver(to_arrow([(3, START + timedelta(days=2), "busy", MENU), (4, START, "idle", MENU)]))
+    run = feed.run(retention.track_recent_activity)
+    expired = run.read_side(spark, retention.EXPIRED, retention.ENTRY_SCHEMA).drop("start_ts", "end_ts")
+    assert_rows(expired, [("window", "idle", 2), ("session", "idle", 2)])
+    still_open = retention.open_entries(spark, run)
+    assert_rows(still_open.select("merchant_id"), [("busy",)] * 3)
+    assert len(still_open.inputFiles()) == 3
+    assert in_log_order(run.read_side(spark, retention.TOO_LATE, topic_schema())) == [("idle", MENU)]
+
+
+def test_each_row_is_traced_exactly_once(spark, feed):
+    feed.deliver(to_arrow([(1, START, "k", "v"), (1, START, "k", "v"), (2, START, None, None)]))
+    run = feed.run(topics.peek_records)
+    assert trace_lines(spark, run, topics.TRACE) == ["key=k, value=v"] * 2 + ["key=null, value=null"]
+
+
+def test_window_statistics_quarantine_a_bad_record_or_stop_at_it(spark, feed):
+    feed.send(("k", "{"))
+    with pytest.raises(StreamingQueryException, match="bad record at offset 0"):
+        feed.run(stations.keep_window_stats, stop_on_bad_record=True)
+    run = feed.run(stations.keep_window_stats)
+    assert in_log_order(run.read_side(spark, QUARANTINE, QUARANTINE_SCHEMA)) == [("k", "{")]
+
+
+def test_sessions_of_days_beyond_a_batchs_reach_are_not_read(spark, feed):
+    feed.deliver(to_arrow([(day, START + timedelta(days=day), "m", ORDER) for day in (0, 5)]))
+    table = feed.run(merchants.keep_sessions).table(spark, merchants.SESSIONS)
+    # Made-up damage: any attempt to read the first day now fails.
+    min(Path(table.path).glob("*/part=*/*.parquet")).write_bytes(b"unreadable")
+    feed.deliver(to_arrow([(6, START + timedelta(days=5, minutes=1), "m", MENU)]))
+    feed.run(merchants.keep_sessions)
+    assert_rows(table.read(partitions=[int(START.timestamp()) // 86_400 + 5]).select("click_count"), [(2,)])
 
 
 def test_output_and_checkpoint_cannot_be_mixed_up(feed, tmp_path):
@@ -176,7 +259,7 @@ def test_any_function_can_be_the_action(feed, tmp_path):
 
 
 def test_progress_shows_the_backlog_shrinking(spark, feed):
-    feed.declare(files_per_batch=1)
+    feed.declare(ordered=False, files_per_batch=1)
     feed.send(("m", ORDER), ("m", "{"), ("m", MENU))
     feed.send(("m", ORDER), ("m", ORDER))
     progress = feed.run(merchants.route_clicks, record_progress=True).read_side(spark, PROGRESS, PROGRESS_SCHEMA)
@@ -220,9 +303,10 @@ def test_a_redelivered_bad_record_is_quarantined_once(spark, feed):
     assert in_log_order(run.read_side(spark, QUARANTINE, QUARANTINE_SCHEMA), "log_offset") == [(5,), (6,), (7,)]
 
 
-def test_a_flood_of_copies_shrinks_before_the_shuffle(spark):
-    pieces = spark.range(30_000, numPartitions=1).selectExpr("0L AS log_offset", "array(int(id % 2)) AS sub_offset")
-    assert_rows(_drop_nearby_copies(pieces), [(0, [0]), (0, [1])] * 3)
+def test_a_flood_of_copies_counts_once(spark, feed):
+    feed.declare(ordered=False)
+    feed.deliver(to_arrow([(0, START, "k", "v")] * 30_000))
+    assert in_log_order(feed.run(lists.count_keys).read_topic(spark, lists.KEY_COUNTS, "bigint")) == [("k", 1)]
 
 
 def test_a_failed_write_fails_the_batch_and_is_made_up_for(spark, feed):
@@ -248,10 +332,10 @@ def test_losing_the_cached_records_changes_nothing(spark, feed, ordered):
         batch.spark.catalog.clearCache()
         batch.publish("numbers", records)
 
-    feed.declare(ordered=ordered, files_per_batch=1)
+    feed.declare(ordered=ordered)
     for offsets in ([1, 1, 2], [2, 3]):
         feed.deliver(to_arrow([(offset, START, "k", str(offset)) for offset in offsets]))
-    run = feed.run(start_per_record, INTEGER, step)
+        run = feed.run(start_per_record, INTEGER, step)
     assert in_log_order(run.read_topic(spark, "numbers", "int")) == [("k", 1), ("k", 2), ("k", 3)]
 
 
