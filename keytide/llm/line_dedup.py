@@ -10,14 +10,13 @@ All runs have the same buckets, so a join with one shuffles the batch and never
 import re
 import uuid
 from dataclasses import asdict, dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keytide.llm.corpus import distinct_documents, whole_text
 from keytide.operators.skew import lookup_join
-from keytide.session import empty_frame, materialize, shared_folder
+from keytide.session import materialize, shared_folder
 from keytide.sources import files
 
 _RUN_SCHEMA = "line_hash binary, n_docs bigint, keeper bigint"
@@ -80,23 +79,29 @@ class LineIndex:
         runs = self.runs()
         if not runs or batch > runs[-1].last:
             entries = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-            for run in runs:
-                known = self._read(run).where(F.col("n_docs") >= self._rule.min_docs)
-                is_settled = (entries.line_hash == known.line_hash) & (entries.keeper <= known.keeper)
-                entries = entries.join(known.hint("merge"), is_settled, "left_anti")
-            self._write(Run(batch, batch, 0), entries)
+            self._write(Run(batch, batch, 0), self.unsettled(entries))
         while len(full := self.runs()[-self._fanout :]) == self._fanout and full[0].level == full[-1].level:
             self._write(Run(full[0].first, full[-1].last, full[0].level + 1), self._merge(full))
             for run in self._written.intersection(full):
                 files.remove_own(self._spark, f"{self._path}/{run.folder()}")
 
+    def unsettled(self, entries: DataFrame) -> DataFrame:
+        """The ``entries`` without those whose line some run has often enough, under a keeper that is no smaller."""
+        for run in self.runs():
+            known = self._read(run).where(F.col("n_docs") >= self._rule.min_docs)
+            is_settled = (entries.line_hash == known.line_hash) & (entries.keeper <= known.keeper)
+            entries = entries.join(known.hint("merge"), is_settled, "left_anti")
+        return entries
+
     def boilerplate(self) -> DataFrame:
         """The ``line_hash`` and ``keeper`` of each line that enough documents of all batches so far have, stored."""
         frequent = self._merge(self.runs()).where(F.col("n_docs") >= self._rule.min_docs)
         return materialize(frequent.select("line_hash", "keeper"), "boilerplate")
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        entries = reduce(DataFrame.union, map(self._read, runs)) if runs else empty_frame(self._spark, _RUN_SCHEMA)
+        # Read as plain files: Spark 4.1 aggregates a union of bucketed tables as if equal keys had already met.
+        paths = [f"{self._path}/{run.folder()}" for run in runs]
+        entries = self._spark.read.schema(_RUN_SCHEMA).parquet(*paths)
         return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _write(self, run: Run, entries: DataFrame) -> None:
