@@ -41,6 +41,8 @@ _QUERY_SETTINGS = {
     # Fit the number of tasks and output files to each batch's size, also behind a cache.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark 4.1 can skip the shuffle after a union of columnar caches although their partitions were not combined.
+    "spark.sql.unionOutputPartitioning": "false",
     # Lets a task write all routes of a batch without first sorting its rows by route.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
