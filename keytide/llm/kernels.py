@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 _SLICE_BYTES = 4 * 2**20
 
 
-def slices(values: pa.Array) -> list[slice]:
-    """Consecutive parts of non-null texts or binaries, each of bounded size besides one value, which is never cut."""
+def slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
+    """Parts of non-null texts or binaries, each of ``size`` bytes besides one value, which is never cut."""
     ends = np.cumsum(compute.binary_length(values).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(ends)])]
 
 
-def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
+def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = _SLICE_BYTES) -> Column:
     """Apply ``kernel`` to the ``columns``, in the ``slices`` of the first one."""
 
     def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(each[part] for each in arrays)) for part in slices(arrays[0])])
+        return pa.concat_arrays([kernel(*(each[part] for each in arrays)) for part in slices(arrays[0], size)])
 
     return F.arrow_udf(apply, result_type)(*columns)
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keytide.llm.corpus import distinct_documents, whole_text
-from keytide.llm.kernels import in_slices
 from keytide.llm.token_ids import ID_TYPE, Vocabulary
 
 DOCUMENTS_PER_GROUP = 50_000
@@ -33,8 +32,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFr
     Only documents with more than ``capacity`` ids are cut, and only their first piece can be shorter than that.
     A null or empty text is one piece: the end id.
     """
-    all_ids = in_slices(vocabulary.tokenizer(docs.sparkSession), "binary", whole_text())
-    encoded = distinct_documents(docs).select("doc_id", all_ids.alias("ids"))
+    encoded = distinct_documents(docs).select("doc_id", vocabulary.ids(docs.sparkSession, whole_text()).alias("ids"))
     last = f"(length(ids) DIV {ID_TYPE.itemsize} - 1)"
     ends = F.expr(f"sequence({last} % {capacity} + 1, {last} + 1, {capacity})")
     start = F.greatest(F.col("end") - capacity, F.lit(0))

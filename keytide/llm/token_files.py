@@ -42,19 +42,19 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, path: str, tokens_per_
     A null or empty text is stored as the end id alone, and no document is divided among files. Ids that are equally
     frequent rank in ascending order. Texts are tokenized once and only their coded form is shuffled.
     """
-    spark = docs.sparkSession
-    ids = in_slices(vocabulary.tokenizer(spark), "binary", whole_text()).alias("ids")
+    spark, id_type = docs.sparkSession, vocabulary.narrowest_type()
+    ids = vocabulary.ids(spark, whole_text(), id_type).alias("ids")
     tokenized = distinct_documents(docs).select(F.col("doc_id").cast("bigint"), ids)
-    tokenized = tokenized.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
+    tokenized = tokenized.withColumn("n_tokens", F.expr(f"length(ids) DIV {id_type.itemsize}"))
     tokenized = materialize(tokenized, "token-ids", compression="zstd")
-    token_ids, frequencies = _by_frequency(tokenized)
+    token_ids, frequencies = _by_frequency(tokenized, id_type)
     rank_of = np.zeros(token_ids.max(initial=0) + 1, ID_TYPE)
     rank_of[token_ids] = np.arange(len(token_ids))
     first_ids, file_starts = _file_borders(tokenized, tokens_per_file)
 
     def code(ids: pa.Array, doc_ids: pa.Array) -> pa.Array:
         values, offsets = to_ragged(ids)
-        control, data = encode(rank_of[values.view(ID_TYPE)], np.diff(offsets) // ID_TYPE.itemsize)
+        control, data = encode(rank_of[values.view(id_type)], np.diff(offsets) // id_type.itemsize)
         file = np.searchsorted(first_ids, doc_ids.to_numpy(), "right").astype(np.int32) - 1
         return pa.StructArray.from_arrays([file, file_starts[file], control, data], ["file", "base", "control", "data"])
 
@@ -81,13 +81,13 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_TOKENS).parquet(f"{path}/tokens").select("doc_id", "start", "n_tokens", ids)
 
 
-def _by_frequency(tokenized: DataFrame) -> np.ndarray:
+def _by_frequency(tokenized: DataFrame, id_type: np.dtype) -> np.ndarray:
     """The ids that occur and their frequencies, commonest first. There are no more than the vocabulary has."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(0, np.int64)
         for ids in (batch["ids"][part] for batch in batches for part in slices(batch["ids"])):
-            more = np.bincount(to_ragged(ids)[0].view(ID_TYPE), minlength=len(counts))
+            more = np.bincount(to_ragged(ids)[0].view(id_type), minlength=len(counts))
             counts = more + np.pad(counts, (0, len(more) - len(counts)))
         yield pa.record_batch({"token_id": np.flatnonzero(counts), "frequency": counts[counts > 0]})
 

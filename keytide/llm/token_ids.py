@@ -6,24 +6,29 @@ Ids travel as binaries of little-endian unsigned 32-bit integers, which ``numpy.
 import json
 import re
 import string
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from keytide.llm.kernels import offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
+from keytide.llm.kernels import in_slices, offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 32 * 2**20
-_WORDS_PER_CALL = 32
+_MEMO_BYTES = 64 * 2**20
+# Every slice costs one pass over the words seen so far, so slices are larger than usual.
+_SLICE_BYTES = 8 * 2**20
+_WORDS_PER_CALL = 16
+# Latin letters after at most one space: what the library's splitting pattern leaves in one piece.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+# A character that is part of no longer token, so nothing merges across it, and the token that spells it.
+_SEPARATOR, _SEPARATOR_TOKEN = "\0", "Ā"
 
 
 @dataclass(frozen=True)
@@ -33,11 +38,20 @@ class Vocabulary:
     path: str
     end_id: int = 2
 
-    def tokenizer(self, spark: SparkSession) -> Callable[[pa.Array], pa.Array]:
-        """A kernel that gives each text's ids and the end id. No other token is added and nothing is cut off."""
-        encoder = once_per_worker(spark, ChunkEncoder, Path(self.path).read_text(encoding="utf-8"))
-        end = np.array(self.end_id, ID_TYPE).tobytes()
-        return lambda texts: compute.binary_join_element_wise(encoder().encode(texts), end, b"")
+    def ids(self, spark: SparkSession, text: Column, id_type: np.dtype = ID_TYPE) -> Column:
+        """The ids of a non-null text, followed by the end id. No other token is added and nothing is cut off."""
+        encoder = once_per_worker(spark, ChunkEncoder, Path(self.path).read_text(encoding="utf-8"), id_type)
+        end = np.array(self.end_id, id_type).tobytes()
+
+        def encode(texts: pa.Array) -> pa.Array:
+            return compute.binary_join_element_wise(encoder().encode(texts), end, b"")
+
+        return in_slices(encode, "binary", text, size=_SLICE_BYTES)
+
+    def narrowest_type(self) -> np.dtype:
+        """The smallest unsigned type that holds every id."""
+        highest = max(self.end_id, *Tokenizer.from_file(self.path).get_vocab().values())
+        return np.min_scalar_type(highest).newbyteorder("<")
 
 
 class ChunkEncoder:
@@ -46,11 +60,14 @@ class ChunkEncoder:
     The words seen so far and their ids are two Arrow arrays, which start anew when they outgrow their bound.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_type: np.dtype = ID_TYPE):
+        self._id_type = id_type
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _treats_words_alone(json.loads(definition))
+        self._merger = Tokenizer(self._tokenizer.model)
+        self._merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
         self._marks = "".join(set(string.punctuation) - set(added))
         tokens = self._tokenizer.get_vocab()
@@ -61,26 +78,49 @@ class ChunkEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if not self._by_word:
-            return pa.array([self._ask_library(text).tobytes() for text in texts.to_pylist()], pa.binary())
+            each_text = (_ids(self._tokenizer, [text]).astype(self._id_type) for text in texts.to_pylist())
+            return pa.array([ids.tobytes() for ids in each_text], pa.binary())
         if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
             self._words = self._word_ids = pa.array([], pa.binary())
         chunks, offsets = word_chunks(texts, self._marks)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, chunks]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_words(numbered.dictionary[known:])])
-        self._words, self._word_ids = numbered.dictionary, word_ids
-        data, starts = to_ragged(word_ids.take(numbered.indices[known:]))
+        distinct = chunks.dictionary_encode()
+        data, starts = to_ragged(self._recall(distinct.dictionary).take(distinct.indices))
         return to_binary(data, starts[offsets])
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words per call. Tokens spell their word byte for byte, which tells where each word's ids end."""
-        calls = batched(words.cast(pa.string()).to_pylist(), _WORDS_PER_CALL)
-        ids = np.concatenate([np.empty(0, ID_TYPE), *(self._ask_library(call, is_split=True) for call in calls)])
-        return to_binary(ids, np.searchsorted(offsets_of(self._bytes_of[ids]), to_ragged(words)[1]))
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, of which the new ones are learned first."""
+        wanted_at = compute.index_in(self._words, words).fill_null(-1).to_numpy()
+        known, entries = np.flatnonzero(wanted_at >= 0), np.full(len(words), -1)
+        entries[wanted_at[known]] = known
+        new = np.flatnonzero(entries < 0)
+        is_plain = np.array(compute.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD))
+        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
+        entries[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._merge(plain), self._split_and_merge(other)])
+        self._words = pa.concat_arrays([self._words, plain, other])
+        return self._word_ids.take(entries)
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Words that need no splitting go to the library's model as one string, which takes half the time."""
+        ids = _ids(self._merger, [_SEPARATOR.join(some) for some in _in_calls(words)])
+        return self._per_word(ids[ids != self._merger.token_to_id(_SEPARATOR_TOKEN)], words)
+
+    def _split_and_merge(self, words: pa.Array) -> pa.Array:
+        return self._per_word(_ids(self._tokenizer, _in_calls(words), is_pretokenized=True), words)
 
-    def _ask_library(self, text: str | Sequence[str], is_split: bool = False) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], is_pretokenized=is_split, add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+    def _per_word(self, ids: np.ndarray, words: pa.Array) -> pa.Array:
+        """Tokens spell their word byte for byte, which tells where each word's ids end."""
+        offsets = np.searchsorted(offsets_of(self._bytes_of[ids]), to_ragged(words)[1])
+        return to_binary(ids.astype(self._id_type), offsets)
+
+
+def _in_calls(words: pa.Array) -> list[tuple[str, ...]]:
+    return list(batched(words.cast(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+
+
+def _ids(tokenizer: Tokenizer, inputs: list, **options) -> np.ndarray:
+    encodings = (tokenizer.encode_batch_fast([each], add_special_tokens=False, **options)[0] for each in inputs)
+    return np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
 
 
 def _treats_words_alone(definition: dict) -> bool:
@@ -88,9 +128,12 @@ def _treats_words_alone(definition: dict) -> bool:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     if splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"] or not splitter.get("use_regex", True):
         return False
-    if definition.get("normalizer") or model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"):
+    extras = ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges", "dropout")
+    if definition.get("normalizer") or model["type"] != "BPE" or any(map(model.get, extras)):
+        return False
+    if sum(_SEPARATOR_TOKEN in token for token in model["vocab"]) != 1:
         return False
     return all(letter in model["vocab"] for letter in ByteLevel.alphabet()) and all(
-        re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        re.fullmatch("<[!-~]+>", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
