@@ -182,7 +182,8 @@ def _boilerplate_places(docs: DataFrame, rule: LineRule, batches: int) -> DataFr
     index = LineIndex(spark, shared_folder(spark, "line-index"), rule)
     for number in range(batches):
         index.add(number, lines.where(F.col("batch") == number))
-    return materialize(places_to_drop(lines, index.boilerplate()), "dropped-lines")
+    # This table grows with the corpus, so it is never broadcast. A hash join at least spares the texts a sort.
+    return places_to_drop(lines, index.boilerplate()).hint("shuffle_hash")
 
 
 def _table_name() -> str:
