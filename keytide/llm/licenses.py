@@ -112,14 +112,17 @@ def fit_license_model(
     gram_sets = _grams(docs.sparkSession.range(1).select(listed), "number").groupBy("number").agg(F.collect_set("gram"))
     examples = [(texts[number][0], frozenset(grams)) for number, grams in sorted(gram_sets.collect())]
     seen = frozenset().union(*(grams for _, grams in examples))
-    wordings = [grams for family, grams in examples if family != UNKNOWN]
-    sampled = _sample_paragraphs(docs, background_paragraphs, seen)
-    background = [each for each in sampled if all(len(each & grams) < MIN_SIMILARITY * len(grams) for grams in wordings)]
-    frequencies = Counter(gram for each in background for gram in each)
-    grams = sorted(gram for gram in seen if frequencies[gram] <= _COMMON_SHARE * background_paragraphs)
-    trainer = _Trainer([UNKNOWN, *notices], grams, background or [frozenset()])
-    templates = [(family, kept) for family, each in examples if family != UNKNOWN and (kept := each.intersection(grams))]
-    return LicenseModel(trainer.classes, grams, trainer.calibrated_weights(examples), templates)
+    wordings = [(family, grams) for family, grams in examples if family != UNKNOWN and grams]
+    background = [
+        paragraph
+        for paragraph in _sample_paragraphs(docs, background_paragraphs, seen)
+        if all(len(paragraph & grams) < MIN_SIMILARITY * len(grams) for _, grams in wordings)
+    ]
+    frequencies = Counter(gram for paragraph in background for gram in paragraph)
+    telling = frozenset(gram for gram in seen if frequencies[gram] <= _COMMON_SHARE * background_paragraphs)
+    trainer = _Trainer([UNKNOWN, *notices], sorted(telling), background or [frozenset()])
+    templates = [(family, grams & telling) for family, grams in wordings if grams & telling]
+    return LicenseModel(trainer.classes, sorted(telling), trainer.calibrated_weights(examples), templates)
 
 
 class _Trainer:
@@ -156,9 +159,11 @@ class _Trainer:
         tally = Counter((UNKNOWN, self._features(grams)) for grams in background)
         for (family, grams), _ in product(examples, range(_VARIANTS)):
             kept = [gram for gram in sorted(grams) if self._random.random() >= _DROPOUT]
-            tally[family, self._features(self._background[self._random.integers(len(self._background))].union(kept))] += 1
+            surroundings = self._background[self._random.integers(len(self._background))]
+            tally[family, self._features(surroundings.union(kept))] += 1
         counts = np.array([np.equal(self.classes, family) * count for (family, _), count in tally.items()])
-        return SparseRows([features for _, features in tally], len(self._numbers)), counts.reshape(-1, len(self.classes))
+        rows = SparseRows([features for _, features in tally], len(self._numbers))
+        return rows, counts.reshape(-1, len(self.classes))
 
     def _features(self, grams: frozenset[int]) -> tuple[int, ...]:
         return tuple(sorted(self._numbers[gram] for gram in grams if gram in self._numbers))

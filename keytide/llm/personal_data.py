@@ -50,7 +50,7 @@ class SpanModel:
     min_probability: float = 0.6
 
     def spans(self, candidates: Column) -> Column:
-        """Of the ``span_candidates``, the base spans and the accepted ones: ``kind``, ``start``, ``end``, ``is_base``."""
+        """The base and the accepted ``span_candidates``, as ``kind``, ``start``, ``end``, ``is_base``."""
         weights = constant(self.weights.round(6).tolist(), "array<double>")
         bar = float(np.log(self.min_probability / (1 - self.min_probability)) - self.weights[-1])
 
@@ -73,7 +73,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataF
 
 
 def mask_personal_data(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """``docs`` with each span replaced by its kind, as in ``<email>``. Overlapping spans become one; null stays null."""
+    """``docs`` with each span replaced by its kind, as in ``<email>``. Overlaps merge; null stays null."""
     candidates = span_candidates(whole_text())
     model = model or fit_span_model(materialize(docs.select(candidates.alias("candidates")), "span-candidates"))
 

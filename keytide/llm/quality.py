@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from keytide.llm.corpus import bounded_sample, whole_text
 from keytide.llm.isolation_forest import IsolationForest
-from keytide.llm.kernels import in_slices, to_ragged
+from keytide.llm.kernels import byte_class, in_slices, to_ragged
 from keytide.session import materialize
 
 MIN_WORDS = 50
@@ -152,8 +152,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     }
     data, offsets = to_ragged(texts)
     for name, members in _CHARACTER_CLASSES.items():
-        is_member = np.isin(np.arange(256), list(members.encode()))
-        found[name] = np.diff(np.searchsorted(np.flatnonzero(is_member[data]), offsets))
+        found[name] = np.diff(np.searchsorted(np.flatnonzero(byte_class(members).take(data)), offsets))
     return pa.StructArray.from_arrays([found[name] for name in STATISTICS], STATISTICS)
 
 

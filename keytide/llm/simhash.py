@@ -10,7 +10,7 @@ Only distinct fingerprints enter the grid, so any number of copies costs as much
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from keytide.session import materialize
 
 _BITS = 64
 _HASH_SEED = 42
+_HASHES_AT_ONCE = 2**16 - 1
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,11 @@ def fingerprint(text: Column, shingle_words: int) -> Column:
     def of_text(encoded: bytes) -> bytes:
         words = encoded.lower().split()
         shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), "<u8")
-        votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
-        return np.packbits(votes > len(hashes) // 2).tobytes()
+        hashes, votes, count = map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.zeros(_BITS, np.int64), 0
+        while len(some := np.fromiter(islice(hashes, _HASHES_AT_ONCE), "<u8")):
+            votes += np.unpackbits(some.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
+            count += len(some)
+        return np.packbits(2 * votes > count).tobytes()
 
     def of_texts(texts: pa.Array) -> pa.Array:
         return pa.array(np.frombuffer(b"".join(map(of_text, texts.cast(pa.binary()).to_pylist())), "<i8"))

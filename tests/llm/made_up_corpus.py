@@ -45,7 +45,8 @@ def prose(seed: int, words: int = 120) -> str:
 def documents(spark: SparkSession, texts: Iterable[str | None] | Mapping[int, str | None], key="doc_id") -> DataFrame:
     """Texts under their keys, or numbered from 0, in three partitions."""
     numbered = texts if isinstance(texts, Mapping) else dict(enumerate(texts))
-    table = pa.table({key: pa.array(list(numbered), pa.int64()), "text": pa.array(list(numbered.values()), pa.string())})
+    schema = pa.schema({key: pa.int64(), "text": pa.string()})
+    table = pa.table([list(numbered), list(numbered.values())], schema=schema)
     return spark.createDataFrame(table).coalesce(3)
 
 

@@ -5,7 +5,7 @@ import pytest
 from keytide.llm import queries
 from keytide.llm.license_notices import NOTICES, OTHER_SENTENCES
 from keytide.llm.licenses import UNKNOWN, fit_license_model, license_paragraphs, scan_licenses
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose, recorded_texts
 
 # Made-up notices and lookalikes.
@@ -38,9 +38,8 @@ def model(spark):
 
 
 def test_held_out_wordings(spark, model):
-    found = dict(rows_of(scan_licenses(documents(spark, list(HELD_OUT)), model).select("doc_id", "family")))
-    mistakes = [(text, found[number]) for number, (text, family) in enumerate(HELD_OUT.items()) if found[number] != family]
-    assert not mistakes
+    found = scan_licenses(documents(spark, list(HELD_OUT)), model)
+    assert_rows(found.select("doc_id", "family"), enumerate(HELD_OUT.values()))
 
 
 def test_every_template_is_recognised_within_prose(spark, model):

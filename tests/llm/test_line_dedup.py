@@ -21,7 +21,8 @@ def test_recorded_documents(spark, medium_dir):
 @pytest.mark.parametrize("batches", [1, 5])
 def test_keys_and_limits_in_any_number_of_batches(spark, tiny_stretches, batches):
     rng = random.Random(6)
-    spellings = ["hot line " * 5, "\tHOT LINE" + " hot line" * 4 + "\r", "é" * 39, "é" * 40, "É" * 40, " " + "é" * 40, ""]
+    spellings = ["hot line " * 5, "\tHOT LINE" + " hot line" * 4 + "\r"]
+    spellings += ["é" * 39, "é" * 40, "É" * 40, " " + "é" * 40, ""]
     lines = spellings + [f"{number:040d}" for number in range(25)]
     texts = ["\n".join(rng.choice(rng.choice([lines, spellings])) for _ in range(rng.randrange(8))) for _ in range(70)]
     texts = dict(enumerate([*texts, *ODD_TEXTS, "\n".join([spellings[0], prose(1, 8)] * 20_000), *texts[:3]], -30))

@@ -1,5 +1,7 @@
 """Every operator and stage on null and repeated ids, on columns with clashing names, and on no rows at all."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def test_of_rows_with_one_id_the_greatest_text_stands(odd_docs):
 @pytest.mark.parametrize("name", OPERATORS)
 def test_operator(spark, small_dir, odd_docs, name):
     operator, ids = OPERATORS[name]
-    found, nothing = (operator(docs, lambda name: queries.table(spark, small_dir, name)) for docs in (odd_docs, odd_docs.limit(0)))
+    table = partial(queries.table, spark, small_dir)
+    found, nothing = operator(odd_docs, table), operator(odd_docs.limit(0), table)
     assert_rows(found.select("doc_id"), [(doc_id,) for doc_id in ids])
     assert len(found.collect()) == len(ids) and nothing.collect() == [] and nothing.dtypes == found.dtypes
 

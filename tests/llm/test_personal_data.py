@@ -28,6 +28,7 @@ MASKED = {
     'token = "0123456789abcdef0123456789abcdef01234567"': 'token = "<secret>"',
     "The letter was signed by Maria Example.": "The letter was signed by <name>.",
 }
+FRAGMENTS = [*"@.+- (_a0é٣\n", "b.c", "1.", "255", "256.", "0000", "4111111111111111"]
 CLEAN = [
     "Version 300.1.2.3 is out.",
     "Your order 9876543210986 has shipped.",
@@ -57,7 +58,7 @@ def plain_base_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 @settings(deadline=None, max_examples=1500)
-@given(st.lists(st.sampled_from([*"@.+- (_a0é٣\n", "b.c", "1.", "255", "256.", "0000", "4111111111111111"]), max_size=25))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=25))
 def test_base_spans_are_those_of_the_plain_patterns(parts):
     text = "".join(parts)
     found = [(kind.name, span.start, span.end) for kind in KINDS for span in spans_of(text, kind) if span.is_base]
