@@ -42,11 +42,13 @@ def json_double(number: Column) -> Column:
     """A finite double or null as a JSON token with the fewest digits that read back the same.
 
     Before version 19, Java prints some doubles with needless digits (2e23 as 1.9999999999999998E23).
-    Long printouts with an exponent are therefore rounded to 15, 16 or 17 digits, whichever first reads back.
+    So long printouts with an exponent are rounded either way to the fewest digits, from 15 on, that read back.
     """
     printed = F.coalesce(number.cast("string"), F.lit("null"))
-    rounded = (F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17))
-    shortest = F.coalesce(*(F.when(each.cast("double") == number, each) for each in rounded))
+    to_15, to_16, to_17 = (F.format_string(f"%.{digits - 1}E", number) for digits in (15, 16, 17))
+    mantissa, exponent = F.substring_index(to_17, "E", 1).cast("decimal(18,16)"), F.substring_index(to_17, "E", -1)
+    candidates = to_15, to_16, *(F.concat_ws("E", way(mantissa, 15), exponent) for way in (F.floor, F.ceil)), to_17
+    shortest = F.coalesce(*(F.when(each.cast("double") == number, each) for each in candidates))
     tidied = F.regexp_replace(shortest, r"(\.[0-9]+?)0*E\+?(-?)0*", "$1E$2")
     return F.when((F.length(printed) > _SURELY_SHORTEST) & printed.contains("E"), tidied).otherwise(printed)
 

@@ -70,8 +70,7 @@ def track_recent_activity(
 
         hours = fresh.withColumn("end_ts", shifted(tumbling_start(F.col("end_ts"), HOUR), HOUR)).drop("sent")
         counted = batch.stored(WINDOWS, touched_by=hours)
-        windows = hours.unionByName(counted).groupBy("merchant_id", "end_ts").agg(F.expr("sum(click_count) click_count"))
-        closed_windows = _advance(batch, WINDOWS, batch.keep(windows), counted, horizon_us)
+        closed_windows = _advance(batch, WINDOWS, batch.keep(_added(hours.unionByName(counted))), counted, horizon_us)
 
         spans = fresh.selectExpr("merchant_id", "end_ts AS session_start", "end_ts AS session_end", "click_count")
         sessions, reopened = continue_sessions(batch, SESSIONS, HOUR, spans, gap)
@@ -84,8 +83,11 @@ def track_recent_activity(
 def open_entries(spark: SparkSession, config: JobConfig) -> DataFrame:
     """What the job's state holds now, in the shape of ``expired``. Seen clicks are counted per timestamp."""
     windows, sessions, seen = (config.table(spark, table).read() for table in (WINDOWS, SESSIONS, SEEN))
-    moments = seen.groupBy("merchant_id", "end_ts").agg(F.sum("click_count").alias("click_count"))
-    return _entries(windows, sessions).unionByName(moments.selectExpr("'seen' AS kind", "end_ts AS start_ts", "*"))
+    return _entries(windows, sessions).unionByName(_added(seen).selectExpr("'seen' AS kind", "end_ts AS start_ts", "*"))
+
+
+def _added(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("merchant_id", "end_ts").agg(F.sum("click_count").alias("click_count"))
 
 
 def _advance(batch: Batch, table: Table, rows: DataFrame, replaced: DataFrame, cutoff_us: int) -> DataFrame:
@@ -100,8 +102,9 @@ def _advance(batch: Batch, table: Table, rows: DataFrame, replaced: DataFrame, c
 
 
 def _entries(windows: DataFrame, sessions: DataFrame) -> DataFrame:
+    start = shifted(F.col("end_ts"), -HOUR)
     kinds = {
-        "window": windows.select("merchant_id", shifted(F.col("end_ts"), -HOUR).alias("start_ts"), "end_ts", "click_count"),
+        "window": windows.select("merchant_id", start.alias("start_ts"), "end_ts", "click_count"),
         "session": sessions.withColumnsRenamed({"session_start": "start_ts", "session_end": "end_ts"}),
     }
     return stacked("kind", kinds)

@@ -6,7 +6,9 @@ from keytide.formats.json_object import Field, JsonFormat
 from keytide.operators.folds import Fold
 from keytide.operators.regroup import retracting_fold
 
-HEAD_COUNT = JsonFormat((Field("person_count", "bigint"), Field("peak_count", "bigint"), Field("mean_amount", "double")))
+HEAD_COUNT = JsonFormat(
+    (Field("person_count", "bigint"), Field("peak_count", "bigint"), Field("mean_amount", "double"))
+)
 
 # Enough digits for sums of the largest and the smallest doubles, so that subtracting undoes adding exactly.
 _EXACT = Context(prec=700, rounding=ROUND_HALF_UP)

@@ -46,7 +46,7 @@ def with_stated_epochs(records: DataFrame) -> DataFrame:
 
 def log_position(records: DataFrame) -> Column:
     """One value per record that rises in log order."""
-    order = order_columns(records)
+    order = [epoch_of(records) if name == "epoch" else name for name in order_columns(records)]
     return F.struct(*order) if len(order) > 1 else F.col("log_offset")
 
 

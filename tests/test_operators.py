@@ -179,8 +179,8 @@ def test_the_live_maximum_is_carried_across_arrow_batches(spark):
     rng = random.Random(3)
     spans = [sorted(rng.sample(range(300), 2)) for _ in range(400)]
     rows = [
-        (rng.choice("hhhab"), float(rng.randrange(400) - end), rng.choice([start] * 9 + [None]), rng.choice([end, None]))
-        for start, end in spans
+        (rng.choice("hhhab"), rng.randrange(400) - end + 0.5, rng.choice([at] * 9 + [None]), rng.choice([end, None]))
+        for at, end in spans
     ]
     expected = []
     for key, at in {(key, at) for key, _, *ends in rows for at in ends if at is not None}:

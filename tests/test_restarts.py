@@ -44,7 +44,7 @@ IN_ANY_ORDER = {
 def deliveries(source: FolderTopic, interleaved: bool) -> list[pa.Table]:
     """The topic's rows in three files, which are either ``interleaved`` or bring only repeats late."""
     rng = random.Random(1)
-    rows = parquet.read_table(source.path).sort_by("log_offset")
+    rows = parquet.read_table(source.path, coerce_int96_timestamp_unit="us").sort_by("log_offset")
     offsets = rows["log_offset"].to_pylist()
     pieces = [[], [], []]
     for index, offset in enumerate(offsets):

@@ -238,6 +238,7 @@ def test_a_late_click_joins_two_stored_sessions(spark, feed):
     feed.deliver(to_arrow([(2, START + timedelta(minutes=30), "m", ORDER)]))
     sessions = feed.run(merchants.keep_sessions).table(spark, merchants.SESSIONS).read()
     start = START.replace(tzinfo=None)
+    sessions = sessions.select("merchant_id", "session_start", "session_end", "click_count", "order_count")
     assert_rows(sessions, [("m", start, start + timedelta(hours=1), 3, 2)])
 
 
