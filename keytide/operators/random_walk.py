@@ -35,7 +35,7 @@ def stationary_shares(edges: DataFrame, damping: float, tolerance: float = 1e-9)
     busy_states = plan_stretches(moves, ["state"])
     masses = edges.sparkSession.range(1).select(F.lit(_JUMPING).alias("state"), F.lit(1.0).alias("mass"))
     shrinkage, change, on_nodes = damping**_STEPS_PER_WRITE, 1.0, 0.0
-    while change and change * shrinkage > tolerance * (1 - shrinkage) * on_nodes:
+    while on_nodes is not None and change * shrinkage > tolerance * (1 - shrinkage) * on_nodes:
         moved = masses
         for _ in range(_STEPS_PER_WRITE):
             flows = lookup_join(moves, moved, "state", stretches=busy_states)
