@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytide.operators.skew import lookup_join, plan_stretches
+from keytide.operators.skew import KeySizes, lookup_join, plan_stretches
 from keytide.session import materialize
 
 
@@ -57,9 +57,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _relabel(stored: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     """Replace the nodes in ``columns`` by their labels; a node without one stands for itself."""
-    rows = stored
+    rows, total = stored, stored.count()
     for column in columns:
         lookup = labels.select(F.col("node").alias(column), F.col("label").alias("replacement"))
-        found = lookup_join(rows, lookup, column, "left", plan_stretches(stored, [column]))
+        found = lookup_join(rows, lookup, column, "left", plan_stretches(stored, [column], (), KeySizes(total, total)))
         rows = found.withColumn(column, F.coalesce("replacement", column)).drop("replacement")
     return rows

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from keytide.formats.payloads import TEXT
 from keytide.operators.running import row_count
+from keytide.session import locate, shared_folder
 from keytide.sources.stored_table import StoredTable, Table
 from keytide.streaming.batch import INITIAL_VERSION
 from keytide.streaming.runner import start_per_record
@@ -88,3 +89,9 @@ def test_a_failed_write_leaves_the_previous_version(spark, table):
         table.upsert(1, frame(spark, {"a": 2}).withColumn("score", F.raise_error("lost")))
     assert_rows(table.read(), [("a", 1)])
     assert table.next_version() == 1
+
+
+def test_only_a_runs_own_scratch_folder_is_removed_at_its_end(spark):
+    file_system, location = locate(spark, shared_folder(spark, "scratch"))
+    assert file_system.cancelDeleteOnExit(location.getParent())
+    assert not file_system.cancelDeleteOnExit(location.getParent().getParent())
