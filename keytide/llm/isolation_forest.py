@@ -13,6 +13,7 @@ import numpy as np
 # Features are shares from 0 to 1. Every range counts as this much wider, so that a trace of something that no
 # normal point has does not yet isolate a point.
 _TOLERANCE = 0.05
+_POINTS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,11 @@ class IsolationForest:
 
     def scores(self, points: np.ndarray) -> np.ndarray:
         """Each point's anomaly score: about 0.5 or less if it is normal, and near 1 if it is isolated at once."""
+        blocks = np.array_split(points, len(points) // _POINTS_AT_ONCE + 1)
+        lengths = np.concatenate([self._path_lengths(block) for block in blocks])
+        return 2 ** (-lengths / max(1, _usual_length(self.size[0])))
+
+    def _path_lengths(self, points: np.ndarray) -> np.ndarray:
         node = np.tile(np.arange(self.trees), (len(points), 1))
         length, surviving = np.zeros(node.shape), np.ones(node.shape)
         for _ in range(self.depth):
@@ -58,8 +64,7 @@ class IsolationForest:
             gap = np.maximum(0, np.maximum(low - values, values - high))
             surviving *= 1 - gap / (gap + high - low + _TOLERANCE)
             node = self.child[node] + (values > self.split[node])
-        length += surviving * _usual_length(self.size)[node]
-        return 2 ** (-length.mean(axis=1) / max(1, _usual_length(self.size[0])))
+        return (length + surviving * _usual_length(self.size[node])).mean(axis=1)
 
 
 def _usual_length(size: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ A *ragged* array is a pair of flat values and ``offsets``: its row ``i`` is ``va
 """
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -24,10 +24,15 @@ def slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
 
 
 def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = _SLICE_BYTES) -> Column:
-    """Apply ``kernel`` to the ``columns``, in the ``slices`` of the first one."""
-
-    def apply(*arrays: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*(each[part] for each in arrays)) for part in slices(arrays[0], size)])
+    """Apply ``kernel`` to the ``columns``, in the ``slices`` of the first one. Each result is handed on at once."""
+
+    def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for part in slices(arrays[0], size):
+                yield kernel(*(each[part] for each in arrays))
+                # Arrow's allocator would keep the slice's scratch memory, which NumPy cannot reuse.
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(*columns)
 

@@ -55,19 +55,19 @@ class QualityModel:
     forest: IsolationForest | None
     threshold: float = 1.0
 
-    def score(self, statistics: Column) -> Column:
-        """The anomaly score, from 0 to 1, for a result of ``rule_statistics``."""
-        if (forest := self.forest) is None:
-            return F.lit(0.0)
+    def verdicts(self, statistics: pa.Array) -> pa.Array:
+        """``kept`` and the ``anomaly_score``, from 0 to 1, for results of ``rule_statistics``."""
+        scores = self.forest.scores(_shares(statistics)) if self.forest else np.zeros(len(statistics))
+        kept = ~np.array(statistics.field("base_failed")) & (scores <= self.threshold)
+        return pa.StructArray.from_arrays([kept, scores], ["kept", "anomaly_score"])
 
-        def scores(shares: pa.Array) -> pa.Array:
-            return pa.array(forest.scores(shares.flatten().to_numpy().reshape(-1, len(_SHARES))))
+    def judge(self, measured: DataFrame) -> DataFrame:
+        """Rows that have ``statistics``, with the struct ``verdict``."""
 
-        return F.arrow_udf(scores, "double")(_shares(statistics))
+        def verdicts(statistics: pa.Array) -> pa.Array:
+            return self.verdicts(statistics)
 
-    def keeps(self, statistics: Column) -> Column:
-        """Whether a text passes both the fixed rules and the forest."""
-        return ~fails_base_rules(statistics) & (self.score(statistics) <= self.threshold)
+        return measured.withColumn("verdict", F.arrow_udf(verdicts, "kept boolean, anomaly_score double")("statistics"))
 
 
 def rule_statistics(text: Column) -> Column:
@@ -75,14 +75,9 @@ def rule_statistics(text: Column) -> Column:
 
     ``word_chars`` counts code points. ``n_repeat_words`` counts the words inside any three-word window that the
     text has more than once. ``n_lines`` counts lines with a word, and ``n_dup_lines`` those equal to an earlier one.
+    ``base_failed`` tells whether the text is too short or mostly repeats itself.
     """
-    return in_slices(_measure, ", ".join(f"{name} bigint" for name in STATISTICS), text)
-
-
-def fails_base_rules(statistics: Column) -> Column:
-    """Whether a text is too short or mostly repeats itself."""
-    words = statistics["n_words"]
-    return (words < MIN_WORDS) | (100 * statistics["n_repeat_words"] > MAX_REPEAT_PERCENT * words)
+    return in_slices(_measure, "".join(f"{name} bigint, " for name in STATISTICS) + "base_failed boolean", text)
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, **fitting) -> DataFrame:
@@ -90,15 +85,14 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **fitting) -> DataFrame:
 
     Null and empty texts have no words and fail the base rules. Equal texts get equal verdicts, whatever their ids.
     """
-    measured, statistics = measure_documents(docs), F.col("statistics")
-    model = fit_quality(measured, labels, **fitting)
-    verdicts = fails_base_rules(statistics).alias("base_failed"), model.keeps(statistics).alias("kept")
-    return measured.select("doc_id", "statistics.*", *verdicts, model.score(statistics).alias("anomaly_score"))
+    measured = measure_documents(docs)
+    return fit_quality(measured, labels, **fitting).judge(measured).select("doc_id", "statistics.*", "verdict.*")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **fitting) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns. Measuring twice spares the texts a join."""
-    return docs.where(fit_quality(measure_documents(docs), labels, **fitting).keeps(rule_statistics(whole_text())))
+    model = fit_quality(measure_documents(docs), labels, **fitting)
+    return docs.where(in_slices(lambda texts: model.verdicts(_measure(texts)).field("kept"), "boolean", whole_text()))
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -114,25 +108,25 @@ def fit_quality(measured: DataFrame, labels: DataFrame, trees: int = 100, rows_p
     the bad one holds. Unless there are both good and bad rows, the model rejects nothing beyond the base rules.
     """
     verdicts = labels.where("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good"))
-    labelled = measured.where(~fails_base_rules(F.col("statistics"))).join(verdicts, "doc_id")
+    labelled = measured.where("NOT statistics.base_failed").join(verdicts, "doc_id")
     labelled = materialize(labelled, "labelled-statistics")
     sample = bounded_sample(labelled.where("is_good"), trees * rows_per_tree, "doc_id", "statistics")
-    points = np.array([row[0] for row in sample.select(_shares(F.col("statistics"))).collect()])
-    if not len(points):
+    good_statistics = sample.toArrow()["statistics"].combine_chunks()
+    if not len(good_statistics):
         return QualityModel(None)
-    model = QualityModel(IsolationForest.grow(points, trees, rows_per_tree))
-    step = F.ceil(model.score(F.col("statistics")) * _THRESHOLD_STEPS).alias("step")
+    model = QualityModel(IsolationForest.grow(_shares(good_statistics), trees, rows_per_tree))
+    step = F.ceil(F.col("verdict.anomaly_score") * _THRESHOLD_STEPS)
     bad, good = counts = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)
-    for is_good, number, count in labelled.select("is_good", step).groupBy("is_good", "step").count().collect():
+    for is_good, number, count in model.judge(labelled).groupBy("is_good", step).count().collect():
         counts[int(is_good), number] = count
     errors = bad.cumsum() + good.sum() - good.cumsum()
     best = np.flatnonzero(errors == errors.min())
     return replace(model, threshold=int(best[len(best) // 2]) / _THRESHOLD_STEPS) if bad.any() else model
 
 
-def _shares(statistics: Column) -> Column:
-    one = F.lit(1.0)
-    return F.array(*(F.least(one, statistics[part] / F.greatest(one, statistics[whole])) for part, whole in _SHARES))
+def _shares(statistics: pa.Array) -> np.ndarray:
+    parts, wholes = (np.column_stack([statistics.field(name) for name in side]) for side in zip(*_SHARES, strict=True))
+    return np.minimum(1, parts / np.maximum(1, wholes))
 
 
 def _measure(texts: pa.Array) -> pa.Array:
@@ -153,7 +147,9 @@ def _measure(texts: pa.Array) -> pa.Array:
     data, offsets = to_ragged(texts)
     for name, members in _CHARACTER_CLASSES.items():
         found[name] = np.diff(np.searchsorted(np.flatnonzero(byte_class(members).take(data)), offsets))
-    return pa.StructArray.from_arrays([found[name] for name in STATISTICS], STATISTICS)
+    is_repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
+    base_failed = (found["n_words"] < MIN_WORDS) | is_repetitive
+    return pa.StructArray.from_arrays([*map(found.get, STATISTICS), base_failed], [*STATISTICS, "base_failed"])
 
 
 def _numbered(parts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
