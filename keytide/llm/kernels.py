@@ -13,26 +13,36 @@ from pyarrow import compute
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-_SLICE_BYTES = 4 * 2**20
+BATCH_BYTES = 8 * 2**20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SLICE_BYTES = BATCH_BYTES // 2
 
 
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
     """Parts of non-null texts or binaries, each of ``size`` bytes besides one value, which is never cut."""
-    ends = np.cumsum(compute.binary_length(values).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // size)) + 1
-    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(ends)])]
+    starts = offsets_of(compute.binary_length(values).to_numpy())[:-1]
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
+    return [slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(values)])]
 
 
 def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Column, size: int = _SLICE_BYTES) -> Column:
-    """Apply ``kernel`` to the ``columns``, in the ``slices`` of the first one. Each result is handed on at once."""
+    """Apply ``kernel`` to the ``columns``, in the ``slices`` of the first one. Each result is handed on at once.
+
+    Unless the session limits the bytes of an Arrow batch itself, this sets that limit. Spark would send ten thousand
+    texts at a time, and both the JVM, outside its heap, and the Python worker would hold several copies of them.
+    """
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_SETTING, None) is None:
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arrays[0], size):
                 yield kernel(*(each[part] for each in arrays))
-                # Arrow's allocator would keep the slice's scratch memory, which NumPy cannot reuse.
-                pa.default_memory_pool().release_unused()
+        # Arrow's allocator would keep the scratch memory, which the worker's next task may need for other things.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(*columns)
 

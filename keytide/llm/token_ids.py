@@ -17,13 +17,11 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from keytide.llm.kernels import in_slices, offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
+from keytide.llm.kernels import BATCH_BYTES, in_slices, offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
 
 ID_TYPE = np.dtype("<u4")
 
 _MEMO_BYTES = 64 * 2**20
-# Every slice costs one pass over the words seen so far, so slices are larger than usual.
-_SLICE_BYTES = 8 * 2**20
 _WORDS_PER_CALL = 16
 # Latin letters after at most one space: what the library's splitting pattern leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -46,7 +44,8 @@ class Vocabulary:
         def encode(texts: pa.Array) -> pa.Array:
             return compute.binary_join_element_wise(encoder().encode(texts), end, b"")
 
-        return in_slices(encode, "binary", text, size=_SLICE_BYTES)
+        # Every slice costs one pass over the words seen so far, so batches are not sliced any further.
+        return in_slices(encode, "binary", text, size=BATCH_BYTES)
 
     def narrowest_type(self) -> np.dtype:
         """The smallest unsigned type that holds every id."""
