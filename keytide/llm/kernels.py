@@ -13,10 +13,8 @@ from pyarrow import compute
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BATCH_BYTES = 8 * 2**20
-
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SLICE_BYTES = BATCH_BYTES // 2
+_SLICE_BYTES = 4 * 2**20
 
 
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
@@ -34,7 +32,7 @@ def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Colum
     """
     conf = SparkSession.active().conf
     if conf.get(_BATCH_SETTING, None) is None:
-        conf.set(_BATCH_SETTING, BATCH_BYTES)
+        conf.set(_BATCH_SETTING, _SLICE_BYTES)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -17,11 +17,14 @@ from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from keytide.llm.kernels import BATCH_BYTES, in_slices, offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
+from keytide.llm.kernels import in_slices, offsets_of, once_per_worker, to_binary, to_ragged, word_chunks
+from keytide.llm.memo import Memo
 
 ID_TYPE = np.dtype("<u4")
 
-_MEMO_BYTES = 64 * 2**20
+_MEMO_WORDS = 2**21
+# Numbering the words of a slice is fastest while they fit the processor's cache.
+_SLICE_BYTES = 2**20
 _WORDS_PER_CALL = 16
 # Latin letters after at most one space: what the library's splitting pattern leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -44,8 +47,7 @@ class Vocabulary:
         def encode(texts: pa.Array) -> pa.Array:
             return compute.binary_join_element_wise(encoder().encode(texts), end, b"")
 
-        # Every slice costs one pass over the words seen so far, so batches are not sliced any further.
-        return in_slices(encode, "binary", text, size=BATCH_BYTES)
+        return in_slices(encode, "binary", text, size=_SLICE_BYTES)
 
     def narrowest_type(self) -> np.dtype:
         """The smallest unsigned type that holds every id."""
@@ -54,10 +56,7 @@ class Vocabulary:
 
 
 class ChunkEncoder:
-    """Asks the library once per distinct word, if the tokenizer treats words on their own; else once per text.
-
-    The words seen so far and their ids are two Arrow arrays, which start anew when they outgrow their bound.
-    """
+    """Asks the library once per distinct word, if the tokenizer treats words on their own; else once per text."""
 
     def __init__(self, definition: str, id_type: np.dtype = ID_TYPE):
         self._id_type = id_type
@@ -72,32 +71,22 @@ class ChunkEncoder:
         tokens = self._tokenizer.get_vocab()
         self._bytes_of = np.zeros(max(tokens.values()) + 1, np.int64)
         self._bytes_of[list(tokens.values())] = [len(token) for token in tokens]
-        self._words = self._word_ids = pa.array([], pa.binary())
+        self._memo = Memo(_MEMO_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""
         if not self._by_word:
             each_text = (_ids(self._tokenizer, [text]).astype(self._id_type) for text in texts.to_pylist())
             return pa.array([ids.tobytes() for ids in each_text], pa.binary())
-        if self._words.nbytes + self._word_ids.nbytes > _MEMO_BYTES:
-            self._words = self._word_ids = pa.array([], pa.binary())
         chunks, offsets = word_chunks(texts, self._marks)
         distinct = chunks.dictionary_encode()
-        data, starts = to_ragged(self._recall(distinct.dictionary).take(distinct.indices))
+        data, starts = to_ragged(self._memo.results(self._encode_words, distinct.dictionary).take(distinct.indices))
         return to_binary(data, starts[offsets])
 
-    def _recall(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, of which the new ones are learned first."""
-        wanted_at = compute.index_in(self._words, words).fill_null(-1).to_numpy()
-        known, entries = np.flatnonzero(wanted_at >= 0), np.full(len(words), -1)
-        entries[wanted_at[known]] = known
-        new = np.flatnonzero(entries < 0)
-        is_plain = np.array(compute.match_substring_regex(words.take(new).cast(pa.string()), _PLAIN_WORD))
-        plain, other = words.take(new[is_plain]), words.take(new[~is_plain])
-        entries[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
-        self._word_ids = pa.concat_arrays([self._word_ids, self._merge(plain), self._split_and_merge(other)])
-        self._words = pa.concat_arrays([self._words, plain, other])
-        return self._word_ids.take(entries)
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = np.array(compute.match_substring_regex(words.cast(pa.string()), _PLAIN_WORD))
+        ids = pa.concat_arrays([self._split_and_merge(words.filter(~is_plain)), self._merge(words.filter(is_plain))])
+        return ids.take(np.argsort(np.argsort(is_plain, stable=True)))
 
     def _merge(self, words: pa.Array) -> pa.Array:
         """Words that need no splitting go to the library's model as one string, which takes half the time."""

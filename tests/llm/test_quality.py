@@ -21,7 +21,8 @@ def test_statistics_of_recorded_documents(spark, small_dir):
 def test_statistics_of_odd_texts_and_at_the_limits(spark, tmp_path):
     half_repeated = " ".join([*map(str, range(25)), *["x"] * 25])
     texts = [*ODD_TEXTS, "a b", "c a b c", "a a a a", "a b c d a b c", "x\n\n \n \nx\nx \n<|>"]
-    docs = documents(spark, [*texts, prose(1, 49), prose(1, 50), half_repeated, f"{half_repeated} x", prose(2, 100_000)])
+    texts += [prose(1, 49), prose(1, 50), half_repeated, f"{half_repeated} x", prose(2, 100_000)]
+    docs = documents(spark, texts)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     judged = judge_quality(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
     assert_matches_sql(judged.select(BASE_COLUMNS), str(tmp_path), RULE_STATISTICS)

@@ -44,5 +44,6 @@ def test_a_chain_of_edits_and_a_hot_group_of_copies(spark, tiny_stretches):
 
 def test_recorded_documents(spark, small_dir):
     fingerprints = {doc_id: brute_force.fingerprint(text) for doc_id, text in recorded_texts(small_dir).items()}
-    expected = [(key, f"{fingerprints[key]:016x}", label) for key, label in brute_force.components(fingerprints).items()]
+    labels = brute_force.components(fingerprints)
+    expected = [(doc_id, f"{bits:016x}", labels[doc_id]) for doc_id, bits in fingerprints.items()]
     assert_rows(queries.simhash_groups(spark, small_dir), expected)

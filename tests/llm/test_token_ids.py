@@ -36,6 +36,7 @@ def test_any_text(texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_other_tokenizers_and_a_full_memo(name, monkeypatch):
-    monkeypatch.setattr(token_ids, "_MEMO_BYTES", 100)
-    for seed in range(3):
-        assert_encoded_alike(name, [*ODD_TEXTS[1:], prose(0), prose(seed)])
+    monkeypatch.setattr(token_ids, "_MEMO_WORDS", 200)
+    encoder_and_library.cache_clear()
+    for seed, odd in enumerate(ODD_TEXTS[1:]):
+        assert_encoded_alike(name, [odd, prose(0, 40), prose(seed, 40)])
