@@ -13,6 +13,8 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch is often one small file, whose row groups Spark would otherwise decode in a single task.
+    "spark.sql.files.openCostInBytes": "512k",
     # Together these let every micro-batch reuse the code that Spark generated for the one before.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
