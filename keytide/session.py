@@ -11,6 +11,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A micro-batch is often one small file, whose row groups Spark would otherwise decode in a single task.
