@@ -1,8 +1,9 @@
-"""Running NumPy and Arrow code on the texts of a task, a few megabytes at a time.
+"""Running NumPy and Arrow code on the texts of a task, a megabyte at a time.
 
 A *ragged* array is a pair of flat values and ``offsets``: its row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import gc
 import string
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -13,8 +14,10 @@ from pyarrow import compute
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+BATCH_BYTES = 4 * 2**20
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2**20
 
 
 def slices(values: pa.Array, size: int = _SLICE_BYTES) -> list[slice]:
@@ -32,9 +35,11 @@ def in_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Colum
     """
     conf = SparkSession.active().conf
     if conf.get(_BATCH_SETTING, None) is None:
-        conf.set(_BATCH_SETTING, _SLICE_BYTES)
+        conf.set(_BATCH_SETTING, BATCH_BYTES)
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # What the worker built for an earlier stage hangs in cycles, and array code rarely sets off a sweep.
+        gc.collect()
         for batch in batches:
             arrays = batch if isinstance(batch, tuple) else (batch,)
             for part in slices(arrays[0], size):

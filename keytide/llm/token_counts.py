@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from keytide.llm.corpus import whole_text
-from keytide.llm.kernels import in_slices, offsets_of, once_per_worker, word_chunks
+from keytide.llm.kernels import BATCH_BYTES, in_slices, offsets_of, once_per_worker, word_chunks
 
 _SPACE_MARK = "▁"
 _NO_MERGE = 2**30
@@ -35,7 +35,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     model = Path(model_path).read_bytes()
     MergeTable(model).verify()
     table = once_per_worker(docs.sparkSession, MergeTable, model)
-    tokens = in_slices(lambda texts: table().count(texts), "bigint", whole_text()).alias("n_tokens")
+    tokens = in_slices(lambda texts: table().count(texts), "bigint", whole_text(), size=BATCH_BYTES).alias("n_tokens")
     counted = docs.select("doc_id", F.octet_length(whole_text()).cast("bigint").alias("n_bytes"), tokens)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 

@@ -23,8 +23,6 @@ from keytide.llm.memo import Memo
 ID_TYPE = np.dtype("<u4")
 
 _MEMO_WORDS = 2**21
-# Numbering the words of a slice is fastest while they fit the processor's cache.
-_SLICE_BYTES = 2**20
 _WORDS_PER_CALL = 16
 # Latin letters after at most one space: what the library's splitting pattern leaves in one piece.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -47,7 +45,7 @@ class Vocabulary:
         def encode(texts: pa.Array) -> pa.Array:
             return compute.binary_join_element_wise(encoder().encode(texts), end, b"")
 
-        return in_slices(encode, "binary", text, size=_SLICE_BYTES)
+        return in_slices(encode, "binary", text)
 
     def narrowest_type(self) -> np.dtype:
         """The smallest unsigned type that holds every id."""
