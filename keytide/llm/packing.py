@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from keytide.llm.corpus import distinct_documents, whole_text
 from keytide.llm.token_ids import ID_TYPE, Vocabulary
 
-DOCUMENTS_PER_GROUP = 50_000
+DOCUMENTS_PER_GROUP = 16_000
 
 _SEQUENCES_PER_GROUP = 2**36
 
