@@ -36,11 +36,16 @@ _CODE_SHIFTS = 2 * np.arange(_GROUP, dtype=np.uint8)
 _STORED = (np.arange(4) <= (np.arange(256)[:, None] >> _CODE_SHIFTS & 3)[:, :, None]).reshape(256, 16)
 
 
-def write_tokens(docs: DataFrame, vocabulary: Vocabulary, path: str, tokens_per_file: int = 2**24) -> None:
+def write_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, path: str, tokens_per_file: int = 2**24, max_files: int = 2**17
+) -> None:
     """Store the ids of the ``distinct_documents`` at ``path``, which must not hold a store yet.
 
     A null or empty text is stored as the end id alone, and no document is divided among files. Ids that are equally
     frequent rank in ascending order. Texts are tokenized once and only their coded form is shuffled.
+
+    A corpus that would need more than ``max_files`` gets larger files. That bounds the table of file borders,
+    which every task holds, at 16 bytes times this number.
     """
     spark, id_type = docs.sparkSession, vocabulary.narrowest_type()
     ids = vocabulary.ids(spark, whole_text(), id_type).alias("ids")
@@ -50,7 +55,7 @@ def write_tokens(docs: DataFrame, vocabulary: Vocabulary, path: str, tokens_per_
     token_ids, frequencies = _by_frequency(tokenized, id_type)
     rank_of = np.zeros(token_ids.max(initial=0) + 1, ID_TYPE)
     rank_of[token_ids] = np.arange(len(token_ids))
-    first_ids, file_starts = _file_borders(tokenized, tokens_per_file)
+    first_ids, file_starts = _file_borders(tokenized, max(tokens_per_file, int(frequencies.sum()) // max_files + 1))
 
     def code(ids: pa.Array, doc_ids: pa.Array) -> pa.Array:
         values, offsets = to_ragged(ids)

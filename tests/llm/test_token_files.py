@@ -50,6 +50,13 @@ def test_files_are_in_order_and_read_back_exactly(spark, tmp_path, tiny_stretche
         write_tokens(documents(spark, ["other"]), queries.byte_vocabulary(), str(tmp_path))
 
 
+def test_files_grow_rather_than_exceed_their_number(spark, tmp_path):
+    texts = dict(enumerate(map(prose, range(30))))
+    write_tokens(documents(spark, texts), queries.byte_vocabulary(), str(tmp_path), tokens_per_file=1, max_files=3)
+    assert len(list(tmp_path.glob("tokens/*.parquet"))) == 3
+    assert_rows(read_tokens(spark, str(tmp_path)), expected_rows(texts))
+
+
 def test_recorded_documents(spark, small_dir):
     expected = [(*row[:3], zlib.crc32(row[3])) for row in expected_rows(recorded_texts(small_dir))]
     assert_rows(queries.stored_tokens(spark, small_dir), expected)
