@@ -47,7 +47,8 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
 
     ``pieces`` has a row per ``doc_id`` and ``piece`` with a ``length`` from 1 to ``capacity``; its other columns
     are carried along. Equal lengths go in the order of their ids, and among equally good places the tightest wins,
-    so the result depends only on the pieces and the number of ``groups``.
+    so the result depends only on the pieces and the number of ``groups``. These are dealt evenly over the
+    session's shuffle partitions.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id bigint, offset bigint")])
@@ -63,7 +64,8 @@ def place_pieces(pieces: DataFrame, capacity: int, groups: int) -> DataFrame:
             yield pa.record_batch([*batch.columns[:-1], *map(pa.array, places)], names=schema.names)
 
     grouped = pieces.withColumn("sequence_id", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    dealt = grouped.repartitionById(groups, F.col("sequence_id").cast("int"))
+    tasks = min(groups, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = grouped.repartitionById(tasks, F.col("sequence_id").cast("int"))
     return dealt.sortWithinPartitions("sequence_id", F.desc("length"), "doc_id", "piece").mapInArrow(pack, schema)
 
 

@@ -59,6 +59,17 @@ def test_groups_share_no_sequence_and_ignore_the_layout_of_the_input(spark):
     assert_rows(place_pieces(pieces.repartition(5), 100, groups=3), rows_of(placed))
 
 
+def test_many_groups_share_few_tasks_and_are_packed_each_on_its_own(spark):
+    pieces = spark.range(2000).selectExpr("id AS doc_id", "0 AS piece", "id * 37 % 100 + 1 AS length")
+    placed = place_pieces(pieces, 100, groups=50)
+    assert placed.selectExpr("spark_partition_id()").distinct().count() == 8
+
+    groups, expected = [OpenSequences(100, first_id=group << 36) for group in range(50)], []
+    for row in pieces.selectExpr("*", "pmod(xxhash64(doc_id, piece), 50)").orderBy(-pieces.length, "doc_id").collect():
+        expected.append((*row[:3], *groups[row[3]].place(row.length)))
+    assert_rows(placed, expected)
+
+
 def test_a_piece_beyond_the_capacity_is_refused():
     with pytest.raises(ValueError, match="length 13"):
         OpenSequences(12).place(13)
