@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from keytide.llm.corpus import distinct_documents, whole_text
 from keytide.llm.kernels import in_slices
 from keytide.operators.components import component_labels
-from keytide.operators.skew import lookup_join
+from keytide.operators.skew import lookup_join, plan_stretches
 from keytide.session import materialize
 
 _BITS = 64
@@ -105,19 +105,28 @@ def close_pairs(rows: DataFrame, settings: SimHash) -> DataFrame:
     """All pairs ``node < other`` of the values of ``fingerprint`` within the allowed distance, some more than once."""
     reach = (settings.max_distance + 1) // 2
     visits = _visit(rows.select("fingerprint").distinct(), "cell", F.col("fingerprint"), reach, settings.segment_bits)
-    counted = visits.withColumn("visitors", F.count("*").over(Window.partitionBy("cell")))
-    shared = materialize(counted.where("visitors > 1"), "grid")
+    shared = materialize(_in_company(visits, settings.crowd), "grid")
     # The second grid has its segment borders one bit further on. Points that agree in both grids have
     # all but the same bits, so even fingerprints that were made to collide are spread out.
     turned = F.shiftleft("fingerprint", 1).bitwiseOR(F.shiftrightunsigned("fingerprint", _BITS - 1))
-    is_crowded = F.col("visitors") > settings.crowd
-    subdivided = _visit(shared.where(is_crowded), "subcell", turned, reach, settings.segment_bits)
-    placed = shared.where(~is_crowded).withColumn("subcell", F.lit(0).cast("bigint")).unionByName(subdivided)
+    subdivided = _visit(shared.where("is_crowded"), "subcell", turned, reach, settings.segment_bits)
+    placed = shared.where("NOT is_crowded").withColumn("subcell", F.lit(0).cast("bigint")).unionByName(subdivided)
     left, right = (placed.select("cell", "subcell", F.col("fingerprint").alias(end)) for end in ("node", "other"))
     is_close = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= settings.max_distance
     return left.join(right, ["cell", "subcell"]).where("node < other").where(is_close).select("node", "other")
 
 
+def _in_company(visits: DataFrame, crowd: int) -> DataFrame:
+    """The visits to cells that have other visitors too, and whether the cell ``is_crowded``.
+
+    A hot cell is crowded without being counted, so its visitors never gather in one task.
+    """
+    is_hot = plan_stretches(visits, ["cell"]).is_hot()
+    counted = visits.where(~is_hot).withColumn("visitors", F.count("*").over(Window.partitionBy("cell")))
+    ordinary = counted.where("visitors > 1").withColumn("is_crowded", F.col("visitors") > crowd).drop("visitors")
+    return ordinary.unionByName(visits.where(is_hot).withColumn("is_crowded", F.lit(True)))
+
+
 def _visit(rows: DataFrame, cell: str, bits: Column, reach: int, width: int) -> DataFrame:
     """A copy of each row for every ``cell`` within ``reach`` steps of the point of its ``bits``.
 

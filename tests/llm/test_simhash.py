@@ -5,8 +5,9 @@ from itertools import combinations
 
 import pytest
 
-from keytide.llm import queries
+from keytide.llm import queries, simhash
 from keytide.llm.simhash import SimHash, close_pairs, drop_near_copies, near_copy_groups
+from keytide.session import materialize
 from tests.compare import assert_rows
 from tests.llm import brute_force
 from tests.llm.made_up_corpus import ODD_TEXTS, documents, prose, recorded_texts
@@ -30,6 +31,22 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, settings):
     assert_rows(close_pairs(fingerprints, settings).distinct(), [tuple(sorted(map(signed, pair))) for pair in close])
 
 
+def test_hot_cells_are_divided_without_being_counted(spark, tiny_stretches, monkeypatch):
+    def record(rows, label):
+        grids.append(materialize(rows, label))
+        return grids[-1]
+
+    grids, rng = [], random.Random(7)
+    monkeypatch.setattr(simhash, "materialize", record)
+    on_one_point = {sum(1 << bit for bit in bits) for bits in combinations(range(12), 3)}
+    elsewhere = {bits ^ flip for bits in map(rng.getrandbits, [63] * 10) for flip in (0, 3)}
+    values = sorted(on_one_point | elsewhere | {0b1, 0b11, 0b1111, 0b11111})
+    fingerprints = spark.createDataFrame([(value,) for value in values], "fingerprint bigint")
+    found = close_pairs(fingerprints, SimHash(segment_bits=32, crowd=len(values))).distinct()
+    assert_rows(found, [pair for pair in combinations(values, 2) if (pair[0] ^ pair[1]).bit_count() <= 2])
+    assert_rows(grids[0].select("is_crowded").distinct(), [(False,), (True,)])
+
+
 def test_a_chain_of_edits_and_a_hot_group_of_copies(spark, tiny_stretches):
     words = prose(1, 1500).split()
     drifting = [" ".join(["changed"] * 2 + words[cut:]) for cut in range(0, 120, 3)]
