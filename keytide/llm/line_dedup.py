@@ -4,7 +4,7 @@ The index is a set of *runs*: tables of line hashes, bucketed and sorted, that n
 number of documents with that line and the largest of their ids, the *keeper*. A new batch is merge-anti-joined with
 each run, which takes out the lines whose fate is settled, and the rest becomes a run of level 0. Whenever a level
 has ``fanout`` runs they are compacted into one of the next, so a hash is rewritten only logarithmically often.
-All runs have the same buckets, so a join with one shuffles the batch and never the run.
+All runs have the same buckets, so they are merged bucket by bucket, and a join with one shuffles only the batch.
 """
 
 import re
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from keytide.llm.corpus import distinct_documents, whole_text
 from keytide.operators.skew import lookup_join
-from keytide.session import materialize, shared_folder
+from keytide.session import empty_frame, materialize, shared_folder
 from keytide.sources import files
 
 _RUN_SCHEMA = "line_hash binary, n_docs bigint, keeper bigint"
@@ -88,7 +88,7 @@ class LineIndex:
     def unsettled(self, entries: DataFrame) -> DataFrame:
         """The ``entries`` without those whose line some run has often enough, under a keeper that is no smaller."""
         for run in self.runs():
-            known = self._read(run).where(F.col("n_docs") >= self._rule.min_docs)
+            known = self._read([run]).where(F.col("n_docs") >= self._rule.min_docs)
             is_settled = (entries.line_hash == known.line_hash) & (entries.keeper <= known.keeper)
             entries = entries.join(known.hint("merge"), is_settled, "left_anti")
         return entries
@@ -99,9 +99,7 @@ class LineIndex:
         return materialize(frequent.select("line_hash", "keeper"), "boilerplate")
 
     def _merge(self, runs: list[Run]) -> DataFrame:
-        # Read as plain files: Spark 4.1 aggregates a union of bucketed tables as if equal keys had already met.
-        paths = [f"{self._path}/{run.folder()}" for run in runs]
-        entries = self._spark.read.schema(_RUN_SCHEMA).parquet(*paths)
+        entries = self._read(runs) if runs else empty_frame(self._spark, _RUN_SCHEMA)
         return entries.groupBy("line_hash").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
     def _write(self, run: Run, entries: DataFrame) -> None:
@@ -111,9 +109,11 @@ class LineIndex:
             self._spark.sql(f"DROP TABLE {name}")
         self._written.add(run)
 
-    def _read(self, run: Run) -> DataFrame:
+    def _read(self, runs: list[Run]) -> DataFrame:
         """Only a table can declare buckets. Dropping it again leaves its files and the resolved plan as they are."""
-        name, location = _table_name(), files.absolute(self._spark, f"{self._path}/{run.folder()}")
+        # One table over all runs: Spark 4.1 aggregates a union of bucketed tables as if equal keys had already met.
+        folders = ",".join(run.folder() for run in runs)
+        name, location = _table_name(), f"{files.absolute(self._spark, self._path)}/{{{folders}}}"
         layout = f"CLUSTERED BY (line_hash) SORTED BY (line_hash) INTO {self._buckets} BUCKETS"
         self._spark.sql(f"CREATE TABLE {name} ({_RUN_SCHEMA}) USING parquet {layout} LOCATION {{path}}", path=location)
         entries = self._spark.table(name).select("*")

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from keytide.llm import queries
+from keytide.llm import line_dedup, queries
 from keytide.llm.line_dedup import LineIndex, LineRule, Run, dedup_lines, drop_repeated_lines, hashed_lines
 from keytide.llm.queries_sql import DEDUPLICATED_LINES
 from tests.compare import assert_matches_sql, assert_rows
@@ -61,3 +61,14 @@ def test_a_run_is_merge_joined_without_being_shuffled(spark, tmp_path, capsys):
     index.unsettled(hashes.selectExpr("*", "0L AS keeper")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "LeftAnti" in plan and plan.count("Exchange") == 1
+
+
+def test_runs_are_merged_without_being_shuffled(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(line_dedup, "materialize", lambda rows, label: rows)
+    index, text = LineIndex(spark, str(tmp_path), RULE, fanout=4), "\n".join(f"line {n}" for n in range(30))
+    assert_rows(index.boilerplate(), [])
+    for number in range(3):
+        index.add(number, hashed_lines(documents(spark, {number: text}), RULE))
+    index.boilerplate().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(index.boilerplate().select("keeper"), [(2,)] * 30)
