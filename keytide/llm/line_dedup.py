@@ -9,6 +9,7 @@ All runs have the same buckets, so they are merged bucket by bucket, and a join
 
 import re
 import uuid
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -78,8 +79,8 @@ class LineIndex:
         """
         runs = self.runs()
         if not runs or batch > runs[-1].last:
-            entries = lines.groupBy("line_hash").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
-            self._write(Run(batch, batch, 0), self.unsettled(entries))
+            holders = F.count_if("is_first").alias("n_docs"), F.max("doc_id").alias("keeper")
+            self._write(Run(batch, batch, 0), self.unsettled(lines.groupBy("line_hash").agg(*holders)))
         while len(full := self.runs()[-self._fanout :]) == self._fanout and full[0].level == full[-1].level:
             self._write(Run(full[0].first, full[-1].last, full[0].level + 1), self._merge(full))
             for run in self._written.intersection(full):
@@ -148,18 +149,30 @@ def drop_repeated_lines(docs: DataFrame, rule: LineRule = LineRule(), batches: i
 
 
 def hashed_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
-    """A row per ``doc_id`` and 128-bit ``line_hash`` of a key that is long enough, with the ``places`` of its lines."""
-    lines = docs.select("doc_id", F.posexplode(F.split(whole_text(), "\n")).alias("place", "line"))
-    stripped = F.btrim("line", F.lit(_WHITE_SPACE))
-    line_hash = F.unhex(F.md5(F.translate(stripped, _UPPER, _UPPER.lower()))).alias("line_hash")
-    long_enough = lines.where(F.length(stripped) >= rule.min_chars)
-    return long_enough.groupBy("doc_id", line_hash).agg(F.collect_list("place").alias("places"))
+    """A row per line whose key is long enough, with its ``doc_id``, 128-bit ``line_hash`` and ``place``.
+
+    ``is_first`` marks one line per document and hash. It is found within the document's row, without a shuffle.
+    """
+
+    def hashed(line: Column, place: Column) -> Column:
+        stripped = F.btrim(line, F.lit(_WHITE_SPACE))
+        line_hash = F.unhex(F.md5(F.translate(stripped, _UPPER, _UPPER.lower()))).alias("line_hash")
+        return F.when(F.length(stripped) >= rule.min_chars, F.struct(line_hash, place.alias("place")))
+
+    def with_firsts(lines: Column) -> Column:
+        def marked(line: Column, rank: Column) -> Column:
+            return line.withField("is_first", ~line.line_hash.eqNullSafe(F.get(lines, rank - 1).line_hash))
+
+        return F.transform(lines, marked)
+
+    by_hash = F.sort_array(F.array_compact(F.transform(F.split(whole_text(), "\n"), hashed)))
+    return docs.select("doc_id", F.inline(_using(by_hash, with_firsts)))
 
 
 def places_to_drop(lines: DataFrame, boilerplate: DataFrame) -> DataFrame:
     """Per ``doc_id``, the ``places`` of those stored ``hashed_lines`` that are boilerplate and kept elsewhere."""
     dropped = lookup_join(lines, boilerplate, "line_hash").where("doc_id != keeper")
-    return dropped.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return dropped.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def without_lines(text: Column, places: Column) -> Column:
@@ -169,8 +182,12 @@ def without_lines(text: Column, places: Column) -> Column:
         remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         return F.array_join(F.transform(remaining, lambda place: lines[place]), "\n")
 
-    # Passing the lines through a one-element array splits the text once, not once per line.
-    return F.when(places.isNull(), text).otherwise(F.transform(F.array(F.split(text, "\n")), kept)[0])
+    return F.when(places.isNull(), text).otherwise(_using(F.split(text, "\n"), kept))
+
+
+def _using(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``. Passed through a one-element array, the value is computed once and not at every use."""
+    return F.transform(F.array(value), function)[0]
 
 
 def _boilerplate_places(docs: DataFrame, rule: LineRule, batches: int) -> DataFrame:

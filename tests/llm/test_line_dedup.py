@@ -38,6 +38,13 @@ def test_the_keeper_keeps_all_its_copies_and_null_stays_null(spark):
     assert_rows(drop_repeated_lines(docs, RULE, batches=2), enumerate(expected))
 
 
+def test_the_first_copy_of_a_line_is_marked_without_a_shuffle(spark, capsys):
+    lines = hashed_lines(documents(spark, ["one\ntwo\nno\n ONE\ntwo", "two", None]), RULE)
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert_rows(lines.drop("line_hash"), [(0, 0, True), (0, 1, True), (0, 3, False), (0, 4, False), (1, 0, True)])
+
+
 def test_runs_are_compacted_and_settled_lines_are_not_stored_again(spark, tmp_path):
     path = str(tmp_path / "index with space")
     batches = [{9: "old", 8: "old", 7: "old\nlate"}, {5: "old\nlate"}, {4: "old\nnew"}, {20: "old\nlate"}]
