@@ -121,6 +121,7 @@ def _add_common_options(command: ArgumentParser, name: str) -> None:
     add("--exactly-once-input", action="store_true", help="the input folder never repeats a row")
     add("--unordered-input", action="store_true", help="input files come in any order of offsets")
     add("--files-per-batch", type=int, help="take at most this many files at a time; needs --unordered-input")
+    add("--records-per-batch", type=int, help="work off an ordered input folder about this many records at a time")
     add("--linked-input", action="store_true", help="one of these jobs writes the broker topic; drop its repeats")
     add("--output-broker", metavar="SERVERS", help="publish topics to this broker instead of to folders")
     add("--broker-option", **pairs, metavar="NAME=VALUE", help="an option for Spark's broker connector")
@@ -150,6 +151,8 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 
 def _source(options: Namespace, name: str, value_type: str) -> FolderTopic | BrokerTopic:
+    if options.records_per_batch and (options.input_broker or options.unordered_input):
+        raise SystemExit("--records-per-batch bounds only an ordered input folder")
     if options.input_broker:
         broker = Broker(options.input_broker, dict(options.broker_option))
         return BrokerTopic(broker, name, value_type, redelivers=options.linked_input)
@@ -161,6 +164,7 @@ def _source(options: Namespace, name: str, value_type: str) -> FolderTopic | Bro
         ordered=not options.unordered_input,
         redelivers=not options.exactly_once_input,
         files_per_batch=options.files_per_batch,
+        records_per_batch=options.records_per_batch,
     )
 
 

@@ -20,7 +20,7 @@ from keytide.sources.stored_table import Table
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
 from keytide.streaming.journal import PrintJournal, print_journal
-from keytide.streaming.runner import start_batches, start_writer
+from keytide.streaming.runner import refuse_ranges, start_batches, start_writer
 from keytide.streaming.stateful import accumulate
 
 OUTPUT = "output"
@@ -51,6 +51,7 @@ def for_each_record(
     The action is a function of a row or an object with open, process and close. No row is ever skipped,
     but after a failure it can see a row again.
     """
+    refuse_ranges(config)
     action = action or print_journal(spark, config.side_path(PRINTED))
     return start_writer(spark, config, config.source.stream(spark).writeStream.foreach(action))
 
@@ -86,7 +87,7 @@ def join_tables(spark: SparkSession, config: JobConfig, right: FolderTopic | Bro
         records = keyed(source.stream(spark))
         pieces = F.col("sub_offset") if "sub_offset" in records.columns else F.lit(None).cast("array<int>")
         update = F.struct(epoch_of(records).alias("epoch"), "log_offset", pieces.alias("sub_offset"), "record_value")
-        streams.append(records.select("record_key", update.alias(side)))
+        streams.append(records.select("log_offset", "record_key", update.alias(side)))
     table, newest = _joined_table(config, right), {side: Measure(F.max, F.col(side)) for side in sides}
 
     def step(updates: DataFrame, batch: Batch) -> None:

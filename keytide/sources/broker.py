@@ -65,6 +65,7 @@ class BrokerTopic:
     redelivers: bool = False
 
     ordered: ClassVar[bool] = False
+    records_per_batch: ClassVar[None] = None
 
     @property
     def reads_in_key_order(self) -> bool:

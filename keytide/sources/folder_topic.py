@@ -25,6 +25,8 @@ class FolderTopic:
         start_offset: Ignore lower offsets.
         files_per_batch: Bound each micro-batch; by default a batch takes all new files. Files are taken by
             age, which says nothing about their offsets, so a topic that is read like this is not ``ordered``.
+        records_per_batch: Bound the batches of an ``ordered`` topic, by working off what has arrived in ranges
+            of offsets with about this many rows. Between starts the number may change, but not come or go.
     """
 
     path: str
@@ -33,12 +35,15 @@ class FolderTopic:
     redelivers: bool = True
     start_offset: int | None = None
     files_per_batch: int | None = None
+    records_per_batch: int | None = None
 
     reads_in_key_order: ClassVar[bool] = False
 
     def __post_init__(self) -> None:
         if self.ordered and self.files_per_batch:
             raise ValueError("taking some files at a time breaks the order of offsets; declare the topic unordered")
+        if self.records_per_batch is not None and (self.records_per_batch < 1 or not self.ordered):
+            raise ValueError("records_per_batch must be positive, and bounds only an ordered topic")
 
     @property
     def value_type(self) -> str:

@@ -69,8 +69,13 @@ class JobConfig:
         """An output topic as the source of another job."""
         if self.broker:
             return BrokerTopic(self.broker, self.topic_name(name), value_type, redelivers=True)
-        delivery = {"ordered": self.source.ordered, "redelivers": self.source.redelivers or bool(self.pass_name)}
-        return FolderTopic(self.topic_path(name), topic_schema(value_type), **delivery)
+        return FolderTopic(
+            self.topic_path(name),
+            topic_schema(value_type),
+            ordered=self.source.ordered,
+            redelivers=self.source.redelivers or bool(self.pass_name),
+            records_per_batch=self.source.records_per_batch,
+        )
 
     def read_topic(self, spark: SparkSession, name: str, value_type: str = "string", *extra_columns: str) -> DataFrame:
         """What the job has published to a topic folder so far."""

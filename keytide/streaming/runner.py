@@ -23,6 +23,7 @@ from keytide.sources import files
 from keytide.streaming import intake
 from keytide.streaming.batch import Batch
 from keytide.streaming.config import JobConfig
+from keytide.streaming.offset_ranges import run_in_ranges
 from keytide.streaming.progress import TopicSize, record_progress
 
 Step = Callable[[DataFrame, Batch], None]
@@ -86,10 +87,18 @@ def start_per_record(spark: SparkSession, config: JobConfig, value_format: Value
 
 def start_batches(config: JobConfig, stream: DataFrame, step: Step, uses_state_store: bool = False) -> StreamingQuery:
     """Run ``step`` on each micro-batch of ``stream``, which has a row per source row unless it ``uses_state_store``."""
+    if uses_state_store:
+        refuse_ranges(config)
     tables, topic_size = {}, TopicSize()
 
-    def process(rows: DataFrame, number: int) -> None:
-        _claim_output(rows.sparkSession, config, number)
+    def process(rows: DataFrame, micro_batch: int) -> None:
+        _claim_output(rows.sparkSession, config, micro_batch)
+        if config.source.records_per_batch:
+            run_in_ranges(rows, micro_batch, config, run_batch)
+        else:
+            run_batch(rows, micro_batch)
+
+    def run_batch(rows: DataFrame, number: int) -> None:
         with Batch(rows.sparkSession, config, number, tables) as batch:
             records_read = None
             if uses_state_store:
@@ -112,6 +121,12 @@ def start_writer(spark: SparkSession, config: JobConfig, writer: DataStreamWrite
         return writer.option("checkpointLocation", config.checkpoint).trigger(**trigger).start()
 
 
+def refuse_ranges(config: JobConfig) -> None:
+    """For jobs in which Spark itself works through each micro-batch, so that none can be divided."""
+    if config.source.records_per_batch:
+        raise ValueError("this job cannot work in ranges of offsets; bound it with files_per_batch")
+
+
 def stop_after_batch(query: StreamingQuery) -> None:
     """Stop a job once its running batch is done. ``query.stop()`` is just as safe, but throws that work away."""
 
@@ -128,9 +143,13 @@ def _claim_output(spark: SparkSession, config: JobConfig, batch_number: int) ->
     """Tie the output folder to the checkpoint at the first batch, and refuse any other pairing.
 
     Under another checkpoint the same batch numbers mean other records, and another folder lacks the state.
+    The numbers also depend on whether micro-batches are divided into ranges.
     """
     path = config.note_path("owner")
-    this_query = {"query_id": spark.sparkContext.getLocalProperty("sql.streaming.queryId")}
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    this_query = {"query_id": query_id, "in_ranges": bool(config.source.records_per_batch)}
     owner = files.read_note(spark, path) if batch_number else files.write_note_once(spark, path, this_query)
-    if owner != this_query:
+    if owner is None or owner["query_id"] != query_id:
         raise ValueError(f"the output {config.output} does not belong to the checkpoint {config.checkpoint}")
+    if owner.get("in_ranges", False) != this_query["in_ranges"]:
+        raise ValueError("records_per_batch must be given at every start of a job or at none")

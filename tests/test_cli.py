@@ -96,7 +96,15 @@ def test_a_rewound_router_appends_again_and_only_once(spark, feed):
 
 
 @pytest.mark.parametrize(
-    "wrong", ["--gap soon", "--rename-topic x", "--input-broker b --since 2025-03-03", "--files-per-batch 1"]
+    "wrong",
+    [
+        "--gap soon",
+        "--rename-topic x",
+        "--input-broker b --since 2025-03-03",
+        "--files-per-batch 1",
+        "--records-per-batch 1 --unordered-input",
+        "--records-per-batch 1 --input-broker b",
+    ],
 )
 def test_wrong_options_are_refused_before_anything_runs(feed, wrong):
     with pytest.raises(SystemExit):

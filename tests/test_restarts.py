@@ -78,10 +78,10 @@ def interrupt_runs(tmp_path_factory, monkeypatch):
                         query.stop()
         pytest.fail("the job makes no progress between crashes")
 
-    def interrupt(interleaved: bool):
+    def interrupt(interleaved: bool, **topic_options):
         def run_in_pieces(spark, job, config, *arguments):
             feed = Feed(spark, tmp_path_factory.mktemp("feed"))
-            fed = replace(config, source=replace(config.source, path=str(feed.input)))
+            fed = replace(config, source=replace(config.source, path=str(feed.input), **topic_options))
             runs = run_to_end, run_through_crashes, run_to_end
             for piece, run in zip(deliveries(config.source, interleaved), runs, strict=True):
                 feed.deliver(piece)
@@ -100,6 +100,12 @@ def test_interrupted_job_matches_sql(spark, awkward_dir, interrupt_runs, name):
     assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
 
 
+@pytest.mark.parametrize("name", ["country_totals_job", "sales_routing_job", "word_count_job"])
+def test_job_interrupted_within_ranges_of_offsets_matches_sql(spark, awkward_dir, interrupt_runs, name):
+    interrupt_runs(interleaved=False, records_per_batch=160)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, SQL[name])
+
+
 @pytest.mark.parametrize("name", ["approx_heavy_words", "station_learned_alarms"])
 def test_interrupted_job_matches_an_undisturbed_one(spark, awkward_dir, interrupt_runs, name):
     undisturbed = rows_of(QUERIES[name](spark, awkward_dir))
