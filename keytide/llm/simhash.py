@@ -92,8 +92,8 @@ def drop_near_copies(docs: DataFrame, settings: SimHash = SimHash()) -> DataFram
 def _groups(docs: DataFrame, settings: SimHash) -> DataFrame:
     printed = docs.select("doc_id", fingerprint(whole_text(), settings.shingle_words).alias("fingerprint"))
     printed = materialize(printed, "fingerprints")
-    firsts = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    labels = component_labels(close_pairs(printed, settings)).withColumnRenamed("node", "fingerprint")
+    firsts = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "first-ids")
+    labels = component_labels(close_pairs(firsts, settings)).withColumnRenamed("node", "fingerprint")
     labelled = firsts.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
     labelled = materialize(labelled, "labelled-fingerprints")
     smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
@@ -102,20 +102,31 @@ def _groups(docs: DataFrame, settings: SimHash) -> DataFrame:
 
 
 def close_pairs(rows: DataFrame, settings: SimHash) -> DataFrame:
-    """All pairs ``node < other`` of the values of ``fingerprint`` within the allowed distance, some more than once."""
-    reach = (settings.max_distance + 1) // 2
-    visits = _visit(rows.select("fingerprint").distinct(), "cell", F.col("fingerprint"), reach, settings.segment_bits)
-    shared = materialize(_in_company(visits, settings.crowd), "grid")
+    """All pairs ``node < other`` of the values of ``fingerprint`` within the allowed distance, some more than once.
+
+    Repeated values count once, but share a task; combine large groups of them beforehand.
+    """
+    shared = materialize(_in_company(grid_visits(rows, settings), settings.crowd), "grid")
     # The second grid has its segment borders one bit further on. Points that agree in both grids have
     # all but the same bits, so even fingerprints that were made to collide are spread out.
     turned = F.shiftleft("fingerprint", 1).bitwiseOR(F.shiftrightunsigned("fingerprint", _BITS - 1))
-    subdivided = _visit(shared.where("is_crowded"), "subcell", turned, reach, settings.segment_bits)
+    subdivided = _visit(shared.where("is_crowded"), "subcell", turned, settings)
     placed = shared.where("NOT is_crowded").withColumn("subcell", F.lit(0).cast("bigint")).unionByName(subdivided)
     left, right = (placed.select("cell", "subcell", F.col("fingerprint").alias(end)) for end in ("node", "other"))
     is_close = F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= settings.max_distance
     return left.join(right, ["cell", "subcell"]).where("node < other").where(is_close).select("node", "other")
 
 
+def grid_visits(rows: DataFrame, settings: SimHash) -> DataFrame:
+    """Each distinct ``fingerprint`` with every ``cell`` that it visits, over all of the session's shuffle partitions.
+
+    Left to itself, Spark would size the tasks by the fingerprints that they read, of which each makes about 49 visits.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    points = rows.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    return _visit(points, "cell", F.col("fingerprint"), settings)
+
+
 def _in_company(visits: DataFrame, crowd: int) -> DataFrame:
     """The visits to cells that have other visitors too, and whether the cell ``is_crowded``.
 
@@ -127,11 +138,12 @@ def _in_company(visits: DataFrame, crowd: int) -> DataFrame:
     return ordinary.unionByName(visits.where(is_hot).withColumn("is_crowded", F.lit(True)))
 
 
-def _visit(rows: DataFrame, cell: str, bits: Column, reach: int, width: int) -> DataFrame:
-    """A copy of each row for every ``cell`` within ``reach`` steps of the point of its ``bits``.
+def _visit(rows: DataFrame, cell: str, bits: Column, settings: SimHash) -> DataFrame:
+    """A copy of each row for every ``cell`` within half the allowed distance of the point of its ``bits``.
 
     A cell is one integer, in which each coordinate takes the place of its segment.
     """
+    reach, width = (settings.max_distance + 1) // 2, settings.segment_bits
     shifts, mask = range(0, _BITS, width), 2**width - 1
     counts = (F.bit_count(F.shiftrightunsigned(bits, shift).bitwiseAND(mask)).cast("bigint") for shift in shifts)
     rows = rows.withColumn(cell, reduce(lambda a, b: a.bitwiseOR(b), map(F.shiftleft, counts, shifts)))

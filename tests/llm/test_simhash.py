@@ -4,9 +4,10 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from keytide.llm import queries, simhash
-from keytide.llm.simhash import SimHash, close_pairs, drop_near_copies, near_copy_groups
+from keytide.llm.simhash import SimHash, close_pairs, drop_near_copies, grid_visits, near_copy_groups
 from keytide.session import materialize
 from tests.compare import assert_rows
 from tests.llm import brute_force
@@ -31,6 +32,13 @@ def test_the_grid_finds_exactly_the_close_pairs(spark, settings):
     assert_rows(close_pairs(fingerprints, settings).distinct(), [tuple(sorted(map(signed, pair))) for pair in close])
 
 
+def test_all_shuffle_partitions_share_the_visits(spark):
+    visits = grid_visits(spark.range(2000, numPartitions=1).select(F.xxhash64("id").alias("fingerprint")), SimHash())
+    per_task = [row["count"] for row in visits.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(per_task) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(per_task) < 2 * min(per_task)
+
+
 def test_hot_cells_are_divided_without_being_counted(spark, tiny_stretches, monkeypatch):
     def record(rows, label):
         grids.append(materialize(rows, label))
