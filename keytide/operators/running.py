@@ -98,7 +98,7 @@ def running(
 
     This is a window aggregate in which no task gets a hot key whole. Each stretch of such a key is
     a window of its own, headed by a seed row with the aggregate of the stretches before it. The rows
-    are shuffled once.
+    are shuffled once, to a number of tasks that grows with them.
 
     Args:
         keys: The grouping columns; with none, the measures run over all rows.
@@ -126,5 +126,5 @@ def running(
         seeded = stretches.number(seeded, "_stretch")
         per_stretch = combine(seeded.where(stretches.is_hot()), groups, measures)
         seeded = seeded.unionByName(scan(per_stretch, keys, ["_stretch"], -1), allowMissingColumns=True)
-    scanned = scan(seeded, groups, order, 0 if include_self else -1)
+    scanned = scan(stretches.spread(seeded, groups), groups, order, 0 if include_self else -1)
     return scanned.where(F.col(order[0]).isNotNull()).drop("_stretch")

@@ -7,6 +7,8 @@ Other keys stay whole and cost nothing extra.
 
 The cuts are placed from a small sample, as for a range partitioning. They only spread the work:
 every row is processed, and every choice of cuts gives the same result.
+
+A task sorts all the keys and stretches that it gets, so the plan also says how many tasks the rows need.
 """
 
 import math
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never cut: one task is done with it sooner.
 HOT_ROWS_SETTING = "spark.keytide.hotKey.minRows"
+# Partitions are added until they hold no more rows than this on average. A hot key would fill a quarter of one.
+TASK_ROWS_SETTING = "spark.keytide.rowsPerTask"
 
 _DEFAULT_HOT_ROWS = 50_000
-# Beyond that, a key is hot if it would fill a quarter of a shuffle partition, or with this many rows.
-_ALWAYS_HOT_ROWS = 8_000_000
+_DEFAULT_TASK_ROWS = 500_000
 # Together these three bound the sample at about a million rows of a few integers each.
 _MAX_HOT_KEYS = 2**14
 _STRETCHES_OF_SMALLEST_HOT_KEY = 4
@@ -44,11 +47,15 @@ def group_window(groups: Sequence[str]) -> WindowSpec:
 
 @dataclass(frozen=True)
 class Stretches:
-    """Where hot keys are cut. Each cut is a key's hash followed by values of the ``order`` columns."""
+    """Where hot keys are cut. Each cut is a key's hash followed by values of the ``order`` columns.
+
+    ``partitions`` is the number of tasks that the rows need, or None if Spark's own choice is enough.
+    """
 
     keys: Sequence[str]
     order: Sequence[str] = ()
     cuts: Sequence[tuple[int, ...]] = ()
+    partitions: int | None = None
 
     def is_hot(self) -> Column:
         """Whether a row's key is cut."""
@@ -76,6 +83,14 @@ class Stretches:
             rows = rows.withColumn(name, F.when(is_further, passed.bitwiseOR(2**power)).otherwise(passed))
         return rows.drop("_place")
 
+    def spread(self, rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        """Shuffle ``rows`` into ``partitions``, in place of the shuffle that ``group_window(groups)`` would cause.
+
+        Left to itself, Spark never adds partitions, and merges them by their compressed size, which can be
+        a tenth of the memory that sorting them takes.
+        """
+        return rows.repartition(self.partitions, _key_hash(groups), *groups) if self.partitions else rows
+
 
 @dataclass(frozen=True)
 class KeySizes:
@@ -96,10 +111,14 @@ def plan_stretches(
     conf, types = rows.sparkSession.conf, dict(rows.dtypes)
     order = list(takewhile(lambda name: types[name] in ("int", "bigint"), order))
     total, min_rows = sizes.total if sizes else rows.count(), int(conf.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
-    partition_rows = total // int(conf.get("spark.sql.shuffle.partitions"))
-    hot_rows = max(1, min_rows, total // _MAX_HOT_KEYS, min(partition_rows // 4, _ALWAYS_HOT_ROWS))
+    configured = int(conf.get("spark.sql.shuffle.partitions"))
+    needed = math.ceil(total / int(conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    # When Spark merges small partitions, it leaves one per core.
+    assured = min(configured, rows.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(configured, needed) if needed > assured else None
+    hot_rows = max(1, min_rows, total // _MAX_HOT_KEYS, total // (partitions or configured) // 4)
     if (sizes.busiest if sizes else total) <= hot_rows:
-        return Stretches(keys, order)
+        return Stretches(keys, order, partitions=partitions)
     step = min(_SAMPLES_PER_STRETCH, math.ceil(hot_rows / _STRETCHES_OF_SMALLEST_HOT_KEY))
     hot_samples = _STRETCHES_OF_SMALLEST_HOT_KEY * step
     sample = rows.select(_key_hash(keys), *order).sample(fraction=min(1.0, hot_samples / hot_rows), seed=0).collect()
@@ -107,7 +126,7 @@ def plan_stretches(
     for _, of_one_key in groupby(sorted(map(tuple, sample)), key=lambda place: place[0]):
         if len(places := list(of_one_key)) > hot_samples:
             cuts.update(places[step::step])
-    return Stretches(keys, order, sorted(cuts))
+    return Stretches(keys, order, sorted(cuts), partitions)
 
 
 def lookup_join(

@@ -1,6 +1,7 @@
 """Loading, compacting, merging and repairing. All records, the broken ones too, are made up."""
 
 import math
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -10,13 +11,14 @@ from keytide.formats.payloads import SALE
 from keytide.functions.text import strip_white_space
 from keytide.jobs import loading, persons, sketches, topics
 from keytide.jobs.repair import RepairableSums
+from keytide.operators.skew import TASK_ROWS_SETTING
 from keytide.plans.datasets import records, table
 from keytide.plans.persons_sql import PERSON_SNAPSHOT_MERGE
 from keytide.plans.topics_sql import PERSON_LOG_COMPACTION
 from keytide.session import default_settings
 from keytide.sources.lines import read_lines
 from keytide.sources.stored_table import StoredTable
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.feeding import in_log_order, records_of
 from tests.made_up_data import START
 
@@ -91,6 +93,20 @@ def test_every_shard_is_readable_on_its_own(spark, tmp_path):
     assert sorted(shards) == [[], [], [(0,), (1,)]]
 
 
+def test_no_task_writes_much_of_a_long_topic(spark, tmp_path, tiny_stretches):
+    path = str(tmp_path / "shards")
+    log = spark.range(6_000).selectExpr("id AS log_offset", "string(nullif(id % 50, 0)) AS record_key")
+    with default_settings(spark, {TASK_ROWS_SETTING: "200"}):
+        topics.publish_shards(log, path, shard_count=3)
+    writer = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1)
+    found = sorted(rows_of(spark.read.parquet(path).select("log_offset", "shard", "shard_offset", writer)))
+    assert [offset for offset, *_ in found] == list(range(6_000))
+    for shard in range(3):
+        places = [place for _, found_in, place, _ in found if found_in == shard]
+        assert places == list(range(len(places)))
+    assert max(Counter(task for *_, task in found).values()) < 500
+
+
 def test_an_interrupted_or_repeated_replay_adds_each_record_once(spark, tmp_path, monkeypatch):
     def crash(*_):
         raise RuntimeError("simulated crash")

@@ -19,10 +19,10 @@ from keytide.operators.folds import fold_changelog, fold_final, reducing
 from keytide.operators.live_maximum import covering_maximum, live_maximum
 from keytide.operators.random_walk import stationary_shares
 from keytide.operators.regroup import Retractable, aggregate_table, retracting_fold, retraction_log
-from keytide.operators.running import Measure, running
+from keytide.operators.running import Measure, row_count, running
 from keytide.operators.sessions import merge_sessions
 from keytide.operators.sketches import CountMin, frequent_items
-from keytide.operators.skew import Stretches, lookup_join, plan_stretches
+from keytide.operators.skew import TASK_ROWS_SETTING, Stretches, lookup_join, plan_stretches
 from keytide.session import default_settings
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
@@ -84,6 +84,17 @@ def test_running_matches_a_loop(number_rows, numbers, include_self, backward):
     assert_rows(running(number_rows, ["record_key"], measures, include_self=include_self, backward=backward), expected)
 
 
+@pytest.mark.parametrize("size", [2_000, 12_000])
+@pytest.mark.parametrize("key_count", [1, 1_000], ids=["cut", "whole"])
+def test_more_rows_make_more_running_tasks_and_not_larger_ones(spark, size, key_count):
+    rows = spark.range(size).selectExpr("id AS log_offset", f"nullif(id % {key_count}, 0) AS record_key")
+    with default_settings(spark, {TASK_ROWS_SETTING: "200"}):
+        counted = running(rows, ["record_key"], {"seen": row_count()})
+        found = rows_of(counted.select("log_offset", "seen", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(offset, offset // key_count + 1) for offset in range(size)]
+    assert max(Counter(task for *_, task in found).values()) < 500
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_matches_a_plain_join(spark, number_rows, how):
     lookup = spark.createDataFrame([("hot", 1), ("k1", 2), ("absent", 3)], "record_key string, found int")

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keytide.operators.skew import Stretches
+from keytide.operators.running import row_count, running
+from keytide.operators.skew import TASK_ROWS_SETTING, Stretches
 from keytide.session import default_settings
 from tests.queries import QUERIES
 
@@ -89,6 +90,16 @@ def test_ordered_work_on_hot_keys_is_shuffled_by_stretch_and_joins_nothing(spark
     assert not [step for step in operators(plan) if step.endswith(("Join", "Product"))]
 
 
+@pytest.mark.parametrize("keys", [[], ["hot_key"], ["rare_key"]])
+def test_adding_tasks_adds_no_shuffle(spark, tiny_stretches, plan_of, keys):
+    rows = spark.range(4_000).selectExpr("id AS log_offset", "id % 2 AS hot_key", "id % 1000 AS rare_key")
+    plain = plan_of(running(rows, keys, {"seen": row_count()}))
+    with default_settings(spark, {TASK_ROWS_SETTING: "100"}):
+        spread = plan_of(running(rows, keys, {"seen": row_count()}))
+    assert re.search(r"hashpartitioning\(.*, 40\)", spread)
+    assert operators(spread).count("Exchange") == operators(plain).count("Exchange")
+
+
 def test_the_plan_stays_small_with_the_cuts_of_a_large_cluster(spark, plan_of):
     stretches = Stretches([], ["log_offset"], [(0, offset) for offset in range(60_000)])
     assert len(plan_of(stretches.number(spark.range(10).toDF("log_offset"), "stretch"))) < 30_000
